@@ -37,7 +37,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _in_order(actual), _in_order(expected)
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
-    for name, left, right in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+    for name in actual.column_names:
+        left, right = actual[name], expected[name]
         if pa.types.is_floating(left.type):
             assert left.is_null().to_pylist() == right.is_null().to_pylist(), name
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=name)

@@ -1 +1 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Expressions, as columns or as SQL text, all built from Spark's own functions."""

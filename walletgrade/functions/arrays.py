@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,9 +14,34 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def count_at_most(sorted_array: str, value: str, max_length: int) -> str:
-    """SQL for how many elements of an ascending array are not above a value, by bisection."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(max_length, 1).bit_length())))
-    advance = f"if(get({sorted_array}, passed + stride - 1) <= {value}, passed + stride, passed)"
-    # Declared never null, or a join on the result would repeat the search in a null check.
-    return f"coalesce(aggregate(array({strides}), 0, (passed, stride) -> {advance}), 0)"
+def _strides(length: int) -> list[int]:
+    return [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
+
+
+def _advance(sorted_array: str, value: str, reached: str, stride: int | str) -> str:
+    further = f"{reached} + {stride}"
+    return f"if(get({sorted_array}, {further} - 1) <= {value}, {further}, {reached})"
+
+
+def with_count_at_most(
+    frame: DataFrame, name: str, sorted_array: str, value: str, max_length: int
+) -> DataFrame:
+    """Add how many elements of an ascending array are not above a value, by bisection.
+
+    The search is unrolled into generated code, which is the fastest form for one search per row.
+    """
+    frame = frame.withColumn(name, F.lit(0))
+    for stride in _strides(max_length):
+        frame = frame.withColumn(name, F.expr(_advance(sorted_array, value, name, stride)))
+    return frame
+
+
+def after_search(sorted_array: str, value: str, max_length: int, result: str) -> str:
+    """SQL for ``result``, in which ``reached`` is the number of elements not above the value.
+
+    This is the same search as a loop. Ten unrolled ones would make a method too large for the JVM
+    to compile, and would run slower than this.
+    """
+    strides = ", ".join(map(str, _strides(max_length)))
+    step = _advance(sorted_array, value, "reached", "stride")
+    return f"aggregate(array({strides}), 0, (reached, stride) -> {step}, reached -> {result})"

@@ -1,36 +1,83 @@
-"""Strict JSON parsing and questions about the form of a JSON value."""
+"""Strict JSON parsing, and SQL for questions about the form of a JSON value."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+# A variant holds at most 128 MiB. A large text that gives none may be valid all the same, so it
+# is tried again piece by piece; one that is hopelessly large goes that way at once.
+LARGE_TEXT_BYTES = 4 * 2**20
+HOPELESS_TEXT_BYTES = 200 * 2**20
 
-def seal_of(text: Column) -> Column:
-    """A token that the text cannot itself end with: its own hash."""
-    return F.xxhash64(text).cast("string")
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def sealed(text: Column) -> Column:
-    """The text as first element of the JSON list ``[text, {"seal": "<token>"}]``.
+def parse_lists_by_name(frame: DataFrame, text: str, element_type: str) -> DataFrame:
+    """Parse a column of JSON objects whose members, under any names, are lists.
 
-    Spark's JSON parsers stop after the first complete value and ignore whatever follows. The text
-    is exactly one valid value only if this list parses and has the seal as its second element.
+    Adds ``valid``, and ``members``: a map that is null unless the text is an object, and whose
+    values are null for members that are no lists. Elements that do not fit their type are null.
+
+    Spark's parsers stop after the first complete value and ignore whatever follows. So the text
+    is parsed as the first element of ``[text, "seal"]``, where the seal is the text's own hash,
+    and is valid only if the seal turns up as the second.
     """
-    return F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal_of(text), F.lit('"}]'))
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""concat('[', {text}, ',"', {seal}, '"]')"""
+    members_type = f"map<string, array<{element_type}>>"
+    may_fit = f"octet_length({text}) <= {HOPELESS_TEXT_BYTES}"
+    retry = f"whole IS NULL AND octet_length({text}) > {LARGE_TEXT_BYTES}"
+    as_pieces = f"from_json({sealed}, 'array<string>', {_STRICT})"
+    from_whole = f"try_variant_get(whole, '$[0]', '{members_type}')"
+    from_pieces = rf"""if(
+        pieces IS NOT NULL AND {text} RLIKE r'\A\s*\{{',
+        try_cast({_lists_piece_by_piece("get(pieces, 0)")} AS {members_type}),
+        NULL
+    )"""
+    second = "coalesce(try_variant_get(whole, '$[1]', 'string'), get(pieces, 1))"
+    return (
+        frame.selectExpr("*", f"if({may_fit}, try_parse_json({sealed}), NULL) AS whole")
+        .selectExpr("*", f"if({retry}, {as_pieces}, NULL) AS pieces")
+        .selectExpr(
+            *frame.columns,
+            f"{second} <=> {seal} AS valid",
+            f"coalesce({from_whole}, {from_pieces}) AS members",
+        )
+    )
 
 
-def json_type(value: Column) -> Column:
+def _lists_piece_by_piece(compact_object: str) -> str:
+    """SQL for an object's lists with one variant per element, however large the whole is.
+
+    Read as text, a string that holds a list looks like a list. A second reading, with a space put
+    at the start of such strings, tells them apart.
+    """
+    marked = f"""replace({compact_object}, '":"[', '":" [')"""
+    return f"""map_zip_with(
+        from_json({compact_object}, 'map<string, string>'),
+        from_json({marked}, 'map<string, string>'),
+        (name, text, marked) -> if(startswith(marked, '['), from_json(text, 'array<variant>'), NULL)
+    )"""
+
+
+def json_type(variant: str) -> str:
     """One of string, number, boolean, object, array and null."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
-        .when(F.is_variant_null(value), "null")
-        .otherwise("number")
-    )
+    return f"""CASE substring_index(schema_of_variant({variant}), '<', 1)
+        WHEN 'STRING' THEN 'string'
+        WHEN 'OBJECT' THEN 'object'
+        WHEN 'ARRAY' THEN 'array'
+        WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'VOID' THEN 'null'
+        ELSE 'number'
+    END"""
+
+
+def string_or_null(variant: str) -> str:
+    """The value if it is a JSON string. A plain cast would also render numbers and objects."""
+    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
-def member_or_self(value: Column, member: str) -> Column:
+def member_or_self(variant: str, member: str) -> str:
     """As text, one member of an object, or the value itself if it is no object."""
-    as_object = value.try_cast(f"struct<{member}: string>")
-    return F.when(as_object.isNotNull(), as_object[member]).otherwise(value.try_cast("string"))
+    as_object = f"try_cast({variant} AS struct<{member}: string>)"
+    return f"if({as_object} IS NOT NULL, {as_object}.{member}, try_cast({variant} AS string))"

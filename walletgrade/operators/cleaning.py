@@ -47,15 +47,15 @@ def relation(is_repayment: Column, paid_by_wallet: Column) -> Column:
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts first by ``order``.
+    """The row of each key that sorts first by ``order``. Rows that tie must be copies.
 
     As an aggregate it reduces every partition before the shuffle, so any number of copies of one
     key costs a single row per task.
     """
-    others = [name for name in rows.columns if name not in (*key, *order)]
-    ranked = [name for name in order if name not in key]
-    first = F.min(F.struct(*ranked, *others)).alias("first")
-    return rows.groupBy(*key).agg(first).select(*key, "first.*").select(*rows.columns)
+    others = [name for name in rows.columns if name not in key]
+    first = F.expr(f"min_by(struct({', '.join(others)}), struct({', '.join(order)})) AS first")
+    fields = [name if name in key else f"first.{name}" for name in rows.columns]
+    return rows.groupBy(*key).agg(first).selectExpr(*fields)
 
 
 def keep_earliest(

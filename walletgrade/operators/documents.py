@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from walletgrade.functions.numbers import parse_number
 from walletgrade.functions.times import MILLISECOND_THRESHOLD, epoch_to_timestamp
-from walletgrade.functions.variants import json_type, member_or_self, seal_of, sealed
+from walletgrade.functions.variants import (
+    json_type,
+    member_or_self,
+    parse_lists_by_name,
+    string_or_null,
+)
 from walletgrade.operators.cleaning import TRANSACTION_COLUMNS, relation
 
 EPOCH_UNITS = ("auto", "s", "ms")
@@ -36,10 +41,6 @@ IS_REJECTED_FILE = "status IN ('corrupt', 'not_object')"
 # True for one row of a scan per rejected file and per bucket without assets.
 IS_SKIPPED_INPUT = f"{IS_REJECTED_FILE} OR (NOT has_asset AND record_pos = 0 AND party_pos = 0)"
 
-# A variant holds at most 128 MiB, so larger files are split as text, one variant per record.
-LARGE_FILE_BYTES = 32 * 1024 * 1024
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def check_epoch_unit(epoch_unit: str) -> None:
     """Raise ``ValueError`` for anything but ``auto``, ``s`` and ``ms``."""
@@ -49,42 +50,22 @@ def check_epoch_unit(epoch_unit: str) -> None:
 
 def _parse_files(files: DataFrame, record_type: str) -> DataFrame:
     """Each file's ``status`` and, if it is accepted, its ``buckets`` as (bucket, records) pairs."""
-    body, name = F.col("body"), F.col("file_name")
-    wanted = name.endswith(".json") & ~name.contains("/")
-    members_type = f"map<string, array<{record_type}>>"
-    large = F.octet_length(body) > LARGE_FILE_BYTES
-    parsed = files.withColumns(
-        {
-            "whole": F.when(wanted & ~large, F.try_parse_json(sealed(body))),
-            "split": F.when(
-                wanted & large,
-                F.from_json(sealed(body), "array<map<string, string>>", _STRICT_JSON),
-            ),
-        }
-    )
-    seal = F.coalesce(F.try_variant_get("whole", "$[1].seal", "string"), F.get("split", 1)["seal"])
-    split_members = F.transform_values(
-        F.get("split", 0),
-        lambda _, text: F.when(text.startswith("["), F.from_json(text, "array<variant>")),
-    )
-    members = F.coalesce(
-        F.try_variant_get("whole", "$[0]", members_type), split_members.try_cast(members_type)
-    )
-    checked = parsed.select(
-        *files.columns, seal.eqNullSafe(seal_of(body)).alias("valid"), members.alias("members")
-    )
-    status = (
-        F.when(~wanted, "ignored")
-        .when(~F.col("valid"), "corrupt")
-        .when(F.isnull("members"), "not_object")
-        .otherwise("accepted")
+    wanted = "(endswith(file_name, '.json') AND NOT contains(file_name, '/'))"
+    checked = parse_lists_by_name(
+        files.withColumn("body", F.expr(f"if({wanted}, body, NULL)")), "body", record_type
     )
-    # A variant sorts its members by name; their order in the file breaks ties between duplicates.
+    status = f"""CASE
+        WHEN NOT {wanted} THEN 'ignored'
+        WHEN NOT valid THEN 'corrupt'
+        WHEN members IS NULL THEN 'not_object'
+        ELSE 'accepted'
+    END AS status"""
+    # A variant sorts its members by name, but their order in the file breaks ties.
     buckets = """if(valid AND members IS NOT NULL, filter(
         transform(json_object_keys(body), name -> (name AS bucket, members[name] AS records)),
         member -> array_size(member.records) > 0
     ), NULL) AS buckets"""
-    return checked.select("file_name", "delivered_at", status.alias("status"), F.expr(buckets))
+    return checked.selectExpr("file_name", "delivered_at", status, buckets)
 
 
 def _buckets(files: DataFrame, record_type: str, keep_empty_files: bool = False) -> DataFrame:
@@ -111,7 +92,7 @@ def _record_fields() -> list[Column]:
         F.expr("coalesce(record.tx_hash, record.hash, record.transactionHash) AS tx_hash"),
         _epoch(record).alias("epoch"),
         parse_number(record["amountUSD"]).alias("amount_usd"),
-        member_or_self(record["asset"], "symbol").alias("asset"),
+        F.expr(f"{member_or_self('record.asset', 'symbol')} AS asset"),
     ]
 
 
@@ -188,7 +169,6 @@ def scan_exports(files: DataFrame, epoch_unit: str = "auto", with_json: bool = F
             trim(TRAILING 's' FROM bucket) AS action_type
         ))
     ) AS parties"""
-    payer = "if(schema_of_variant(record.payer) = 'STRING', string(record.payer), NULL) AS payer"
     events = (
         buckets.selectExpr("*", "posexplode_outer(records) AS (record_pos, record)")
         .select(
@@ -196,7 +176,7 @@ def scan_exports(files: DataFrame, epoch_unit: str = "auto", with_json: bool = F
             "in_millis",
             _long("record_pos"),
             *_record_fields(),
-            F.expr(payer),
+            F.expr(f"{string_or_null('record.payer')} AS payer"),
             F.expr(parties),
             *json,
         )
@@ -233,7 +213,7 @@ def field_census(files: DataFrame) -> DataFrame:
         .selectExpr("file_name", "delivered_at", "bucket", as_objects)
         .selectExpr("file_name", "delivered_at", "bucket", "explode(record) AS (field, value)")
     )
-    return members.groupBy("bucket", "field", json_type(F.col("value")).alias("json_type")).agg(
+    return members.groupBy("bucket", "field", F.expr(f"{json_type('value')} AS json_type")).agg(
         F.count("*").alias("records"),
         F.count_distinct("file_name").alias("files"),
         F.min("delivered_at").alias("first_delivered"),

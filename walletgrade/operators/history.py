@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletgrade.functions.times import utc_date, within
@@ -38,13 +38,16 @@ def band_migration(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def borrow_exposure(transactions: DataFrame, history: DataFrame, dates: Sequence[date]) -> DataFrame:
+def borrow_exposure(
+    transactions: DataFrame, history: DataFrame, dates: Sequence[date]
+) -> DataFrame:
     """What was lent each month to each band, by the latest score from before each loan.
 
     The snapshot dates are known, so this as-of join is an equi-join. Loans are totalled first,
     which leaves even a bot with a row or so per month.
     """
-    in_force = F.coalesce(*(F.when(F.col("day") >= day, day) for day in sorted(dates, reverse=True)))
+    latest_first = sorted(dates, reverse=True)
+    in_force = F.coalesce(*(F.when(F.col("day") >= day, day) for day in latest_first))
     loans = (
         transactions.where("action_type = 'borrow'")
         .withColumn("day", utc_date("ts"))
@@ -79,9 +82,10 @@ def with_outcomes(
 
 
 def backtest(outcomes: DataFrame) -> DataFrame:
-    """Later liquidation rates by band, and the share of them that each band and those below hold."""
+    """Later liquidation rates by band, and the share of them that lies in or below each band."""
     # The windows run over at most ten bands.
-    captured = "try_divide(sum(later_liquidated) OVER (ORDER BY band), sum(later_liquidated) OVER ())"
+    liquidated = "sum(later_liquidated)"
+    captured = f"try_divide({liquidated} OVER (ORDER BY band), {liquidated} OVER ())"
     return (
         outcomes.groupBy(F.expr(SCORE_BAND).alias("band"))
         .agg(F.count("*").alias("wallets"), F.sum("later_liquidated").alias("later_liquidated"))

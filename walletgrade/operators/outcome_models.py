@@ -100,8 +100,8 @@ def learn_weights(outcomes: DataFrame) -> tuple[DataFrame, Weights | None]:
     total = sum(support.values())
     weights = {name: value / total for name, value in support.items()} if total else {}
     rows = [(term, safety.get(term), weights.get(term)) for term in model.coefficients]
-    terms = local_frame(outcomes.sparkSession, rows, "term string, coefficient double, weight double")
-    return terms, weights or None
+    schema = "term string, coefficient double, weight double"
+    return local_frame(outcomes.sparkSession, rows, schema), weights or None
 
 
 def calibrate_scores(outcomes: DataFrame) -> DataFrame:
@@ -125,11 +125,12 @@ def compare_rankings(predictions: DataFrame) -> DataFrame:
     ``auc`` is the area under the ROC curve with ties counted half; null without both outcomes.
     """
     danger = f"map('model', round(probability, {_RANKING_DECIMALS}), 'score', -double(score))"
+    safer = "sum(good) OVER (PARTITION BY ranking ORDER BY danger) - good / 2 AS safer"
     tallies = (
         predictions.selectExpr("later_liquidated", f"explode({danger}) AS (ranking, danger)")
         .groupBy("ranking", "danger")
         .agg(F.sum("later_liquidated").alias("bad"), F.expr("sum(1 - later_liquidated) AS good"))
-        .selectExpr("*", "sum(good) OVER (PARTITION BY ranking ORDER BY danger) - good / 2 AS safer")
+        .selectExpr("*", safer)
     )
     return tallies.groupBy("ranking").agg(
         F.expr("sum(bad + good) AS wallets"),

@@ -60,7 +60,9 @@ def _small_star(links: Staged, lowest: DataFrame) -> DataFrame:
     """Hand each address's smaller neighbours over to the smallest of them."""
     return (
         balanced_join(links.frame, lowest, ["high"], "inner", links.rows)
-        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved")
+        .selectExpr(
+            "if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved"
+        )
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))
     )

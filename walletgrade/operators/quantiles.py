@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletgrade.functions.arrays import constant, count_at_most
+from walletgrade.functions.arrays import constant, with_count_at_most
 from walletgrade.session import local_frame, max_group_rows
 from walletgrade.storage.scratch import stage
 
@@ -164,15 +164,10 @@ def _select(
 
 def _assign_cells(values: DataFrame, cuts: Mapping[int, list[float]], cut_count: int) -> DataFrame:
     """Number the cells in value order: ``2i + 1`` is cut ``i`` itself, ``2i`` the gap below it."""
-    table = [cuts.get(series, []) for series in range(max(cuts) + 1)]
-    return (
-        values.withColumn("cuts", constant(table, "array<array<double>>"))
-        .selectExpr("*", f"{count_at_most('cuts[series]', 'value', cut_count)} AS reached")
-        .selectExpr(
-            "series",
-            "value",
-            "2 * reached - if(get(cuts[series], reached - 1) = value, 1, 0) AS cell",
-        )
+    table = local_frame(values.sparkSession, cuts.items(), "series int, cuts array<double>")
+    with_cuts = values.join(F.broadcast(table), "series")
+    return with_count_at_most(with_cuts, "reached", "cuts", "value", cut_count).selectExpr(
+        "series", "value", "2 * reached - if(get(cuts, reached - 1) = value, 1, 0) AS cell"
     )
 
 
@@ -183,7 +178,11 @@ def _sort_and_pick(
     stride = max(sizes.values())
     wanted = ", ".join(str(rank.series * stride + rank.position) for rank in sorted(ranks))
     position = F.row_number().over(Window.partitionBy("series").orderBy("value")) - 1
-    picked = values.withColumn("position", position).where(
-        f"series * {stride}L + position IN ({wanted})"
+    # The values compress so well that Spark would otherwise merge all series into one task.
+    tasks = min(len(sizes), values.sparkSession.sparkContext.defaultParallelism)
+    picked = (
+        values.repartition(tasks, "series")
+        .withColumn("position", position)
+        .where(f"series * {stride}L + position IN ({wanted})")
     )
     return {Rank(row.series, row.position): row.value for row in picked.collect()}

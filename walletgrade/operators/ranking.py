@@ -62,7 +62,9 @@ def top_per_group(scores: DataFrame, group: str, k: int) -> DataFrame:
     return scores.withColumn("place", F.col("place").cast("long"))
 
 
-def asset_leaderboards(transactions: DataFrame, scores: DataFrame, k: int = COHORT_SIZE) -> DataFrame:
+def asset_leaderboards(
+    transactions: DataFrame, scores: DataFrame, k: int = COHORT_SIZE
+) -> DataFrame:
     """The ``k`` best-scored borrowers of each asset, with what they borrowed of it."""
     borrowed = (
         transactions.where("action_type = 'borrow'")

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletgrade.functions.arrays import constant, count_at_most
+from walletgrade.functions.arrays import after_search, constant
 from walletgrade.operators.quantiles import as_series, quantiles
 from walletgrade.session import local_frame
 from walletgrade.storage.tables import Table
@@ -58,32 +58,12 @@ class QuantileScaler:
         """
         if unknown := [name for name in columns if name not in self.knots]:
             raise ValueError(f"the scaler was not fitted on {', '.join(unknown)}")
-        knots = {f"_{name}_knots": constant(self.knots[name], "array<double>") for name in columns}
-        reached = [
-            f"{count_at_most(f'_{name}_knots', name, len(self.knots[name]))} AS _{name}_reached"
-            for name in columns
-        ]
-        scaled = {f"{name}_scaled": F.expr(self._place(name)) for name in columns}
-        return (
-            features.withColumns(knots)
-            .selectExpr("*", *reached)
-            .withColumns(scaled)
-            .drop(*knots, *(f"_{name}_reached" for name in columns))
-        )
-
-    def _place(self, name: str) -> str:
-        if not self.knots[name]:
-            return "double(NULL)"
-        knots, reached, steps = f"_{name}_knots", f"_{name}_reached", len(self.knots[name]) - 1
-        value, below, above = f"double({name})", f"{knots}[{reached} - 1]", f"{knots}[{reached}]"
-        return f"""CASE
-            WHEN {_known(name)} IS NULL THEN NULL
-            WHEN {value} <= {knots}[0] THEN 0D
-            WHEN {reached} > {steps} THEN 1D
-            WHEN {value} = {below}
-                THEN (array_position({knots}, {value}) + {reached} - 2) / {2 * steps}
-            ELSE ({reached} - 1 + ({value} - {below}) / ({above} - {below})) / {steps}
-        END"""
+        table = constant([self.knots[name] for name in columns], "array<array<double>>")
+        scaled = {
+            f"{name}_scaled": F.expr(_place(name, f"_knots[{position}]", len(self.knots[name])))
+            for position, name in enumerate(columns)
+        }
+        return features.withColumn("_knots", table).withColumns(scaled).drop("_knots")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per feature and knot."""
@@ -107,6 +87,22 @@ class QuantileScaler:
         return cls(dict(knots))
 
 
+def _place(column: str, knots: str, knot_count: int) -> str:
+    """SQL for the place of a feature's value among its knots."""
+    if not knot_count:
+        return "double(NULL)"
+    value, steps = f"double({column})", knot_count - 1
+    below, above = f"{knots}[reached - 1]", f"{knots}[reached]"
+    place = f"""CASE
+        WHEN {_known(column)} IS NULL THEN NULL
+        WHEN {value} <= {knots}[0] THEN 0D
+        WHEN reached > {steps} THEN 1D
+        WHEN {value} = {below} THEN (array_position({knots}, {value}) + reached - 2) / {2 * steps}
+        ELSE (reached - 1 + ({value} - {below}) / ({above} - {below})) / {steps}
+    END"""
+    return after_search(knots, value, knot_count, place)
+
+
 def _known(column: str) -> str:
     """SQL for a feature as a double, with NaN treated as missing."""
     return f"nanvl(double({column}), NULL)"

@@ -118,7 +118,7 @@ def explain_scores(scaled: DataFrame, weights: Weights = BASE_WEIGHTS) -> DataFr
 
 
 def audit_penalties(features: DataFrame) -> DataFrame:
-    """One row with the number of wallets that each penalty hits, that both do and that none does."""
+    """One row with the number of wallets that are hit by each penalty, by both and by none."""
     liquidated, low_repayment = LIQUIDATION_PENALTY.condition, REPAYMENT_PENALTY.condition
     return features.selectExpr(
         "count(*) AS wallets",

@@ -57,21 +57,22 @@ def segment_wallets(components: Staged, count: int = SEGMENTS) -> tuple[DataFram
     are numbered from the least to the most creditworthy centre.
     """
     points = components.frame
-    seeds, means = _settle(components, _seeds(points, count), count) if components.rows else ([], [])
+    seeds, means = _settle(components, count) if components.rows else ([], [])
     weights = [BASE_WEIGHTS[name] for name in COMPONENTS]
     worth = [sum(w * x for w, x in zip(weights, mean, strict=True)) for mean in means]
     order = sorted(range(len(means)), key=worth.__getitem__)
     numbers = constant([order.index(seed) for seed in range(len(order))], "array<bigint>")
     centres = [means[seed] for seed in order]
     centre = constant(centres, "array<array<double>>")[F.col("segment")]
-    assigned = points.select("wallet", numbers[F.expr(_nearest(seeds))].alias("segment"))
+    assigned = points.select("wallet", F.get(numbers, F.expr(_nearest(seeds))).alias("segment"))
     coordinates = {name: centre[axis] for axis, name in enumerate(CENTRE_COLUMNS)}
     return assigned.withColumns(coordinates), Segments(centres)
 
 
 def _distances(centres: Sequence[Point]) -> str:
     def squared(centre: Point) -> str:
-        offsets = (f"({n} - {sql_double(x)})" for n, x in zip(COMPONENT_SCORES, centre, strict=True))
+        axes = zip(COMPONENT_SCORES, centre, strict=True)
+        offsets = (f"({name} - {sql_double(middle)})" for name, middle in axes)
         return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
     return f"array({', '.join(map(squared, centres)) or '0D'})"
@@ -87,19 +88,21 @@ def _seeds(points: DataFrame, count: int) -> list[Point]:
     return [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
 
 
-def _settle(components: Staged, seeds: list[Point], count: int) -> tuple[list[Point], list[Point]]:
+def _settle(components: Staged, count: int) -> tuple[list[Point], list[Point]]:
     """Seeds that divide the wallets well, and the exact means of the segments that they give.
 
     Spark's k-means can leave a cluster empty or stop early. An empty segment is restarted at the
     worst-placed wallet, and an unsettled division is improved by further steps of Lloyd's method.
     """
     points = components.frame
+    seeds = _seeds(points, count)
+    has_different_points = " OR ".join(f"min({n}) < max({n})" for n in COMPONENT_SCORES)
     while True:
         groups = sorted(
             points.groupBy(F.expr(_nearest(seeds)).alias("seed"))
             .agg(
                 F.array(*map(F.avg, COMPONENT_SCORES)).alias("mean"),
-                F.expr(" OR ".join(f"min({n}) < max({n})" for n in COMPONENT_SCORES)).alias("mixed"),
+                F.expr(has_different_points).alias("mixed"),
             )
             .collect()
         )

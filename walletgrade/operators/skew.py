@@ -44,7 +44,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], total_rows: int) -> Sta
 def salt_hot_keys(
     skewed: DataFrame, other: DataFrame, keys: Sequence[str], hot: Staged, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Scatter the hot keys of one join side over a ``salt`` column and repeat the other to match."""
+    """Scatter one join side's hot keys over a ``salt`` column and repeat the other to match."""
     pieces = F.broadcast(hot.frame.select(*keys, "pieces"))
     piece_count = F.coalesce("pieces", F.lit(1))
     scattered = F.pmod(F.xxhash64(*skewed.columns), piece_count)

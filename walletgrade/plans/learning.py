@@ -19,10 +19,10 @@ from walletgrade.operators.outcome_models import (
 )
 from walletgrade.operators.population import Population
 from walletgrade.operators.segments import SEGMENTS, segment_wallets
-from walletgrade.operators.sensitivity import stage_components
 from walletgrade.plans.scoring import save_weights
+from walletgrade.scorecard import COMPONENT_SCORES
 from walletgrade.session import run_together
-from walletgrade.storage.scratch import scratch_scope
+from walletgrade.storage.scratch import scratch_scope, stage
 from walletgrade.storage.tables import Table
 
 
@@ -84,7 +84,8 @@ def run_segmentation(scores: DataFrame, output: str, count: int = SEGMENTS) -> D
     """Publish ``segments``, which is returned, and ``segment_centres`` for ``Segments.load``."""
     spark = scores.sparkSession
     with scratch_scope(spark):
-        assigned, model = segment_wallets(stage_components(scores), count)
+        points = stage(scores.select("wallet", *COMPONENT_SCORES), "points")
+        assigned, model = segment_wallets(points, count)
         model.save(spark, f"{output}/segment_centres")
         return Table(spark, f"{output}/segments").publish(assigned)
 

@@ -76,14 +76,12 @@ class ExportScan:
         logger.info("Kept %d transactions and dropped %d duplicates", kept, dropped)
 
 
-def scan_source(
-    spark: SparkSession, source: Exports, epoch_unit: str, output: str | None = None
-) -> ExportScan:
-    """Scan a source and report what is skipped. Raises ``NoUsableInput`` if that is everything."""
+def scan_source(spark: SparkSession, source: Exports, epoch_unit: str) -> ExportScan:
+    """Scan a source. Raises ``NoUsableInput`` if every file or bucket has to be skipped."""
     documents.check_epoch_unit(epoch_unit)
     scan = ExportScan.of(read_exports(spark, source), epoch_unit)
-    scan.report_skipped(output)
     if not scan.staged.measures["usable"]:
+        scan.report_skipped()
         raise NoUsableInput("no delivered file has a bucket of records with assets")
     return scan
 
@@ -96,7 +94,9 @@ def load_transactions(
     ``epoch_unit`` is ``s``, ``ms``, or ``auto`` to detect it for each bucket. ``key`` says which
     events are duplicates: ``HASH_KEY``, or ``EVENT_KEY`` to keep every party of a transaction.
     """
-    return scan_source(spark, source, epoch_unit).transactions(key)
+    scan = scan_source(spark, source, epoch_unit)
+    scan.report_skipped()
+    return scan.transactions(key)
 
 
 def run_export_load(
@@ -109,8 +109,12 @@ def run_export_load(
     """Publish ``transactions``, in time order, and ``skipped_inputs``; return the former."""
     table = Table(spark, f"{output}/transactions")
     with scratch_scope(spark):
-        scan = scan_source(spark, source, epoch_unit, output)
-        written = table.replace(scan.transactions(key).orderBy("ts", *key))
+        scan = scan_source(spark, source, epoch_unit)
+        written, _ = run_together(
+            spark,
+            lambda: table.replace(scan.transactions(key).orderBy("ts", *key)),
+            lambda: scan.report_skipped(output),
+        )
         scan.report_duplicates(kept=written["rows"])
     return table.read()
 

@@ -17,10 +17,11 @@ from walletgrade.scorecard import (
     BASE_WEIGHTS,
     COMPONENTS,
     LEADERBOARD_SIZE,
+    MODEL_FEATURES,
     Weights,
     check_weights,
 )
-from walletgrade.session import local_frame
+from walletgrade.session import local_frame, run_together
 from walletgrade.sources.exports import Exports
 from walletgrade.sources.feeds import SCHEMAS
 from walletgrade.storage.leaderboard_csv import (
@@ -43,7 +44,7 @@ def run_scoring(
     epoch_unit: str = "auto",
     profile: bool = False,
 ) -> DataFrame:
-    """The main job: from a folder of JSON exports to ``top_<k>_wallets.csv``, whose rows it returns.
+    """The main job: from JSON exports to ``top_<k>_wallets.csv``, whose rows it returns.
 
     The first run into an output folder fits the scaler and saves it there. Later runs reuse it,
     so that their scores are on the same scale. Without transactions nothing is written.
@@ -82,8 +83,12 @@ def population_of_exports(
     spark: SparkSession, source: Exports, output: str, epoch_unit: str, fit_scaler: bool = True
 ) -> Population:
     """Load JSON exports, report what was skipped or dropped, and derive the wallets' features."""
-    scan = scan_source(spark, source, epoch_unit, output)
-    population = Population.of(scan.transactions(), fit_scaler)
+    scan = scan_source(spark, source, epoch_unit)
+    population, _ = run_together(
+        spark,
+        lambda: Population.of(scan.transactions(), fit_scaler),
+        lambda: scan.report_skipped(output),
+    )
     scan.report_duplicates(kept=population.transactions)
     scan.staged.release()
     return population
@@ -146,11 +151,20 @@ def run_features(transactions: DataFrame, output: str) -> DataFrame:
         return Table(spark, f"{output}/features").publish(wallet_features(transactions))
 
 
-def run_scaler_fit(transactions: DataFrame, scaler_path: str, approximate: bool = False) -> DataFrame:
-    """Fit a scaler on all wallets, save it in place of any earlier one, and return its knots."""
+def run_scaler_fit(
+    transactions: DataFrame, scaler_path: str, approximate: bool = False
+) -> DataFrame:
+    """Fit a scaler on all wallets, save it in place of any earlier one, and return its knots.
+
+    ``approximate`` takes the knots from a sketch. The features that they describe stay exact.
+    """
     spark = transactions.sparkSession
     with scratch_scope(spark):
-        scaler = Population.of(transactions, approximate=approximate).scaler
+        if approximate:
+            features = wallet_features(transactions)
+            scaler = QuantileScaler.fit(features, MODEL_FEATURES, approximate=True)
+        else:
+            scaler = Population.of(transactions).scaler
     scaler.save(spark, scaler_path)
     return Table(spark, scaler_path).read() if scaler.is_fitted else scaler.to_frame(spark)
 

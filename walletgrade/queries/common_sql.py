@@ -117,7 +117,7 @@ def quantile(numerator: str, denominator: str) -> str:
 
 
 def uncapped_logs(base: str) -> str:
-    """One row per wallet and log feature, with the ``shift``, the ``uncapped`` value and the cap."""
+    """One row per wallet and log feature, with ``shift``, ``uncapped`` and ``cap``."""
     return f"""
 WITH logs AS MATERIALIZED (
     SELECT wallet, 'log_' || name AS feature, shift, ln(1 + (plain + shift)) AS uncapped
@@ -136,7 +136,8 @@ SELECT * FROM logs JOIN (
 def features(transactions: str) -> str:
     """All twenty features of each wallet."""
     capped = ", ".join(
-        f"max(least(uncapped, cap)) FILTER (feature = 'log_{name}') AS log_{name}" for name in LOGGED
+        f"max(least(uncapped, cap)) FILTER (feature = 'log_{name}') AS log_{name}"
+        for name in LOGGED
     )
     return f"""
 WITH base AS MATERIALIZED ({base_features(transactions)})

@@ -113,9 +113,9 @@ FROM (
 
 WEIGHT_STABILITY_MARGIN = f"""
 WITH scores AS MATERIALIZED ({sql.SCORES}),
-listed AS (
-    SELECT scenario, wallet IN (SELECT wallet FROM ({sql.leaders("FROM scores", 1000)})) AS stays
-    FROM ({_rescored("FROM scores", _MOVED_WEIGHTS)}) WHERE place <= 1000),
+base AS MATERIALIZED (SELECT wallet FROM scores ORDER BY score DESC, wallet LIMIT 1000),
+boards AS MATERIALIZED (FROM ({_rescored("FROM scores", _MOVED_WEIGHTS)}) WHERE place <= 1000),
+listed AS MATERIALIZED (SELECT scenario, wallet IN (FROM base) AS stays FROM boards),
 trials AS (
     SELECT scenario.component, scenario.direction, scenario.step, scenario.weight,
         count(*) FILTER (stays) / (count(*) + count(*) FILTER (NOT stays)) AS overlap
@@ -125,7 +125,8 @@ SELECT component, direction, arg_min(weight, step) FILTER (overlap <= 0.8e0) AS
 FROM trials GROUP BY ALL"""
 
 _ABLATED = " UNION ALL ".join(
-    f"SELECT '{name}' AS feature, wallet, raw_score, score FROM ({sql.scores('FROM scaled', [name])})"
+    f"SELECT '{name}' AS feature, wallet, raw_score, score "
+    f"FROM ({sql.scores('FROM scaled', [name])})"
     for name in ("nothing", *sql.MODEL)
 )
 

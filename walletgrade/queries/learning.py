@@ -9,7 +9,7 @@ from walletgrade.queries.common import MID_YEAR, YEAR_START, new_output, populat
 
 
 def learned_component_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Health, trust and risk weights learned from later liquidations, to check the hand-set ones."""
+    """Component weights learned from later liquidations, as a check on the hand-set ones."""
     return learning.run_weight_learning(transactions(spark, data_dir), MID_YEAR, new_output(spark))
 
 

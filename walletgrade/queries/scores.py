@@ -29,7 +29,7 @@ def quantile_knots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantile_knots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaler from a single pass, with a bounded rank error and exact ends."""
+    """The scaler from a sketch, with a bounded rank error and exact ends."""
     scaler_path = f"{new_output(spark)}/scaler"
     return run_scaler_fit(transactions(spark, data_dir), scaler_path, approximate=True)
 

@@ -23,7 +23,9 @@ def daily_activity_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/daily_activity", _DAY)
 
 
-def start_daily_activity(ledger: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_daily_activity(
+    ledger: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the daily table current. Each entry counts once, in the day on which it happened.
 
     The job remembers the entries and each day's wallets that it has counted. A batch then only

@@ -38,7 +38,9 @@ def start_clean_ledger(ledger: DataFrame, output: str, every: str | None = None)
     return start(ledger, upsert, output, every)
 
 
-def start_wallet_features(ledger: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_wallet_features(
+    ledger: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the transaction and feature tables current, reworking only the affected wallets."""
 
     def refresh(rows: DataFrame, batch: int) -> None:
