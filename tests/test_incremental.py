@@ -86,6 +86,15 @@ def test_refresh_reworks_only_affected_wallets_even_after_a_stop(spark, tmp_path
     ]
 
 
+def test_features_that_missed_batches_catch_up(spark, tmp_path):
+    incremental.run_feature_refresh(ledger_frame(spark, FIRST_BATCH), 1, str(tmp_path))
+    nothing = ledger_frame(spark, [])
+    missed = [(2, ledger_frame(spark, SECOND_BATCH)), (3, nothing)]
+    incremental.run_ledger_upsert(spark, missed, str(tmp_path))
+    features = incremental.run_feature_refresh(nothing, 4, str(tmp_path))
+    assert dict(features.select("wallet", "tx_count").collect()) == {"0xb": 1, "0xc": 2, "0xd": 1}
+
+
 def test_score_merge_logs_each_change_once(spark, tmp_path):
     def merge(**scores):
         run = local_frame(spark, scores.items(), "wallet string, score long")

@@ -109,6 +109,14 @@ def test_event_key_keeps_the_liquidated_borrower(spark, folder):
     assert extra == {("0xbb", "0x09", "liquidated_event"), ("0xaa", "0x01", "borrow")}
 
 
+def test_the_field_of_the_liquidated_wallet_can_be_named(spark, tmp_path):
+    export = {"liquidates": [record("0x01", 0, liquidatee={"id": "0xDD"})]}
+    (tmp_path / "a.json").write_text(json.dumps(export))
+    assert load_transactions(spark, str(tmp_path)).isEmpty()
+    found = load_transactions(spark, str(tmp_path), liquidated_field="liquidatee")
+    assert found.select("wallet", "action_type").collect() == [("0xdd", "liquidated_event")]
+
+
 def test_intake_names_files_relative_to_the_folder(spark, folder, tmp_path):
     assert set(loading.run_intake_report(spark, folder, str(tmp_path)).collect()) == {
         ("a.json", "accepted", 4, 11),

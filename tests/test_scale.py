@@ -37,7 +37,7 @@ def wallets(spark, sample_dir):
 def test_quantiles_stay_exact_through_repeated_narrowing(splitting_spark):
     chance = np.random.default_rng(3)
     series = [
-        chance.standard_cauchy(60_000) * 1e9,
+        chance.standard_cauchy(200_000) * 1e9,
         np.where(chance.random(30_000) < 0.6, 1.0, chance.random(30_000)),
         chance.choice([-0.0, 0.0, 1.0, 5e-324], 500),
         np.array([4.0]),

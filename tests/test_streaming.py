@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -40,6 +41,8 @@ class Feed:
             table.mkdir(parents=True, exist_ok=True)
             rows = made_up.to_arrow(name, self.tables[name][piece::PIECES])
             pq.write_table(rows, table / "_arriving")
+            # Later pieces carry modification times from years earlier.
+            os.utime(table / "_arriving", (1.5e9 - piece * 1e8,) * 2)
             (table / "_arriving").rename(table / f"piece-{piece}.parquet")
         made_up.write_exports(self.folder / "exports", self.tables["chunk_files"][piece::PIECES])
 

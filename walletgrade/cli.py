@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from walletgrade.operators.cleaning import EVENT_KEY, HASH_KEY
-from walletgrade.operators.documents import EPOCH_UNITS
+from walletgrade.operators.documents import EPOCH_UNITS, LIQUIDATED_FIELD
 from walletgrade.plans import incremental, loading, scoring, validation
 from walletgrade.scorecard import BASE_WEIGHTS, LEADERBOARD_SIZE, Weights, check_weights
 from walletgrade.session import build_session
@@ -47,12 +47,18 @@ _OPTIONS = {
         "default": HASH_KEY,
         "help": "keep every wallet and action of a transaction, not just one row per hash",
     },
+    "--liquidated-field": {
+        "default": LIQUIDATED_FIELD,
+        "help": "the member of a liquidation that names the liquidated wallet",
+    },
 }
+_LOAD_OPTIONS = ["--all-parties", "--liquidated-field"]
+_SCORE_OPTIONS = ["--weights", "--top-k", "--profile", *_LOAD_OPTIONS]
 _COMMANDS = {
-    "score": (scoring.run_scoring, "write the leaderboard", ["--weights", "--top-k", "--profile"]),
+    "score": (scoring.run_scoring, "write the leaderboard", _SCORE_OPTIONS),
     "sensitivity": (validation.run_sensitivity, "try other weights on it", ["--top-k"]),
     "validate": (_validation_checks, "check the best and the worst wallets", []),
-    "load": (loading.run_export_load, "publish the clean transactions", ["--all-parties"]),
+    "load": (loading.run_export_load, "publish the clean transactions", _LOAD_OPTIONS),
     "ingest": (incremental.run_file_ingest, "merge in the files that are new", []),
     "intake": (loading.run_intake_report, "report on every delivered file", []),
     "quarantine": (loading.run_event_quarantine, "publish the events that a load drops", []),

@@ -18,11 +18,6 @@ def _strides(length: int) -> list[int]:
     return [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
 
 
-def _advance(sorted_array: str, value: str, reached: str, stride: int | str) -> str:
-    further = f"{reached} + {stride}"
-    return f"if(get({sorted_array}, {further} - 1) <= {value}, {further}, {reached})"
-
-
 def with_count_at_most(
     frame: DataFrame, name: str, sorted_array: str, value: str, max_length: int
 ) -> DataFrame:
@@ -32,16 +27,17 @@ def with_count_at_most(
     """
     frame = frame.withColumn(name, F.lit(0))
     for stride in _strides(max_length):
-        frame = frame.withColumn(name, F.expr(_advance(sorted_array, value, name, stride)))
+        passed = f"get({sorted_array}, {name} + {stride - 1}) <= {value}"
+        frame = frame.withColumn(name, F.expr(f"if({passed}, {name} + {stride}, {name})"))
     return frame
 
 
-def after_search(sorted_array: str, value: str, max_length: int, result: str) -> str:
-    """SQL for ``result``, in which ``reached`` is the number of elements not above the value.
+def interval_of(starts: str, value: str, max_length: int) -> str:
+    """SQL for the position of the last of some ascending starts that a value has reached.
 
-    This is the same search as a loop. Ten unrolled ones would make a method too large for the JVM
-    to compile, and would run slower than this.
+    The first interval is open below, so its start is never looked at. This is bisection as a loop:
+    ten unrolled searches would make a method too large for the JVM to compile, and run slower.
     """
-    strides = ", ".join(map(str, _strides(max_length)))
-    step = _advance(sorted_array, value, "reached", "stride")
-    return f"aggregate(array({strides}), 0, (reached, stride) -> {step}, reached -> {result})"
+    strides = ", ".join(map(str, _strides(max_length - 1)))
+    step = f"if(get({starts}, reached | stride) <= {value}, reached | stride, reached)"
+    return f"aggregate(array({strides}), 0, (reached, stride) -> {step})"

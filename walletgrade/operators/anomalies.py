@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from walletgrade.functions.arrays import constant
 from walletgrade.functions.numbers import sql_double
-from walletgrade.functions.times import MICROS_PER_HOUR, utc_date
+from walletgrade.functions.times import MICROS_PER_HOUR
 from walletgrade.operators.skew import number_rows
 from walletgrade.operators.timelines import Timelines
 from walletgrade.storage.scratch import Staged, stage
@@ -77,13 +77,11 @@ class _UsualBehaviour:
 
 def behaviour_signals(history: Staged) -> DataFrame:
     """The transaction count and the signals of each wallet of a staged history."""
-    steps = Timelines.of(history).with_previous(["ts", "tie", "action_type"])
+    steps = Timelines.of(history).with_previous("action_type", "tie")
     aggregates = [F.expr(f"{sql} AS {name}") for name, (_, sql) in SIGNALS.items()]
 
     def summarise(rows: DataFrame) -> DataFrame:
-        gap_hours = F.expr(f"(unix_micros(ts) - unix_micros(previous.ts)) / {MICROS_PER_HOUR}")
-        starts_day = ~utc_date("ts").eqNullSafe(utc_date("previous.ts"))
-        timed = rows.withColumns({"gap_hours": gap_hours, "starts_day": starts_day})
+        timed = rows.withColumn("gap_hours", F.col("gap_micros") / MICROS_PER_HOUR)
         return timed.groupBy("wallet").agg(F.count("*").alias("tx_count"), *aggregates)
 
     ordinary = summarise(steps.ordinary)

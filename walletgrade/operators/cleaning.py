@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,19 @@ def clean_ledger(ledger: DataFrame, key: Sequence[str] = HASH_KEY) -> DataFrame:
     return keep_earliest(ledger.withColumn("relation", paid), key, LEDGER_ORDER, ["entry_id"])
 
 
+def combine_sources(*sources: DataFrame) -> DataFrame:
+    """Clean transactions of several sources as one table; a shared hash keeps its earliest row.
+
+    At equal times the source that is given first wins.
+    """
+    tagged = (
+        source.select(*TRANSACTION_COLUMNS, F.lit(position).alias("source"))
+        for position, source in enumerate(sources)
+    )
+    combined = first_per_key(reduce(DataFrame.unionByName, tagged), HASH_KEY, ["ts", "source"])
+    return combined.drop("source")
+
+
 def audit_duplicates(ledger: DataFrame) -> DataFrame:
     """One row that accounts for every row of the feed as incomplete, kept or a duplicate.
 

@@ -24,12 +24,15 @@ EPOCH_UNITS = ("auto", "s", "ms")
 
 # The fields that are read from a record. Those whose form varies, or whose mere presence counts,
 # stay variants: a JSON null is then still told from an absent member.
-RECORD_SCHEMA = """struct<
+_RECORD_FIELDS = """
     tx_hash: string, hash: string, transactionHash: string,
     timestamp: string, blockTimestamp: string, amountUSD: string,
     asset: variant, account: variant, wallet: string, payer: variant,
-    liquidator: struct<id: string>, user: struct<id: string>
->"""
+    liquidator: struct<id: string>
+"""
+RECORD_SCHEMA = f"struct<{_RECORD_FIELDS}>"
+# The field in which most exports name the liquidated wallet.
+LIQUIDATED_FIELD = "user"
 
 ORIGIN = ("file_name", "bucket", "record_pos")
 EVENT_COLUMNS = (*ORIGIN, *TRANSACTION_COLUMNS)
@@ -134,7 +137,12 @@ def action_records(files: DataFrame) -> DataFrame:
     return records.select("file_name", "bucket", _long("record_pos"), *_record_fields())
 
 
-def scan_exports(files: DataFrame, epoch_unit: str = "auto", with_json: bool = False) -> DataFrame:
+def scan_exports(
+    files: DataFrame,
+    epoch_unit: str = "auto",
+    liquidated_field: str = LIQUIDATED_FIELD,
+    with_json: bool = False,
+) -> DataFrame:
     """Everything that a load needs to know, from one parse of each file.
 
     There is a row for each party of each record, complete or not. A file without records gets one
@@ -142,9 +150,12 @@ def scan_exports(files: DataFrame, epoch_unit: str = "auto", with_json: bool = F
     record itself as ``record_json``.
     """
     check_epoch_unit(epoch_unit)
-    buckets = _buckets(files, "variant" if with_json else RECORD_SCHEMA, keep_empty_files=True)
+    if not liquidated_field.isidentifier():
+        raise ValueError(f"{liquidated_field!r} is not a field name")
+    schema = f"struct<{_RECORD_FIELDS}, `{liquidated_field}`: struct<id: string>>"
+    buckets = _buckets(files, "variant" if with_json else schema, keep_empty_files=True)
     if with_json:
-        typed = F.col("records").try_cast(f"array<{RECORD_SCHEMA}>")
+        typed = F.col("records").try_cast(f"array<{schema}>")
         buckets = buckets.withColumns({"originals": F.col("records"), "records": typed})
     detected = F.exists("records", lambda record: _epoch(record) > MILLISECOND_THRESHOLD)
     buckets = buckets.withColumns(
@@ -157,11 +168,11 @@ def scan_exports(files: DataFrame, epoch_unit: str = "auto", with_json: bool = F
 
     of_bucket = ["file_name", "delivered_at", "status", "bucket", "bucket_pos", "has_asset"]
     json = [F.expr("to_json(originals[record_pos]) AS record_json")] if with_json else []
-    parties = r"""if(
+    parties = f"""if(
         bucket = 'liquidates',
         array(
             (record.liquidator.id AS wallet, 'liquidator_action' AS action_type),
-            (record.user.id AS wallet, 'liquidated_event' AS action_type)
+            (record.`{liquidated_field}`.id AS wallet, 'liquidated_event' AS action_type)
         ),
         array((
             if(has_account, try_variant_get(record.account, '$.id', 'string'), record.wallet)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletgrade.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, start_of, utc_date
+from walletgrade.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, start_of
 from walletgrade.operators.timelines import Timelines
 from walletgrade.storage.scratch import Staged, stage
 
@@ -105,7 +105,7 @@ def base_features(
     ``sketch_hot_wallets`` estimates the asset count and the median gap of hot wallets in fixed
     memory, which also saves their shuffle by asset.
     """
-    timelines = Timelines.of(history).with_previous(["ts", "tie"])
+    timelines = Timelines.of(history).with_previous("tie")
     features = _summarise(timelines.ordinary, as_of, _ORDINARY)
     if timelines.hot is not None:
         holistic = _HOT_SKETCHED if sketch_hot_wallets else _HOT_EXACT
@@ -114,12 +114,6 @@ def base_features(
 
 
 def _summarise(rows: DataFrame, as_of: Sequence[date], holistic: Mapping[str, str]) -> DataFrame:
-    rows = rows.withColumns(
-        {
-            "gap_micros": F.expr("unix_micros(ts) - unix_micros(previous.ts)"),
-            "starts_day": ~utc_date("ts").eqNullSafe(utc_date("previous.ts")),
-        }
-    )
     keys = ["wallet"]
     if as_of:
         dates = F.posexplode(F.array(*map(start_of, as_of))).alias("cohort", "as_of")
@@ -138,13 +132,13 @@ def activity_features(transactions: DataFrame, sketch_hot_wallets: bool = False)
 def transaction_gaps(transactions: DataFrame) -> DataFrame:
     """Each transaction with the wallet's previous one and the hours since; null for its first."""
     staged = stage(transactions.select("tx_hash", "wallet", "ts"), "timeline")
-    ordered = Timelines.of(staged).with_previous(["ts", "tx_hash"]).rows()
+    ordered = Timelines.of(staged).with_previous("tx_hash").rows()
     return ordered.selectExpr(
         "tx_hash",
         "wallet",
         "ts",
         "previous.tx_hash AS previous_hash",
-        f"(unix_micros(ts) - unix_micros(previous.ts)) / {MICROS_PER_HOUR} AS gap_hours",
+        f"gap_micros / {MICROS_PER_HOUR} AS gap_hours",
     )
 
 

@@ -89,17 +89,15 @@ def nearest_sources(links: Staged, sources: DataFrame) -> DataFrame:
     improves, with no limit on their length. Unbranched chains, which would cost a pass per link,
     are crossed in one.
     """
-    both_ways = links.frame.selectExpr(
-        "inline(array((high AS wallet, low AS target), (low AS wallet, high AS target)))"
-    )
     addresses = stage(
-        both_ways.groupBy("wallet")
+        links.frame.selectExpr("explode(array(high, low)) AS wallet")
+        .groupBy("wallet")
         .agg(F.count("*").alias("degree"))
         .join(sources.selectExpr("wallet", "wallet AS nearest").distinct(), "wallet", "left")
         .selectExpr("wallet", "nearest", "degree = 2 AND nearest IS NULL AS passes_on"),
         "addresses",
     )
-    routes = _routes_across_chains(both_ways, 2 * links.rows, addresses.frame)
+    routes = _routes_across_chains(links, addresses.frame)
 
     known = addresses.frame.where("nearest IS NOT NULL").selectExpr(
         "wallet", "0L AS hops", "nearest", "true AS improved"
@@ -123,28 +121,39 @@ def nearest_sources(links: Staged, sources: DataFrame) -> DataFrame:
     return addresses.frame.select("wallet").join(known.drop("improved"), "wallet", "left")
 
 
-def _routes_across_chains(both_ways: DataFrame, rows: int, addresses: DataFrame) -> Staged:
+def _single_link_routes(links: Staged, addresses: DataFrame) -> DataFrame:
+    """Each link as a route in either direction."""
+    flagged = links.frame
+    for end in ("high", "low"):
+        ends = addresses.selectExpr(f"wallet AS {end}", f"passes_on AS {end}_passes_on")
+        flagged = balanced_join(flagged, ends, [end], "inner", links.rows)
+    both_ways = ", ".join(
+        f"""({start} AS wallet, {start}_passes_on AS in_chain, {end} AS exit,
+            {end} AS target, {start} AS entry, 1L AS length, {end}_passes_on AS open)"""
+        for start, end in (("high", "low"), ("low", "high"))
+    )
+    return flagged.selectExpr(f"inline(array({both_ways}))")
+
+
+def _routes_across_chains(links: Staged, addresses: DataFrame) -> Staged:
     """Extend every link to the next junction, dead end or source, doubling its reach each pass.
 
     A route leaves ``wallet`` through ``exit`` and reaches ``target`` from ``entry`` after
     ``length`` links. It is ``open`` while its target only passes it on.
     """
     progress = {"open": "count_if(open)"}
-    targets = addresses.selectExpr("wallet AS target", "passes_on AS open")
-    single_links = balanced_join(both_ways, targets, ["target"], "inner", rows).selectExpr(
-        "wallet", "target AS exit", "target", "wallet AS entry", "1L AS length", "open"
-    )
-    routes, open_before = stage(single_links, "routes", progress), None
+    routes, open_before = stage(_single_link_routes(links, addresses), "routes", progress), None
     # A chain closes some route in every pass. If none closes, only rings without a source are left.
     while routes.measures["open"] not in (0, open_before):
-        # Exactly two routes leave an open target, and neither of them is a hub's.
+        # Exactly two routes leave an address in a chain, so no key of this join is hot.
         onward = "first.target = next.wallet AND first.entry != next.exit"
         doubled = (
             routes.frame.where("open")
             .alias("first")
-            .join(routes.frame.alias("next"), F.expr(onward))
+            .join(routes.frame.where("in_chain").alias("next"), F.expr(onward))
             .selectExpr(
                 "first.wallet",
+                "first.in_chain",
                 "first.exit",
                 "next.target",
                 "next.entry",

@@ -30,6 +30,8 @@ SKETCH_ACCURACY = 10_000
 # The cut points of one pass, over all series, and the range that any one series is given.
 _CUT_BUDGET = 32_768
 _FEWEST_CUTS, _MOST_CUTS = 7, 1023
+# A task can sort this many bare numbers for each ordinary row that it may take.
+_NUMBERS_PER_ROW = 5
 
 
 class Rank(NamedTuple):
@@ -123,7 +125,8 @@ def _select(
     values: DataFrame, sizes: Mapping[int, int], ranks: Collection[Rank]
 ) -> dict[Rank, float]:
     spark = values.sparkSession
-    if max(sizes.values()) <= max_group_rows(spark):
+    sortable = _NUMBERS_PER_ROW * max_group_rows(spark)
+    if max(sizes.values()) <= sortable:
         return _sort_and_pick(values, sizes, ranks)
 
     cut_count = max(_FEWEST_CUTS, min(_MOST_CUTS, _CUT_BUDGET // len(sizes)))
@@ -156,7 +159,7 @@ def _select(
     renumbered = [(*place, inner) for place, inner in open_cells.items()]
     wanted = F.broadcast(local_frame(spark, renumbered, "series int, cell int, inner_series int"))
     narrowed = cells.join(wanted, ["series", "cell"]).selectExpr("inner_series AS series", "value")
-    if max(inner_sizes.values()) > max_group_rows(spark):
+    if max(inner_sizes.values()) > sortable:
         narrowed = stage(narrowed, "quantile-cells").frame
     inner_found = _select(narrowed, inner_sizes, set(inner_ranks.values()))
     return found | {rank: inner_found[inner] for rank, inner in inner_ranks.items()}
@@ -179,9 +182,9 @@ def _sort_and_pick(
     wanted = ", ".join(str(rank.series * stride + rank.position) for rank in sorted(ranks))
     position = F.row_number().over(Window.partitionBy("series").orderBy("value")) - 1
     # The values compress so well that Spark would otherwise merge all series into one task.
-    tasks = min(len(sizes), values.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(len(sizes), 2 * values.sparkSession.sparkContext.defaultParallelism)
     picked = (
-        values.repartition(tasks, "series")
+        values.repartitionById(tasks, "series")
         .withColumn("position", position)
         .where(f"series * {stride}L + position IN ({wanted})")
     )

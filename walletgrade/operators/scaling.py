@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletgrade.functions.arrays import after_search, constant
+from walletgrade.functions.arrays import constant, interval_of
 from walletgrade.operators.quantiles import as_series, quantiles
 from walletgrade.session import local_frame
 from walletgrade.storage.tables import Table
@@ -19,6 +20,8 @@ from walletgrade.storage.tables import Table
 WALLETS_PER_KNOT = 10
 FEWEST_KNOTS, MOST_KNOTS = 2, 100
 
+_PIECE = "struct<start: double, width: double, idx: double, at_start: double>"
+
 
 def knot_levels(wallets: int) -> list[Fraction]:
     """The evenly spaced quantile levels at which a population of this size is summarised."""
@@ -58,12 +61,26 @@ class QuantileScaler:
         """
         if unknown := [name for name in columns if name not in self.knots]:
             raise ValueError(f"the scaler was not fitted on {', '.join(unknown)}")
-        table = constant([self.knots[name] for name in columns], "array<array<double>>")
+        pieces = [_pieces(self.knots[name]) for name in columns]
+        starts = [[piece["start"] for piece in of_feature] for of_feature in pieces]
+        tables = {
+            "_starts": constant(starts, "array<array<double>>"),
+            "_pieces": constant(pieces, f"array<array<{_PIECE}>>"),
+        }
+        located = [
+            f"get(_pieces[{i}], {interval_of(f'_starts[{i}]', name, len(pieces[i]))}) AS _{name}"
+            for i, name in enumerate(columns)
+        ]
         scaled = {
-            f"{name}_scaled": F.expr(_place(name, f"_knots[{position}]", len(self.knots[name])))
-            for position, name in enumerate(columns)
+            f"{name}_scaled": F.expr(_place(name, f"_{name}", len(self.knots[name])))
+            for name in columns
         }
-        return features.withColumn("_knots", table).withColumns(scaled).drop("_knots")
+        return (
+            features.withColumns(tables)
+            .selectExpr("*", *located)
+            .withColumns(scaled)
+            .drop(*tables, *(f"_{name}" for name in columns))
+        )
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per feature and knot."""
@@ -87,20 +104,33 @@ class QuantileScaler:
         return cls(dict(knots))
 
 
-def _place(column: str, knots: str, knot_count: int) -> str:
-    """SQL for the place of a feature's value among its knots."""
+def _pieces(knots: Sequence[float]) -> list[dict[str, float | None]]:
+    """The scale as pieces: one below the first knot, and one that starts at each knot.
+
+    ``width`` reaches to the next knot and is null at the flat ends. ``at_start`` is the scaled
+    value of the knot itself.
+    """
+    pieces = [{"start": None, "width": None, "idx": 0, "at_start": 0.0}]
+    last = len(knots) - 1
+    for idx, knot in enumerate(knots):
+        if knot == knots[0] or idx == last:
+            at_start = float(knot != knots[0])
+        else:
+            at_start = (bisect_left(knots, knot) + idx) / (2 * last)
+        width = knots[idx + 1] - knot if idx < last else None
+        pieces.append({"start": knot, "width": width, "idx": idx, "at_start": at_start})
+    return pieces
+
+
+def _place(column: str, piece: str, knot_count: int) -> str:
+    """SQL for the scaled value of a feature, given the piece that it falls into."""
     if not knot_count:
         return "double(NULL)"
-    value, steps = f"double({column})", knot_count - 1
-    below, above = f"{knots}[reached - 1]", f"{knots}[reached]"
-    place = f"""CASE
-        WHEN {_known(column)} IS NULL THEN NULL
-        WHEN {value} <= {knots}[0] THEN 0D
-        WHEN reached > {steps} THEN 1D
-        WHEN {value} = {below} THEN (array_position({knots}, {value}) + reached - 2) / {2 * steps}
-        ELSE (reached - 1 + ({value} - {below}) / ({above} - {below})) / {steps}
+    progress = f"coalesce(try_divide({column} - {piece}.start, {piece}.width), 0D)"
+    return f"""CASE
+        WHEN {column} = {piece}.start THEN {piece}.at_start
+        WHEN {_known(column)} IS NOT NULL THEN ({piece}.idx + {progress}) / {knot_count - 1}
     END"""
-    return after_search(knots, value, knot_count, place)
 
 
 def _known(column: str) -> str:

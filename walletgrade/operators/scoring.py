@@ -19,11 +19,14 @@ from walletgrade.scorecard import (
     PENALTIES,
     PENALTY_FEATURES,
     REPAYMENT_PENALTY,
+    SUFFICIENT_REPAYMENT,
     Weights,
     check_weights,
 )
 
 SCORE_COLUMNS = (*COMPONENT_SCORES, "raw_score", "score")
+# Everything that earns or costs points, in the order in which it applies.
+FACTORS = (*MODEL_FEATURES, *(penalty.name for penalty in PENALTIES))
 
 # SQL for the published score: 0 to 100, rounded half to even.
 FINAL_SCORE = "bigint(rint(least(greatest(raw_score, 0D), 1D) * 100))"
@@ -84,37 +87,90 @@ def score_features(
     features: DataFrame, scaler: QuantileScaler, weights: Weights = BASE_WEIGHTS
 ) -> DataFrame:
     """Add the three components, ``raw_score`` (penalties included) and ``score``."""
-    raw_score = raw_score_sql(weights_sql(weights))
-    present = model_features_of(features)
+    scored = _with_scores(scale_features(features, scaler), weights)
+    return scored.drop(*(f"{name}_scaled" for name in MODEL_FEATURES))
+
+
+def _with_scores(scaled: DataFrame, weights: Weights) -> DataFrame:
+    present = model_features_of(scaled)
+    means = {f"{name}_score": F.expr(component_sql(name, present)) for name in COMPONENTS}
     return (
-        scale_features(features, scaler)
-        .withColumns({f"{name}_score": F.expr(component_sql(name, present)) for name in COMPONENTS})
-        .withColumn("raw_score", F.expr(raw_score))
+        scaled.withColumns(means)
+        .withColumn("raw_score", F.expr(raw_score_sql(weights_sql(weights))))
         .withColumn("score", F.expr(FINAL_SCORE))
-        .drop(*(f"{name}_scaled" for name in present))
     )
 
 
-def explain_scores(scaled: DataFrame, weights: Weights = BASE_WEIGHTS) -> DataFrame:
-    """Each wallet's score as ``points`` per ``factor``: earned by features, lost to penalties.
-
-    A wallet's points add up to 100 times its ``raw_score``. ``scaled`` needs all model features.
-    """
+def _with_points(scaled: DataFrame, weights: Weights) -> DataFrame:
+    """Add ``<factor>_points`` for each of ``FACTORS``. ``scaled`` needs all model features."""
     check_weights(weights)
     earned = [
         f"{name}_scaled * {sql_double(100 * weights[component] / len(names))} AS {name}_points"
         for component, names in COMPONENTS.items()
         for name in names
     ]
-    points = scaled.selectExpr("wallet", *PENALTY_FEATURES, *earned)
-    factors = list(MODEL_FEATURES)
+    points = scaled.selectExpr("*", *earned)
     for rule in PENALTIES:
-        so_far = " + ".join(f"{factor}_points" for factor in factors)
+        so_far = " + ".join(f"{factor}_points" for factor in FACTORS[: FACTORS.index(rule.name)])
         lost = f"if({rule.condition}, {sql_double(rule.factor - 1)} * ({so_far}), 0D)"
         points = points.withColumn(f"{rule.name}_points", F.expr(lost))
-        factors.append(rule.name)
-    entries = ", ".join(f"('{factor}' AS factor, {factor}_points AS points)" for factor in factors)
-    return points.selectExpr("wallet", f"inline(array({entries}))")
+    return points
+
+
+def explain_scores(scaled: DataFrame, weights: Weights = BASE_WEIGHTS) -> DataFrame:
+    """Each wallet's score as ``points`` per ``factor``: earned by features, lost to penalties.
+
+    A wallet's points add up to 100 times its ``raw_score``.
+    """
+    entries = ", ".join(f"('{factor}' AS factor, {factor}_points AS points)" for factor in FACTORS)
+    return _with_points(scaled, weights).selectExpr("wallet", f"inline(array({entries}))")
+
+
+def explain_score_changes(
+    old_scaled: DataFrame, new_scaled: DataFrame, weights: Weights = BASE_WEIGHTS
+) -> DataFrame:
+    """For each wallet whose score has changed, the factor that pushed it furthest that way."""
+
+    def side(scaled: DataFrame, name: str) -> DataFrame:
+        points = ", ".join(f"{factor}_points" for factor in FACTORS)
+        return _with_scores(_with_points(scaled, weights), weights).selectExpr(
+            "wallet", f"score AS {name}_score", f"array({points}) AS {name}_points"
+        )
+
+    # Of factors that pushed equally far, the first in the model's order is named.
+    pushes = ", ".join(
+        f"""(round(sign(new_score - old_score) * (new_points[{i}] - old_points[{i}]), 6) AS push,
+            {-i} AS precedence, '{factor}' AS main_factor,
+            new_points[{i}] - old_points[{i}] AS factor_points)"""
+        for i, factor in enumerate(FACTORS)
+    )
+    return (
+        side(old_scaled, "old")
+        .join(side(new_scaled, "new"), "wallet")
+        .where("old_score != new_score")
+        .selectExpr("*", f"greatest({pushes}) AS main")
+        .select("wallet", "old_score", "new_score", "main.main_factor", "main.factor_points")
+    )
+
+
+def repayment_cures(
+    features: DataFrame, scaler: QuantileScaler, weights: Weights = BASE_WEIGHTS
+) -> DataFrame:
+    """What each wallet under the repayment penalty must repay to lift it, and would then score.
+
+    Only the repayment ratio is moved; the scale and the wallet's other features stay as they are.
+    """
+    enough = sql_double(SUFFICIENT_REPAYMENT)
+    penalised = score_features(features.where(REPAYMENT_PENALTY.condition), scaler, weights)
+    repaid = penalised.withColumnRenamed("score", "current_score").withColumns(
+        {
+            "usd_to_repay": F.expr(f"({enough} - repayment_ratio) * raw_borrows_usd"),
+            "repayment_ratio": F.expr(enough),
+        }
+    )
+    return score_features(repaid, scaler, weights).selectExpr(
+        "wallet", "usd_to_repay", "current_score", "score AS cured_score"
+    )
 
 
 def audit_penalties(features: DataFrame) -> DataFrame:

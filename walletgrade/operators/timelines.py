@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from walletgrade.functions.times import utc_date
 from walletgrade.operators.skew import find_hot_keys, slice_in_order
 from walletgrade.storage.scratch import Staged
 
@@ -44,17 +45,19 @@ class Timelines:
         """Both parts as one frame."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-    def with_previous(self, order: Sequence[str]) -> Timelines:
-        """Add ``previous``: the ``order`` columns of the wallet's preceding row, if there is one.
+    def with_previous(self, *tie_breakers: str) -> Timelines:
+        """Relate each row to the one before it in its wallet, by ``ts`` and the tie-breakers.
 
-        ``order`` should tell all rows of a wallet apart, so that even a burst within one instant
-        can be sliced.
+        Adds ``previous`` with those columns of that row, ``gap_micros`` since it, both null for a
+        first row, and ``starts_day`` for the first row of a UTC date. The tie-breakers should tell
+        all rows apart, so that even a burst within one instant can be sliced.
         """
+        order = ["ts", *tie_breakers]
         position = F.struct(*order)
         in_wallet = Window.partitionBy("wallet").orderBy(*order)
         ordinary = self.ordinary.withColumn("previous", F.lag(position).over(in_wallet))
         if self.hot is None:
-            return replace(self, ordinary=ordinary)
+            return replace(self, ordinary=_with_gaps(ordinary))
 
         sliced = slice_in_order(self.hot, ["wallet", *order], self.hot_rows)
         carried = (
@@ -69,7 +72,7 @@ class Timelines:
             .withColumn("previous", F.coalesce("previous", "carried"))
             .drop("slice", "carried")
         )
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, ordinary=_with_gaps(ordinary), hot=_with_gaps(hot))
 
     def running_totals(self, amounts: Sequence[str]) -> DataFrame:
         """For each ``tx_hash``, the wallet's sums of ``amounts`` up to and including its ``ts``."""
@@ -107,5 +110,14 @@ class Timelines:
         return ordinary.unionByName(hot)
 
 
-def _slices_of_wallet():
+def _with_gaps(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "gap_micros": F.expr("unix_micros(ts) - unix_micros(previous.ts)"),
+            "starts_day": ~utc_date("ts").eqNullSafe(utc_date("previous.ts")),
+        }
+    )
+
+
+def _slices_of_wallet() -> WindowSpec:
     return Window.partitionBy("wallet").orderBy("slice")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from walletgrade.operators.cleaning import HASH_KEY, LEDGER_ORDER, clean_ledger
 from walletgrade.operators.documents import EXPORT_ORDER, check_epoch_unit
 from walletgrade.operators.features import base_features, stage_history
 from walletgrade.plans.loading import ExportScan
+from walletgrade.session import run_together
 from walletgrade.sources.exports import Exports, read_exports
 from walletgrade.storage.scratch import scratch_scope, stage
 from walletgrade.storage.tables import KeyedTable, Table
@@ -62,13 +64,13 @@ def refresh_features(transactions: KeyedTable, features: KeyedTable) -> None:
     """Rework the wallets that gained or lost a transaction in the latest batch, at most once.
 
     A wallet that has no transaction left is deleted. ``refreshed_in`` is the batch that last
-    changed a wallet.
+    changed a wallet. Features that have fallen further behind than one batch are all reworked.
     """
     batch = transactions.last_batch
     if features.has_batch(batch):
         return
     affected = None
-    if features.exists():
+    if features.exists() and transactions.follows(features.last_batch):
         affected = stage(transactions.last_changes().select("wallet").distinct(), "affected").frame
     reworked = base_features(stage_history(transactions.read(matching=affected)))
     reworked = reworked.withColumn("refreshed_in", F.lit(batch).cast("long"))
@@ -76,28 +78,35 @@ def refresh_features(transactions: KeyedTable, features: KeyedTable) -> None:
 
 
 def run_file_ingest(
-    spark: SparkSession, source: Exports, output: str, epoch_unit: str = "auto"
+    spark: SparkSession,
+    source: Exports,
+    output: str,
+    epoch_unit: str = "auto",
+    run_no: int | None = None,
 ) -> DataFrame:
     """Merge the JSON files that no earlier run has taken, and return the transaction table.
 
     ``processed_files`` records every file with its status and run. A row of the transaction table
-    keeps its place in its file, which decides later ties, and the ``run_no`` that brought it.
+    keeps its place in its file, which decides later ties, and the ``run_no`` that brought it. By
+    default the runs that find new files are numbered from 1; the others change nothing.
     """
     check_epoch_unit(epoch_unit)
     transactions = transaction_table(spark, output)
     processed = Table(spark, f"{output}/processed_files")
-    run_no = max(processed.last_batch, 0) + 1
-    this_run = F.lit(run_no).cast("long")
+    batch = max(processed.last_batch, 0) + 1
+    this_run = F.lit(batch if run_no is None else run_no).cast("long")
     with scratch_scope(spark):
-        files = read_exports(spark, source)
-        scan = ExportScan.of(_unprocessed(files, processed), epoch_unit)
-        scan.report_skipped()
+        scan = ExportScan.of(_unprocessed(read_exports(spark, source), processed), epoch_unit)
+        if transactions.exists() and not scan.staged.rows:
+            logger.info("There are no new files")
+            return transactions.read()
         candidates = scan.transactions(extra=EXPORT_ORDER[1:]).withColumn("run_no", this_run)
         # The merge comes first and carries no batch number. After a stop between the two writes
         # the files are taken again, perhaps with newer ones, and merging them twice is harmless.
-        upsert_earliest(transactions, candidates, EXPORT_ORDER)
+        merge = partial(upsert_earliest, transactions, candidates, EXPORT_ORDER)
+        run_together(spark, merge, scan.report_skipped)
         taken = scan.rows.select("file_name", "delivered_at", "status").distinct()
-        processed.append(taken.withColumn("run_no", this_run), run_no)
+        processed.append(taken.withColumn("run_no", this_run), batch)
     return transactions.read()
 
 

@@ -17,6 +17,7 @@ from walletgrade.operators.cleaning import (
     incomplete_rows,
     keep_earliest,
 )
+from walletgrade.operators.documents import LIQUIDATED_FIELD
 from walletgrade.operators.reconciliation import rejected_events
 from walletgrade.session import run_together
 from walletgrade.sources.exports import Exports, read_exports
@@ -40,14 +41,21 @@ class ExportScan:
     staged: Staged
 
     @classmethod
-    def of(cls, files: DataFrame, epoch_unit: str = "auto", with_json: bool = False) -> ExportScan:
+    def of(
+        cls,
+        files: DataFrame,
+        epoch_unit: str = "auto",
+        liquidated_field: str = LIQUIDATED_FIELD,
+        with_json: bool = False,
+    ) -> ExportScan:
         """Parse delivered files. A bad file or bucket is noted and never stops the scan."""
+        scanned = documents.scan_exports(files, epoch_unit, liquidated_field, with_json)
         measures = {
             "usable": "count_if(has_asset)",
             "complete": f"count_if({IS_COMPLETE})",
             "skipped": f"count_if({documents.IS_SKIPPED_INPUT})",
         }
-        return cls(stage(documents.scan_exports(files, epoch_unit, with_json), "events", measures))
+        return cls(stage(scanned, "events", measures))
 
     @property
     def rows(self) -> DataFrame:
@@ -76,10 +84,12 @@ class ExportScan:
         logger.info("Kept %d transactions and dropped %d duplicates", kept, dropped)
 
 
-def scan_source(spark: SparkSession, source: Exports, epoch_unit: str) -> ExportScan:
+def scan_source(
+    spark: SparkSession, source: Exports, epoch_unit: str, liquidated_field: str = LIQUIDATED_FIELD
+) -> ExportScan:
     """Scan a source. Raises ``NoUsableInput`` if every file or bucket has to be skipped."""
     documents.check_epoch_unit(epoch_unit)
-    scan = ExportScan.of(read_exports(spark, source), epoch_unit)
+    scan = ExportScan.of(read_exports(spark, source), epoch_unit, liquidated_field)
     if not scan.staged.measures["usable"]:
         scan.report_skipped()
         raise NoUsableInput("no delivered file has a bucket of records with assets")
@@ -87,16 +97,25 @@ def scan_source(spark: SparkSession, source: Exports, epoch_unit: str) -> Export
 
 
 def load_transactions(
-    spark: SparkSession, source: Exports, epoch_unit: str = "auto", key: Sequence[str] = HASH_KEY
+    spark: SparkSession,
+    source: Exports,
+    epoch_unit: str = "auto",
+    key: Sequence[str] = HASH_KEY,
+    liquidated_field: str = LIQUIDATED_FIELD,
 ) -> DataFrame:
     """The clean transactions of a folder of JSON exports, without publishing anything.
 
     ``epoch_unit`` is ``s``, ``ms``, or ``auto`` to detect it for each bucket. ``key`` says which
     events are duplicates: ``HASH_KEY``, or ``EVENT_KEY`` to keep every party of a transaction.
+    ``liquidated_field`` is the member of a liquidation that names the liquidated wallet.
     """
-    scan = scan_source(spark, source, epoch_unit)
-    scan.report_skipped()
-    return scan.transactions(key)
+    scan = scan_source(spark, source, epoch_unit, liquidated_field)
+    clean, _ = run_together(
+        spark, lambda: stage(scan.transactions(key), "transactions"), scan.report_skipped
+    )
+    scan.report_duplicates(kept=clean.rows)
+    scan.staged.release()
+    return clean.frame
 
 
 def run_export_load(
@@ -105,11 +124,12 @@ def run_export_load(
     output: str,
     epoch_unit: str = "auto",
     key: Sequence[str] = HASH_KEY,
+    liquidated_field: str = LIQUIDATED_FIELD,
 ) -> DataFrame:
     """Publish ``transactions``, in time order, and ``skipped_inputs``; return the former."""
     table = Table(spark, f"{output}/transactions")
     with scratch_scope(spark):
-        scan = scan_source(spark, source, epoch_unit)
+        scan = scan_source(spark, source, epoch_unit, liquidated_field)
         written, _ = run_together(
             spark,
             lambda: table.replace(scan.transactions(key).orderBy("ts", *key)),

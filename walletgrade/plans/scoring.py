@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from walletgrade.operators.cleaning import HASH_KEY
 from walletgrade.operators.distribution import profile_features
+from walletgrade.operators.documents import LIQUIDATED_FIELD
 from walletgrade.operators.population import ALL_FEATURES, Population, wallet_features
 from walletgrade.operators.ranking import best_first, rank_all
 from walletgrade.operators.scaling import QuantileScaler
 from walletgrade.operators.scoring import PENALTY_COUNTS, model_features_of, score_features
-from walletgrade.plans.loading import scan_source
+from walletgrade.plans.loading import ExportScan, scan_source
 from walletgrade.scorecard import (
     BASE_WEIGHTS,
     COMPONENTS,
@@ -43,28 +45,30 @@ def run_scoring(
     top_k: int = LEADERBOARD_SIZE,
     epoch_unit: str = "auto",
     profile: bool = False,
+    key: Sequence[str] = HASH_KEY,
+    liquidated_field: str = LIQUIDATED_FIELD,
 ) -> DataFrame:
     """The main job: from JSON exports to ``top_<k>_wallets.csv``, whose rows it returns.
 
     The first run into an output folder fits the scaler and saves it there. Later runs reuse it,
-    so that their scores are on the same scale. Without transactions nothing is written.
+    so that their scores are on the same scale. Without transactions neither is written.
 
     With ``profile`` the job stops after the features and returns their mean, deviation and skew.
+    ``epoch_unit``, ``key`` and ``liquidated_field`` are those of ``load_transactions``.
 
     Raises ``ValueError`` for bad options and ``NoUsableInput`` if no bucket can be loaded.
     """
     check_weights(weights)
     check_top_k(top_k)
-    if profile:
-        population = population_of_exports(spark, source, output, epoch_unit, fit_scaler=False)
-        return profile_features(population.features(), ALL_FEATURES)
 
+    def load(fit_scaler: bool) -> Population:
+        scan = scan_source(spark, source, epoch_unit, liquidated_field)
+        return population_of_scan(scan, output, fit_scaler, key)
+
+    if profile:
+        return profile_features(load(fit_scaler=False).features(), ALL_FEATURES)
     with scratch_scope(spark):
-        population, scaler = with_saved_scaler(
-            spark,
-            f"{output}/scaler",
-            lambda fit: population_of_exports(spark, source, output, epoch_unit, fit),
-        )
+        population, scaler = with_saved_scaler(spark, f"{output}/scaler", load)
         if not population.wallets:
             logger.warning("There are no complete transactions, so no leaderboard is written")
             return local_frame(spark, [], LEADERBOARD_SCHEMA)
@@ -79,14 +83,13 @@ def check_top_k(top_k: int) -> None:
         raise ValueError(f"a leaderboard needs at least one place, not {top_k}")
 
 
-def population_of_exports(
-    spark: SparkSession, source: Exports, output: str, epoch_unit: str, fit_scaler: bool = True
+def population_of_scan(
+    scan: ExportScan, output: str, fit_scaler: bool = True, key: Sequence[str] = HASH_KEY
 ) -> Population:
-    """Load JSON exports, report what was skipped or dropped, and derive the wallets' features."""
-    scan = scan_source(spark, source, epoch_unit)
+    """The wallets of scanned exports. Reports what was skipped or dropped, and frees the scan."""
     population, _ = run_together(
-        spark,
-        lambda: Population.of(scan.transactions(), fit_scaler),
+        scan.rows.sparkSession,
+        lambda: Population.of(scan.transactions(key), fit_scaler),
         lambda: scan.report_skipped(output),
     )
     scan.report_duplicates(kept=population.transactions)

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from walletgrade.operators import distribution, ranking, sensitivity
-from walletgrade.plans.scoring import check_top_k, population_of_exports, with_saved_scaler
+from walletgrade.plans.loading import scan_source
+from walletgrade.plans.scoring import check_top_k, population_of_scan, with_saved_scaler
 from walletgrade.scorecard import LEADERBOARD_SIZE
 from walletgrade.session import run_together
 from walletgrade.sources.exports import Exports
@@ -46,7 +47,7 @@ def run_validation(
         "bottom_cohort": ranking.bottom_cohort,
     }
     with scratch_scope(spark):
-        population = population_of_exports(spark, source, output, epoch_unit)
+        population = population_of_scan(scan_source(spark, source, epoch_unit), output)
         scores = stage(population.scores(), "scores").frame
         writes = [
             partial(Table(spark, f"{output}/{name}").publish, report(scores))
@@ -74,7 +75,7 @@ def run_sensitivity(
         population, scaler = with_saved_scaler(
             spark,
             f"{output}/sensitivity_scaler",
-            lambda fit: population_of_exports(spark, source, output, epoch_unit, fit),
+            partial(population_of_scan, scan_source(spark, source, epoch_unit), output),
         )
         components = sensitivity.stage_components(population.scores(scaler=scaler))
         verdict = sensitivity.weight_sensitivity(components, k=top_k)

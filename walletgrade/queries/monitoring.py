@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from walletgrade.operators import comparison, history
 from walletgrade.operators.cleaning import EVENT_KEY, clean_ledger
 from walletgrade.operators.population import Population
+from walletgrade.operators.scoring import explain_score_changes
 from walletgrade.plans.backfill import run_backfill
 from walletgrade.plans.learning import scores_with_outcomes
 from walletgrade.queries.common import (
@@ -53,6 +54,16 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.feature_drift(old.features(), new.features(), old.scaler)
 
 
+def score_change_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main reason why each wallet's score has moved since the half-year close."""
+    old, new = run_together(
+        spark,
+        lambda: Population.of(mid_year_transactions(spark, data_dir)).scaled(),
+        lambda: population(spark, data_dir).scaled(),
+    )
+    return explain_score_changes(old, new)
+
+
 def dedup_key_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who escapes the liquidation penalty, or scores differently, under one event per hash."""
     narrow, wide = run_together(

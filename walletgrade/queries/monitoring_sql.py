@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from walletgrade.queries import common_sql as sql
+from walletgrade.queries.scores_sql import explanations
 
 _QUARTERS = (
     "2023-04-01",
@@ -81,6 +82,19 @@ FROM (
     FROM bins)
 GROUP BY feature"""
 
+SCORE_CHANGE_REASONS = f"""
+SELECT wallet, earlier.score AS old_score, later.score AS new_score, factor AS main_factor,
+    now.points - before.points AS factor_points
+FROM ({sql.MID_YEAR_SCORES}) AS earlier
+JOIN ({sql.SCORES}) AS later USING (wallet)
+JOIN ({explanations(sql.scaled(sql.MID_YEAR_TRANSACTIONS))}) AS before USING (wallet)
+JOIN ({explanations(sql.SCALED)}) AS now USING (wallet, factor)
+WHERE old_score <> new_score
+QUALIFY row_number() OVER (
+    PARTITION BY wallet
+    ORDER BY round(sign(new_score - old_score) * factor_points, 6) DESC,
+        list_position({[*sql.MODEL, "liquidation_penalty", "repayment_penalty"]}, factor)) = 1"""
+
 DEDUP_KEY_IMPACT = f"""
 SELECT wallet, narrow.score AS narrow_score, wide.score AS wide_score,
     wide.liquidation_count - coalesce(narrow.liquidation_count, 0) AS hidden_liquidations,

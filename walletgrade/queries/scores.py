@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletgrade.operators import distribution, ranking, scoring
 from walletgrade.operators.action_tables import clean_action_tables
+from walletgrade.operators.cleaning import combine_sources
 from walletgrade.operators.features import base_features, money_features, stage_history
 from walletgrade.operators.population import Population, wallet_features
 from walletgrade.operators.scoring import SCORE_COLUMNS
+from walletgrade.plans.loading import ExportScan
 from walletgrade.plans.scoring import (
     run_ranking,
     run_scaler_fit,
     run_transaction_scoring,
     score_wallets,
 )
-from walletgrade.queries.common import new_output, population, transactions
+from walletgrade.queries.common import export_source, new_output, population, transactions
 from walletgrade.scorecard import COMPONENTS, MODEL_FEATURES, PENALTY_FEATURES
+from walletgrade.sources.exports import read_exports
 from walletgrade.sources.feeds import read_action_tables
 
 # The model features that need trustworthy event times.
@@ -68,6 +71,23 @@ def scores_from_partial_features(spark: SparkSession, data_dir: str) -> DataFram
     return score_wallets(features).select("wallet", *SCORE_COLUMNS)
 
 
+def consolidated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet scored on all that is known of it: flat feed, action tables and JSON exports."""
+    combined = combine_sources(
+        transactions(spark, data_dir),
+        clean_action_tables(read_action_tables(spark, data_dir)),
+        ExportScan.of(read_exports(spark, export_source(data_dir))).transactions(),
+    )
+    scores = run_transaction_scoring(combined, new_output(spark))
+    return scores.select("wallet", "tx_count", *SCORE_COLUMNS)
+
+
+def repayment_cures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each wallet under the repayment penalty must repay to lift it, and would then score."""
+    wallets = population(spark, data_dir)
+    return scoring.repayment_cures(wallets.features(), wallets.scaler)
+
+
 def penalty_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wallets each penalty rule hits."""
     return scoring.audit_penalties(money_features(transactions(spark, data_dir)))

@@ -3,14 +3,34 @@
 from __future__ import annotations
 
 from walletgrade.queries import common_sql as sql
-from walletgrade.queries.loading_sql import UNION_ACTION_TABLES
+from walletgrade.queries.loading_sql import CLEAN_TRANSACTIONS, UNION_ACTION_TABLES
 
-_SCALED_VALUES = f"""
+
+def _scaled_values(scaled_table: str) -> str:
+    return f"""
 FROM (SELECT wallet, ever_liquidated = 1 AS liquidated, repayment_ratio < 0.8e0 AS low_repayment,
           {", ".join(f"{name}_scaled AS {name}" for name in sql.MODEL)}
-      FROM ({sql.SCALED}))
+      FROM ({scaled_table}))
     UNPIVOT (scaled FOR feature IN ({", ".join(sql.MODEL)}))"""
 
+
+def explanations(scaled_table: str) -> str:
+    """The ``points`` of each wallet and ``factor``."""
+    return f"""
+WITH earned AS MATERIALIZED (
+    SELECT *, scaled * CASE WHEN feature IN {sql.HEALTH} THEN 45 / 3
+                            WHEN feature IN {sql.TRUST} THEN 35 / 3 ELSE 20 / 4 END AS points
+    FROM ({_scaled_values(scaled_table)})),
+totals AS (
+    SELECT wallet, low_repayment, sum(points) AS total,
+        if(liquidated, -0.8e0 * sum(points), 0) AS lost
+    FROM earned GROUP BY wallet, liquidated, low_repayment)
+SELECT wallet, feature AS factor, points FROM earned
+UNION ALL SELECT wallet, 'liquidation_penalty', lost FROM totals
+UNION ALL SELECT wallet, 'repayment_penalty', if(low_repayment, -(total + lost) / 2, 0) FROM totals
+"""
+
+
 QUANTILE_KNOTS = f"""
 SELECT feature, generate_subscripts(knots, 1) - 1 AS idx, unnest(knots) AS knot
 FROM ({sql.knots(sql.features(sql.TRANSACTIONS))})"""
@@ -36,19 +56,30 @@ SELECT count(*) AS wallets,
     count(*) FILTER (ever_liquidated = 0 AND repayment_ratio >= 0.8e0) AS unpenalised
 FROM ({sql.base_features(sql.TRANSACTIONS)})"""
 
-SCORE_EXPLANATIONS = f"""
-WITH earned AS MATERIALIZED (
-    SELECT *, scaled * CASE WHEN feature IN {sql.HEALTH} THEN 45 / 3
-                            WHEN feature IN {sql.TRUST} THEN 35 / 3 ELSE 20 / 4 END AS points
-    FROM ({_SCALED_VALUES})),
-totals AS (
-    SELECT wallet, low_repayment, sum(points) AS total,
-        if(liquidated, -0.8e0 * sum(points), 0) AS lost
-    FROM earned GROUP BY wallet, liquidated, low_repayment)
-SELECT wallet, feature AS factor, points FROM earned
-UNION ALL SELECT wallet, 'liquidation_penalty', lost FROM totals
-UNION ALL SELECT wallet, 'repayment_penalty', if(low_repayment, -(total + lost) / 2, 0) FROM totals
-"""
+SCORE_EXPLANATIONS = explanations(sql.SCALED)
+
+_ALL_SOURCES = f"""
+FROM (
+    SELECT {sql.TRANSACTION}, 1 AS source FROM ({sql.TRANSACTIONS})
+    UNION ALL SELECT *, 2 FROM ({UNION_ACTION_TABLES})
+    UNION ALL SELECT *, 3 FROM ({CLEAN_TRANSACTIONS}))
+QUALIFY row_number() OVER (PARTITION BY tx_hash ORDER BY ts, source) = 1"""
+
+CONSOLIDATED_SCORES = f"""
+SELECT wallet, tx_count, {sql.SCORE} FROM ({sql.scores(sql.scaled(_ALL_SOURCES))})"""
+
+_CURED = f"""
+SELECT scores.* EXCLUDE ({sql.SCORE})
+    REPLACE (0.8e0 AS repayment_ratio, cured.place AS repayment_ratio_scaled),
+    score AS current_score, (0.8e0 - repayment_ratio) * raw_borrows_usd AS usd_to_repay
+FROM scores JOIN cured ON scores.wallet = cured.wallet AND cured.feature = 'repayment_ratio'
+WHERE repayment_ratio < 0.8e0"""
+
+REPAYMENT_CURES = f"""
+WITH scores AS MATERIALIZED ({sql.SCORES}),
+repaid AS (SELECT * REPLACE (0.8e0 AS repayment_ratio) FROM scores),
+cured AS ({sql.placed("FROM repaid", sql.knots("FROM scores"))})
+SELECT wallet, usd_to_repay, current_score, score AS cured_score FROM ({sql.scores(_CURED)})"""
 
 SCORE_RANKS = f"""
 SELECT wallet, score,
@@ -122,7 +153,7 @@ SELECT {sql.BAND} AS band, count(*) AS wallets,
 FROM ({sql.SCORES}) GROUP BY band"""
 
 FEATURE_CORRELATIONS = f"""
-WITH scaled_values AS MATERIALIZED ({_SCALED_VALUES})
+WITH scaled_values AS MATERIALIZED ({_scaled_values(sql.SCALED)})
 SELECT a.feature AS feature_a, b.feature AS feature_b,
     if(min(a.scaled) < max(a.scaled) AND min(b.scaled) < max(b.scaled),
        corr(a.scaled, b.scaled), NULL) AS correlation

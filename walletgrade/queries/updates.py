@@ -25,8 +25,9 @@ from walletgrade.sources.exports import read_exports
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after one ingest run at the end of each delivery period."""
     files, output = read_exports(spark, export_source(data_dir)), new_output(spark)
-    for _, end in DELIVERY_PERIODS:
-        incremental.run_file_ingest(spark, files.where(within("delivered_at", None, end)), output)
+    for run_no, (_, end) in enumerate(DELIVERY_PERIODS, start=1):
+        delivered = files.where(within("delivered_at", None, end))
+        incremental.run_file_ingest(spark, delivered, output, run_no=run_no)
     stored = incremental.transaction_table(spark, output).read()
     return stored.select(*TRANSACTION_COLUMNS, "file_name", "run_no")
 

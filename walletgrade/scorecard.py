@@ -47,9 +47,14 @@ class Penalty(NamedTuple):
         return f"{self.feature} {self.test}"
 
 
+# The share of its debt that a wallet must have repaid to go unpenalised.
+SUFFICIENT_REPAYMENT = 0.8
+
 # The penalty rules, in the order in which they apply. They stack.
 LIQUIDATION_PENALTY = Penalty("liquidation_penalty", "ever_liquidated", "= 1", 0.2)
-REPAYMENT_PENALTY = Penalty("repayment_penalty", "repayment_ratio", "< 0.8D", 0.5)
+REPAYMENT_PENALTY = Penalty(
+    "repayment_penalty", "repayment_ratio", f"< {SUFFICIENT_REPAYMENT}D", 0.5
+)
 PENALTIES = (LIQUIDATION_PENALTY, REPAYMENT_PENALTY)
 PENALTY_FEATURES = tuple(penalty.feature for penalty in PENALTIES)
 

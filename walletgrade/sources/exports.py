@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletgrade.sources.feeds import SCHEMAS, stream_parquet
-from walletgrade.storage.files import qualified_uri
+from walletgrade.sources.feeds import SCHEMAS, follow_files, stream_parquet
+from walletgrade.storage.files import qualified_uri, total_bytes
 
 Exports = str | DataFrame
 
 FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def read_exports(spark: SparkSession, source: Exports) -> DataFrame:
     """Every delivered file, whatever its name or content.
@@ -28,11 +30,7 @@ def read_exports(spark: SparkSession, source: Exports) -> DataFrame:
     if not _is_packed(source):
         reader = spark.read.format("binaryFile").schema(FILE_SCHEMA)
         return _as_deliveries(reader.load(source, recursiveFileLookup=True), source)
-    packed = spark.read.schema(SCHEMAS["chunk_files"]).parquet(source)
-    # Parsing costs far more than the compressed size suggests, so a few files must not pin it
-    # to a few cores.
-    cores = spark.sparkContext.defaultParallelism
-    return packed.repartition(cores, "file_name") if len(packed.inputFiles()) < cores else packed
+    return _spread(spark.read.schema(SCHEMAS["chunk_files"]).parquet(source), source)
 
 
 def stream_exports(
@@ -41,13 +39,19 @@ def stream_exports(
     """The same rows as ``read_exports``, as files arrive."""
     if _is_packed(source):
         packed = stream_parquet(spark, source, SCHEMAS["chunk_files"], files_per_batch)
-        return packed.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return _spread(packed, source)
+    reader = follow_files(spark, FILE_SCHEMA, files_per_batch).format("binaryFile")
     return _as_deliveries(reader.load(source, recursiveFileLookup=True), source)
 
 
+def _spread(packed: DataFrame, source: str) -> DataFrame:
+    """Share out a table that is too small to give every core a split, but is costly to parse."""
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    if total_bytes(packed.sparkSession, source) < cores * _SMALLEST_SPLIT_BYTES:
+        return packed.repartition(cores, "file_name")
+    return packed
+
+
 def _is_packed(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 

@@ -31,6 +31,7 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     schema: dict[str, Any] = field(default_factory=dict)
     last_batch: int = -1
+    previous_batch: int = -1
 
 
 class _Versioned:
@@ -81,6 +82,7 @@ class _Versioned:
             folders=[*self._manifest.folders, name] if keep_folders else [name],
             schema=rows.schema.jsonValue(),
             last_batch=self.last_batch if batch is None else batch,
+            previous_batch=self.last_batch,
         )
         announcement = f"{self.path}/_manifests/{version:08d}.json"
         files.create_text(self.spark, announcement, json.dumps(asdict(manifest)))
@@ -136,17 +138,27 @@ class KeyedTable(_Versioned):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, those that agree with a row of it on its columns."""
-        log = self._scan(self.folders)
-        added = log.where("change = 'add'")
+        added = self._scan(self.folders).where("change = 'add'")
         if matching is not None:
             added = added.join(matching, matching.columns, "left_semi")
-        if len(self.folders) > 1:
-            retracted = log.where("change = 'retract'").alias("later")
-            same_key = " AND ".join(f"row.{column} = later.{column}" for column in self.key)
-            superseded = F.expr(f"{same_key} AND row.version < later.version")
-            added = added.alias("row").join(retracted, superseded, "left_anti")
+        # Read by their own paths, the retractions have a size that Spark can check. While they are
+        # few it broadcasts them, and the table is not shuffled.
+        retractions = [
+            f"{folder}/{name}"
+            for folder in self.folders[1:]
+            for name in files.list_names(self.spark, folder, "change=retract")
+        ]
+        if retractions:
+            same_key = " AND ".join(f"stored.{column} = later.{column}" for column in self.key)
+            superseded = F.expr(f"{same_key} AND stored.version < later.version")
+            later = self._scan(retractions).alias("later")
+            added = added.alias("stored").join(later, superseded, "left_anti")
         return added.select(*(name for name in self._schema().names if name != "change"))
 
+    def follows(self, batch: int) -> bool:
+        """Whether the latest merge is the only change since a batch."""
+        return self._manifest.previous_batch == batch
+
     def last_changes(self) -> DataFrame:
         """The rows of the latest merge, with ``change`` set to ``add`` or ``retract``."""
         return self._scan(self.folders[-1:]).drop("version")
