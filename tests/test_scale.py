@@ -6,14 +6,17 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from walletgrade import Table
 from walletgrade.operators import documents, features, sensitivity, skew, summaries
 from walletgrade.operators.quantiles import quantiles
 from walletgrade.operators.ranking import top_cohort
 from walletgrade.operators.timelines import Timelines
+from walletgrade.plans.scoring import run_ranking
 from walletgrade.queries.common import export_source, population, transactions
 from walletgrade.session import local_frame
 from walletgrade.sources.exports import read_exports
@@ -60,14 +63,14 @@ def test_quantiles_stay_exact_through_repeated_narrowing(splitting_spark):
 def test_a_hot_wallet_is_set_apart_and_cut_into_small_slices(splitting_spark, awkward_dir):
     history = features.stage_history(transactions(splitting_spark, awkward_dir))
     timelines = Timelines.of(history)
-    sliced = skew.slice_in_order(timelines.hot, ["wallet", "ts", "tie"], timelines.hot_rows)
+    sliced = timelines.with_previous("tie").hot.withColumn("task", F.spark_partition_id())
 
     def largest_group(frame, key):
         return frame.groupBy(key).count().agg(F.max("count")).first()[0]
 
     assert largest_group(timelines.hot, "ts") > 60
     assert largest_group(timelines.ordinary, "wallet") <= 20
-    assert largest_group(sliced, "slice") <= 20
+    assert largest_group(sliced, "task") <= 20
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -81,6 +84,14 @@ def test_a_salted_join_equals_a_plain_one(splitting_spark, how):
     assert_same_rows(salted, left.join(right, "key", how))
 
 
+def test_a_ranking_in_many_files_is_written_best_first(splitting_spark, tmp_path):
+    scores = splitting_spark.range(500).selectExpr("string(id) AS wallet", "id % 3 AS score")
+    run_ranking(scores, str(tmp_path))
+    (folder,) = Table(splitting_spark, f"{tmp_path}/ranking").folders
+    assert len(pq.ParquetDataset(folder).files) > 20
+    assert pq.read_table(folder)["place"].to_pylist() == list(range(1, 501))
+
+
 def test_action_matrix_copes_with_many_actions(splitting_spark, awkward_dir, monkeypatch):
     clean = transactions(splitting_spark, awkward_dir)
     listed = summaries.action_totals(clean)

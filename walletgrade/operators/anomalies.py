@@ -16,25 +16,26 @@ from walletgrade.operators.skew import number_rows
 from walletgrade.operators.timelines import Timelines
 from walletgrade.storage.scratch import Staged, stage
 
+_DUST = "count_if(abs(amount_usd) < 1)"
+_REPAYMENTS = "count_if(action_type = 'repay')"
+_INSTANT = "count_if(action_type = 'repay' AND previous.action_type = 'borrow' AND gap_hours < 1)"
+_REGULARITY = "greatest(1 - try_divide(stddev_samp(gap_hours), avg(gap_hours)), 0D)"
+
 # Each signal, what a high value of it suggests, and its SQL over a wallet's transactions. Counts
-# are logged because they are heavy-tailed.
+# are logged because they are heavy-tailed. A habit is weighted by its share of the wallet's
+# activity, because any busy wallet shows it now and then by chance.
 SIGNALS = {
     "volume": ("bot", "ln(count(*))"),
     "daily_pace": ("bot", "ln(count(*) / count_if(starts_day))"),
     "rapid_fire": ("bot", "log1p(count_if(gap_hours < 1 / 60))"),
-    # People's gaps vary at least as much as their mean; a scheduler's hardly vary at all.
-    "clockwork": (
-        "bot",
-        "greatest(1 - try_divide(stddev_samp(gap_hours), avg(gap_hours)), 0D)"
-        " * ln(greatest(count(*) - 2, 1))",
-    ),
+    # People's gaps vary at least as much as their mean; a timer's hardly vary at all.
+    "clockwork": ("bot", f"{_REGULARITY} * ln(greatest(count(*) - 2, 1))"),
     # Worthless transactions earn age, active days and asset diversity at no cost.
-    "dust": ("score_gamer", "log1p(count_if(abs(amount_usd) < 1))"),
+    "dust": ("score_gamer", f"log1p({_DUST}) * {_DUST} / count(*)"),
     # Loans repaid at once earn a perfect repayment ratio at no risk.
     "instant_repayment": (
         "score_gamer",
-        "log1p(count_if(action_type = 'repay' AND previous.action_type = 'borrow'"
-        " AND gap_hours < 1))",
+        f"log1p({_INSTANT}) * {_INSTANT} / greatest({_REPAYMENTS}, 1)",
     ),
 }
 

@@ -76,7 +76,7 @@ def asset_leaderboards(
 
 
 def rank_all(scores: DataFrame) -> DataFrame:
-    """Every wallet's ``place``, and its score's rank, ties and the share of wallets below it."""
+    """All wallets best first, with ``place`` and their score's rank, ties and share below."""
     staged = stage(scores.select("wallet", "score"), "scores")
     # There are at most 101 distinct scores, so this window and its broadcast are tiny.
     at_least = F.sum("tied_wallets").over(Window.orderBy(F.desc("score")))

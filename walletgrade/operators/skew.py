@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,34 +74,39 @@ def look_up(rows: DataFrame, table: Staged, keys: Sequence[str], how: str) -> Da
     return balanced_join(rows, table.frame, keys, how, rows.count())
 
 
-def slice_in_order(frame: DataFrame, order: Sequence[Column | str], total_rows: int) -> DataFrame:
-    """Cut rows into even, consecutive runs of a sort order, numbered by a ``slice`` column.
+@dataclass(frozen=True)
+class Slices:
+    """Rows cut into even, consecutive runs of a sort order, numbered by a ``slice`` column."""
 
-    The result is staged, because Spark picks the cuts anew each time that it runs a plan.
-    """
-    spark = frame.sparkSession
-    needed = math.ceil(total_rows / piece_rows(spark, total_rows))
-    if needed <= 1:
-        return frame.withColumn("slice", F.lit(0))
-    slices = min(MAX_PIECES, max(needed, 4 * spark.sparkContext.defaultParallelism))
-    cut = frame.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
-    return stage(cut, "slices").frame
+    frame: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, frame: DataFrame, order: Sequence[Column | str], total_rows: int) -> Slices:
+        """Cut a frame. It is staged, because Spark picks the cuts anew whenever it runs a plan."""
+        spark = frame.sparkSession
+        needed = math.ceil(total_rows / piece_rows(spark, total_rows))
+        if needed <= 1:
+            return cls(frame.withColumn("slice", F.lit(0)), 1)
+        count = min(MAX_PIECES, max(needed, 2 * spark.sparkContext.defaultParallelism))
+        cut = frame.repartitionByRange(count, *order).withColumn("slice", F.spark_partition_id())
+        return cls(stage(cut, "slices").frame, count)
+
+    def one_per_task(self) -> DataFrame:
+        """The rows with slice ``i`` as partition ``i``, ready for a window within slices."""
+        return self.frame.repartitionById(self.count, "slice")
 
 
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], total_rows: int, name: str
 ) -> DataFrame:
-    """Number all rows from 1 in a sort order, without sorting them in one task."""
-    sliced = slice_in_order(frame, order, total_rows)
-    earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("slice")
-        .count()
-        .select("slice", F.coalesce(F.sum("count").over(earlier_slices), F.lit(0)).alias("offset"))
-    )
+    """Number all rows from 1 and return them in that order, without sorting them in one task."""
+    slices = Slices.of(frame, order, total_rows)
     within_slice = F.row_number().over(Window.partitionBy("slice").orderBy(*order))
-    return (
-        sliced.join(F.broadcast(offsets), "slice")
-        .withColumn(name, F.col("offset") + within_slice)
-        .drop("slice", "offset")
-    )
+    numbered = slices.one_per_task().withColumn(name, within_slice.cast("long"))
+    if slices.count > 1:
+        rows_before = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
+        offsets = slices.frame.groupBy("slice").count().select("slice", rows_before.alias("offset"))
+        numbered = numbered.join(F.broadcast(offsets), "slice")
+        numbered = numbered.withColumn(name, F.col(name) + F.col("offset"))
+    return numbered.select(*frame.columns, name)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from walletgrade.functions.times import utc_date
-from walletgrade.operators.skew import find_hot_keys, slice_in_order
+from walletgrade.operators.skew import Slices, find_hot_keys
 from walletgrade.storage.scratch import Staged
 
 
@@ -59,15 +59,16 @@ class Timelines:
         if self.hot is None:
             return replace(self, ordinary=_with_gaps(ordinary))
 
-        sliced = slice_in_order(self.hot, ["wallet", *order], self.hot_rows)
+        slices = Slices.of(self.hot, ["wallet", *order], self.hot_rows)
         carried = (
-            sliced.groupBy("wallet", "slice")
+            slices.frame.groupBy("wallet", "slice")
             .agg(F.max(position).alias("last"))
             .select("wallet", "slice", F.lag("last").over(_slices_of_wallet()).alias("carried"))
         )
         in_slice = Window.partitionBy("wallet", "slice").orderBy(*order)
         hot = (
-            sliced.withColumn("previous", F.lag(position).over(in_slice))
+            slices.one_per_task()
+            .withColumn("previous", F.lag(position).over(in_slice))
             .join(F.broadcast(carried), ["wallet", "slice"])
             .withColumn("previous", F.coalesce("previous", "carried"))
             .drop("slice", "carried")
@@ -88,7 +89,7 @@ class Timelines:
         # instant's transactions. They then all see the full total, wherever a cut falls.
         instants = self.hot.groupBy("wallet", "ts").agg(*(F.sum(n).alias(n) for n in amounts))
         marked = instants.unionByName(self.hot.select(*identity), allowMissingColumns=True)
-        sliced = slice_in_order(
+        slices = Slices.of(
             marked.fillna(0, list(amounts)), ["wallet", "ts", "tx_hash"], 2 * self.hot_rows
         )
         earlier = _slices_of_wallet().rowsBetween(Window.unboundedPreceding, -1)
@@ -96,13 +97,14 @@ class Timelines:
             *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts)
         )
         carried = (
-            sliced.groupBy("wallet", "slice")
+            slices.frame.groupBy("wallet", "slice")
             .agg(*(F.sum(name).alias(name) for name in amounts))
             .select("wallet", "slice", brought_forward.alias("carried"))
         )
         in_slice = Window.partitionBy("wallet", "slice").orderBy("ts")
         hot = (
-            sliced.withColumns({name: F.sum(name).over(in_slice) for name in amounts})
+            slices.one_per_task()
+            .withColumns({name: F.sum(name).over(in_slice) for name in amounts})
             .where("tx_hash IS NOT NULL")
             .join(F.broadcast(carried), ["wallet", "slice"])
             .selectExpr(*identity, *(f"carried.{name} + {name} AS {name}" for name in amounts))

@@ -197,7 +197,7 @@ def run_ranking(scores: DataFrame, output: str) -> DataFrame:
     """Publish ``ranking``: every wallet's place, best first."""
     spark = scores.sparkSession
     with scratch_scope(spark):
-        return Table(spark, f"{output}/ranking").publish(rank_all(scores).orderBy("place"))
+        return Table(spark, f"{output}/ranking").publish(rank_all(scores))
 
 
 def save_weights(spark: SparkSession, weights: Weights, path: str, scenario: str) -> None:
