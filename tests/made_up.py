@@ -47,7 +47,7 @@ COLUMNS = {
 
 BOT = "0xb07"
 # Spellings that trip up trimming, CSV quoting, case folding and sorting by UTF-16 code units.
-ODD_WALLETS = ["", "0xab ", "0xAB", " 0xab", 'a,"b"\nc', "ａ", "\U0001f381", "null", "0xÉ"]
+ODD_WALLETS = ["", "0xab ", "0xAB", " 0xab", 'a,"b"\nc', "ａ", "\U0001f381", "null", "0xÉ", "#\\"]
 WALLETS = [f"0x{number:03x}" for number in range(70)] + ODD_WALLETS
 ASSETS = ["AAA", "BBB", "CCC", "aaa", "AAA ", "", "É", "É", 'GIFT "X", \U0001f381']
 ACTIONS = ["deposit", "withdraw", "borrow", "repay"] * 3 + ["liquidated_event", "Deposit", "swap"]
@@ -145,6 +145,8 @@ def awkward_ledger() -> list[Record]:
     for when in ("1969-12-31T23:59:59.5", "1970-01-01", "2024-01-01", "2024-07-01", "2024-12-28"):
         add(ts=at(when), ingested_at=at(when), action_type="borrow")
         add(ts=at(when), ingested_at=at(when), action_type="liquidated_event")
+    for when in ("0001-01-01", "1582-10-10", "9999-12-31T23:59:59.999999"):
+        add(ts=at(when), action_type="borrow")
     add(wallet="0xdisplaced", tx_hash="0xlost", ts=at("2023-03-02"), ingested_at=at("2023-03-02"))
     add(tx_hash="0xlost", ts=at("2023-03-01"), ingested_at=at("2024-08-01"))
     add(wallet="0xdivisor", action_type="borrow", amount_usd=-1e-9)

@@ -115,7 +115,7 @@ def test_segments_are_compact_and_their_saved_centres_assign_wallets(spark, samp
     assert (both.segment == both.segment_again).mean() >= 0.98
 
 
-@pytest.mark.parametrize("outliers", [[], [0.9], [0.1 + 1e-9, 0.9]])
+@pytest.mark.parametrize("outliers", [[], [0.9], [0.1 + 1e-9, 0.9], [0.1 + 1e-15, 0.1 + 2e-15]])
 def test_segments_of_few_distinct_points(spark, outliers):
     rows = [(str(n), x, x, 0.3) for n, x in enumerate([0.1] * 500 + outliers)]
     schema = ", ".join(["wallet string", *(f"{name} double" for name in COMPONENT_SCORES)])

@@ -52,7 +52,7 @@ def check_epoch_unit(epoch_unit: str) -> None:
 
 
 def _parse_files(files: DataFrame, record_type: str) -> DataFrame:
-    """Each file's ``status`` and, if it is accepted, its ``buckets`` as (bucket, records) pairs."""
+    """Each file's ``status`` and, if it is accepted, the list of its ``buckets``."""
     wanted = "(endswith(file_name, '.json') AND NOT contains(file_name, '/'))"
     checked = parse_lists_by_name(
         files.withColumn("body", F.expr(f"if({wanted}, body, NULL)")), "body", record_type
@@ -64,21 +64,25 @@ def _parse_files(files: DataFrame, record_type: str) -> DataFrame:
         ELSE 'accepted'
     END AS status"""
     # A variant sorts its members by name, but their order in the file breaks ties.
-    buckets = """if(valid AND members IS NOT NULL, filter(
-        transform(json_object_keys(body), name -> (name AS bucket, members[name] AS records)),
-        member -> array_size(member.records) > 0
-    ), NULL) AS buckets"""
+    positions = """map_from_entries(
+        transform(array_distinct(json_object_keys(body)), (name, position) -> (name, position))
+    )"""
+    placed = f"""map_values(map_zip_with({positions}, members, (name, position, list) ->
+        (name AS bucket, position AS bucket_pos, list AS records)
+    ))"""
+    non_empty = f"filter({placed}, member -> array_size(member.records) > 0)"
+    buckets = f"if(valid AND members IS NOT NULL, {non_empty}, NULL) AS buckets"
     return checked.selectExpr("file_name", "delivered_at", status, buckets)
 
 
 def _buckets(files: DataFrame, record_type: str, keep_empty_files: bool = False) -> DataFrame:
-    explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    # Exploding an expression, not a bare column, keeps Spark from adding a filter that would
+    """One row per bucket, with its name, ``bucket_pos`` and ``records``."""
+    unnest = "inline_outer" if keep_empty_files else "inline"
+    # Unnesting an expression, not a bare column, keeps Spark from adding a filter that would
     # parse each file a second time.
-    each = f"{explode}(coalesce(buckets, array())) AS (bucket_pos, member)"
-    of_file = ["file_name", "delivered_at", "status"]
-    exploded = _parse_files(files, record_type).selectExpr(*of_file, each)
-    return exploded.select(*of_file, "bucket_pos", "member.*")
+    return _parse_files(files, record_type).selectExpr(
+        "file_name", "delivered_at", "status", f"{unnest}(coalesce(buckets, array()))"
+    )
 
 
 def _epoch(record: Column) -> Column:

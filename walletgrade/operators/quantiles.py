@@ -178,14 +178,14 @@ def _sort_and_pick(
     values: DataFrame, sizes: Mapping[int, int], ranks: Collection[Rank]
 ) -> dict[Rank, float]:
     """Sort each series in one task; the caller has checked that all of them are small."""
-    stride = max(sizes.values())
-    wanted = ", ".join(str(rank.series * stride + rank.position) for rank in sorted(ranks))
-    position = F.row_number().over(Window.partitionBy("series").orderBy("value")) - 1
+    spark = values.sparkSession
+    wanted = F.broadcast(local_frame(spark, ranks, "series int, position int"))
     # The values compress so well that Spark would otherwise merge all series into one task.
-    tasks = min(len(sizes), 2 * values.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(len(sizes), 2 * spark.sparkContext.defaultParallelism)
+    position = F.row_number().over(Window.partitionBy("series").orderBy("value")) - 1
     picked = (
         values.repartitionById(tasks, "series")
         .withColumn("position", position)
-        .where(f"series * {stride}L + position IN ({wanted})")
+        .join(wanted, ["series", "position"])
     )
     return {Rank(row.series, row.position): row.value for row in picked.collect()}

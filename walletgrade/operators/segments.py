@@ -25,6 +25,7 @@ Point = tuple[float, ...]
 _POINT = f"array({', '.join(COMPONENT_SCORES)})"
 # A division is settled once no more than this share of wallets is nearer to another centre.
 _UNSETTLED_SHARE = 0.005
+_MOST_STEPS = 50
 _SEED = 7
 
 
@@ -83,7 +84,7 @@ def _nearest(centres: Sequence[Point]) -> str:
 
 
 def _seeds(points: DataFrame, count: int) -> list[Point]:
-    learner = KMeans(k=count, seed=_SEED, maxIter=50, tol=1e-3)
+    learner = KMeans(k=count, seed=_SEED, maxIter=_MOST_STEPS, tol=1e-3)
     fitted = learner.fit(points.select(array_to_vector(F.expr(_POINT)).alias("features")))
     return [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
 
@@ -91,30 +92,24 @@ def _seeds(points: DataFrame, count: int) -> list[Point]:
 def _settle(components: Staged, count: int) -> tuple[list[Point], list[Point]]:
     """Seeds that divide the wallets well, and the exact means of the segments that they give.
 
-    Spark's k-means can leave a cluster empty or stop early. An empty segment is restarted at the
-    worst-placed wallet, and an unsettled division is improved by further steps of Lloyd's method.
+    Spark's k-means can leave a cluster empty or stop early. A missing segment is made by splitting
+    another between two of its points, and an unsettled division gets more steps of Lloyd's method.
     """
-    points = components.frame
-    seeds = _seeds(points, count)
-    has_different_points = " OR ".join(f"min({n}) < max({n})" for n in COMPONENT_SCORES)
+    seeds, steps_left = _seeds(components.frame, count), _MOST_STEPS
+    # Clamped, so that the mean of equal points is exactly that point.
+    mean = ", ".join(f"least(greatest(avg({n}), min({n})), max({n}))" for n in COMPONENT_SCORES)
+    summary = [f"array({mean}) AS mean", f"min({_POINT}) AS first", f"max({_POINT}) AS last"]
     while True:
-        groups = sorted(
-            points.groupBy(F.expr(_nearest(seeds)).alias("seed"))
-            .agg(
-                F.array(*map(F.avg, COMPONENT_SCORES)).alias("mean"),
-                F.expr(has_different_points).alias("mixed"),
-            )
-            .collect()
-        )
+        by_seed = components.frame.groupBy(F.expr(_nearest(seeds)).alias("seed"))
+        groups = sorted(by_seed.agg(*map(F.expr, summary)).collect())
         seeds = [seeds[group.seed] for group in groups]
         means = [tuple(group.mean) for group in groups]
-        mixed = [position for position, group in enumerate(groups) if group.mixed]
+        mixed = next((group for group in groups if group.first != group.last), None)
         if len(groups) < count and mixed:
-            outlier = f"max_by({_POINT}, array_min({_distances(means)}))"
-            candidates = points.where(F.expr(_nearest(seeds)).isin(mixed))
-            seeds = [*means, tuple(candidates.selectExpr(outlier).first()[0])]
-        elif _moved_share(components, seeds, means) > _UNSETTLED_SHARE:
-            seeds = means
+            seeds[groups.index(mixed)] = tuple(mixed.first)
+            seeds.append(tuple(mixed.last))
+        elif steps_left and _moved_share(components, seeds, means) > _UNSETTLED_SHARE:
+            seeds, steps_left = means, steps_left - 1
         else:
             return seeds, means
 

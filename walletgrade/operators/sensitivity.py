@@ -145,6 +145,7 @@ def weight_sensitivity(
         return sensitivity_without_wallets(components.frame.sparkSession, alternatives)
     scored = score_weightings(components.frame, [base, *alternatives.values()])
     name = constant([None, *alternatives], "array<string>")[F.col("variant")]
+    # The window runs over one row per alternative.
     stable = F.min("jaccard").over(Window.partitionBy()) > STABLE_JACCARD
     return overlap_with_base(variant_leaderboards(scored, k)).select(
         name.alias("scenario"), "shared_wallets", "union_wallets", "jaccard", stable.alias("stable")

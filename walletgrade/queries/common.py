@@ -16,7 +16,7 @@ from walletgrade.session import local_frame
 from walletgrade.sources.feeds import read_feed
 from walletgrade.storage.scratch import scratch_folder
 
-# The reporting calendar: the start of the year under review, its half-year close, the three
+# The reporting calendar: the start of the reporting year, its half-year close, the three
 # delivery periods that they mark off, and the quarters for which scores are kept.
 YEAR_START = date(2024, 1, 1)
 MID_YEAR = date(2024, 7, 1)

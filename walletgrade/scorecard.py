@@ -17,7 +17,7 @@ COMPONENTS = {
 MODEL_FEATURES = tuple(feature for features in COMPONENTS.values() for feature in features)
 COMPONENT_SCORES = tuple(f"{component}_score" for component in COMPONENTS)
 
-# Features for which less is better. They are turned round, so a high risk score means safe.
+# Features for which less is better. They are inverted, so a high risk score means safe.
 LOWER_IS_BETTER = ("liquidation_count", "log_tx_freq_per_day", "log_usd_amount_std")
 
 # The published weighting, and the two alternatives that its stability is judged against.
