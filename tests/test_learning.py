@@ -115,13 +115,16 @@ def test_segments_are_compact_and_their_saved_centres_assign_wallets(spark, samp
     assert (both.segment == both.segment_again).mean() >= 0.98
 
 
-@pytest.mark.parametrize("outliers", [[], [0.9], [0.1 + 1e-9, 0.9], [0.1 + 1e-15, 0.1 + 2e-15]])
-def test_segments_of_few_distinct_points(spark, outliers):
-    rows = [(str(n), x, x, 0.3) for n, x in enumerate([0.1] * 500 + outliers)]
+@pytest.mark.parametrize(
+    "values",
+    [[0.1], [0.1, 0.9], [0.1] * 500, [0.1] * 500 + [0.11, 0.9], [0.1] * 500 + [0.1 + 1e-16, 0.2]],
+)
+def test_segments_of_few_distinct_points(spark, values):
+    rows = [(str(n), x, x, 0.3) for n, x in enumerate(values)]
     schema = ", ".join(["wallet string", *(f"{name} double" for name in COMPONENT_SCORES)])
     points = stage(local_frame(spark, rows, schema), "points")
     assigned, _ = segment_wallets(points)
-    check_segments(assigned.join(points.frame, "wallet").toPandas(), 1 + len(outliers))
+    check_segments(assigned.join(points.frame, "wallet").toPandas(), len(set(values)))
 
 
 def test_planted_bots_and_score_gamers_rank_first(spark, tmp_path):

@@ -81,6 +81,7 @@ def folder(tmp_path_factory):
     (path / "old" / "c.json").write_text(json.dumps({"deposits": [record("0xold", 0)]}))
     (path / "broken.json").write_text('{"deposits": [')
     (path / "latin.json").write_bytes(b'{"deposits": [{"asset": "\xe9"}]}')
+    (path / "_hidden.json").write_text("{}")
     (path / "notes.txt").write_text("not an export")
     return str(path)
 
@@ -99,6 +100,7 @@ def test_load_publishes_transactions_in_time_order_and_reports_losses(
         ("a.json", "withdraws", "no_assets"),
     }
     assert "broken.json (corrupt)" in caplog.text
+    assert "_hidden.json, are not read" in caplog.text
     assert "dropped 2 duplicates" in caplog.text
 
 

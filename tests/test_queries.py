@@ -46,7 +46,7 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=8)
     yield {
         (case["name"], case["setting"]): pool.submit(
             run, QUERIES[case["name"]][0], *map(request.getfixturevalue, SETTINGS[case["setting"]])

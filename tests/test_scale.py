@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from walletgrade import Table
 from walletgrade.operators import documents, features, sensitivity, skew, summaries
 from walletgrade.operators.quantiles import quantiles
 from walletgrade.operators.ranking import top_cohort
@@ -21,6 +20,7 @@ from walletgrade.queries.common import export_source, population, transactions
 from walletgrade.session import local_frame
 from walletgrade.sources.exports import read_exports
 from walletgrade.sources.feeds import read_feed
+from walletgrade.storage.tables import KeyedTable, Table
 
 
 @pytest.fixture
@@ -120,6 +120,15 @@ def test_gaps_and_aggregates_share_one_shuffle(spark, sample_dir, plan_of):
     assert plan.count("Exchange") == 1
 
 
+def test_reading_a_table_after_a_small_merge_does_not_shuffle_it(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    for rows in (session.range(100_000), session.range(3)):
+        table.merge(table.compare(rows, matching=rows))
+    assert "hashpartitioning" not in plan_of(table.read())
+
+
 def test_scoring_is_a_projection_without_python(wallets, plan_of):
     plan = plan_of(wallets.scores())
     assert not re.search("Exchange|Join|Python", plan)

@@ -40,11 +40,24 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
         second.replace(spark.range(2))
 
 
-def test_keyed_table_follows_a_dict_through_merges_and_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_PER_SNAPSHOT", 3)
+def test_small_appends_are_consolidated_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+    Table(spark, str(tmp_path)).append(spark.range(100), 0)
+    (large,) = Table(spark, str(tmp_path)).folders
+    for number in range(100, 112):
+        Table(spark, str(tmp_path)).append(spark.range(number, number + 1), number)
+    table = Table(spark, str(tmp_path))
+    assert sorted(row.id for row in table.read().collect()) == list(range(112))
+    assert table.last_written().collect() == [(111,)]
+    assert table.folders[0] == large and len(table.folders) <= 4
+
+
+@pytest.mark.parametrize("initial_keys", [0, 200])
+def test_keyed_table_follows_a_dict_through_many_merges(spark, tmp_path, monkeypatch, initial_keys):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     chance, expected = random.Random(5), {}
-    for batch in range(9):
-        touched = chance.sample(range(8), chance.randrange(6))
+    for batch in range(10):
+        touched = chance.sample(range(8), chance.randrange(6)) if batch else range(initial_keys)
         values = {key: chance.randrange(100) for key in touched if chance.random() < 0.7}
         expected = {key: value for key, value in expected.items() if key not in touched} | values
 
@@ -53,7 +66,7 @@ def test_keyed_table_follows_a_dict_through_merges_and_snapshots(spark, tmp_path
         table.merge(table.compare(rows, local_frame(spark, zip(touched), "key long")), batch)
 
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert len(table.folders) <= 4
+        assert len(table.folders) <= 3
 
 
 def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):

@@ -36,6 +36,7 @@ LIQUIDATED_FIELD = "user"
 
 ORIGIN = ("file_name", "bucket", "record_pos")
 EVENT_COLUMNS = (*ORIGIN, *TRANSACTION_COLUMNS)
+_OF_BUCKET = ("file_name", "delivered_at", "status", "bucket", "bucket_pos", "has_asset")
 # Of duplicates, the earliest wins, and then the one that is read first. Within a bucket all
 # liquidators (party 0) come before all liquidated wallets (party 1).
 EXPORT_ORDER = ("ts", "file_name", "bucket_pos", "party_pos", "record_pos")
@@ -138,7 +139,8 @@ def action_records(files: DataFrame) -> DataFrame:
     records = _buckets(files, RECORD_SCHEMA).selectExpr(
         "file_name", "bucket", "posexplode(records) AS (record_pos, record)"
     )
-    return records.select("file_name", "bucket", _long("record_pos"), *_record_fields())
+    position = F.col("record_pos").cast("long")
+    return records.select("file_name", "bucket", position, *_record_fields())
 
 
 def scan_exports(
@@ -157,6 +159,27 @@ def scan_exports(
     if not liquidated_field.isidentifier():
         raise ValueError(f"{liquidated_field!r} is not a field name")
     schema = f"struct<{_RECORD_FIELDS}, `{liquidated_field}`: struct<id: string>>"
+    of_record = [*_OF_BUCKET, "record_pos", "party_pos", *(["record_json"] if with_json else [])]
+    return (
+        _records_in_context(files, schema, epoch_unit, with_json)
+        .select("*", *_record_fields(), F.expr(f"{string_or_null('record.payer')} AS payer"))
+        .selectExpr("*", f"posexplode({_parties(liquidated_field)}) AS (party_pos, party)")
+        .select("*", "party.*")
+        .withColumns(
+            {
+                "record_pos": F.expr("bigint(record_pos)"),
+                "ts": epoch_to_timestamp(F.col("epoch"), F.col("in_millis")),
+                "relation": relation(F.expr("bucket = 'repays'"), F.expr("payer = wallet")),
+            }
+        )
+        .select(*of_record, *TRANSACTION_COLUMNS)
+    )
+
+
+def _records_in_context(
+    files: DataFrame, schema: str, epoch_unit: str, with_json: bool
+) -> DataFrame:
+    """Each ``record``, with the facts about its bucket that decide how it is read."""
     buckets = _buckets(files, "variant" if with_json else schema, keep_empty_files=True)
     if with_json:
         typed = F.col("records").try_cast(f"array<{schema}>")
@@ -169,43 +192,26 @@ def scan_exports(
             "in_millis": detected if epoch_unit == "auto" else F.lit(epoch_unit == "ms"),
         }
     )
+    context = [*_OF_BUCKET, "has_account", "in_millis"]
+    if not with_json:
+        return buckets.selectExpr(*context, "posexplode_outer(records) AS (record_pos, record)")
+    both_forms = "posexplode_outer(arrays_zip(records, originals)) AS (record_pos, pair)"
+    return buckets.selectExpr(*context, both_forms).selectExpr(
+        *context, "record_pos", "pair.records AS record", "to_json(pair.originals) AS record_json"
+    )
+
 
-    of_bucket = ["file_name", "delivered_at", "status", "bucket", "bucket_pos", "has_asset"]
-    json = [F.expr("to_json(originals[record_pos]) AS record_json")] if with_json else []
-    parties = f"""if(
+def _parties(liquidated_field: str) -> str:
+    """SQL for the list of a record's parties, each with its ``wallet`` and ``action_type``."""
+    owner = "if(has_account, try_variant_get(record.account, '$.id', 'string'), record.wallet)"
+    return f"""if(
         bucket = 'liquidates',
         array(
             (record.liquidator.id AS wallet, 'liquidator_action' AS action_type),
             (record.`{liquidated_field}`.id AS wallet, 'liquidated_event' AS action_type)
         ),
-        array((
-            if(has_account, try_variant_get(record.account, '$.id', 'string'), record.wallet)
-                AS wallet,
-            trim(TRAILING 's' FROM bucket) AS action_type
-        ))
-    ) AS parties"""
-    events = (
-        buckets.selectExpr("*", "posexplode_outer(records) AS (record_pos, record)")
-        .select(
-            *of_bucket,
-            "in_millis",
-            _long("record_pos"),
-            *_record_fields(),
-            F.expr(f"{string_or_null('record.payer')} AS payer"),
-            F.expr(parties),
-            *json,
-        )
-        .selectExpr("*", "posexplode_outer(parties) AS (party_pos, party)")
-        .select("*", "party.*")
-        .withColumns(
-            {
-                "ts": epoch_to_timestamp(F.col("epoch"), F.col("in_millis")),
-                "relation": relation(F.expr("bucket = 'repays'"), F.expr("payer = wallet")),
-            }
-        )
-    )
-    extra = ["record_json"] if with_json else []
-    return events.select(*of_bucket, "record_pos", "party_pos", *TRANSACTION_COLUMNS, *extra)
+        array(({owner} AS wallet, trim(TRAILING 's' FROM bucket) AS action_type))
+    )"""
 
 
 def party_events(scanned: DataFrame) -> DataFrame:
@@ -233,7 +239,3 @@ def field_census(files: DataFrame) -> DataFrame:
         F.count_distinct("file_name").alias("files"),
         F.min("delivered_at").alias("first_delivered"),
     )
-
-
-def _long(column: str) -> Column:
-    return F.expr(f"bigint({column}) AS {column}")

@@ -84,7 +84,8 @@ def _nearest(centres: Sequence[Point]) -> str:
 
 
 def _seeds(points: DataFrame, count: int) -> list[Point]:
-    learner = KMeans(k=count, seed=_SEED, maxIter=_MOST_STEPS, tol=1e-3)
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=count, seed=_SEED, maxIter=_MOST_STEPS, tol=1e-3, solver="row")
     fitted = learner.fit(points.select(array_to_vector(F.expr(_POINT)).alias("features")))
     return [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
 

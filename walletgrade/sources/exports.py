@@ -7,11 +7,15 @@ Packing suits archives with more files than are cheap to list.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletgrade.sources.feeds import SCHEMAS, follow_files, stream_parquet
-from walletgrade.storage.files import qualified_uri, total_bytes
+from walletgrade.storage.files import list_names, qualified_uri, total_bytes
+
+logger = logging.getLogger(__name__)
 
 Exports = str | DataFrame
 
@@ -28,6 +32,8 @@ def read_exports(spark: SparkSession, source: Exports) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if not _is_packed(source):
+        if hidden := list_names(spark, source, "[_.]*.json"):
+            logger.warning("%d hidden files, such as %s, are not read", len(hidden), hidden[0])
         reader = spark.read.format("binaryFile").schema(FILE_SCHEMA)
         return _as_deliveries(reader.load(source, recursiveFileLookup=True), source)
     return _spread(spark.read.schema(SCHEMAS["chunk_files"]).parquet(source), source)

@@ -2,15 +2,16 @@
 
 Every write goes to a new folder and is then announced by a small numbered manifest. Readers
 follow the latest manifest, so they see the old table or the new one and nothing in between, and
-a repeated batch is recognised by its number. Nothing is ever deleted: folders that the latest
-manifest does not list can be expired by the storage's retention policy. A table has one writer
-at a time.
+a repeated batch is recognised by its number. Nothing is ever deleted; data folders that the latest
+manifest does not list are safe to expire. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -21,27 +22,26 @@ from pyspark.sql.types import StructType
 
 from walletgrade.storage import files
 
-# A keyed table is rewritten as one snapshot once this many merges have piled up.
-MERGES_PER_SNAPSHOT = 20
+# At this many folders, the small ones that batches leave behind are rewritten as one.
+MAX_FOLDERS = 24
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    folders: list[str] = field(default_factory=list)
+    rows_by_folder: dict[str, int] = field(default_factory=dict)
     schema: dict[str, Any] = field(default_factory=dict)
     last_batch: int = -1
     previous_batch: int = -1
 
 
-class _Versioned:
+class _Versioned(ABC):
+    _partition_by: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._manifest = _Manifest()
-        if names := files.list_names(spark, f"{self.path}/_manifests", "*.json"):
-            latest = files.read_text(spark, f"{self.path}/_manifests/{names[-1]}")
-            self._manifest = _Manifest(**json.loads(latest))
+        self._manifest = self._latest_manifest()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -61,7 +61,24 @@ class _Versioned:
         """The Parquet folders that make up the current version, oldest first."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return [f"{self.path}/{name}" for name in self._manifest.folders]
+        return [f"{self.path}/{name}" for name in self._manifest.rows_by_folder]
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:08d}.json"
+
+    def _latest_manifest(self) -> _Manifest:
+        """Found by bisection, since a stream leaves too many manifests to list for each batch."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if not latest:
+            return _Manifest()
+        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(latest))))
 
     def _schema(self) -> StructType:
         return StructType.fromJson(self._manifest.schema)
@@ -69,26 +86,39 @@ class _Versioned:
     def _commit(
         self,
         rows: DataFrame,
-        keep_folders: bool,
+        kept_folders: int,
         batch: int | None,
         measures: Mapping[str, str] | None = None,
-        partition_by: Sequence[str] = (),
     ) -> dict[str, Any]:
+        """Write ``rows`` as the folder that follows the first ``kept_folders`` ones."""
         version = self._manifest.version + 1
         name = f"version={version:08d}-{uuid.uuid4().hex[:12]}"
-        seen = files.write_parquet(rows, f"{self.path}/{name}", measures, partition_by)
+        seen = files.write_parquet(rows, f"{self.path}/{name}", measures, self._partition_by)
+        kept = list(self._manifest.rows_by_folder.items())[:kept_folders]
         manifest = _Manifest(
             version=version,
-            folders=[*self._manifest.folders, name] if keep_folders else [name],
+            rows_by_folder=dict([*kept, (name, seen["rows"])]),
             schema=rows.schema.jsonValue(),
             last_batch=self.last_batch if batch is None else batch,
             previous_batch=self.last_batch,
         )
-        announcement = f"{self.path}/_manifests/{version:08d}.json"
-        files.create_text(self.spark, announcement, json.dumps(asdict(manifest)))
+        files.create_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
         self._manifest = manifest
         return seen
 
+    def _add_folder(self, rows: DataFrame, batch: int | None) -> None:
+        sizes = list(self._manifest.rows_by_folder.values())
+        if len(sizes) >= MAX_FOLDERS:
+            # Start at the first folder that the later ones have outgrown, so large ones are spared.
+            outgrown = (i for i in range(len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :]))
+            first = next(outgrown, len(sizes) - 2)
+            self._commit(self._as_one_folder(first), first, None)
+        self._commit(rows, len(self._manifest.rows_by_folder), batch)
+
+    @abstractmethod
+    def _as_one_folder(self, first: int) -> DataFrame:
+        """The rows of one folder that can stand for all folders from position ``first`` on."""
+
 
 class Table(_Versioned):
     """A table that is replaced whole or appended to."""
@@ -109,7 +139,7 @@ class Table(_Versioned):
         self, rows: DataFrame, batch: int | None = None, measures: Mapping[str, str] | None = None
     ) -> dict[str, Any]:
         """Publish ``rows`` as the whole table; return their count and the given aggregates."""
-        return self._commit(rows, False, batch, measures)
+        return self._commit(rows, 0, batch, measures)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Replace the table and read it back."""
@@ -119,7 +149,10 @@ class Table(_Versioned):
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch, unless that batch has been added before."""
         if not self.has_batch(batch):
-            self._commit(rows, True, batch)
+            self._add_folder(rows, batch)
+
+    def _as_one_folder(self, first: int) -> DataFrame:
+        return self._scan(self.folders[first:])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(*folders)
@@ -128,32 +161,19 @@ class Table(_Versioned):
 class KeyedTable(_Versioned):
     """A table with one row per key that takes inserts, updates and deletes.
 
-    A merge writes only the rows that it adds and those that it retracts, so its cost follows the
-    change and not the table. The same rows are the change feed for tables derived from this one.
+    A merge writes only the rows that it adds and those that it retracts, not the whole table. The
+    same rows are the change feed for tables derived from this one.
     """
 
+    _partition_by = ("change",)
+
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.key = list(key)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, those that agree with a row of it on its columns."""
-        added = self._scan(self.folders).where("change = 'add'")
-        if matching is not None:
-            added = added.join(matching, matching.columns, "left_semi")
-        # Read by their own paths, the retractions have a size that Spark can check. While they are
-        # few it broadcasts them, and the table is not shuffled.
-        retractions = [
-            f"{folder}/{name}"
-            for folder in self.folders[1:]
-            for name in files.list_names(self.spark, folder, "change=retract")
-        ]
-        if retractions:
-            same_key = " AND ".join(f"stored.{column} = later.{column}" for column in self.key)
-            superseded = F.expr(f"{same_key} AND stored.version < later.version")
-            later = self._scan(retractions).alias("later")
-            added = added.alias("stored").join(later, superseded, "left_anti")
-        return added.select(*(name for name in self._schema().names if name != "change"))
+        return self._standing(self.folders, matching).drop("change")
 
     def follows(self, batch: int) -> bool:
         """Whether the latest merge is the only change since a batch."""
@@ -174,15 +194,35 @@ class KeyedTable(_Versioned):
 
     def merge(self, pairs: DataFrame, batch: int | None = None) -> None:
         """Put each ``after`` row in the place of its ``before`` row."""
-        if len(self._manifest.folders) > MERGES_PER_SNAPSHOT:
-            snapshot = self.read().withColumn("change", F.lit("add"))
-            self._commit(snapshot, False, None, partition_by=["change"])
         changes = (
             pairs.selectExpr("explode(map('retract', before, 'add', after)) AS (change, image)")
             .where("image IS NOT NULL")
             .select("image.*", "change")
         )
-        self._commit(changes, True, batch, partition_by=["change"])
+        self._add_folder(changes, batch)
+
+    def _standing(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        """The rows added in some folders that no later one of them retracts."""
+        added = self._scan(folders).where("change = 'add'")
+        if matching is not None:
+            added = added.join(matching, matching.columns, "left_semi")
+        # Read by their own paths, the retractions have a size that Spark can check. While they are
+        # few it broadcasts them, and the table is not shuffled.
+        retractions = [f"{folder}/change=retract" for folder in folders[1:]]
+        if retractions := [path for path in retractions if files.exists(self.spark, path)]:
+            same_key = " AND ".join(f"stored.{column} = later.{column}" for column in self.key)
+            superseded = F.expr(f"{same_key} AND stored.version < later.version")
+            later = self._scan(retractions).alias("later")
+            added = added.alias("stored").join(later, superseded, "left_anti")
+        return added.select(*self._schema().names)
+
+    def _as_one_folder(self, first: int) -> DataFrame:
+        standing = self._standing(self.folders[first:])
+        if first == 0:
+            return standing
+        # The earlier folders stay, so what has been retracted from them must stay retracted.
+        retracted = self._scan(self.folders[first:]).where("change = 'retract'").drop("version")
+        return standing.unionByName(retracted)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema().add("version", "string"))
