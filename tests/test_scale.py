@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from fractions import Fraction
 
 import numpy as np
@@ -11,7 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.made_up import at
+from walletgrade.functions.times import MICROS_PER_HOUR
 from walletgrade.operators import documents, features, sensitivity, skew, summaries
+from walletgrade.operators.loan_matching import match_loans
 from walletgrade.operators.quantiles import quantiles
 from walletgrade.operators.ranking import top_cohort
 from walletgrade.operators.timelines import Timelines
@@ -84,6 +88,21 @@ def test_a_salted_join_equals_a_plain_one(splitting_spark, how):
     assert_same_rows(salted, left.join(right, "key", how))
 
 
+def test_loans_are_matched_once_when_both_sides_are_hot(splitting_spark):
+    def records(hours):
+        rows = [(n, "0xbot", at("1970-01-01") + timedelta(hours=h)) for n, h in enumerate(hours)]
+        return local_frame(splitting_spark, rows, "record_id long, wallet string, ts timestamp")
+
+    lent, liquidated = range(-800, 800, 16), range(-800, 1600, 20)
+    found = match_loans(records(lent), records(liquidated), 720 * MICROS_PER_HOUR)
+    assert sorted(found.collect()) == [
+        (loan, liquidation, "0xbot", later - earlier)
+        for loan, earlier in enumerate(lent)
+        for liquidation, later in enumerate(liquidated)
+        if 0 <= later - earlier <= 720
+    ]
+
+
 def test_a_ranking_in_many_files_is_written_best_first(splitting_spark, tmp_path):
     scores = splitting_spark.range(500).selectExpr("string(id) AS wallet", "id % 3 AS score")
     run_ranking(scores, str(tmp_path))

@@ -46,30 +46,14 @@ ACTIVITY_FEATURES = {
 }
 BASE_FEATURES = (*MONEY_FEATURES, *ACTIVITY_FEATURES)
 
-_ACTIVITY = {
+# Aggregates that need no order and only a few numbers of state, however large the wallet.
+_MOMENTS = {
+    **_TOTALS,
     "transactions": "count(*)",
-    "days": "count_if(starts_day)",
     "lifetime_micros": "unix_micros(max(ts)) - unix_micros(min(ts))",
     # Merging partial results leaves rounding noise even where all amounts are equal.
     "amount_std": "if(min(amount_usd) = max(amount_usd), 0D, stddev_samp(amount_usd))",
 }
-# An ordinary wallet has few enough rows for its assets to be held as a set.
-_ORDINARY = {
-    "assets": "bigint(size(collect_set(asset)))",
-    "median_gap_micros": "median(gap_micros)",
-}
-# A median keeps one counter per distinct gap. Gaps add up to the wallet's lifetime, so there are
-# fewer than sqrt(2 * lifetime) + 1 of them however many rows there are: for two years of
-# whole-second times, about 11,000.
-_HOT_EXACT = {
-    "assets": "count(DISTINCT asset)",
-    "median_gap_micros": "median(gap_micros)",
-}
-# Assets are hashed because the sketch would skip an empty string.
-_HOT_SKETCHED = {
-    "assets": "hll_sketch_estimate(hll_sketch_agg(xxhash64(asset), 14))",
-    "median_gap_micros": "double(percentile_approx(gap_micros, 0.5D, 1000))",
-}
 
 
 def _named(expressions: Mapping[str, str]) -> list[Column]:
@@ -102,27 +86,71 @@ def base_features(
     ``cohort`` is the date's position in the list. A gap never depends on later transactions, so
     all dates share the one window.
 
-    ``sketch_hot_wallets`` estimates the asset count and the median gap of hot wallets in fixed
-    memory, which also saves their shuffle by asset.
+    ``sketch_hot_wallets`` estimates the asset count and the median gap of hot wallets from small
+    sketches, which saves their shuffles by asset and by gap.
     """
-    timelines = Timelines.of(history).with_previous("tie")
-    features = _summarise(timelines.ordinary, as_of, _ORDINARY)
+    keys = ["wallet", "cohort"] if as_of else ["wallet"]
+    timelines = Timelines.of(history)
+    # Of a hot wallet, only the times have to be put in order.
+    ordered = timelines.with_hot_columns("wallet", "ts", "tie").with_previous("tie")
+    summary = _summarise_ordinary(_per_date(ordered.ordinary, as_of), keys)
     if timelines.hot is not None:
-        holistic = _HOT_SKETCHED if sketch_hot_wallets else _HOT_EXACT
-        features = features.unionByName(_summarise(timelines.hot, as_of, holistic))
-    return features
-
-
-def _summarise(rows: DataFrame, as_of: Sequence[date], holistic: Mapping[str, str]) -> DataFrame:
-    keys = ["wallet"]
-    if as_of:
-        dates = F.posexplode(F.array(*map(start_of, as_of))).alias("cohort", "as_of")
-        rows = rows.select("*", dates).where("ts < as_of")
-        keys.append("cohort")
-    summary = rows.groupBy(*keys).agg(*_named({**_TOTALS, **_ACTIVITY, **holistic}))
+        summarise = _sketch_hot if sketch_hot_wallets else _summarise_hot
+        rows, gaps = _per_date(timelines.hot, as_of), _per_date(ordered.hot, as_of)
+        summary = summary.unionByName(summarise(rows, gaps, keys))
     return summary.select(*keys, *_named({**MONEY_FEATURES, **ACTIVITY_FEATURES}))
 
 
+def _per_date(rows: DataFrame, as_of: Sequence[date]) -> DataFrame:
+    if not as_of:
+        return rows
+    dates = F.posexplode(F.array(*map(start_of, as_of))).alias("cohort", "as_of")
+    return rows.select("*", dates).where("ts < as_of")
+
+
+def _summarise_ordinary(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One aggregate. These wallets have few enough rows for their assets and gaps to be held."""
+    held = {
+        "days": "count_if(starts_day)",
+        "assets": "bigint(size(collect_set(asset)))",
+        "median_gap_micros": "median(gap_micros)",
+    }
+    return rows.groupBy(*keys).agg(*_named(_MOMENTS | held))
+
+
+def _summarise_hot(rows: DataFrame, gaps: DataFrame, keys: list[str]) -> DataFrame:
+    """The same exact summary without holding any wallet's values in memory.
+
+    The median is read off a count of each distinct gap. Gaps add up to the wallet's lifetime, so
+    there are at most sqrt(2 * lifetime) + 1 distinct ones however many rows there are: about
+    11,000 for two years of whole-second times.
+    """
+    totals = rows.groupBy(*keys).agg(*_named(_MOMENTS | {"assets": "count(DISTINCT asset)"}))
+    by_gap = gaps.groupBy(*keys, "gap_micros").agg(
+        *_named({"gaps": "count(gap_micros)", "days": "count_if(starts_day)"})
+    )
+    of_wallet = f"PARTITION BY {', '.join(keys)}"
+    ranked = by_gap.selectExpr(
+        "*",
+        f"2 * sum(gaps) OVER ({of_wallet} ORDER BY gap_micros) - sum(gaps) OVER ({of_wallet})"
+        " AS past_middle",
+    )
+    lower, upper = (f"min(if(past_middle {op} 0, gap_micros, NULL))" for op in (">=", ">"))
+    rhythm = {"days": "sum(days)", "median_gap_micros": f"({lower} + {upper}) / 2"}
+    return totals.join(ranked.groupBy(*keys).agg(*_named(rhythm)), keys)
+
+
+def _sketch_hot(rows: DataFrame, gaps: DataFrame, keys: list[str]) -> DataFrame:
+    # Assets are hashed because the sketch would skip an empty string.
+    assets = {"assets": "hll_sketch_estimate(hll_sketch_agg(xxhash64(asset), 14))"}
+    rhythm = {
+        "days": "count_if(starts_day)",
+        "median_gap_micros": "double(percentile_approx(gap_micros, 0.5D, 1000))",
+    }
+    totals = rows.groupBy(*keys).agg(*_named(_MOMENTS | assets))
+    return totals.join(gaps.groupBy(*keys).agg(*_named(rhythm)), keys)
+
+
 def activity_features(transactions: DataFrame, sketch_hot_wallets: bool = False) -> DataFrame:
     """Age, activity, asset spread, amount volatility and rhythm of each wallet."""
     features = base_features(stage_history(transactions), sketch_hot_wallets=sketch_hot_wallets)

@@ -32,8 +32,8 @@ def connected_clusters(links: Staged) -> Staged:
     """Links from every address to the smallest address of its cluster, which has none itself.
 
     Large-star and small-star steps alternate until neither moves a link (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014). The number of passes grows with the
-    logarithm of a cluster's size, not with its diameter, and links never multiply.
+    "Connected Components in MapReduce and Beyond", 2014). In practice the number of passes grows
+    with the logarithm of a cluster's size, not with its diameter, and links never multiply.
     """
     current, idle_steps = links, 0
     for step in cycle([_large_star, _small_star]):

@@ -68,7 +68,7 @@ class Population:
         """The wallets of a table of clean transactions.
 
         Pass ``fit_scaler=False`` if only features are needed or a saved scaler will be used.
-        ``approximate`` takes caps and knots from a sketch, in one pass instead of three.
+        ``approximate`` takes caps and knots from a sketch, in one pass however many wallets.
         """
         history = stage_history(transactions)
         population = cls.of_features(base_features(history), fit_scaler, approximate)
@@ -110,12 +110,11 @@ class Population:
 
     def log_bounds(self) -> DataFrame:
         """The shift and the cap of each log feature, and the number of wallets that are capped."""
+        shifts = dict.fromkeys(self.caps, EPSILON) | {f"log_{NET_FLOW}": self.flow_shift}
         rows = ", ".join(
-            f"""('log_{name}' AS feature,
-                {sql_double(self.flow_shift if name == NET_FLOW else EPSILON)} AS shift,
-                {sql_double(self.caps[f"log_{name}"])} AS cap,
-                count_if(log_{name} > {sql_double(self.caps[f"log_{name}"])}) AS capped_wallets)"""
-            for name in LOGGED
+            f"""('{name}' AS feature, {sql_double(shifts[name])} AS shift, {sql_double(cap)} AS cap,
+                count_if({name} > {sql_double(cap)}) AS capped_wallets)"""
+            for name, cap in self.caps.items()
         )
         logs = _with_logs(self.base, F.lit(self.flow_shift))
         bounds = logs.selectExpr(f"if(count(*) > 0, array({rows}), NULL) AS bounds")

@@ -25,7 +25,7 @@ from walletgrade.functions.arrays import constant, with_count_at_most
 from walletgrade.session import local_frame, max_group_rows
 from walletgrade.storage.scratch import stage
 
-# A sketch's rank error is at most one part in this many.
+# An approximate quantile's rank error is at most one part in this many.
 SKETCH_ACCURACY = 10_000
 # The cut points of one pass, over all series, and the range that any one series is given.
 _CUT_BUDGET = 32_768
@@ -100,8 +100,8 @@ def quantiles(
     return result
 
 
-def _sketch(values: DataFrame, shares: Sequence[float]) -> DataFrame:
-    points = F.percentile_approx("value", constant(shares, "array<double>"), SKETCH_ACCURACY)
+def _sketch(values: DataFrame, shares: Sequence[float], accuracy: int) -> DataFrame:
+    points = F.percentile_approx("value", constant(shares, "array<double>"), accuracy)
     return values.groupBy("series").agg(
         points.alias("points"), F.min("value").alias("least"), F.max("value").alias("greatest")
     )
@@ -112,7 +112,7 @@ def _estimate(
 ) -> dict[Rank, float]:
     share_of = {rank: (rank.position + 0.5) / sizes[rank.series] for rank in ranks}
     shares = sorted(set(share_of.values()))
-    sketches = {row.series: row for row in _sketch(values, shares).collect()}
+    sketches = {row.series: row for row in _sketch(values, shares, SKETCH_ACCURACY).collect()}
     found = {}
     for rank, share in share_of.items():
         sketch = sketches[rank.series]
@@ -131,7 +131,8 @@ def _select(
 
     cut_count = max(_FEWEST_CUTS, min(_MOST_CUTS, _CUT_BUDGET // len(sizes)))
     shares = [(cut + 1) / (cut_count + 1) for cut in range(cut_count)]
-    cuts = {row.series: row.points for row in _sketch(values, shares).collect()}
+    proposed = _sketch(values, shares, accuracy=4 * cut_count)
+    cuts = {row.series: row.points for row in proposed.collect()}
     cells = _assign_cells(values, cuts, cut_count)
     occupied = defaultdict(list)
     for series, cell, count in sorted(cells.groupBy("series", "cell").count().collect()):

@@ -45,6 +45,10 @@ class Timelines:
         """Both parts as one frame."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
+    def with_hot_columns(self, *columns: str) -> Timelines:
+        """Keep only some columns of the hot part, so that slicing it moves less."""
+        return self if self.hot is None else replace(self, hot=self.hot.select(*columns))
+
     def with_previous(self, *tie_breakers: str) -> Timelines:
         """Relate each row to the one before it in its wallet, by ``ts`` and the tie-breakers.
 

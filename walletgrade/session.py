@@ -18,8 +18,6 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 
 # Results never depend on these settings; they only make the jobs faster.
 TUNING = {
-    # Per-wallet aggregates follow a window that has already sorted their input.
-    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Recording a Python call site costs more than building the expression it belongs to.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default encoding, this one has the statistics that let time filters skip data.
