@@ -126,6 +126,11 @@ def test_command_line_passes_weights_and_length(spark, folder, tmp_path):
     assert len(read_csv(tmp_path / "top_3_wallets.csv")) == 4
 
 
+def test_command_line_publishes_a_ready_made_query(spark, awkward_dir, tmp_path):
+    assert cli.main(["query", "penalty_audit", awkward_dir, str(tmp_path)]) == 0
+    assert Table(spark, f"{tmp_path}/penalty_audit").read().count() == 1
+
+
 def test_command_line_rejects_bad_weights_and_unusable_input(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["score", str(tmp_path), str(tmp_path), "--weights", "health=1,trust=1,risk=1"])

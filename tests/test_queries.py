@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -14,20 +12,13 @@ from tests.compare import assert_same_rows, run_sql
 from walletgrade import queries
 
 
-def _stated_queries() -> dict[str, tuple[Callable, str]]:
-    """Each query that has a constant of the same name in the SQL module beside it."""
-    found = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
-            statements = importlib.import_module(module.name)
-            code = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(code, inspect.isfunction):
-                if query.__module__ == code.__name__ and hasattr(statements, name.upper()):
-                    found[name] = query, getattr(statements, name.upper())
-    return found
+def statement_of(query: Callable) -> str | None:
+    """The constant of the same name in the SQL module beside a query, if there is one."""
+    statements = importlib.import_module(f"{query.__module__}_sql")
+    return getattr(statements, query.__name__.upper(), None)
 
 
-QUERIES = _stated_queries()
+QUERIES = {name: query for name, query in queries.by_name().items() if statement_of(query)}
 
 # The session and the data folder of each setting, by fixture name.
 SETTINGS = {
@@ -49,7 +40,7 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
     pool = ThreadPoolExecutor(max_workers=8)
     yield {
         (case["name"], case["setting"]): pool.submit(
-            run, QUERIES[case["name"]][0], *map(request.getfixturevalue, SETTINGS[case["setting"]])
+            run, QUERIES[case["name"]], *map(request.getfixturevalue, SETTINGS[case["setting"]])
         )
         for case in cases
     }
@@ -60,4 +51,4 @@ def results(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fu
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(name, setting, results, request):
     folder = request.getfixturevalue(SETTINGS[setting][1])
-    assert_same_rows(results[name, setting].result(), run_sql(QUERIES[name][1], folder))
+    assert_same_rows(results[name, setting].result(), run_sql(statement_of(QUERIES[name]), folder))

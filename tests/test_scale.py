@@ -153,6 +153,10 @@ def test_scoring_is_a_projection_without_python(wallets, plan_of):
     assert not re.search("Exchange|Join|Python", plan)
 
 
+def test_a_filter_on_the_score_does_not_repeat_the_ten_searches(wallets, plan_of):
+    assert plan_of(wallets.scores().where("score > 50")).count("aggregate(") == 10
+
+
 def test_a_cohort_does_not_sort_the_population(wallets, plan_of):
     plan = plan_of(top_cohort(wallets.scores()))
     assert "TakeOrderedAndProject" in plan

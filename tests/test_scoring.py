@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.made_up import entry, ledger_frame
@@ -13,7 +14,7 @@ from walletgrade import Population, clean_ledger, score_wallets, wallet_features
 from walletgrade.operators import distribution
 from walletgrade.operators.scaling import QuantileScaler, knot_levels
 from walletgrade.operators.scoring import FINAL_SCORE
-from walletgrade.queries.common import transactions
+from walletgrade.queries.common import ledger, transactions
 from walletgrade.scorecard import ALTERNATIVE_WEIGHTS, check_weights
 from walletgrade.session import local_frame
 
@@ -102,6 +103,13 @@ def test_step_by_step_scoring_equals_the_combined_fit(spark, awkward_dir):
     assert_same_rows(score_wallets(wallet_features(clean)), Population.of(clean).scores())
 
 
+def test_scores_ignore_row_order_repeats_and_the_case_of_wallets(spark, awkward_dir):
+    feed = ledger(spark, awkward_dir)
+    disturbed = feed.union(feed).withColumn("wallet", F.upper("wallet")).repartition(5, "asset")
+    expected = Population.of(clean_ledger(feed)).scores()
+    assert_same_rows(Population.of(clean_ledger(disturbed)).scores(), expected)
+
+
 @pytest.mark.parametrize(
     "weights",
     [

@@ -1,4 +1,4 @@
-"""The command line for the jobs that start from a folder of JSON exports."""
+"""Run a job on a folder of JSON exports, or any ready-made query on a data folder."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from walletgrade import queries
 from walletgrade.operators.cleaning import EVENT_KEY, HASH_KEY
 from walletgrade.operators.documents import EPOCH_UNITS, LIQUIDATED_FIELD
 from walletgrade.plans import incremental, loading, scoring, validation
 from walletgrade.scorecard import BASE_WEIGHTS, LEADERBOARD_SIZE, Weights, check_weights
 from walletgrade.session import build_session
+from walletgrade.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +33,10 @@ def _validation_checks(spark: SparkSession, **options: str) -> DataFrame:
     return validation.run_validation(spark, **options).checks
 
 
+def _publish_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+    return Table(spark, f"{output}/{name}").publish(queries.by_name()[name](spark, data_dir))
+
+
 # Each option is stored under the name of the job parameter that it sets.
 _OPTIONS = {
     "--weights": {
@@ -77,6 +83,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--epoch-unit", choices=EPOCH_UNITS, default="auto")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+
+    ready_made = queries.by_name()
+    command = commands.add_parser(
+        "query",
+        help="publish the result of a ready-made query",
+        epilog="\n".join(f"{name}\n    {query.__doc__}" for name, query in ready_made.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.set_defaults(job=_publish_query)
+    command.add_argument("name", choices=ready_made, metavar="name", help="one of those below")
+    command.add_argument("data_dir", help="folder of the Parquet input tables")
+    command.add_argument("output", help="folder in which the result is published under that name")
     return parser
 
 

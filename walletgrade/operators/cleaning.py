@@ -47,25 +47,32 @@ def relation(is_repayment: Column, paid_by_wallet: Column) -> Column:
     return F.when(is_repayment, payer).otherwise("none")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that sorts first by ``order``. Rows that tie must be copies.
+def first_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    **totals: str,
+) -> DataFrame:
+    """The ``columns`` of each key's first row by ``order``, and SQL ``totals`` over all its rows.
 
-    As an aggregate it reduces every partition before the shuffle, so any number of copies of one
-    key costs a single row per task.
+    Rows that tie must be copies. As an aggregate this reduces every partition before the shuffle,
+    so any number of copies of one key costs a single row per task.
     """
-    others = [name for name in rows.columns if name not in key]
-    first = F.expr(f"min_by(struct({', '.join(others)}), struct({', '.join(order)})) AS first")
-    fields = [name if name in key else f"first.{name}" for name in rows.columns]
-    return rows.groupBy(*key).agg(first).selectExpr(*fields)
+    others = ", ".join(name for name in columns if name not in key)
+    aggregates = {"first": f"min_by(struct({others}), struct({', '.join(order)}))", **totals}
+    return (
+        rows.groupBy(*key)
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+        .selectExpr(*(name if name in key else f"first.{name}" for name in columns), *totals)
+    )
 
 
 def keep_earliest(
     events: DataFrame, key: Sequence[str], order: Sequence[str], extra: Sequence[str] = ()
 ) -> DataFrame:
     """One clean transaction per key, preceded by the ``extra`` columns of the event that won."""
-    wanted = [*extra, *TRANSACTION_COLUMNS]
-    needed = complete_rows(events).select(*dict.fromkeys([*wanted, *order]))
-    return first_per_key(needed, key, order).select(*wanted)
+    return first_per_key(complete_rows(events), key, order, [*extra, *TRANSACTION_COLUMNS])
 
 
 def clean_ledger(ledger: DataFrame, key: Sequence[str] = HASH_KEY) -> DataFrame:
@@ -83,8 +90,8 @@ def combine_sources(*sources: DataFrame) -> DataFrame:
         source.select(*TRANSACTION_COLUMNS, F.lit(position).alias("source"))
         for position, source in enumerate(sources)
     )
-    combined = first_per_key(reduce(DataFrame.unionByName, tagged), HASH_KEY, ["ts", "source"])
-    return combined.drop("source")
+    combined = reduce(DataFrame.unionByName, tagged)
+    return first_per_key(combined, HASH_KEY, ["ts", "source"], TRANSACTION_COLUMNS)
 
 
 def audit_duplicates(ledger: DataFrame) -> DataFrame:
@@ -120,9 +127,9 @@ def audit_duplicates(ledger: DataFrame) -> DataFrame:
     }
     return hashes.selectExpr(
         "coalesce(sum(copies), 0) AS ledger_rows",
-        "coalesce(sum(copies) FILTER (WHERE tx_hash IS NULL), 0) AS incomplete",
+        "coalesce(sum(if(tx_hash IS NULL, copies, 0)), 0) AS incomplete",
         *(
-            f"coalesce(sum({rows}) FILTER (WHERE tx_hash IS NOT NULL), 0) AS {name}"
+            f"coalesce(sum(if(tx_hash IS NULL, 0, {rows})), 0) AS {name}"
             for name, rows in per_complete_hash.items()
         ),
     )

@@ -42,8 +42,12 @@ _OF_BUCKET = ("file_name", "delivered_at", "status", "bucket", "bucket_pos", "ha
 EXPORT_ORDER = ("ts", "file_name", "bucket_pos", "party_pos", "record_pos")
 
 IS_REJECTED_FILE = "status IN ('corrupt', 'not_object')"
-# True for one row of a scan per rejected file and per bucket without assets.
-IS_SKIPPED_INPUT = f"{IS_REJECTED_FILE} OR (NOT has_asset AND record_pos = 0 AND party_pos = 0)"
+# SQL that names a rejected file or a bucket without assets on its first row of a scan.
+SKIPPED_INPUT = f"""if(
+    {IS_REJECTED_FILE} OR (NOT has_asset AND record_pos = 0 AND party_pos = 0),
+    (file_name, bucket, if(bucket IS NULL, status, 'no_assets') AS reason),
+    NULL
+)"""
 
 
 def check_epoch_unit(epoch_unit: str) -> None:
@@ -221,9 +225,8 @@ def party_events(scanned: DataFrame) -> DataFrame:
 
 def skipped_inputs(scanned: DataFrame) -> DataFrame:
     """The rejected files and the buckets without assets of a scan, each with its ``reason``."""
-    return scanned.where(IS_SKIPPED_INPUT).selectExpr(
-        "file_name", "bucket", "if(bucket IS NULL, status, 'no_assets') AS reason"
-    )
+    named = scanned.selectExpr(f"{SKIPPED_INPUT} AS skipped")
+    return named.where("skipped IS NOT NULL").select("skipped.*")
 
 
 def field_census(files: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ from walletgrade.storage.scratch import Staged, stage
 # Added to divisors and to the arguments of logarithms so that zero is harmless.
 EPSILON = 1e-9
 
+# What the features need of a transaction. The hash is most of a row's bytes and only has to break
+# ties, so a fingerprint replaces it.
+HISTORY_COLUMNS = ("wallet", "ts", "action_type", "amount_usd", "asset", "hash(tx_hash) AS tie")
+
 # What one transaction adds to each of its wallet's totals. A clean table has at most one
 # liquidation per wallet and hash, so counting rows counts distinct liquidations.
 _CONTRIBUTIONS = {
@@ -67,12 +71,8 @@ def money_features(transactions: DataFrame) -> DataFrame:
 
 
 def stage_history(transactions: DataFrame) -> Staged:
-    """Write out what the features need of each transaction.
-
-    The hash is most of a row's bytes and only has to break ties, so a fingerprint replaces it.
-    """
-    needed = ["wallet", "ts", "action_type", "amount_usd", "asset"]
-    return stage(transactions.select(*needed, F.hash("tx_hash").alias("tie")), "history")
+    """Write out what the features need of each transaction."""
+    return stage(transactions.selectExpr(*HISTORY_COLUMNS), "history")
 
 
 def base_features(

@@ -1,22 +1,48 @@
-"""Accounting for every event of the JSON exports as loaded, incomplete or duplicate.
-
-Both operators read their scan more than once, so it should be staged.
-"""
+"""Accounting for every event of the JSON exports as loaded, incomplete or duplicate."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletgrade.operators.cleaning import HASH_KEY, IS_COMPLETE, first_per_key, incomplete_rows
-from walletgrade.operators.documents import EXPORT_ORDER, party_events
+from walletgrade.operators.cleaning import (
+    HASH_KEY,
+    IS_COMPLETE,
+    TRANSACTION_COLUMNS,
+    first_per_key,
+    incomplete_rows,
+)
+from walletgrade.operators.documents import EXPORT_ORDER, SKIPPED_INPUT, party_events
 from walletgrade.operators.skew import look_up
 from walletgrade.storage.scratch import stage
 
 
+def settle_events(scanned: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A scan's transactions and all that a load reports, without reading the scan twice.
+
+    There is a row for each transaction, with the number of complete ``events`` that it stands for;
+    one for each ``skipped`` input; and one for everything else that is incomplete. ``usable`` tells
+    whether any of a row's events came from a bucket with assets.
+    """
+    marked = scanned.withColumn("wallet", F.lower("wallet")).withColumns(
+        {"skipped": F.expr(SKIPPED_INPUT)}
+        | {name: F.expr(f"if({IS_COMPLETE}, {name}, NULL)") for name in key}
+    )
+    return first_per_key(
+        marked,
+        [*key, "skipped"],
+        EXPORT_ORDER,
+        list(dict.fromkeys([*TRANSACTION_COLUMNS, *EXPORT_ORDER, "skipped"])),
+        events=f"count_if({IS_COMPLETE})",
+        usable="bool_or(has_asset)",
+    )
+
+
 def rejected_events(scanned: DataFrame) -> DataFrame:
     """The events that a load drops, with the ``reason`` and, for duplicates, the ``kept_file``."""
-    events = party_events(scanned)
+    events = stage(party_events(scanned), "events").frame
     complete = events.where(IS_COMPLETE)
     precedence = F.struct(*EXPORT_ORDER)
     contested = (
@@ -35,6 +61,7 @@ def rejected_events(scanned: DataFrame) -> DataFrame:
 
 def reconcile_files(scanned: DataFrame) -> DataFrame:
     """For each accepted file, how many of its events were incomplete, duplicates and loaded."""
+    scanned = stage(scanned, "events").frame
     is_event = F.col("bucket").isNotNull()
     delivered = (
         scanned.where("status = 'accepted'")
@@ -44,9 +71,9 @@ def reconcile_files(scanned: DataFrame) -> DataFrame:
             F.count_if(is_event & ~F.expr(IS_COMPLETE)).alias("incomplete"),
         )
     )
-    candidates = scanned.where(IS_COMPLETE).select("tx_hash", *EXPORT_ORDER, "amount_usd")
+    complete = scanned.where(IS_COMPLETE)
     loaded = (
-        first_per_key(candidates, HASH_KEY, EXPORT_ORDER)
+        first_per_key(complete, HASH_KEY, EXPORT_ORDER, ["file_name", "amount_usd"])
         .groupBy("file_name")
         .agg(F.count("*").alias("loaded"), F.sum("amount_usd").alias("loaded_usd"))
     )

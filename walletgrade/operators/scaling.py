@@ -54,7 +54,7 @@ class QuantileScaler:
         return cls({name: [q.value for q in found[i].values()] for i, name in enumerate(columns)})
 
     def transform(self, features: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``<feature>_scaled`` for each column. It is a projection; nothing is shuffled.
+        """Add ``<feature>_scaled`` for each column. This works row by row.
 
         Values at or beyond the end knots give 0 and 1. A value equal to a run of knots gets the
         middle of that run, any other is interpolated, and a missing one stays missing.
@@ -71,14 +71,17 @@ class QuantileScaler:
             f"get(_pieces[{i}], {interval_of(f'_starts[{i}]', name, len(pieces[i]))}) AS _{name}"
             for i, name in enumerate(columns)
         ]
-        scaled = {
-            f"{name}_scaled": F.expr(_place(name, f"_{name}", len(self.knots[name])))
+        scaled = ", ".join(
+            f"{_place(name, f'_{name}', len(self.knots[name]))} AS {name}_scaled"
             for name in columns
-        }
+        )
+        # The results come from a one-row generator, below which Spark pushes no filter on them.
+        # Otherwise a filter on a score repeats the searches and can take minutes to plan.
         return (
-            features.withColumns(tables)
+            features.drop(*(f"{name}_scaled" for name in columns))
+            .withColumns(tables)
             .selectExpr("*", *located)
-            .withColumns(scaled)
+            .selectExpr("*", f"inline(array(struct({scaled})))")
             .drop(*tables, *(f"_{name}" for name in columns))
         )
 

@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletgrade.operators.cleaning import HASH_KEY, LEDGER_ORDER, clean_ledger
+from walletgrade.operators.cleaning import HASH_KEY, LEDGER_ORDER, TRANSACTION_COLUMNS, clean_ledger
 from walletgrade.operators.documents import EXPORT_ORDER, check_epoch_unit
 from walletgrade.operators.features import base_features, stage_history
-from walletgrade.plans.loading import ExportScan
+from walletgrade.plans.loading import ExportLoad
 from walletgrade.session import run_together
 from walletgrade.sources.exports import Exports, read_exports
 from walletgrade.storage.scratch import scratch_scope, stage
@@ -45,10 +45,9 @@ def upsert_earliest(
 ) -> None:
     """Insert candidates with a new key, and let the others replace stored rows that sort later.
 
-    Only the stored rows that share a key with a candidate are shuffled.
+    The candidates should be staged. Spark then knows their size and, while they are few, shuffles
+    only the stored rows that share a key with one.
     """
-    if table.exists():
-        candidates = stage(candidates, "candidates").frame
     before, after = (", ".join(f"{side}.{name}" for name in order) for side in ("before", "after"))
     pairs = table.compare(candidates, matching=candidates.select(*table.key))
     table.merge(pairs.where(f"before IS NULL OR ({after}) < ({before})"), batch)
@@ -56,8 +55,12 @@ def upsert_earliest(
 
 def merge_ledger_batch(transactions: KeyedTable, rows: DataFrame, batch: int) -> None:
     """Merge one numbered batch of the flat feed into a transaction table, at most once."""
-    if not transactions.has_batch(batch):
-        upsert_earliest(transactions, clean_ledger(rows), LEDGER_ORDER, batch)
+    if transactions.has_batch(batch):
+        return
+    candidates = clean_ledger(rows)
+    if transactions.exists():
+        candidates = stage(candidates, "candidates").frame
+    upsert_earliest(transactions, candidates, LEDGER_ORDER, batch)
 
 
 def refresh_features(transactions: KeyedTable, features: KeyedTable) -> None:
@@ -86,41 +89,46 @@ def run_file_ingest(
 ) -> DataFrame:
     """Merge the JSON files that no earlier run has taken, and return the transaction table.
 
-    ``processed_files`` records every file with its status and run. A row of the transaction table
-    keeps its place in its file, which decides later ties, and the ``run_no`` that brought it. By
-    default the runs that find new files are numbered from 1; the others change nothing.
+    ``processed_files`` records every file with its run, and ``runs/<run_no>`` what could not be
+    loaded. A transaction keeps its place in its file, which decides later ties, and the ``run_no``
+    that brought it. By default the runs that find new files are numbered from 1; the others
+    change nothing.
     """
     check_epoch_unit(epoch_unit)
     transactions = transaction_table(spark, output)
     processed = Table(spark, f"{output}/processed_files")
     batch = max(processed.last_batch, 0) + 1
-    this_run = F.lit(batch if run_no is None else run_no).cast("long")
+    run_no = batch if run_no is None else run_no
+    this_run = f"{run_no}L AS run_no"
+    columns = list(dict.fromkeys([*TRANSACTION_COLUMNS, *EXPORT_ORDER, this_run]))
     with scratch_scope(spark):
-        scan = ExportScan.of(_unprocessed(read_exports(spark, source), processed), epoch_unit)
-        if transactions.exists() and not scan.staged.rows:
+        files = read_exports(spark, source)
+        if processed.exists() and (files := _unprocessed(files, processed)) is None:
             logger.info("There are no new files")
             return transactions.read()
-        candidates = scan.transactions(extra=EXPORT_ORDER[1:]).withColumn("run_no", this_run)
-        # The merge comes first and carries no batch number. After a stop between the two writes
-        # the files are taken again, perhaps with newer ones, and merging them twice is harmless.
-        merge = partial(upsert_earliest, transactions, candidates, EXPORT_ORDER)
-        run_together(spark, merge, scan.report_skipped)
-        taken = scan.rows.select("file_name", "delivered_at", "status").distinct()
-        processed.append(taken.withColumn("run_no", this_run), batch)
+        load = ExportLoad.of(files, epoch_unit, columns=columns)
+        # Files are recorded last. After a stop they are taken again, perhaps with newer ones, and
+        # neither merging them nor replacing this run's report twice does any harm.
+        run_together(
+            spark,
+            partial(upsert_earliest, transactions, load.transactions.frame, EXPORT_ORDER),
+            partial(load.report_skipped, f"{output}/runs/{run_no}"),
+        )
+        processed.append(files.selectExpr("file_name", "delivered_at", this_run), batch)
     return transactions.read()
 
 
-def _unprocessed(files: DataFrame, processed: Table) -> DataFrame:
-    """The new files, found from names alone. A time filter keeps the scan off the older bodies."""
-    if not processed.exists():
-        return files
+def _unprocessed(files: DataFrame, processed: Table) -> DataFrame | None:
+    """The new files, if any, found from names alone. A time filter spares the older bodies."""
     listing = files.select("file_name", "delivered_at")
     new = stage(
         listing.join(processed.read(), "file_name", "left_anti"),
         "new-files",
         {"since": "unix_micros(min(delivered_at))"},
     )
-    since = F.timestamp_micros(F.lit(new.measures["since"]).cast("long"))
+    if not new.rows:
+        return None
+    since = F.timestamp_micros(F.lit(new.measures["since"]))
     return files.where(F.col("delivered_at") >= since).join(new.frame, "file_name", "left_semi")
 
 
@@ -158,7 +166,7 @@ def _describe_upsert(transactions: KeyedTable, rows: DataFrame, batch: int) -> D
         "count_if(change = 'retract') AS replaced",
         "count_if(change = 'delivered') - count_if(change = 'add') AS ignored",
         "count_if(change = 'stored') AS table_rows",
-        "coalesce(sum(amount_usd) FILTER (WHERE change = 'stored'), 0D) AS table_usd",
+        "coalesce(sum(if(change = 'stored', amount_usd, 0D)), 0D) AS table_usd",
     )
 
 

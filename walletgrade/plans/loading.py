@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +12,12 @@ from walletgrade.operators import documents
 from walletgrade.operators.action_tables import clean_action_tables
 from walletgrade.operators.cleaning import (
     HASH_KEY,
-    IS_COMPLETE,
+    TRANSACTION_COLUMNS,
     clean_ledger,
     incomplete_rows,
-    keep_earliest,
 )
 from walletgrade.operators.documents import LIQUIDATED_FIELD
-from walletgrade.operators.reconciliation import rejected_events
+from walletgrade.operators.reconciliation import rejected_events, settle_events
 from walletgrade.session import run_together
 from walletgrade.sources.exports import Exports, read_exports
 from walletgrade.storage.scratch import Staged, scratch_scope, stage
@@ -35,66 +34,60 @@ class NoUsableInput(RuntimeError):
 
 
 @dataclass(frozen=True)
-class ExportScan:
-    """JSON exports that have been parsed once and staged as events."""
+class ExportLoad:
+    """JSON exports that have been parsed once, cleaned and staged."""
 
-    staged: Staged
+    transactions: Staged
+    skipped: DataFrame
 
     @classmethod
     def of(
         cls,
         files: DataFrame,
         epoch_unit: str = "auto",
+        key: Sequence[str] = HASH_KEY,
         liquidated_field: str = LIQUIDATED_FIELD,
-        with_json: bool = False,
-    ) -> ExportScan:
-        """Parse delivered files. A bad file or bucket is noted and never stops the scan."""
-        scanned = documents.scan_exports(files, epoch_unit, liquidated_field, with_json)
+        columns: Sequence[str] = TRANSACTION_COLUMNS,
+    ) -> ExportLoad:
+        """Load delivered files and keep the SQL ``columns`` of each transaction.
+
+        A bad file or bucket is noted and never stops the load.
+        """
+        scanned = documents.scan_exports(files, epoch_unit, liquidated_field)
+        notes = ["events", "skipped", "usable"]
         measures = {
-            "usable": "count_if(has_asset)",
-            "complete": f"count_if({IS_COMPLETE})",
-            "skipped": f"count_if({documents.IS_SKIPPED_INPUT})",
+            "kept": "count_if(events > 0)",
+            "duplicates": "coalesce(sum(greatest(events - 1, 0)), 0)",
+            "skipped": "count(skipped)",
+            "usable": "bool_or(usable)",
         }
-        return cls(stage(scanned, "events", measures))
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows of ``documents.scan_exports``."""
-        return self.staged.frame
+        settled = stage(settle_events(scanned, key).selectExpr(*columns, *notes), "load", measures)
+        kept, duplicates = settled.measures["kept"], settled.measures["duplicates"]
+        logger.info("Kept %d transactions and dropped %d duplicates", kept, duplicates)
+        return cls(
+            replace(settled, frame=settled.frame.where("events > 0").drop(*notes), rows=kept),
+            settled.frame.where("skipped.reason IS NOT NULL").select("skipped.*"),
+        )
 
-    def transactions(self, key: Sequence[str] = HASH_KEY, extra: Sequence[str] = ()) -> DataFrame:
-        """The earliest complete event of each key."""
-        return keep_earliest(self.rows, key, documents.EXPORT_ORDER, extra)
+    def or_stop(self) -> ExportLoad:
+        """This load, or ``NoUsableInput`` if every file or bucket had to be skipped."""
+        if not self.transactions.measures["usable"]:
+            self.report_skipped()
+            raise NoUsableInput("no delivered file has a bucket of records with assets")
+        return self
 
     def report_skipped(self, output: str | None = None) -> None:
         """Log the corrupt files and assetless buckets, and publish them if given a folder."""
-        skipped = documents.skipped_inputs(self.rows)
+        skipped = self.skipped
         if output is not None:
             skipped = Table(skipped.sparkSession, f"{output}/skipped_inputs").publish(skipped)
-        if count := self.staged.measures["skipped"]:
+        if count := self.transactions.measures["skipped"]:
             named = [
                 f"{'/'.join(filter(None, (row.file_name, row.bucket)))} ({row.reason})"
                 for row in skipped.orderBy("file_name", "bucket").take(_NAMED_IN_LOG)
             ]
             logger.warning("Skipped %d files or buckets, among them %s", count, ", ".join(named))
 
-    def report_duplicates(self, kept: int) -> None:
-        """Log how many complete events were dropped, given how many were kept."""
-        dropped = self.staged.measures["complete"] - kept
-        logger.info("Kept %d transactions and dropped %d duplicates", kept, dropped)
-
-
-def scan_source(
-    spark: SparkSession, source: Exports, epoch_unit: str, liquidated_field: str = LIQUIDATED_FIELD
-) -> ExportScan:
-    """Scan a source. Raises ``NoUsableInput`` if every file or bucket has to be skipped."""
-    documents.check_epoch_unit(epoch_unit)
-    scan = ExportScan.of(read_exports(spark, source), epoch_unit, liquidated_field)
-    if not scan.staged.measures["usable"]:
-        scan.report_skipped()
-        raise NoUsableInput("no delivered file has a bucket of records with assets")
-    return scan
-
 
 def load_transactions(
     spark: SparkSession,
@@ -109,13 +102,9 @@ def load_transactions(
     events are duplicates: ``HASH_KEY``, or ``EVENT_KEY`` to keep every party of a transaction.
     ``liquidated_field`` is the member of a liquidation that names the liquidated wallet.
     """
-    scan = scan_source(spark, source, epoch_unit, liquidated_field)
-    clean, _ = run_together(
-        spark, lambda: stage(scan.transactions(key), "transactions"), scan.report_skipped
-    )
-    scan.report_duplicates(kept=clean.rows)
-    scan.staged.release()
-    return clean.frame
+    load = ExportLoad.of(read_exports(spark, source), epoch_unit, key, liquidated_field).or_stop()
+    load.report_skipped()
+    return load.transactions.frame
 
 
 def run_export_load(
@@ -128,14 +117,14 @@ def run_export_load(
 ) -> DataFrame:
     """Publish ``transactions``, in time order, and ``skipped_inputs``; return the former."""
     table = Table(spark, f"{output}/transactions")
+    files = read_exports(spark, source)
     with scratch_scope(spark):
-        scan = scan_source(spark, source, epoch_unit, liquidated_field)
-        written, _ = run_together(
+        load = ExportLoad.of(files, epoch_unit, key, liquidated_field).or_stop()
+        run_together(
             spark,
-            lambda: table.replace(scan.transactions(key).orderBy("ts", *key)),
-            lambda: scan.report_skipped(output),
+            lambda: table.replace(load.transactions.frame.orderBy("ts", *key)),
+            lambda: load.report_skipped(output),
         )
-        scan.report_duplicates(kept=written["rows"])
     return table.read()
 
 
@@ -153,8 +142,8 @@ def run_event_quarantine(
 ) -> DataFrame:
     """Publish ``rejected_events``: what a load drops, with origin, reason and the record's JSON."""
     with scratch_scope(spark):
-        scan = ExportScan.of(read_exports(spark, source), epoch_unit, with_json=True)
-        rejected = rejected_events(scan.rows).select(
+        scanned = documents.scan_exports(read_exports(spark, source), epoch_unit, with_json=True)
+        rejected = rejected_events(scanned).select(
             *documents.ORIGIN, "action_type", "tx_hash", "reason", "kept_file", "record_json"
         )
         return Table(spark, f"{output}/rejected_events").publish(rejected)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from walletgrade.operators.cleaning import HASH_KEY
 from walletgrade.operators.distribution import profile_features
 from walletgrade.operators.documents import LIQUIDATED_FIELD
+from walletgrade.operators.features import HISTORY_COLUMNS, base_features
 from walletgrade.operators.population import ALL_FEATURES, Population, wallet_features
 from walletgrade.operators.ranking import best_first, rank_all
 from walletgrade.operators.scaling import QuantileScaler
 from walletgrade.operators.scoring import PENALTY_COUNTS, model_features_of, score_features
-from walletgrade.plans.loading import ExportScan, scan_source
+from walletgrade.plans.loading import ExportLoad
 from walletgrade.scorecard import (
     BASE_WEIGHTS,
     COMPONENTS,
@@ -24,7 +26,7 @@ from walletgrade.scorecard import (
     check_weights,
 )
 from walletgrade.session import local_frame, run_together
-from walletgrade.sources.exports import Exports
+from walletgrade.sources.exports import Exports, read_exports
 from walletgrade.sources.feeds import SCHEMAS
 from walletgrade.storage.leaderboard_csv import (
     LEADERBOARD_SCHEMA,
@@ -60,11 +62,8 @@ def run_scoring(
     """
     check_weights(weights)
     check_top_k(top_k)
-
-    def load(fit_scaler: bool) -> Population:
-        scan = scan_source(spark, source, epoch_unit, liquidated_field)
-        return population_of_scan(scan, output, fit_scaler, key)
-
+    files = read_exports(spark, source)
+    load = partial(population_of_exports, files, output, epoch_unit, key, liquidated_field)
     if profile:
         return profile_features(load(fit_scaler=False).features(), ALL_FEATURES)
     with scratch_scope(spark):
@@ -83,29 +82,34 @@ def check_top_k(top_k: int) -> None:
         raise ValueError(f"a leaderboard needs at least one place, not {top_k}")
 
 
-def population_of_scan(
-    scan: ExportScan, output: str, fit_scaler: bool = True, key: Sequence[str] = HASH_KEY
+def population_of_exports(
+    files: DataFrame,
+    output: str,
+    epoch_unit: str,
+    key: Sequence[str] = HASH_KEY,
+    liquidated_field: str = LIQUIDATED_FIELD,
+    fit_scaler: bool = True,
 ) -> Population:
-    """The wallets of scanned exports. Reports what was skipped or dropped, and frees the scan."""
+    """The wallets of delivered files. What had to be skipped is published in ``output``."""
+    load = ExportLoad.of(files, epoch_unit, key, liquidated_field, HISTORY_COLUMNS).or_stop()
     population, _ = run_together(
-        scan.rows.sparkSession,
-        lambda: Population.of(scan.transactions(key), fit_scaler),
-        lambda: scan.report_skipped(output),
+        files.sparkSession,
+        lambda: Population.of_features(base_features(load.transactions), fit_scaler),
+        lambda: load.report_skipped(output),
     )
-    scan.report_duplicates(kept=population.transactions)
-    scan.staged.release()
+    load.transactions.release()
     return population
 
 
 def with_saved_scaler(
-    spark: SparkSession, scaler_path: str | None, build: Callable[[bool], Population]
+    spark: SparkSession, scaler_path: str | None, build: Callable[..., Population]
 ) -> tuple[Population, QuantileScaler]:
     """A population and the scaler to use: the saved one, or else its own, which is then saved.
 
-    ``build`` is told whether it has to fit a scaler.
+    ``build`` is told by ``fit_scaler`` whether it has to fit one.
     """
     saved = QuantileScaler.load(spark, scaler_path) if scaler_path else None
-    population = build(saved is None)
+    population = build(fit_scaler=saved is None)
     if saved:
         logger.info("Using the scaler saved in %s", scaler_path)
     elif scaler_path:
@@ -188,7 +192,7 @@ def run_transaction_scoring(
     check_weights(weights)
     with scratch_scope(spark):
         population, scaler = with_saved_scaler(
-            spark, scaler_path, lambda fit: Population.of(transactions, fit, approximate)
+            spark, scaler_path, partial(Population.of, transactions, approximate=approximate)
         )
         return publish_scores(population.scores(weights, scaler), output)
 

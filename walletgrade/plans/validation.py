@@ -9,11 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from walletgrade.operators import distribution, ranking, sensitivity
-from walletgrade.plans.loading import scan_source
-from walletgrade.plans.scoring import check_top_k, population_of_scan, with_saved_scaler
+from walletgrade.plans.scoring import check_top_k, population_of_exports, with_saved_scaler
 from walletgrade.scorecard import LEADERBOARD_SIZE
 from walletgrade.session import run_together
-from walletgrade.sources.exports import Exports
+from walletgrade.sources.exports import Exports, read_exports
 from walletgrade.storage.scratch import scratch_scope, stage
 from walletgrade.storage.tables import Table
 
@@ -47,7 +46,7 @@ def run_validation(
         "bottom_cohort": ranking.bottom_cohort,
     }
     with scratch_scope(spark):
-        population = population_of_scan(scan_source(spark, source, epoch_unit), output)
+        population = population_of_exports(read_exports(spark, source), output, epoch_unit)
         scores = stage(population.scores(), "scores").frame
         writes = [
             partial(Table(spark, f"{output}/{name}").publish, report(scores))
@@ -75,7 +74,7 @@ def run_sensitivity(
         population, scaler = with_saved_scaler(
             spark,
             f"{output}/sensitivity_scaler",
-            partial(population_of_scan, scan_source(spark, source, epoch_unit), output),
+            partial(population_of_exports, read_exports(spark, source), output, epoch_unit),
         )
         components = sensitivity.stage_components(population.scores(scaler=scaler))
         verdict = sensitivity.weight_sensitivity(components, k=top_k)

@@ -67,7 +67,7 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted file's events, accounted for as incomplete, duplicate or loaded."""
-    return reconcile_files(loading.ExportScan.of(_files(spark, data_dir)).rows)
+    return reconcile_files(documents.scan_exports(_files(spark, data_dir)))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

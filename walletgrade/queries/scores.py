@@ -10,7 +10,7 @@ from walletgrade.operators.cleaning import combine_sources
 from walletgrade.operators.features import base_features, money_features, stage_history
 from walletgrade.operators.population import Population, wallet_features
 from walletgrade.operators.scoring import SCORE_COLUMNS
-from walletgrade.plans.loading import ExportScan
+from walletgrade.plans.loading import ExportLoad
 from walletgrade.plans.scoring import (
     run_ranking,
     run_scaler_fit,
@@ -76,7 +76,7 @@ def consolidated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     combined = combine_sources(
         transactions(spark, data_dir),
         clean_action_tables(read_action_tables(spark, data_dir)),
-        ExportScan.of(read_exports(spark, export_source(data_dir))).transactions(),
+        ExportLoad.of(read_exports(spark, export_source(data_dir))).transactions.frame,
     )
     scores = run_transaction_scoring(combined, new_output(spark))
     return scores.select("wallet", "tx_count", *SCORE_COLUMNS)

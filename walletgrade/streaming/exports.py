@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from walletgrade.operators import documents
 from walletgrade.operators.cleaning import complete_rows, incomplete_rows
-from walletgrade.plans.loading import ExportScan
 from walletgrade.session import run_together
+from walletgrade.storage.scratch import stage
 from walletgrade.storage.tables import Table
 from walletgrade.streaming.batches import start
 
@@ -31,7 +31,7 @@ def start_file_ingest(
 
     def land(delivered: DataFrame, batch: int) -> None:
         spark = delivered.sparkSession
-        scanned = ExportScan.of(delivered, epoch_unit).rows
+        scanned = stage(documents.scan_exports(delivered, epoch_unit), "events").frame
         events = documents.party_events(scanned).select(*documents.EVENT_COLUMNS)
         writes = [
             (landing_table(spark, output), complete_rows(events)),
