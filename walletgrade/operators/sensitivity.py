@@ -7,7 +7,8 @@ that the others are compared with.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -61,27 +62,40 @@ def score_weightings(components: DataFrame, weightings: Sequence[Weights]) -> Da
     )
 
 
-def variant_leaderboards(scored: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best wallets of each variant, with their ``place``.
+def qualifying_scores(scored: DataFrame, k: int) -> DataFrame:
+    """Each variant's lowest listed score, the wallets tied at it, and how many of those fit.
 
-    A count of the at most 101 scores gives each variant's qualifying score. Only the wallets that
-    reach it are sorted or shuffled, which is what makes hundreds of variants affordable.
+    The window runs over the counts of at most 101 scores.
     """
-    better = Window.partitionBy("variant").orderBy(F.desc("score"))
-    qualifying = (
+    better_first = Window.partitionBy("variant").orderBy(F.desc("score"))
+    return (
         scored.groupBy("variant", "score")
-        .count()
-        .withColumn("ahead", F.sum("count").over(better) - F.col("count"))
-        .where(F.col("ahead") < k)
+        .agg(F.count("*").alias("wallets"))
+        .withColumn("free_places", k - (F.sum("wallets").over(better_first) - F.col("wallets")))
+        .where("free_places > 0")
         .groupBy("variant")
-        .agg(F.min("score").alias("qualifying"))
+        .agg(
+            F.min("score").alias("qualifying_score"),
+            F.min_by("wallets", "score").alias("tied_wallets"),
+            F.min_by(F.least("wallets", "free_places"), "score").alias("tied_listed"),
+        )
     )
-    candidates = scored.join(F.broadcast(qualifying), "variant").where("score >= qualifying")
-    return top_per_group(candidates.drop("qualifying"), "variant", k)
+
+
+def variant_leaderboards(scored: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best wallets of each variant, with their ``place``.
+
+    Only the wallets that reach a variant's qualifying score are sorted or shuffled, which is what
+    makes hundreds of variants affordable. The broadcast has one row per variant.
+    """
+    bar = F.broadcast(qualifying_scores(scored, k).select("variant", "qualifying_score"))
+    candidates = scored.join(bar, "variant").where("score >= qualifying_score")
+    return top_per_group(candidates.drop("qualifying_score"), "variant", k)
 
 
 def overlap_with_base(boards: DataFrame) -> DataFrame:
     """Each other variant's shared wallets, union and Jaccard index with variant 0."""
+    # A wallet has at most one row per variant.
     on_base = F.bool_or(F.col("variant") == 0).over(Window.partitionBy("wallet"))
     return (
         boards.select("variant", on_base.alias("on_base"))
@@ -116,22 +130,35 @@ def invalid_scenarios(weight_sets: DataFrame) -> DataFrame:
     return _with_problem(weight_sets).where("reason IS NOT NULL")
 
 
-def scenario_leaderboards(
-    components: Staged, weight_sets: DataFrame, k: int = LEADERBOARD_SIZE
+def _per_scenario(
+    components: Staged, weight_sets: DataFrame, report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The leaderboard of every valid scenario in a table, however many there are."""
+    """A ``report`` on scored variants for every valid scenario, however many there are."""
 
     def one_pass(scenarios: list[Row]) -> DataFrame:
         weightings = [{name: row[name] for name in COMPONENTS} for row in scenarios]
-        boards = variant_leaderboards(score_weightings(components.frame, weightings), k)
         name = constant([row.scenario for row in scenarios], "array<string>")[F.col("variant")]
-        return boards.select(name.alias("scenario"), "wallet", "place", "score")
+        reported = report(score_weightings(components.frame, weightings))
+        return reported.select(name.alias("scenario"), "*").drop("variant")
 
     waiting = valid_scenarios(weight_sets).toLocalIterator()
-    boards = one_pass(list(islice(waiting, SCENARIOS_PER_PASS)))
+    reports = one_pass(list(islice(waiting, SCENARIOS_PER_PASS)))
     while scenarios := list(islice(waiting, SCENARIOS_PER_PASS)):
-        boards = boards.unionByName(stage(one_pass(scenarios), "leaderboards").frame)
-    return boards
+        reports = reports.unionByName(stage(one_pass(scenarios), "scenarios").frame)
+    return reports
+
+
+def scenario_leaderboards(
+    components: Staged, weight_sets: DataFrame, k: int = LEADERBOARD_SIZE
+) -> DataFrame:
+    """The leaderboard of every valid scenario in a table."""
+    boards = _per_scenario(components, weight_sets, partial(variant_leaderboards, k=k))
+    return boards.select("scenario", "wallet", "place", "score")
+
+
+def cutoff_ties(components: Staged, weight_sets: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """For every valid scenario, the tie at the last listed score, which only addresses decide."""
+    return _per_scenario(components, weight_sets, partial(qualifying_scores, k=k))
 
 
 def weight_sensitivity(

@@ -74,6 +74,12 @@ def scenario_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.overlap_matrix(sensitivity.valid_scenarios(weight_sets), boards)
 
 
+def leaderboard_cutoff_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each weighting's last places go by address, among how many equal wallets."""
+    weight_sets = read_feed(spark, data_dir, "weight_sets")
+    return sensitivity.cutoff_ties(_components(spark, data_dir), weight_sets)
+
+
 def leaderboard_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallets that stay on, enter or leave the leaderboard when the weights change."""
     return sensitivity.leaderboard_membership(_components(spark, data_dir))

@@ -88,6 +88,13 @@ sizes AS (
 SELECT *, jaccard > 0.8e0 AS stable
 FROM (SELECT *, coalesce(shared_wallets / nullif(union_wallets, 0), 0) AS jaccard FROM sizes)"""
 
+LEADERBOARD_CUTOFF_TIES = f"""
+SELECT scenario, score AS qualifying_score, count(*) AS tied_wallets,
+    count(*) FILTER (place <= 1000) AS tied_listed
+FROM ({_rescored(sql.SCORES, _VALID_WEIGHTS)})
+GROUP BY scenario, score HAVING tied_listed > 0
+QUALIFY score = min(score) OVER (PARTITION BY scenario)"""
+
 LEADERBOARD_MEMBERSHIP = f"""
 WITH ranked AS MATERIALIZED ({_rescored(sql.SCORES, _STANDARD_WEIGHTS)})
 SELECT other.scenario, wallet,
