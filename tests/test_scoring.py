@@ -202,6 +202,18 @@ def test_distribution_of_a_constant_score(spark):
     assert distribution.score_density(scores).isEmpty()
 
 
+def test_amounts_that_overflow_leave_every_score_defined(spark):
+    amounts = [("huge", "deposit", 1.7e308), ("negative", "withdraw", 1e300)]
+    amounts += [("both", action, 1.7e308) for action in ("deposit", "withdraw")]
+    amounts += [(f"plain{n}", "deposit", float(n)) for n in range(40)]
+    rows = [
+        entry(n, wallet, action_type=action, amount_usd=amount)
+        for n, (wallet, action, amount) in enumerate(amounts * 2)
+    ]
+    scores = Population.of(clean_ledger(ledger_frame(spark, rows))).scores().collect()
+    assert all(0 <= row.raw_score <= 1 for row in scores)
+
+
 def test_a_single_wallet_has_no_correlations(spark):
     alone = Population.of(clean_ledger(ledger_frame(spark, [entry(1, "0xa")])))
     correlations = distribution.correlate_features(alone.scaled()).collect()

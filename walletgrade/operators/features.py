@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletgrade.functions.numbers import kept_finite
 from walletgrade.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, start_of
 from walletgrade.operators.timelines import Timelines
 from walletgrade.storage.scratch import Staged, stage
@@ -30,12 +31,15 @@ _CONTRIBUTIONS = {
 }
 _TOTALS = {name: f"sum({amount})" for name, amount in _CONTRIBUTIONS.items()}
 
+# Model features are kept finite, or one absurd amount would spoil the scale for all wallets.
 MONEY_FEATURES = {
     "raw_deposits_usd": "deposited",
     "raw_borrows_usd": "borrowed",
-    "repayment_ratio": f"if(borrowed < {EPSILON}, 1D, least(repaid / (borrowed + {EPSILON}), 1D))",
-    "net_collateral_flow": "deposited - withdrawn",
-    "health_factor": f"coalesce(try_divide(deposited - withdrawn, borrowed + {EPSILON}), 0D)",
+    "repayment_ratio": kept_finite(
+        f"if(borrowed < {EPSILON}, 1D, least(repaid / (borrowed + {EPSILON}), 1D))"
+    ),
+    "net_collateral_flow": kept_finite("deposited - withdrawn"),
+    "health_factor": kept_finite(f"try_divide(deposited - withdrawn, borrowed + {EPSILON})"),
     "liquidation_count": "liquidations",
     "ever_liquidated": "if(liquidations > 0, 1L, 0L)",
 }
@@ -44,7 +48,7 @@ ACTIVITY_FEATURES = {
     "unique_active_days": "days",
     "tx_count": "transactions",
     "asset_diversity": "assets",
-    "usd_amount_std": "amount_std",
+    "usd_amount_std": kept_finite("amount_std"),
     "median_tx_gap_hours": f"coalesce(median_gap_micros / {MICROS_PER_HOUR}, 0D)",
     "tx_freq_per_day": "transactions / days",
 }
