@@ -133,13 +133,15 @@ def test_liquidation_alerts(spark, feed, awkward_dir):
     assert_same_rows(stored, run_sql(streams_sql.STREAM_LIQUIDATION_ALERTS, awkward_dir))
 
 
-def test_loan_matching(spark, feed, awkward_dir):
+def test_loan_matching(splitting_spark, tmp_path, awkward_dir):
+    feed = Feed(splitting_spark, tmp_path)
+
     def start():
         feeds = feed.stream("borrows"), feed.stream("liquidates")
         return liquidations.start_loan_matching(*feeds, feed.output)
 
     feed.run_with_a_stop(start, "matches")
-    stored = liquidations.match_table(spark, feed.output).read()
+    stored = liquidations.match_table(splitting_spark, feed.output).read()
     assert_same_rows(stored, run_sql(streams_sql.STREAM_LIQUIDATIONS_AFTER_BORROW, awkward_dir))
 
 

@@ -18,7 +18,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from walletgrade.functions.arrays import constant, with_count_at_most
@@ -41,6 +41,12 @@ class Rank(NamedTuple):
     position: int
 
 
+class _Cell(NamedTuple):
+    series: int
+    number: int
+    size: int
+
+
 class Quantile(NamedTuple):
     """A quantile, kept as the two neighbouring values that it lies between."""
 
@@ -134,36 +140,44 @@ def _select(
     proposed = _sketch(values, shares, accuracy=4 * cut_count)
     cuts = {row.series: row.points for row in proposed.collect()}
     cells = _assign_cells(values, cuts, cut_count)
-    occupied = defaultdict(list)
-    for series, cell, count in sorted(cells.groupBy("series", "cell").count().collect()):
-        occupied[series].append((cell, count))
-    ends = {series: list(accumulate(n for _, n in counts)) for series, counts in occupied.items()}
-
-    found: dict[Rank, float] = {}
-    open_cells: dict[tuple[int, int], int] = {}
-    inner_sizes: dict[int, int] = {}
-    inner_ranks: dict[Rank, Rank] = {}
-    for rank in ranks:
-        index = bisect_right(ends[rank.series], rank.position)
-        cell, count = occupied[rank.series][index]
-        if cell % 2:
-            found[rank] = cuts[rank.series][cell // 2]
-            continue
-        inner = open_cells.setdefault((rank.series, cell), len(open_cells))
-        inner_sizes[inner] = count
-        inner_ranks[rank] = Rank(inner, rank.position - (ends[rank.series][index] - count))
-    if not inner_ranks:
+    located = _locate(ranks, cells.groupBy("series", "cell").count().collect())
+    found = {
+        rank: cuts[cell.series][cell.number // 2]
+        for rank, (cell, _) in located.items()
+        if cell.number % 2
+    }
+    if len(found) == len(ranks):
         return found
 
-    # Each cell that still holds a wanted rank becomes a series of its own. There is at most one
-    # per rank, so the list is small enough to broadcast.
-    renumbered = [(*place, inner) for place, inner in open_cells.items()]
-    wanted = F.broadcast(local_frame(spark, renumbered, "series int, cell int, inner_series int"))
-    narrowed = cells.join(wanted, ["series", "cell"]).selectExpr("inner_series AS series", "value")
-    if max(inner_sizes.values()) > sortable:
+    # Each gap that holds a wanted rank becomes a series of its own. There is at most one per rank,
+    # so the list is small enough to broadcast.
+    in_gaps = {rank: place for rank, place in located.items() if rank not in found}
+    series_of = {gap: new for new, gap in enumerate({gap for gap, _ in in_gaps.values()})}
+    renumbered = [(gap.series, gap.number, new) for gap, new in series_of.items()]
+    wanted = F.broadcast(local_frame(spark, renumbered, "series int, cell int, new_series int"))
+    narrowed = cells.join(wanted, ["series", "cell"]).selectExpr("new_series AS series", "value")
+    if any(gap.size > sortable for gap in series_of):
         narrowed = stage(narrowed, "quantile-cells").frame
-    inner_found = _select(narrowed, inner_sizes, set(inner_ranks.values()))
-    return found | {rank: inner_found[inner] for rank, inner in inner_ranks.items()}
+    new_sizes = {new: gap.size for gap, new in series_of.items()}
+    new_ranks = {rank: Rank(series_of[gap], offset) for rank, (gap, offset) in in_gaps.items()}
+    deeper = _select(narrowed, new_sizes, set(new_ranks.values()))
+    return found | {rank: deeper[new] for rank, new in new_ranks.items()}
+
+
+def _locate(ranks: Collection[Rank], counts: list[Row]) -> dict[Rank, tuple[_Cell, int]]:
+    """The cell that holds each rank, and the rank's position within that cell."""
+    cells: dict[int, list[_Cell]] = defaultdict(list)
+    for row in sorted(counts):
+        cells[row.series].append(_Cell(*row))
+    starts = {
+        series: list(accumulate((cell.size for cell in in_order), initial=0))
+        for series, in_order in cells.items()
+    }
+    located = {}
+    for rank in ranks:
+        index = bisect_right(starts[rank.series], rank.position) - 1
+        located[rank] = cells[rank.series][index], rank.position - starts[rank.series][index]
+    return located
 
 
 def _assign_cells(values: DataFrame, cuts: Mapping[int, list[float]], cut_count: int) -> DataFrame:

@@ -59,7 +59,7 @@ def salt_hot_keys(
 def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, left_rows: int
 ) -> DataFrame:
-    """An inner or left join in which the hot keys of ``left`` are spread over many tasks."""
+    """An inner, left or semi join that spreads the hot keys of ``left`` over many tasks."""
     hot = find_hot_keys(left, keys, left_rows)
     if hot is None:
         return left.join(right, list(keys), how)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from walletgrade.operators.cleaning import HASH_KEY, LEDGER_ORDER, TRANSACTION_COLUMNS, clean_ledger
 from walletgrade.operators.documents import EXPORT_ORDER, check_epoch_unit
 from walletgrade.operators.features import base_features, stage_history
+from walletgrade.operators.skew import look_up
 from walletgrade.plans.loading import ExportLoad
 from walletgrade.session import run_together
 from walletgrade.sources.exports import Exports, read_exports
@@ -72,10 +73,12 @@ def refresh_features(transactions: KeyedTable, features: KeyedTable) -> None:
     batch = transactions.last_batch
     if features.has_batch(batch):
         return
-    affected = None
+    affected, of_affected = None, None
     if features.exists() and transactions.follows(features.last_batch):
-        affected = stage(transactions.last_changes().select("wallet").distinct(), "affected").frame
-    reworked = base_features(stage_history(transactions.read(matching=affected)))
+        wallets = stage(transactions.last_changes().select("wallet").distinct(), "affected")
+        affected = wallets.frame
+        of_affected = partial(look_up, table=wallets, keys=["wallet"], how="left_semi")
+    reworked = base_features(stage_history(transactions.read(only=of_affected)))
     reworked = reworked.withColumn("refreshed_in", F.lit(batch).cast("long"))
     features.merge(features.compare(reworked, matching=affected), batch)
 

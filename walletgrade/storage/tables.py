@@ -12,7 +12,7 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from walletgrade.storage import files
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 # At this many folders, the small ones that batches leave behind are rewritten as one.
 MAX_FOLDERS = 24
 
@@ -171,9 +173,9 @@ class KeyedTable(_Versioned):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, those that agree with a row of it on its columns."""
-        return self._standing(self.folders, matching).drop("change")
+    def read(self, only: RowFilter | None = None) -> DataFrame:
+        """The current rows. ``only`` picks some of them, before anything has to be shuffled."""
+        return self._standing(self.folders, only).drop("change")
 
     def follows(self, batch: int) -> bool:
         """Whether the latest merge is the only change since a batch."""
@@ -184,12 +186,16 @@ class KeyedTable(_Versioned):
         return self._scan(self.folders[-1:]).drop("version")
 
     def compare(self, rows: DataFrame, matching: DataFrame | None = None) -> DataFrame:
-        """Pair stored rows (``before``) with new ones (``after``) by key; either can be null."""
+        """Pair stored rows (``before``) with new ones (``after``) by key; either can be null.
+
+        ``matching`` is a table of keys to which the stored rows are limited.
+        """
         after = rows.select(*self.key, F.struct(*rows.columns).alias("after"))
         if not self.exists():
             nothing = F.lit(None).cast(after.schema["after"].dataType)
             return after.select(nothing.alias("before"), "after")
-        before = self.read(matching).select(*self.key, F.struct(*rows.columns).alias("before"))
+        only = None if matching is None else lambda stored: stored.join(matching, self.key, "semi")
+        before = self.read(only).select(*self.key, F.struct(*rows.columns).alias("before"))
         return before.join(after, self.key, "full").select("before", "after")
 
     def merge(self, pairs: DataFrame, batch: int | None = None) -> None:
@@ -201,11 +207,11 @@ class KeyedTable(_Versioned):
         )
         self._add_folder(changes, batch)
 
-    def _standing(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+    def _standing(self, folders: Sequence[str], only: RowFilter | None = None) -> DataFrame:
         """The rows added in some folders that no later one of them retracts."""
         added = self._scan(folders).where("change = 'add'")
-        if matching is not None:
-            added = added.join(matching, matching.columns, "left_semi")
+        if only is not None:
+            added = only(added)
         # Read by their own paths, the retractions have a size that Spark can check. While they are
         # few it broadcasts them, and the table is not shuffled.
         retractions = [f"{folder}/change=retract" for folder in folders[1:]]

@@ -10,7 +10,7 @@ from walletgrade.functions.numbers import parse_number
 from walletgrade.functions.times import MICROS_PER_HOUR, MILLISECOND_THRESHOLD, epoch_to_timestamp
 from walletgrade.operators.cleaning import complete_rows
 from walletgrade.operators.loan_matching import match_loans
-from walletgrade.operators.skew import balanced_join
+from walletgrade.operators.skew import balanced_join, look_up
 from walletgrade.storage.scratch import stage
 from walletgrade.storage.tables import Table
 from walletgrade.streaming.batches import append_unseen, start, unseen
@@ -44,7 +44,7 @@ def start_alerts(
             return
         new = stage(unseen(rows, alerts.read() if alerts.exists() else None, rows.columns), "new")
         published = Table(spark, scores_path).read().select("wallet", "score", "ever_liquidated")
-        concerned = published.join(new.frame.select("wallet").distinct(), "wallet", "left_semi")
+        concerned = published.join(new.frame.select("wallet"), "wallet", "left_semi")
         raised = balanced_join(new.frame, concerned, ["wallet"], "left", new.rows).selectExpr(
             "tx_hash",
             "wallet",
@@ -76,18 +76,7 @@ def start_loan_matching(
         if matches.has_batch(batch):
             return
         append_unseen(records, rows, ["is_loan", "record_id"], batch)
-        concerned = records.last_written().withColumn("is_new", F.lit(True))
-        if (earlier := records.written_earlier()) is not None:
-            related = earlier.join(concerned.select("wallet").distinct(), "wallet", "left_semi")
-            concerned = concerned.unionByName(related.withColumn("is_new", F.lit(False)))
-            concerned = stage(concerned, "concerned").frame
-        loans, liquidations = concerned.where("is_loan"), concerned.where("NOT is_loan")
-        found = match_loans(loans.where("is_new"), liquidations, hours * MICROS_PER_HOUR)
-        if earlier is not None:
-            old_loans, new_liquidations = loans.where("NOT is_new"), liquidations.where("is_new")
-            found = found.unionByName(
-                match_loans(old_loans, new_liquidations, hours * MICROS_PER_HOUR)
-            )
+        found = _new_matches(records.last_written(), records.written_earlier(), hours)
         matches.append(found, batch)
 
     both = _timed_records(borrows, "account.id", "block_timestamp", is_loan=True).unionByName(
@@ -96,6 +85,18 @@ def start_loan_matching(
     return start(both, match, output, every)
 
 
+def _new_matches(new: DataFrame, earlier: DataFrame | None, hours: int) -> DataFrame:
+    def pairs(loans_from: DataFrame, liquidations_from: DataFrame) -> DataFrame:
+        loans, liquidations = loans_from.where("is_loan"), liquidations_from.where("NOT is_loan")
+        return match_loans(loans, liquidations, hours * MICROS_PER_HOUR)
+
+    if earlier is None:
+        return pairs(new, new)
+    wallets = stage(new.select("wallet").distinct(), "wallets")
+    related = stage(look_up(earlier, wallets, ["wallet"], "left_semi"), "related").frame
+    return pairs(new, new.unionByName(related)).unionByName(pairs(related, new))
+
+
 def _timed_records(feed: DataFrame, wallet: str, epoch_column: str, is_loan: bool) -> DataFrame:
     """A stream cannot wait for the rest of a bucket, so each epoch's unit is judged on its own."""
     epoch = F.col("epoch")
