@@ -122,6 +122,13 @@ def test_leaderboard_needs_a_saved_scaler(feed):
         ledger.start_leaderboard(feed.stream(), f"{feed.output}/scaler", feed.output)
 
 
+def test_a_job_refuses_a_table_that_another_job_filled(feed):
+    feed.deliver(0)
+    ledger.start_clean_ledger(feed.stream(), feed.output).awaitTermination()
+    with pytest.raises(FileExistsError, match="another job"):
+        ledger.start_wallet_features(feed.stream(), feed.output)
+
+
 def test_liquidation_alerts(spark, feed, awkward_dir):
     def start():
         recent = feed.stream().where(within("ingested_at", MID_YEAR, None))

@@ -3,5 +3,5 @@
 Corrections arrive over a year late and must still count, so no watermark could ever let state
 go. The jobs therefore keep what they have seen in Parquet tables on shared storage instead of in
 the executors' state stores. Each table remembers its last batch number, which makes a replayed
-batch harmless. A job's checkpoint lies in its output folder, so every job needs its own.
+batch harmless. A job keeps its checkpoint with its tables and refuses those of another job.
 """

@@ -44,7 +44,8 @@ def start_daily_activity(
         append_unseen(wallets, active, active.columns, batch)
         _add_to(daily, _increments(entries.last_written(), wallets.last_written()), batch)
 
-    return start(ledger, count_in, output, every)
+    table = daily_activity_table(ledger.sparkSession, output)
+    return start("daily_activity", ledger, count_in, table, every)
 
 
 def _entries(rows: DataFrame) -> DataFrame:

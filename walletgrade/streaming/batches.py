@@ -7,18 +7,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from walletgrade.storage import files
 from walletgrade.storage.scratch import scratch_scope, stage
-from walletgrade.storage.tables import Table
+from walletgrade.storage.tables import KeyedTable, Table
 
 
 def start(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], output: str, every: str | None
+    job: str,
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    table: Table | KeyedTable,
+    every: str | None,
 ) -> StreamingQuery:
-    """Run ``process`` on each micro-batch, resuming where the output folder left off.
+    """Run ``process`` on each micro-batch, resuming from a checkpoint in the ``table`` it fills.
 
     ``every`` is an interval such as ``"1 minute"``. Without it the query stops once it has caught
     up with what has arrived.
     """
+    checkpoint = f"{table.path}/_checkpoints/{job}"
+    # Batch numbers start again with a new checkpoint, and the table would take them for repeats.
+    if table.exists() and not files.exists(stream.sparkSession, checkpoint):
+        raise FileExistsError(f"{table.path} was filled by another job; use a new output folder")
 
     def in_own_scratch(rows: DataFrame, batch: int) -> None:
         with scratch_scope(rows.sparkSession):
@@ -27,7 +36,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(in_own_scratch)
-        .option("checkpointLocation", f"{output}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

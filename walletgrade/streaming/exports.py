@@ -40,4 +40,4 @@ def start_file_ingest(
         ]
         run_together(spark, *(partial(table.append, rows, batch) for table, rows in writes))
 
-    return start(files, land, output, every)
+    return start("file_ingest", files, land, landing_table(files.sparkSession, output), every)

@@ -35,7 +35,8 @@ def start_clean_ledger(ledger: DataFrame, output: str, every: str | None = None)
             lambda: Table(spark, f"{output}/incomplete_rows").append(incomplete_rows(rows), batch),
         )
 
-    return start(ledger, upsert, output, every)
+    transactions = transaction_table(ledger.sparkSession, output)
+    return start("clean_ledger", ledger, upsert, transactions, every)
 
 
 def start_wallet_features(
@@ -46,7 +47,8 @@ def start_wallet_features(
     def refresh(rows: DataFrame, batch: int) -> None:
         run_feature_refresh(rows, batch, output)
 
-    return start(ledger, refresh, output, every)
+    transactions = transaction_table(ledger.sparkSession, output)
+    return start("wallet_features", ledger, refresh, transactions, every)
 
 
 def start_leaderboard(
@@ -74,4 +76,5 @@ def start_leaderboard(
             leaders.select("wallet", "place", "score"), batch
         )
 
-    return start(ledger, republish, output, every)
+    transactions = transaction_table(ledger.sparkSession, output)
+    return start("leaderboard", ledger, republish, transactions, every)

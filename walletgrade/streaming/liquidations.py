@@ -54,7 +54,8 @@ def start_alerts(
         alerts.append(raised, batch)
 
     liquidations = complete_rows(ledger.where("action_type = 'liquidated_event'"))
-    return start(liquidations.select("tx_hash", "wallet"), alert, output, every)
+    table = alert_table(ledger.sparkSession, output)
+    return start("alerts", liquidations.select("tx_hash", "wallet"), alert, table, every)
 
 
 def start_loan_matching(
@@ -82,7 +83,7 @@ def start_loan_matching(
     both = _timed_records(borrows, "account.id", "block_timestamp", is_loan=True).unionByName(
         _timed_records(liquidates, "liquidated_user.id", "epoch_time", is_loan=False)
     )
-    return start(both, match, output, every)
+    return start("loan_matching", both, match, match_table(both.sparkSession, output), every)
 
 
 def _new_matches(new: DataFrame, earlier: DataFrame | None, hours: int) -> DataFrame:
