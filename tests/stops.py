@@ -16,12 +16,12 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_publishing(table: str) -> Iterator[None]:
     """Fail every write to the table of this name just before its manifest would appear."""
-    create_text = files.create_text
+    create_file = files.create_file
 
-    def interrupted(spark, path, text):
+    def interrupted(spark, path, content):
         if f"/{table}/_manifests/" in path:
             raise Stopped(table)
-        create_text(spark, path, text)
+        create_file(spark, path, content)
 
-    with patch.object(files, "create_text", interrupted):
+    with patch.object(files, "create_file", interrupted):
         yield

@@ -11,6 +11,7 @@ import pytest
 
 from tests.made_up import entry, ledger_frame
 from walletgrade.operators import payer_graph
+from walletgrade.operators.components import connected_clusters
 from walletgrade.session import local_frame
 
 CHAIN_LENGTH = 400
@@ -62,7 +63,7 @@ def passes():
 
 def test_clusters_take_far_fewer_passes_than_their_diameter(spark, links, passes):
     scores = local_frame(spark, [("r1", 40), ("r5", 12), ("alone", 1)], "wallet string, score long")
-    found = payer_graph.describe_clusters(payer_graph.connected_clusters(links), scores)
+    found = payer_graph.describe_clusters(connected_clusters(links), scores)
 
     clusters = {address: distances_from(address) for address in NEIGHBOURS}
     assert sorted(found.collect()) == [

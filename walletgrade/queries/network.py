@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from walletgrade.operators import payer_graph
+from walletgrade.operators.components import connected_clusters
 from walletgrade.queries.common import ledger, population, transactions
 from walletgrade.session import run_together
 
@@ -13,7 +14,7 @@ def payer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of wallets linked by repayments, so a good score is seen beside its group's worst."""
     clusters, scores = run_together(
         spark,
-        lambda: payer_graph.connected_clusters(payer_graph.payer_links(ledger(spark, data_dir))),
+        lambda: connected_clusters(payer_graph.payer_links(ledger(spark, data_dir))),
         lambda: population(spark, data_dir).scores(),
     )
     return payer_graph.describe_clusters(clusters, scores)

@@ -57,16 +57,19 @@ def _remove_at_exit(folder: PrivateFolder) -> None:
         folder.remove()
 
 
+def lasting_folder(spark: SparkSession, label: str) -> PrivateFolder:
+    """A new folder that lasts until the process ends, whatever scope is open."""
+    root = shared_root(spark)
+    if root not in _process_folders:
+        folder = _process_folders.setdefault(root, PrivateFolder(spark, root, "walletgrade"))
+        atexit.register(functools.partial(_remove_at_exit, folder))
+    return PrivateFolder(spark, _process_folders[root].path, label)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> PrivateFolder:
     """A new folder that lasts until the enclosing ``scratch_scope`` or the process ends."""
-    parent = _scope.get()
-    if parent is None:
-        root = shared_root(spark)
-        if root not in _process_folders:
-            folder = _process_folders.setdefault(root, PrivateFolder(spark, root, "walletgrade"))
-            atexit.register(functools.partial(_remove_at_exit, folder))
-        parent = _process_folders[root]
-    return PrivateFolder(spark, parent.path, label)
+    scope = _scope.get()
+    return PrivateFolder(spark, scope.path, label) if scope else lasting_folder(spark, label)
 
 
 @contextmanager

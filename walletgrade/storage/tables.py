@@ -104,7 +104,8 @@ class _Versioned(ABC):
             last_batch=self.last_batch if batch is None else batch,
             previous_batch=self.last_batch,
         )
-        files.create_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
+        content = json.dumps(asdict(manifest)).encode()
+        files.create_file(self.spark, self._manifest_path(version), content)
         self._manifest = manifest
         return seen
 
