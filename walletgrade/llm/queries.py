@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletgrade.llm.decontamination import contamination_report, find_leaks
+from walletgrade.llm.html_content import extract_main_text, fit_weights
 from walletgrade.llm.line_dedup import delete_repeated_runs
 from walletgrade.llm.packing import pack_documents
+from walletgrade.llm.pii import find_personal_data
+from walletgrade.llm.pii_labelers import BASE_KINDS
 from walletgrade.llm.quality import fit_quality_network, quality_scorer
 from walletgrade.llm.simhash import near_duplicate_groups
 from walletgrade.llm.tables import read_table
@@ -60,3 +63,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with the counts and a digest of its base spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span["base"])).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, by weights learned from the pages that mark their own article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_weights(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
