@@ -1,7 +1,8 @@
 """A web page as a sequence of tags and runs of words, each with a feature that can be weighted.
 
 The reader is forgiving, as a browser is, and takes time linear in the page. An element that calls
-itself a menu, advert, form or the like is *furniture*: it becomes a single tag, without its words.
+itself a menu, advert, form or the like, or that holds nothing but links, is *furniture*: only its
+outer tags become tokens.
 """
 
 from __future__ import annotations
@@ -84,6 +85,8 @@ class _Element:
     box: _Element | None = None
     linked: bool = False
     words: int = 0
+    link_words: int = 0
+    links: int = 0
     prose: float = 0
     has_title: bool = False
     furniture: bool = False
@@ -139,6 +142,7 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
             text = unescape(_LONG_NUMBER.sub(r"&#0\1", piece)) if "&" in piece else piece
             words = len(text.split())
             current.words += words
+            current.link_words += words * (current.linked or not any(map(str.isalnum, text)))
             events.append((current, text.replace("\n", " "), words))
             continue
         slash, name, attributes = piece
@@ -163,12 +167,16 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
 def _mark_furniture(elements: list[_Element]) -> None:
     for element in reversed(elements[1:]):
         element.parent.words += element.words
+        element.parent.link_words += element.link_words
+        element.parent.links += element.links + (element.name == "a")
         element.parent.has_title |= element.has_title or element.name in ("h1", "main")
     for element in elements[1:]:
         # Themes give names such as "has-sidebar" to the box around everything.
         wraps_page = element.has_title and element.words > 0.6 * elements[0].words
         page_header = element.hint == "header" and element.parent.box.hint != "content"
-        own = page_header or element.hint == "furniture"
+        only_links = element.links >= 3 and element.link_words == element.words
+        menu = only_links and element.name in ("ul", "div")
+        own = page_header or menu or element.hint == "furniture"
         element.furniture = element.parent.furniture or own and not wraps_page
 
 
@@ -182,8 +190,8 @@ def _mark_core(elements: list[_Element], events: list[tuple]) -> _Element:
         looks = (core.parent, core.name, core.classes)
         twins = sum(e.prose > 0 and (e.parent, e.name, e.classes) == looks for e in elements)
         core = core.parent if twins > 1 and (core.classes or core.name == "section") else core
-    article = core
-    while article and article.name not in ("article", "main"):
+    article, wider = core, ("article",) if core.has_title else ("article", "main")
+    while article and article.name not in wider:
         article = article.parent
     core = article or core
     core.in_core = True

@@ -135,10 +135,10 @@ def _without(text: Column, runs: Column) -> Column:
 def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
     """Every input ``row`` with its remaining ``text``, ``removed_runs`` and ``removed_lines``.
 
-    The first copy of every line stays, and so do blank lines outside a deleted run. A null or empty
-    text is left as it is, and a text that only repeats others becomes empty. Rows with the same id
-    and text are one document and get the same result. Null ids come first, and different texts
-    under one id are ordered by their hash.
+    The first copy of every line stays; blank lines go only from between two deleted lines. A null
+    or empty text is left as it is, and a text that only repeats others becomes empty. Rows with the
+    same id and text are one document and get the same result. Null ids come first, and different
+    texts under one id are ordered by their hash.
     """
     deletions = (
         repeated_runs(docs, min_lines, min_chars)
