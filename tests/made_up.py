@@ -226,6 +226,8 @@ def awkward_files() -> list[Record]:
     sound = [json.dumps(_export(chance), indent=chance.choice([None, 2])) for _ in range(8)]
     bodies = {f"part {number}.json": body for number, body in enumerate(sound)} | {
         "part 0 (copy).json": sound[0],
+        "_underscore.json": json.dumps(_export(random.Random(3))),
+        ".dot.json": json.dumps(_export(random.Random(4))),
         "odd.json": json.dumps(_odd_export()),
         "padded.json": f"\n {sound[1]} \n",
         "nothing.json": "{}",

@@ -8,10 +8,10 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 
+from tests import made_up
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import at, entry, ledger_frame
 from walletgrade import EVENT_KEY, NoUsableInput, Table, load_transactions
-from walletgrade.functions import variants
 from walletgrade.plans import loading
 from walletgrade.queries import loading as queries
 from walletgrade.queries import loading_sql
@@ -82,7 +82,11 @@ def folder(tmp_path_factory):
     (path / "broken.json").write_text('{"deposits": [')
     (path / "latin.json").write_bytes(b'{"deposits": [{"asset": "\xe9"}]}')
     (path / "_hidden.json").write_text("{}")
+    (path / "empty.json").touch()
     (path / "notes.txt").write_text("not an export")
+    for sparse in ("old/backup.tar", "huge.json"):
+        with (path / sparse).open("wb") as file:
+            file.truncate(2**31)
     return str(path)
 
 
@@ -97,10 +101,11 @@ def test_load_publishes_transactions_in_time_order_and_reports_losses(
     assert set(Table(spark, f"{tmp_path}/skipped_inputs").read().collect()) == {
         ("broken.json", None, "corrupt"),
         ("latin.json", None, "corrupt"),
+        ("empty.json", None, "corrupt"),
+        ("huge.json", None, "beyond_limits"),
         ("a.json", "withdraws", "no_assets"),
     }
     assert "broken.json (corrupt)" in caplog.text
-    assert "_hidden.json, are not read" in caplog.text
     assert "dropped 2 duplicates" in caplog.text
 
 
@@ -115,8 +120,20 @@ def test_the_field_of_the_liquidated_wallet_can_be_named(spark, tmp_path):
     export = {"liquidates": [record("0x01", 0, liquidatee={"id": "0xDD"})]}
     (tmp_path / "a.json").write_text(json.dumps(export))
     assert load_transactions(spark, str(tmp_path)).isEmpty()
-    found = load_transactions(spark, str(tmp_path), liquidated_field="liquidatee")
-    assert found.select("wallet", "action_type").collect() == [("0xdd", "liquidated_event")]
+    for field, wallet in (("liquidatee", "0xdd"), ("account", "0xbb")):
+        found = load_transactions(spark, str(tmp_path), liquidated_field=field)
+        assert found.select("wallet", "action_type").collect() == [(wallet, "liquidated_event")]
+
+
+def test_any_name_loads_and_every_skipped_file_is_named(spark, tmp_path, caplog):
+    bodies = {name: json.dumps({"deposits": [record(name, 0)]}) for name in ("_b.json", ".c.json")}
+    bodies |= {f"bad {number}.json": "{" for number in range(15)}
+    files = [{"file_name": name, "body": body} for name, body in bodies.items()]
+    source = made_up.write_exports(tmp_path / "in", files)
+    loaded = load_transactions(spark, source, report_to=str(tmp_path / "out"))
+    assert sorted(row.tx_hash for row in loaded.collect()) == [".c.json", "_b.json"]
+    assert caplog.text.count("(corrupt)") == 15
+    assert Table(spark, f"{tmp_path}/out/skipped_inputs").read().count() == 15
 
 
 def test_intake_names_files_relative_to_the_folder(spark, folder, tmp_path):
@@ -124,12 +141,19 @@ def test_intake_names_files_relative_to_the_folder(spark, folder, tmp_path):
         ("a.json", "accepted", 4, 11),
         ("b (1)+.json", "accepted", 2, 4),
         ("old/c.json", "ignored", 0, 0),
+        ("old/backup.tar", "ignored", 0, 0),
         ("notes.txt", "ignored", 0, 0),
+        ("_hidden.json", "accepted", 0, 0),
+        ("empty.json", "corrupt", 0, 0),
+        ("huge.json", "beyond_limits", 0, 0),
         ("broken.json", "corrupt", 0, 0),
         ("latin.json", "corrupt", 0, 0),
     }
     rejected = Table(spark, f"{tmp_path}/rejected_files").read()
-    assert dict(rejected.collect()) == {"broken.json": "corrupt", "latin.json": "corrupt"}
+    assert dict(rejected.collect()) == {
+        **dict.fromkeys(["broken.json", "latin.json", "empty.json"], "corrupt"),
+        "huge.json": "beyond_limits",
+    }
 
 
 def test_quarantine_holds_the_reason_and_the_record(spark, folder, tmp_path):
@@ -168,8 +192,34 @@ def test_ledger_load_quarantines_incomplete_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["file_intake_report", "party_events", "record_field_census"])
-def test_files_too_large_for_one_variant_give_the_same_rows(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(variants, "LARGE_TEXT_BYTES", 0)
-    monkeypatch.setattr(variants, "HOPELESS_TEXT_BYTES", 0)
-    expected = run_sql(getattr(loading_sql, name.upper()), awkward_dir)
-    assert_same_rows(getattr(queries, name)(spark, awkward_dir), expected)
+def test_texts_that_need_a_second_reading_give_the_same_rows(spark, awkward_dir, tmp_path, name):
+    def with_repeated_name(file):
+        return file | {"body": (file["body"] or "").replace("{", '{"x": 1, "x": 2, ', 1)}
+
+    unchanged = ("nothing.json", "text.json")
+    files = made_up.awkward_files()
+    files = [file if file["file_name"] in unchanged else with_repeated_name(file) for file in files]
+    found = getattr(queries, name)(spark, made_up.write_folder(tmp_path, {"chunk_files": files}))
+    assert_same_rows(found, run_sql(getattr(loading_sql, name.upper()), awkward_dir))
+
+
+def test_neither_size_nor_repeated_names_change_what_a_file_means(spark, tmp_path):
+    def export(name, extra="0", copies=1, padding=0):
+        item = json.dumps(record(name, 0))[:-1] + f', "note": {extra}, "amountUSD": "2"}}'
+        lists = f'"deposits": [{{}}], "deposits": [{", ".join([item] * copies)}]'
+        return {"file_name": f"{name}.json", "body": f"{{{lists}{' ' * padding}}}"}
+
+    sound = [
+        export("repeated"),
+        export("padded", padding=5 * 2**20),
+        export("long text", json.dumps("x" * 21_000_000)),
+        export("long number", "7" * 5000),
+        export("deep", "[" * 1100 + "]" * 1100),
+        export("larger than a variant", json.dumps("x" * 2**20), copies=130),
+    ]
+    files = [*sound, export("too deep", "[" * 2500 + "]" * 2500)]
+    source, output = made_up.write_exports(tmp_path / "in", files), str(tmp_path / "out")
+    loaded = loading.run_export_load(spark, source, output).select("tx_hash", "amount_usd")
+    assert dict(loaded.collect()) == {file["file_name"][:-5]: 2.0 for file in sound}
+    skipped = Table(spark, f"{output}/skipped_inputs").read()
+    assert skipped.collect() == [("too deep.json", None, "beyond_limits")]

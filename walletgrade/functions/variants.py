@@ -2,62 +2,86 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A variant holds at most 128 MiB. A large text that gives none may be valid all the same, so it
-# is tried again piece by piece; one that is hopelessly large goes that way at once.
-LARGE_TEXT_BYTES = 4 * 2**20
-HOPELESS_TEXT_BYTES = 200 * 2**20
+from walletgrade.functions.workers import text_function
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+MAX_DEPTH = 2000
+_WITHOUT_LIMITS = f"map('maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{MAX_DEPTH}')"
+_SECOND_READING = "struct<form string, lists array<struct<name string, elements string>>>"
 
 
 def parse_lists_by_name(frame: DataFrame, text: str, element_type: str) -> DataFrame:
-    """Parse a column of JSON objects whose members, under any names, are lists.
+    """Replace a column of JSON objects by their ``form`` and their members that are ``lists``.
 
-    Adds ``valid``, and ``members``: a map that is null unless the text is an object, and whose
-    values are null for members that are no lists. Elements that do not fit their type are null.
+    The form is ``object``, ``not_object``, ``invalid``, or ``beyond_limits`` if an element nests
+    deeper than ``MAX_DEPTH`` or exceeds the 128 MiB of a variant. A list has its ``name``, its
+    ``position`` and its ``elements``, which are null where they do not fit their type. Of repeated
+    member names the last value wins, in the place of the first.
 
-    Spark's parsers stop after the first complete value and ignore whatever follows. So the text
-    is parsed as the first element of ``[text, "seal"]``, where the seal is the text's own hash,
-    and is valid only if the seal turns up as the second.
+    Spark parses nearly every text. What it refuses, for repeated names, very long values or sheer
+    size, gets a second reading in Python, so the meaning of a text never depends on its size.
     """
+    others = [name for name in frame.columns if name != text]
+    # Spark's parser ignores whatever follows the first value. So the text is parsed as the first
+    # element of [text, "seal"], and is valid only if the seal turns up as the second.
     seal = f"string(xxhash64({text}))"
     sealed = f"""concat('[', {text}, ',"', {seal}, '"]')"""
-    members_type = f"map<string, array<{element_type}>>"
-    may_fit = f"octet_length({text}) <= {HOPELESS_TEXT_BYTES}"
-    retry = f"whole IS NULL AND octet_length({text}) > {LARGE_TEXT_BYTES}"
-    as_pieces = f"from_json({sealed}, 'array<string>', {_STRICT})"
-    from_whole = f"try_variant_get(whole, '$[0]', '{members_type}')"
-    from_pieces = rf"""if(
-        pieces IS NOT NULL AND {text} RLIKE r'\A\s*\{{',
-        try_cast({_lists_piece_by_piece("get(pieces, 0)")} AS {members_type}),
-        NULL
-    )"""
-    second = "coalesce(try_variant_get(whole, '$[1]', 'string'), get(pieces, 1))"
+    parsed = f"try_variant_get(whole, '$[1]', 'string') <=> {seal}"
+    # A variant sorts its members by name, so their order is read from the text.
+    positions = f"""map_from_entries(transform(
+        array_distinct(json_object_keys({text})), (name, position) -> (name, position)))"""
+    members = f"try_variant_get(whole, '$[0]', 'map<string, array<{element_type}>>')"
+    from_spark = f"""map_values(map_zip_with({positions}, {members}, (name, position, elements) ->
+        (name AS name, position AS position, elements AS elements)))"""
+    from_python = f"""transform(again.lists, (list, position) -> (
+        list.name AS name, position AS position,
+        try_cast(from_json(list.elements, 'array<variant>', {_WITHOUT_LIMITS})
+            AS array<{element_type}>) AS elements))"""
+    form = """CASE
+        WHEN parsed THEN if(lists IS NULL, 'not_object', 'object')
+        WHEN exists(lists, list -> list.elements IS NULL) THEN 'beyond_limits'
+        ELSE again.form END"""
+    read_again = text_function(
+        frame.sparkSession, lambda texts: list(map(_second_reading, texts)), _SECOND_READING
+    )
     return (
-        frame.selectExpr("*", f"if({may_fit}, try_parse_json({sealed}), NULL) AS whole")
-        .selectExpr("*", f"if({retry}, {as_pieces}, NULL) AS pieces")
+        frame.selectExpr("*", f"try_parse_json({sealed}) AS whole")
         .selectExpr(
-            *frame.columns,
-            f"{second} <=> {seal} AS valid",
-            f"coalesce({from_whole}, {from_pieces}) AS members",
+            *others,
+            f"{parsed} AS parsed",
+            f"if({parsed}, {from_spark}, NULL) AS lists",
+            f"if({parsed}, NULL, {text}) AS refused",
         )
+        .withColumn("again", read_again("refused"))
+        .withColumn("lists", F.expr(f"coalesce(lists, {from_python})"))
+        .selectExpr(*others, f"{form} AS form", "lists")
     )
 
 
-def _lists_piece_by_piece(compact_object: str) -> str:
-    """SQL for an object's lists with one variant per element, however large the whole is.
-
-    Read as text, a string that holds a list looks like a list. A second reading, with a space put
-    at the start of such strings, tells them apart.
-    """
-    marked = f"""replace({compact_object}, '":"[', '":" [')"""
-    return f"""map_zip_with(
-        from_json({compact_object}, 'map<string, string>'),
-        from_json({marked}, 'map<string, string>'),
-        (name, text, marked) -> if(startswith(marked, '['), from_json(text, 'array<variant>'), NULL)
-    )"""
+def _second_reading(text: str) -> tuple[str, list[tuple[str, str]] | None]:
+    """The form of a text, and each of its lists as JSON without repeated member names."""
+
+    def integer(digits: str) -> float:
+        return int(digits) if len(digits) <= 38 else float(digits)
+
+    try:
+        # Reading NaN and Infinity as integers fails, as it should: they are not JSON.
+        document = json.loads(text, parse_int=integer, parse_constant=int)
+        if not isinstance(document, dict):
+            return "not_object", None
+        return "object", [
+            (name.encode(errors="replace").decode(), json.dumps(value))
+            for name, value in document.items()
+            if isinstance(value, list)
+        ]
+    except ValueError:
+        return "invalid", None
+    except RecursionError:
+        return "beyond_limits", None
 
 
 def json_type(variant: str) -> str:

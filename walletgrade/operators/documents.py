@@ -22,15 +22,15 @@ from walletgrade.operators.cleaning import TRANSACTION_COLUMNS, relation
 
 EPOCH_UNITS = ("auto", "s", "ms")
 
+_PARTY = "struct<id: string>"
 # The fields that are read from a record. Those whose form varies, or whose mere presence counts,
 # stay variants: a JSON null is then still told from an absent member.
-_RECORD_FIELDS = """
-    tx_hash: string, hash: string, transactionHash: string,
-    timestamp: string, blockTimestamp: string, amountUSD: string,
-    asset: variant, account: variant, wallet: string, payer: variant,
-    liquidator: struct<id: string>
-"""
-RECORD_SCHEMA = f"struct<{_RECORD_FIELDS}>"
+_RECORD_FIELDS = {
+    **dict.fromkeys(("tx_hash", "hash", "transactionHash", "wallet"), "string"),
+    **dict.fromkeys(("timestamp", "blockTimestamp", "amountUSD"), "string"),
+    **dict.fromkeys(("asset", "account", "payer"), "variant"),
+    "liquidator": _PARTY,
+}
 # The field in which most exports name the liquidated wallet.
 LIQUIDATED_FIELD = "user"
 
@@ -41,7 +41,8 @@ _OF_BUCKET = ("file_name", "delivered_at", "status", "bucket", "bucket_pos", "ha
 # liquidators (party 0) come before all liquidated wallets (party 1).
 EXPORT_ORDER = ("ts", "file_name", "bucket_pos", "party_pos", "record_pos")
 
-IS_REJECTED_FILE = "status IN ('corrupt', 'not_object')"
+IS_EXPORT = "(endswith(file_name, '.json') AND NOT contains(file_name, '/'))"
+IS_REJECTED_FILE = "status IN ('corrupt', 'not_object', 'beyond_limits')"
 # SQL that names a rejected file or a bucket without assets on its first row of a scan.
 SKIPPED_INPUT = f"""if(
     {IS_REJECTED_FILE} OR (NOT has_asset AND record_pos = 0 AND party_pos = 0),
@@ -56,27 +57,27 @@ def check_epoch_unit(epoch_unit: str) -> None:
         raise ValueError(f"the epoch unit must be one of {EPOCH_UNITS}, not {epoch_unit!r}")
 
 
+def _record_schema(fields: dict[str, str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in fields.items())}>"
+
+
 def _parse_files(files: DataFrame, record_type: str) -> DataFrame:
     """Each file's ``status`` and, if it is accepted, the list of its ``buckets``."""
-    wanted = "(endswith(file_name, '.json') AND NOT contains(file_name, '/'))"
     checked = parse_lists_by_name(
-        files.withColumn("body", F.expr(f"if({wanted}, body, NULL)")), "body", record_type
+        files.withColumn("body", F.expr(f"if({IS_EXPORT}, body, NULL)")), "body", record_type
     )
+    oversized = "oversized" if "oversized" in files.columns else "false"
     status = f"""CASE
-        WHEN NOT {wanted} THEN 'ignored'
-        WHEN NOT valid THEN 'corrupt'
-        WHEN members IS NULL THEN 'not_object'
-        ELSE 'accepted'
+        WHEN NOT {IS_EXPORT} THEN 'ignored'
+        WHEN {oversized} THEN 'beyond_limits'
+        WHEN form = 'invalid' THEN 'corrupt'
+        WHEN form = 'object' THEN 'accepted'
+        ELSE form
     END AS status"""
-    # A variant sorts its members by name, but their order in the file breaks ties.
-    positions = """map_from_entries(
-        transform(array_distinct(json_object_keys(body)), (name, position) -> (name, position))
-    )"""
-    placed = f"""map_values(map_zip_with({positions}, members, (name, position, list) ->
-        (name AS bucket, position AS bucket_pos, list AS records)
-    ))"""
-    non_empty = f"filter({placed}, member -> array_size(member.records) > 0)"
-    buckets = f"if(valid AND members IS NOT NULL, {non_empty}, NULL) AS buckets"
+    buckets = """if(form = 'object', transform(
+        filter(lists, list -> array_size(list.elements) > 0),
+        list -> (list.name AS bucket, list.position AS bucket_pos, list.elements AS records)
+    ), NULL) AS buckets"""
     return checked.selectExpr("file_name", "delivered_at", status, buckets)
 
 
@@ -109,7 +110,7 @@ def _record_fields() -> list[Column]:
 
 
 def intake_report(files: DataFrame) -> DataFrame:
-    """Each file's status (accepted, ignored, corrupt or not_object) and how much it holds."""
+    """Each file's status (accepted, ignored, corrupt, not_object or beyond_limits) and size."""
     return _parse_files(files, "boolean").selectExpr(
         "file_name",
         "status",
@@ -120,7 +121,7 @@ def intake_report(files: DataFrame) -> DataFrame:
 
 def bucket_report(files: DataFrame) -> DataFrame:
     """Each bucket's size and epoch unit, and whether it lacks assets or mixes units."""
-    buckets = _buckets(files, RECORD_SCHEMA).select(
+    buckets = _buckets(files, _record_schema(_RECORD_FIELDS)).select(
         "file_name",
         "bucket",
         _any_has("asset").alias("has_asset"),
@@ -140,7 +141,7 @@ def bucket_report(files: DataFrame) -> DataFrame:
 
 def action_records(files: DataFrame) -> DataFrame:
     """One row per record, with field aliases, assets and numbers brought to one form."""
-    records = _buckets(files, RECORD_SCHEMA).selectExpr(
+    records = _buckets(files, _record_schema(_RECORD_FIELDS)).selectExpr(
         "file_name", "bucket", "posexplode(records) AS (record_pos, record)"
     )
     position = F.col("record_pos").cast("long")
@@ -160,9 +161,9 @@ def scan_exports(
     record itself as ``record_json``.
     """
     check_epoch_unit(epoch_unit)
-    if not liquidated_field.isidentifier():
-        raise ValueError(f"{liquidated_field!r} is not a field name")
-    schema = f"struct<{_RECORD_FIELDS}, `{liquidated_field}`: struct<id: string>>"
+    if not liquidated_field.isidentifier() or _RECORD_FIELDS.get(liquidated_field) == "string":
+        raise ValueError(f"{liquidated_field!r} cannot name a party")
+    schema = _record_schema({liquidated_field: _PARTY} | _RECORD_FIELDS)
     of_record = [*_OF_BUCKET, "record_pos", "party_pos", *(["record_json"] if with_json else [])]
     return (
         _records_in_context(files, schema, epoch_unit, with_json)
@@ -208,11 +209,12 @@ def _records_in_context(
 def _parties(liquidated_field: str) -> str:
     """SQL for the list of a record's parties, each with its ``wallet`` and ``action_type``."""
     owner = "if(has_account, try_variant_get(record.account, '$.id', 'string'), record.wallet)"
+    liquidated = f"try_cast(record.`{liquidated_field}` AS {_PARTY}).id"
     return f"""if(
         bucket = 'liquidates',
         array(
             (record.liquidator.id AS wallet, 'liquidator_action' AS action_type),
-            (record.`{liquidated_field}`.id AS wallet, 'liquidated_event' AS action_type)
+            ({liquidated} AS wallet, 'liquidated_event' AS action_type)
         ),
         array(({owner} AS wallet, trim(TRAILING 's' FROM bucket) AS action_type))
     )"""

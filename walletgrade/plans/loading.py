@@ -25,9 +25,6 @@ from walletgrade.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# The log names this many skipped inputs; the published table has all of them.
-_NAMED_IN_LOG = 10
-
 
 class NoUsableInput(RuntimeError):
     """No delivered file has a bucket from which transactions could be loaded."""
@@ -77,16 +74,13 @@ class ExportLoad:
         return self
 
     def report_skipped(self, output: str | None = None) -> None:
-        """Log the corrupt files and assetless buckets, and publish them if given a folder."""
+        """Log every rejected file and assetless bucket, and publish them if given a folder."""
         skipped = self.skipped
         if output is not None:
             skipped = Table(skipped.sparkSession, f"{output}/skipped_inputs").publish(skipped)
-        if count := self.transactions.measures["skipped"]:
-            named = [
-                f"{'/'.join(filter(None, (row.file_name, row.bucket)))} ({row.reason})"
-                for row in skipped.orderBy("file_name", "bucket").take(_NAMED_IN_LOG)
-            ]
-            logger.warning("Skipped %d files or buckets, among them %s", count, ", ".join(named))
+        if self.transactions.measures["skipped"] and logger.isEnabledFor(logging.WARNING):
+            for *origin, reason in skipped.toLocalIterator(prefetchPartitions=True):
+                logger.warning("Skipped %s (%s)", "/".join(filter(None, origin)), reason)
 
 
 def load_transactions(
@@ -95,15 +89,17 @@ def load_transactions(
     epoch_unit: str = "auto",
     key: Sequence[str] = HASH_KEY,
     liquidated_field: str = LIQUIDATED_FIELD,
+    report_to: str | None = None,
 ) -> DataFrame:
-    """The clean transactions of a folder of JSON exports, without publishing anything.
+    """The clean transactions of a folder of JSON exports.
 
     ``epoch_unit`` is ``s``, ``ms``, or ``auto`` to detect it for each bucket. ``key`` says which
     events are duplicates: ``HASH_KEY``, or ``EVENT_KEY`` to keep every party of a transaction.
     ``liquidated_field`` is the member of a liquidation that names the liquidated wallet.
+    Every skipped input is logged, and published as ``skipped_inputs`` in the folder ``report_to``.
     """
     load = ExportLoad.of(read_exports(spark, source), epoch_unit, key, liquidated_field).or_stop()
-    load.report_skipped()
+    load.report_skipped(report_to)
     return load.transactions.frame
 
 

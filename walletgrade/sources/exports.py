@@ -7,47 +7,77 @@ Packing suits archives with more files than are cheap to list.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletgrade.sources.feeds import SCHEMAS, follow_files, stream_parquet
-from walletgrade.storage.files import list_names, qualified_uri, total_bytes
-
-logger = logging.getLogger(__name__)
+from walletgrade.functions.workers import map_batches, ship_package
+from walletgrade.sources import folders
+from walletgrade.sources.feeds import SCHEMAS, stream_parquet
+from walletgrade.storage.files import qualified_uri, total_bytes
 
 Exports = str | DataFrame
 
-FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
+def list_exports(spark: SparkSession, source: Exports) -> DataFrame:
+    """Every file's name and time, and in a real folder its size in ``bytes``. No body is read."""
+    if _is_folder(source):
+        return spark.createDataFrame(folders.list_folder(qualified_uri(spark, source)))
+    return _rows(spark, source).selectExpr("file_name", "delivered_at", "bigint(NULL) AS bytes")
+
+
 def read_exports(spark: SparkSession, source: Exports) -> DataFrame:
-    """Every delivered file, whatever its name or content.
+    """Every delivered file, whatever its name, size or content."""
+    if _is_folder(source):
+        return read_chosen(source, list_exports(spark, source))
+    return source if isinstance(source, DataFrame) else _spread(_rows(spark, source), source)
+
 
-    Spark does not list files that are empty or whose name starts with ``_`` or ``.``.
+def read_chosen(source: Exports, chosen: DataFrame) -> DataFrame:
+    """The files of some rows of a listing.
+
+    From a folder exactly those are read. A table is read from the time of the oldest one on.
     """
-    if isinstance(source, DataFrame):
-        return source
-    if not _is_packed(source):
-        if hidden := list_names(spark, source, "[_.]*.json"):
-            logger.warning("%d hidden files, such as %s, are not read", len(hidden), hidden[0])
-        reader = spark.read.format("binaryFile").schema(FILE_SCHEMA)
-        return _as_deliveries(reader.load(source, recursiveFileLookup=True), source)
-    return _spread(spark.read.schema(SCHEMAS["chunk_files"]).parquet(source), source)
+    spark = chosen.sparkSession
+    files, size, since = chosen.selectExpr(
+        "count(*)", "coalesce(sum(bytes), 0)", "coalesce(unix_micros(min(delivered_at)), 0)"
+    ).first()
+    if not _is_folder(source):
+        recent = F.col("delivered_at") >= F.timestamp_micros(F.lit(since))
+        return read_exports(spark, source).where(recent).join(chosen, "file_name", "left_semi")
+    uri = qualified_uri(spark, source)
+    tasks = folders.task_count(files, size, spark.sparkContext.defaultParallelism)
+    return map_batches(
+        chosen.repartition(tasks, "file_name"),
+        lambda parts: (file for part in parts for file in folders.read_listed(uri, part)),
+        folders.DELIVERIES,
+    )
 
 
 def stream_exports(
     spark: SparkSession, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same rows as ``read_exports``, as files arrive."""
-    if _is_packed(source):
+    """The same rows as ``read_exports``, as files arrive.
+
+    ``files_per_batch`` limits the Parquet files of a packed table. From a real folder a batch takes
+    all that is new, so a file must be complete before it gets its ``.json`` name.
+    """
+    if not _is_folder(source):
         packed = stream_parquet(spark, source, SCHEMAS["chunk_files"], files_per_batch)
         return _spread(packed, source)
-    reader = follow_files(spark, FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return _as_deliveries(reader.load(source, recursiveFileLookup=True), source)
+    ship_package(spark)
+    spark.dataSource.register(folders.DropFolder)
+    # Without this, a job that is told to catch up would stop after replaying an unfinished batch.
+    spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+    options = {"uri": qualified_uri(spark, source), "cores": spark.sparkContext.defaultParallelism}
+    return spark.readStream.format(folders.DropFolder.name()).load(**options)
+
+
+def _rows(spark: SparkSession, packed: Exports) -> DataFrame:
+    if isinstance(packed, DataFrame):
+        return packed
+    return spark.read.schema(SCHEMAS["chunk_files"]).parquet(packed)
 
 
 def _spread(packed: DataFrame, source: str) -> DataFrame:
@@ -58,14 +88,5 @@ def _spread(packed: DataFrame, source: str) -> DataFrame:
     return packed
 
 
-def _is_packed(source: str) -> bool:
-    return source.rstrip("/").endswith(".parquet")
-
-
-def _as_deliveries(listed: DataFrame, folder: str) -> DataFrame:
-    prefix = qualified_uri(listed.sparkSession, folder).rstrip("/") + "/"
-    return listed.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    )
+def _is_folder(source: Exports) -> bool:
+    return isinstance(source, str) and not source.rstrip("/").endswith(".parquet")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 _PARTY = "struct<id: string>"
 _ASSET = "struct<id: string, symbol: string>"
@@ -44,17 +43,14 @@ def read_action_tables(spark: SparkSession, folder: str, *names: str) -> dict[st
     return {name: read_feed(spark, folder, name) for name in names or ACTION_TABLES}
 
 
-def follow_files(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would skip those that look over a week old."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet file, or a folder to which files are added."""
-    reader = follow_files(spark, schema, files_per_batch)
+    # By default Spark would skip files that look over a week old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream over a plain path must be a folder; a pattern may match a single file as well.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

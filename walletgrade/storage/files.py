@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """For Python inside a task: the file system of a qualified path, and the path within it."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     system, location = _locate(spark, path)
@@ -93,6 +102,7 @@ def write_parquet(
     folder: str,
     measures: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, Any]:
     """Write a new Parquet folder; return ``rows`` and the given SQL aggregates of what was written.
 
@@ -102,5 +112,5 @@ def write_parquet(
     wanted = {"rows": "count(*)", **(measures or {})}
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS `{n}`") for n, sql in wanted.items()))
-    observed.write.parquet(folder, partitionBy=list(partition_by) or None)
+    observed.write.options(**options or {}).parquet(folder, partitionBy=list(partition_by) or None)
     return observation.get
