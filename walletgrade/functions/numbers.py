@@ -18,14 +18,6 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < math.inf), number)
 
 
-def kept_finite(number: str) -> str:
-    """SQL that stops an overflow short of infinity, and gives 0 for what is undefined.
-
-    The limit leaves room to subtract two such numbers.
-    """
-    return f"greatest(least(coalesce(nanvl({number}, 0D), 0D), 1e307), -1e307)"
-
-
 def sql_double(number: float) -> str:
     """A Python float as a SQL expression with exactly the same value."""
     return f"double('{float(number)!r}')"

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletgrade.functions.numbers import kept_finite
 from walletgrade.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, start_of
 from walletgrade.operators.timelines import Timelines
 from walletgrade.storage.scratch import Staged, stage
@@ -31,15 +31,12 @@ _CONTRIBUTIONS = {
 }
 _TOTALS = {name: f"sum({amount})" for name, amount in _CONTRIBUTIONS.items()}
 
-# Model features are kept finite, or one absurd amount would spoil the scale for all wallets.
 MONEY_FEATURES = {
     "raw_deposits_usd": "deposited",
     "raw_borrows_usd": "borrowed",
-    "repayment_ratio": kept_finite(
-        f"if(borrowed < {EPSILON}, 1D, least(repaid / (borrowed + {EPSILON}), 1D))"
-    ),
-    "net_collateral_flow": kept_finite("deposited - withdrawn"),
-    "health_factor": kept_finite(f"try_divide(deposited - withdrawn, borrowed + {EPSILON})"),
+    "repayment_ratio": f"if(borrowed < {EPSILON}, 1D, least(repaid / (borrowed + {EPSILON}), 1D))",
+    "net_collateral_flow": "deposited - withdrawn",
+    "health_factor": f"coalesce(try_divide(deposited - withdrawn, borrowed + {EPSILON}), 0D)",
     "liquidation_count": "liquidations",
     "ever_liquidated": "if(liquidations > 0, 1L, 0L)",
 }
@@ -48,7 +45,7 @@ ACTIVITY_FEATURES = {
     "unique_active_days": "days",
     "tx_count": "transactions",
     "asset_diversity": "assets",
-    "usd_amount_std": kept_finite("amount_std"),
+    "usd_amount_std": "amount_std",
     "median_tx_gap_hours": f"coalesce(median_gap_micros / {MICROS_PER_HOUR}, 0D)",
     "tx_freq_per_day": "transactions / days",
 }
@@ -59,8 +56,12 @@ _MOMENTS = {
     **_TOTALS,
     "transactions": "count(*)",
     "lifetime_micros": "unix_micros(max(ts)) - unix_micros(min(ts))",
-    # Merging partial results leaves rounding noise even where all amounts are equal.
-    "amount_std": "if(min(amount_usd) = max(amount_usd), 0D, stddev_samp(amount_usd))",
+    # Merging partial results leaves rounding noise even where all amounts are equal. Amounts whose
+    # squares would overflow are scaled by a power of two, which loses no precision.
+    "amount_std": """CASE
+        WHEN min(amount_usd) = max(amount_usd) THEN 0D
+        WHEN greatest(max(amount_usd), -min(amount_usd)) < 1e140 THEN stddev_samp(amount_usd)
+        ELSE stddev_samp(amount_usd * pow(2, -600)) * pow(2, 600) END""",
 }
 
 
@@ -79,9 +80,7 @@ def stage_history(transactions: DataFrame) -> Staged:
     return stage(transactions.selectExpr(*HISTORY_COLUMNS), "history")
 
 
-def base_features(
-    history: Staged, as_of: Sequence[date] = (), sketch_hot_wallets: bool = False
-) -> DataFrame:
+def base_features(history: Staged, as_of: Sequence[date] = ()) -> DataFrame:
     """The money and activity features of each wallet of a staged history.
 
     Ordinary wallets take a single shuffle, shared by the gap window and the aggregate.
@@ -89,9 +88,6 @@ def base_features(
     With ``as_of`` there is one row per wallet and date, from the transactions before that date;
     ``cohort`` is the date's position in the list. A gap never depends on later transactions, so
     all dates share the one window.
-
-    ``sketch_hot_wallets`` estimates the asset count and the median gap of hot wallets from small
-    sketches, which saves their shuffles by asset and by gap.
     """
     keys = ["wallet", "cohort"] if as_of else ["wallet"]
     timelines = Timelines.of(history)
@@ -99,9 +95,8 @@ def base_features(
     ordered = timelines.with_hot_columns("wallet", "ts", "tie").with_previous("tie")
     summary = _summarise_ordinary(_per_date(ordered.ordinary, as_of), keys)
     if timelines.hot is not None:
-        summarise = _sketch_hot if sketch_hot_wallets else _summarise_hot
         rows, gaps = _per_date(timelines.hot, as_of), _per_date(ordered.hot, as_of)
-        summary = summary.unionByName(summarise(rows, gaps, keys))
+        summary = summary.unionByName(_summarise_hot(rows, gaps, keys))
     return summary.select(*keys, *_named({**MONEY_FEATURES, **ACTIVITY_FEATURES}))
 
 
@@ -144,21 +139,28 @@ def _summarise_hot(rows: DataFrame, gaps: DataFrame, keys: list[str]) -> DataFra
     return totals.join(ranked.groupBy(*keys).agg(*_named(rhythm)), keys)
 
 
-def _sketch_hot(rows: DataFrame, gaps: DataFrame, keys: list[str]) -> DataFrame:
-    # Assets are hashed because the sketch would skip an empty string.
-    assets = {"assets": "hll_sketch_estimate(hll_sketch_agg(xxhash64(asset), 14))"}
-    rhythm = {
-        "days": "count_if(starts_day)",
-        "median_gap_micros": "double(percentile_approx(gap_micros, 0.5D, 1000))",
-    }
-    totals = rows.groupBy(*keys).agg(*_named(_MOMENTS | assets))
-    return totals.join(gaps.groupBy(*keys).agg(*_named(rhythm)), keys)
+def activity_features(transactions: DataFrame) -> DataFrame:
+    """Age, activity, asset spread, amount volatility and rhythm of each wallet."""
+    return base_features(stage_history(transactions)).select("wallet", *ACTIVITY_FEATURES)
 
 
-def activity_features(transactions: DataFrame, sketch_hot_wallets: bool = False) -> DataFrame:
-    """Age, activity, asset spread, amount volatility and rhythm of each wallet."""
-    features = base_features(stage_history(transactions), sketch_hot_wallets=sketch_hot_wallets)
-    return features.select("wallet", *ACTIVITY_FEATURES)
+def sketched_activity(transactions: DataFrame) -> DataFrame:
+    """Each wallet's exact counts, with its assets and median gap from sketches of fixed size.
+
+    The sketches merge, so the slices of a hot wallet need no shuffle by asset or by gap.
+    """
+    estimates = {
+        "tx_count": "count(*)",
+        "unique_active_days": "count_if(starts_day)",
+        # Assets are hashed because the sketch would skip an empty string.
+        "asset_diversity": "hll_sketch_estimate(hll_sketch_agg(xxhash64(asset), 14))",
+        "median_tx_gap_hours": (
+            f"coalesce(percentile_approx(gap_micros, 0.5D, 1000) / {MICROS_PER_HOUR}, 0D)"
+        ),
+    }
+    ordered = Timelines.of(stage_history(transactions)).with_previous("tie")
+    parts = (part for part in (ordered.ordinary, ordered.hot) if part is not None)
+    return reduce(DataFrame.union, (p.groupBy("wallet").agg(*_named(estimates)) for p in parts))
 
 
 def transaction_gaps(transactions: DataFrame) -> DataFrame:

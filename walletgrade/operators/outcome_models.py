@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletgrade.functions.numbers import sql_double
+from walletgrade.operators.skew import Slices
 from walletgrade.scorecard import COMPONENTS, REPAYMENT_PENALTY, Weights
 from walletgrade.session import local_frame
 from walletgrade.storage.scratch import stage
@@ -36,8 +37,6 @@ RISK_PREDICTORS = {
     "unpaid_share": "1 - greatest(repayment_ratio, 0D)",
 }
 _COMPONENT_PREDICTORS = {name: f"{name}_score" for name in COMPONENTS}
-# Predictions are ranked to this many decimals, which bounds the table behind an ROC curve.
-_RANKING_DECIMALS = 4
 
 
 @dataclass(frozen=True)
@@ -123,17 +122,28 @@ def compare_rankings(predictions: DataFrame) -> DataFrame:
     """How well ``probability`` and the plain ``score`` each rank the wallets later liquidated.
 
     ``auc`` is the area under the ROC curve with ties counted half; null without both outcomes.
+    Pairs are counted within slices of the ranking, and then between the slices' totals.
     """
-    danger = f"map('model', round(probability, {_RANKING_DECIMALS}), 'score', -double(score))"
-    safer = "sum(good) OVER (PARTITION BY ranking ORDER BY danger) - good / 2 AS safer"
-    tallies = (
+    danger = "map('model', probability, 'score', -double(score))"
+    tallies = stage(
         predictions.selectExpr("later_liquidated", f"explode({danger}) AS (ranking, danger)")
         .groupBy("ranking", "danger")
-        .agg(F.sum("later_liquidated").alias("bad"), F.expr("sum(1 - later_liquidated) AS good"))
-        .selectExpr("*", safer)
+        .agg(F.sum("later_liquidated").alias("bad"), F.expr("sum(1 - later_liquidated) AS good")),
+        "tallies",
     )
-    return tallies.groupBy("ranking").agg(
-        F.expr("sum(bad + good) AS wallets"),
-        F.expr("sum(bad) AS later_liquidated"),
-        F.expr("try_divide(sum(bad * safer), double(sum(bad)) * sum(good)) AS auc"),
+    safer = "sum(good) OVER (PARTITION BY slice, ranking ORDER BY danger) - good / 2 AS safer"
+    earlier = "double(sum(good) OVER (PARTITION BY ranking ORDER BY slice) - good) AS earlier"
+    return (
+        Slices.of(tallies.frame, ["ranking", "danger"], tallies.rows)
+        .one_per_task()
+        .selectExpr("*", safer)
+        .groupBy("slice", "ranking")
+        .agg(*map(F.expr, ("sum(bad) AS bad", "sum(good) AS good", "sum(bad * safer) AS pairs")))
+        .selectExpr("*", earlier)
+        .groupBy("ranking")
+        .agg(
+            F.expr("sum(bad + good) AS wallets"),
+            F.expr("sum(bad) AS later_liquidated"),
+            F.expr("try_divide(sum(pairs + bad * earlier), double(sum(bad)) * sum(good)) AS auc"),
+        )
     )

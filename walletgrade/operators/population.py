@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from walletgrade.functions.arrays import constant
 from walletgrade.functions.numbers import sql_double
 from walletgrade.operators.features import BASE_FEATURES, EPSILON, base_features, stage_history
-from walletgrade.operators.quantiles import as_series, quantiles
+from walletgrade.operators.quantiles import as_series, finite, quantiles
 from walletgrade.operators.scaling import QuantileScaler, knot_levels
 from walletgrade.operators.scoring import PENALTY_COUNTS, scale_features, score_features
 from walletgrade.scorecard import BASE_WEIGHTS, MODEL_FEATURES, Weights
@@ -40,7 +40,7 @@ ALL_FEATURES = (*BASE_FEATURES, *LOG_FEATURES)
 _TOTALS = {
     "wallets": "count(*)",
     "transactions": "sum(tx_count)",
-    "lowest_flow": f"min({NET_FLOW})",
+    "lowest_flow": f"min(nanvl({NET_FLOW}, 0D))",
     **PENALTY_COUNTS,
 }
 
@@ -128,7 +128,9 @@ def wallet_features(transactions: DataFrame) -> DataFrame:
 
 def _with_logs(base: DataFrame, flow_shift: Column) -> DataFrame:
     logs = {f"log_{name}": F.expr(f"log1p({name} + {EPSILON})") for name in LOGGED}
-    return base.withColumns(logs | {f"log_{NET_FLOW}": F.log1p(F.col(NET_FLOW) + flow_shift)})
+    # Sums that overflow leave a flow that is undefined, or lower than any shift can lift.
+    shifted = F.greatest(F.expr(f"nanvl({NET_FLOW}, 0D)") + flow_shift, F.lit(0.0))
+    return base.withColumns(logs | {f"log_{NET_FLOW}": F.log1p(shifted)})
 
 
 def _fit(
@@ -140,7 +142,7 @@ def _fit(
 ) -> list[Population]:
     """One population for each value, from 0, of the SQL expression ``cohort``."""
     totals = [{name: seen.get(name) or 0 for name in _TOTALS} for seen in totals]
-    shifts = [EPSILON - seen["lowest_flow"] for seen in totals]
+    shifts = [EPSILON - finite(seen["lowest_flow"]) for seen in totals]
     levels = [knot_levels(seen["wallets"]) if fit_scaler else [] for seen in totals]
 
     # Capping keeps the order of values, so one search of the uncapped logarithms finds both the
@@ -149,7 +151,7 @@ def _fit(
     series = range(len(totals) * len(columns))
     logs = _with_logs(base, constant(shifts, "array<double>")[F.expr(cohort)])
     found = quantiles(
-        as_series(logs, columns, cohort),
+        as_series(logs, columns, cohort).fillna(0, ["value"]),
         sizes={number: totals[number // len(columns)]["wallets"] for number in series},
         levels={number: [CAP_LEVEL, *levels[number // len(columns)]] for number in series},
         approximate=approximate,

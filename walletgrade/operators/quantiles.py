@@ -11,6 +11,7 @@ The input is a long table of ``series`` (an integer) and ``value`` (a double, no
 from __future__ import annotations
 
 import math
+import sys
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
@@ -59,7 +60,9 @@ class Quantile(NamedTuple):
         """The linear interpolation; exactly the neighbour's value when there is only one."""
         if self.lower == self.upper:
             return self.lower
-        return min(self.lower + self.weight * (self.upper - self.lower), self.upper)
+        # Halving is exact, and keeps the difference of two huge values from overflowing.
+        lower, upper = self.lower / 2, self.upper / 2
+        return min(2 * (lower + self.weight * (upper - lower)), self.upper)
 
     def capped(self, cap: float) -> Quantile:
         """The same quantile of the series after capping it, which keeps the order of values."""
@@ -85,7 +88,8 @@ def quantiles(
     """The quantiles at ``levels`` of each series that has any values; ``sizes`` are their counts.
 
     With ``approximate`` the work is a single pass. Each neighbour is then off by at most one in
-    ``SKETCH_ACCURACY`` ranks, and levels 0 and 1 stay exact.
+    ``SKETCH_ACCURACY`` ranks, and levels 0 and 1 stay exact. An infinite neighbour counts as the
+    largest double of its sign, so that every quantile is a number.
     """
     positions = {
         (series, level): level * (sizes[series] - 1)
@@ -102,10 +106,15 @@ def quantiles(
     result: dict[int, dict[Fraction, Quantile]] = {series: {} for series in levels}
     for (series, level), position in positions.items():
         lower, upper = found[series, math.floor(position)], found[series, math.ceil(position)]
-        result[series][level] = Quantile(lower, upper, float(position % 1))
+        result[series][level] = Quantile(finite(lower), finite(upper), float(position % 1))
     return result
 
 
+def finite(value: float) -> float:
+    """The nearest double that is not infinite."""
+    return max(min(value, sys.float_info.max), -sys.float_info.max)
+
+
 def _sketch(values: DataFrame, shares: Sequence[float], accuracy: int) -> DataFrame:
     points = F.percentile_approx("value", constant(shares, "array<double>"), accuracy)
     return values.groupBy("series").agg(

@@ -20,7 +20,7 @@ from walletgrade.storage.tables import Table
 WALLETS_PER_KNOT = 10
 FEWEST_KNOTS, MOST_KNOTS = 2, 100
 
-_PIECE = "struct<start: double, width: double, idx: double, at_start: double>"
+_PIECE = "struct<start: double, half_width: double, idx: double, at_start: double>"
 
 
 def knot_levels(wallets: int) -> list[Fraction]:
@@ -110,18 +110,18 @@ class QuantileScaler:
 def _pieces(knots: Sequence[float]) -> list[dict[str, float | None]]:
     """The scale as pieces: one below the first knot, and one that starts at each knot.
 
-    ``width`` reaches to the next knot and is null at the flat ends. ``at_start`` is the scaled
-    value of the knot itself.
+    ``half_width`` reaches halfway to the next knot, so it cannot overflow, and is null at the flat
+    ends. ``at_start`` is the scaled value of the knot itself.
     """
-    pieces = [{"start": None, "width": None, "idx": 0, "at_start": 0.0}]
+    pieces = [{"start": None, "half_width": None, "idx": 0, "at_start": 0.0}]
     last = len(knots) - 1
     for idx, knot in enumerate(knots):
         if knot == knots[0] or idx == last:
             at_start = float(knot != knots[0])
         else:
             at_start = (bisect_left(knots, knot) + idx) / (2 * last)
-        width = knots[idx + 1] - knot if idx < last else None
-        pieces.append({"start": knot, "width": width, "idx": idx, "at_start": at_start})
+        half_width = knots[idx + 1] / 2 - knot / 2 if idx < last else None
+        pieces.append({"start": knot, "half_width": half_width, "idx": idx, "at_start": at_start})
     return pieces
 
 
@@ -129,7 +129,7 @@ def _place(column: str, piece: str, knot_count: int) -> str:
     """SQL for the scaled value of a feature, given the piece that it falls into."""
     if not knot_count:
         return "double(NULL)"
-    progress = f"coalesce(try_divide({column} - {piece}.start, {piece}.width), 0D)"
+    progress = f"coalesce(try_divide({column} / 2 - {piece}.start / 2, {piece}.half_width), 0D)"
     return f"""CASE
         WHEN {column} = {piece}.start THEN {piece}.at_start
         WHEN {_known(column)} IS NOT NULL THEN ({piece}.idx + {progress}) / {knot_count - 1}

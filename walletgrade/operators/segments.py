@@ -25,7 +25,7 @@ Point = tuple[float, ...]
 _POINT = f"array({', '.join(COMPONENT_SCORES)})"
 # A division is settled once no more than this share of wallets is nearer to another centre.
 _UNSETTLED_SHARE = 0.005
-_MOST_STEPS = 50
+_SEEDING_STEPS = 50
 _SEED = 7
 
 
@@ -85,7 +85,7 @@ def _nearest(centres: Sequence[Point]) -> str:
 
 def _seeds(points: DataFrame, count: int) -> list[Point]:
     # The block solver fails when there are fewer distinct points than clusters.
-    learner = KMeans(k=count, seed=_SEED, maxIter=_MOST_STEPS, tol=1e-3, solver="row")
+    learner = KMeans(k=count, seed=_SEED, maxIter=_SEEDING_STEPS, tol=1e-3, solver="row")
     fitted = learner.fit(points.select(array_to_vector(F.expr(_POINT)).alias("features")))
     return [tuple(centre.tolist()) for centre in fitted.clusterCenters()]
 
@@ -95,8 +95,9 @@ def _settle(components: Staged, count: int) -> tuple[list[Point], list[Point]]:
 
     Spark's k-means can leave a cluster empty or stop early. A missing segment is made by splitting
     another between two of its points, and an unsettled division gets more steps of Lloyd's method.
+    Each of those lowers the spread within segments, so they always come to an end.
     """
-    seeds, steps_left = _seeds(components.frame, count), _MOST_STEPS
+    seeds = _seeds(components.frame, count)
     # Clamped, so that the mean of equal points is exactly that point.
     mean = ", ".join(f"least(greatest(avg({n}), min({n})), max({n}))" for n in COMPONENT_SCORES)
     summary = [f"array({mean}) AS mean", f"min({_POINT}) AS first", f"max({_POINT}) AS last"]
@@ -109,8 +110,8 @@ def _settle(components: Staged, count: int) -> tuple[list[Point], list[Point]]:
         if len(groups) < count and mixed:
             seeds[groups.index(mixed)] = tuple(mixed.first)
             seeds.append(tuple(mixed.last))
-        elif steps_left and _moved_share(components, seeds, means) > _UNSETTLED_SHARE:
-            seeds, steps_left = means, steps_left - 1
+        elif _moved_share(components, seeds, means) > _UNSETTLED_SHARE:
+            seeds = means
         else:
             return seeds, means
 

@@ -26,8 +26,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], total_rows: int) -> Sta
     """The keys that are too frequent for one task, or ``None`` if there are none.
 
     Each comes with the number of ``pieces`` that it needs. Fewer than ``MAX_PIECES`` keys can be
-    hot, because each holds more than that share of the rows. The measure ``hot_rows`` is the
-    number of rows that they hold together.
+    hot, because each holds more than that share of the rows.
     """
     limit = piece_rows(frame.sparkSession, total_rows)
     if total_rows <= limit:
@@ -38,7 +37,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str], total_rows: int) -> Sta
         .where(F.col("key_rows") > limit)
         .withColumn("pieces", F.ceil(F.col("key_rows") / limit))
     )
-    hot = stage(frequent, "hot-keys", {"hot_rows": "sum(key_rows)"})
+    hot = stage(frequent, "hot-keys")
     return hot if hot.rows else None
 
 

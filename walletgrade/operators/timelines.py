@@ -35,11 +35,9 @@ class Timelines:
         if hot is None:
             return cls(rows)
         wallets = F.broadcast(hot.frame.select("wallet"))
-        return cls(
-            rows.join(wallets, "wallet", "left_anti"),
-            rows.join(wallets, "wallet", "left_semi"),
-            hot.measures["hot_rows"],
-        )
+        # The hot rows are read several times, so they are picked out of the rest only once.
+        picked = stage(rows.join(wallets, "wallet", "left_semi"), "hot-rows")
+        return cls(rows.join(wallets, "wallet", "left_anti"), picked.frame, picked.rows)
 
     def rows(self) -> DataFrame:
         """Both parts as one frame."""

@@ -29,11 +29,8 @@ def wallet_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The costly activity features, from fixed-size sketches for very active wallets."""
-    activity = features.activity_features(transactions(spark, data_dir), sketch_hot_wallets=True)
-    return activity.select(
-        "wallet", "tx_count", "unique_active_days", "asset_diversity", "median_tx_gap_hours"
-    )
+    """The costly activity features, from fixed-size sketches."""
+    return features.sketched_activity(transactions(spark, data_dir))
 
 
 def log_feature_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
