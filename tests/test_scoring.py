@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.made_up import entry, ledger_frame
 from walletgrade import Population, clean_ledger, score_wallets, wallet_features
-from walletgrade.operators import distribution
+from walletgrade.operators import distribution, scoring, sensitivity
+from walletgrade.operators.cleaning import combine_sources
 from walletgrade.operators.scaling import QuantileScaler, knot_levels
 from walletgrade.operators.scoring import FINAL_SCORE
 from walletgrade.queries.common import ledger, transactions
-from walletgrade.scorecard import ALTERNATIVE_WEIGHTS, check_weights
+from walletgrade.scorecard import ALTERNATIVE_WEIGHTS, MODEL_FEATURES, check_weights
 from walletgrade.session import local_frame
+from walletgrade.sources.feeds import SCHEMAS
+from walletgrade.storage.scratch import stage
 
 # Five made-up wallets in January 2024, as day and time, action, dollars and asset.
 HISTORIES = {
@@ -218,3 +222,75 @@ def test_a_single_wallet_has_no_correlations(spark):
     alone = Population.of(clean_ledger(ledger_frame(spark, [entry(1, "0xa")])))
     correlations = distribution.correlate_features(alone.scaled()).collect()
     assert [row.correlation for row in correlations] == [None] * 45
+
+
+def population_of(spark, amounts):
+    rows = [
+        entry(n, wallet, action_type=action, amount_usd=amount)
+        for n, (wallet, action, amount) in enumerate(amounts)
+    ]
+    return Population.of(clean_ledger(ledger_frame(spark, rows)))
+
+
+def test_features_of_extreme_amounts_are_not_capped(spark):
+    amounts = [("a", "deposit", 1e299), ("b", "withdraw", 1e299), ("d", "deposit", 5e298)]
+    amounts += [("c", "deposit", 1e160), ("c", "deposit", 1.0)]
+    a, b, c, d = sorted(population_of(spark, amounts).scaled().collect())
+    assert (a.health_factor, b.health_factor) == pytest.approx((1e308, -1e308))
+    assert c.usd_amount_std == pytest.approx(1e160 / math.sqrt(2))
+    assert [row.health_factor_scaled for row in (a, b, c, d)] == pytest.approx([1, 0, 0.5, 0.75])
+
+
+def test_a_cure_lifts_the_penalty_and_a_cent_less_does_not(spark):
+    loans = {"half": (100.0, 50.0), "edge": (100.0, 80.0), "none": (33.333, 0.0), "big": (1e9, 0.0)}
+    amounts = [("fine", "deposit", 1.0)]
+    for wallet, (borrowed, repaid) in loans.items():
+        amounts += [(wallet, "borrow", borrowed), (wallet, "repay", repaid)]
+    wallets = population_of(spark, amounts)
+    cures = scoring.repayment_cures(wallets.features(), wallets.scaler).collect()
+    owed = {cure.wallet: cure.usd_to_repay for cure in cures}
+    assert owed == {"half": 30.01, "edge": 0.01, "none": 26.67, "big": 8e8}
+    assert all(cure.cured_score > cure.current_score for cure in cures)
+    for less, still_penalised in ((0, 0), (0.01, len(loans))):
+        repayments = [(wallet, "repay", usd - less) for wallet, usd in owed.items()]
+        assert sum(population_of(spark, amounts + repayments).penalised.values()) == still_penalised
+
+
+def test_scoring_reports_both_penalty_counts(spark, tmp_path, caplog):
+    rows = [("a", 1, 0.5), ("b", 0, 0.1), ("c", 0, 1.0)]
+    table = local_frame(spark, rows, "wallet string, ever_liquidated long, repayment_ratio double")
+    with caplog.at_level(logging.INFO, "walletgrade"):
+        for _ in ("fitted", "loaded"):
+            score_wallets(table, scaler_path=str(tmp_path / "scaler"))
+    assert [message.split(" hits ")[1] for message in caplog.messages] == ["1 wallets", "2 wallets"] * 2
+
+
+@pytest.mark.parametrize(("k", "tie"), [(3, (50, 3, 2, 2)), (4, (50, 3, 3, 0)), (9, (10, 1, 1, 0))])
+def test_addresses_decide_only_a_tie_that_does_not_fit(spark, k, tie):
+    rows = [(str(n), health) for n, health in enumerate([0.9, 0.5, 0.5, 0.5, 0.1])]
+    components = local_frame(spark, rows, "wallet string, health_score double").selectExpr(
+        "*", "0D AS trust_score", "0D AS risk_score", "0L AS ever_liquidated", "1D AS repayment_ratio"
+    )
+    weights = local_frame(spark, [("health", 1.0, 0.0, 0.0)], SCHEMAS["weight_sets"])
+    found = sensitivity.cutoff_ties(stage(components, "components"), weights, k)
+    assert found.drop("scenario").collect() == [tie]
+
+
+def test_combined_sources_keep_transactions_that_share_a_hash(spark):
+    sources = [clean_ledger(ledger_frame(spark, [entry(1, w, tx_hash="")])) for w in "aab"]
+    counts = wallet_features(combine_sources(*sources)).select("wallet", "tx_count")
+    assert dict(counts.collect()) == {"a": 2, "b": 1}
+
+
+def test_the_main_reason_for_a_changed_score(spark):
+    def scaled(rows):
+        schema = "wallet string, health_factor_scaled double, ever_liquidated long"
+        others = (f"0.5D AS {name}_scaled" for name in MODEL_FEATURES if name != "health_factor")
+        plain = (f"1D AS {name}" for name in MODEL_FEATURES)
+        return local_frame(spark, rows, schema).selectExpr("*", *others, *plain)
+
+    old = scaled([(wallet, 0.5, 0) for wallet in ("fell", "rose", "same")])
+    new = scaled([("fell", 0.9, 1), ("rose", 0.9, 0), ("same", 0.5, 0)])
+    fell, rose = sorted(scoring.explain_score_changes(old, new).collect())
+    assert rose == ("rose", 50, 56, "health_factor", pytest.approx(6))
+    assert fell == ("fell", 50, 11, "liquidation_penalty", pytest.approx(-44.8))

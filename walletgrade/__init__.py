@@ -6,6 +6,7 @@ from walletgrade.plans.loading import NoUsableInput, load_transactions
 from walletgrade.plans.scoring import run_scoring, score_wallets
 from walletgrade.plans.validation import run_sensitivity, run_validation
 from walletgrade.session import build_session
+from walletgrade.storage.scratch import scratch_scope
 from walletgrade.storage.tables import Table
 
 __all__ = [
@@ -21,5 +22,6 @@ __all__ = [
     "run_sensitivity",
     "run_validation",
     "score_wallets",
+    "scratch_scope",
     "wallet_features",
 ]

@@ -82,16 +82,8 @@ def clean_ledger(ledger: DataFrame, key: Sequence[str] = HASH_KEY) -> DataFrame:
 
 
 def combine_sources(*sources: DataFrame) -> DataFrame:
-    """Clean transactions of several sources as one table; a shared hash keeps its earliest row.
-
-    At equal times the source that is given first wins.
-    """
-    tagged = (
-        source.select(*TRANSACTION_COLUMNS, F.lit(position).alias("source"))
-        for position, source in enumerate(sources)
-    )
-    combined = reduce(DataFrame.unionByName, tagged)
-    return first_per_key(combined, HASH_KEY, ["ts", "source"], TRANSACTION_COLUMNS)
+    """The clean transactions of sources that share wallets but no transactions, as one table."""
+    return reduce(DataFrame.unionByName, (rows.select(*TRANSACTION_COLUMNS) for rows in sources))
 
 
 def audit_duplicates(ledger: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletgrade.functions.numbers import sql_double
+from walletgrade.operators.features import EPSILON
 from walletgrade.operators.scaling import QuantileScaler
 from walletgrade.scorecard import (
     BASE_WEIGHTS,
@@ -158,15 +159,23 @@ def repayment_cures(
 ) -> DataFrame:
     """What each wallet under the repayment penalty must repay to lift it, and would then score.
 
-    Only the repayment ratio is moved; the scale and the wallet's other features stay as they are.
+    The amount is the smallest number of whole cents that is enough. Only the repayment ratio is
+    moved; the scale and the wallet's other features stay as they are.
     """
-    enough = sql_double(SUFFICIENT_REPAYMENT)
-    penalised = score_features(features.where(REPAYMENT_PENALTY.condition), scaler, weights)
-    repaid = penalised.withColumnRenamed("score", "current_score").withColumns(
-        {
-            "usd_to_repay": F.expr(f"({enough} - repayment_ratio) * raw_borrows_usd"),
-            "repayment_ratio": F.expr(enough),
-        }
+    enough, debt = sql_double(SUFFICIENT_REPAYMENT), f"(raw_borrows_usd + {EPSILON})"
+
+    def ratio_after(usd: str) -> str:
+        return f"least((repayment_ratio * {debt} + {usd}) / {debt}, 1D)"
+
+    # Rounding can put the estimate a cent out, so its neighbours are tried with the real formula.
+    cents = f"rint(100 * ({enough} - repayment_ratio) * {debt})"
+    tries = [f"({cents} + {more}) / 100" for more in (-1, 0, 1)]
+    cases = " ".join(f"WHEN {ratio_after(usd)} >= {enough} THEN {usd}" for usd in tries[:-1])
+    repaid = (
+        score_features(features.where(REPAYMENT_PENALTY.condition), scaler, weights)
+        .withColumnRenamed("score", "current_score")
+        .withColumn("usd_to_repay", F.expr(f"CASE {cases} ELSE {tries[-1]} END"))
+        .withColumn("repayment_ratio", F.expr(ratio_after("usd_to_repay")))
     )
     return score_features(repaid, scaler, weights).selectExpr(
         "wallet", "usd_to_repay", "current_score", "score AS cured_score"

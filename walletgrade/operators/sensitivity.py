@@ -157,8 +157,13 @@ def scenario_leaderboards(
 
 
 def cutoff_ties(components: Staged, weight_sets: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
-    """For every valid scenario, the tie at the last listed score, which only addresses decide."""
-    return _per_scenario(components, weight_sets, partial(qualifying_scores, k=k))
+    """For every valid scenario, the tie at the last listed score.
+
+    Its places are ``decided_by_address`` unless all the tied wallets fit.
+    """
+    ties = _per_scenario(components, weight_sets, partial(qualifying_scores, k=k))
+    decided = F.expr("if(tied_listed < tied_wallets, tied_listed, 0)")
+    return ties.withColumn("decided_by_address", decided)
 
 
 def weight_sensitivity(

@@ -129,7 +129,7 @@ def score_wallets(
     """Add the five score columns to any feature table with at least one of the model's features.
 
     The scaler saved at ``scaler_path`` is used if there is one. Otherwise one is fitted on these
-    wallets, and saved if a path is given.
+    wallets, and saved if a path is given. The number of wallets that each penalty hits is logged.
     """
     spark = features.sparkSession
     check_weights(weights)
@@ -137,10 +137,14 @@ def score_wallets(
     scaler = QuantileScaler.load(spark, scaler_path) if scaler_path else None
     if scaler is None:
         # Scaling jumps at tied knots, so fit and transform must see the very same values.
-        features = stage(features, "features").frame
+        staged = stage(features, "features", PENALTY_COUNTS)
+        features, penalised = staged.frame, staged.measures
         scaler = QuantileScaler.fit(features, present)
         if scaler_path:
             scaler.save(spark, scaler_path)
+    else:
+        penalised = features.selectExpr(*(f"{s} AS {n}" for n, s in PENALTY_COUNTS.items())).first()
+    report_penalties(penalised)
     return score_features(features, scaler, weights)
 
 

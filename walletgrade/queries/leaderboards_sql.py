@@ -90,7 +90,8 @@ FROM (SELECT *, coalesce(shared_wallets / nullif(union_wallets, 0), 0) AS jaccar
 
 LEADERBOARD_CUTOFF_TIES = f"""
 SELECT scenario, score AS qualifying_score, count(*) AS tied_wallets,
-    count(*) FILTER (place <= 1000) AS tied_listed
+    count(*) FILTER (place <= 1000) AS tied_listed,
+    if(max(place) > 1000, tied_listed, 0) AS decided_by_address
 FROM ({_rescored(sql.SCORES, _VALID_WEIGHTS)})
 GROUP BY scenario, score HAVING tied_listed > 0
 QUALIFY score = min(score) OVER (PARTITION BY scenario)"""

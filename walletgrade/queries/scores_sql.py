@@ -59,25 +59,33 @@ FROM ({sql.base_features(sql.TRANSACTIONS)})"""
 SCORE_EXPLANATIONS = explanations(sql.SCALED)
 
 _ALL_SOURCES = f"""
-FROM (
-    SELECT {sql.TRANSACTION}, 1 AS source FROM ({sql.TRANSACTIONS})
-    UNION ALL SELECT *, 2 FROM ({UNION_ACTION_TABLES})
-    UNION ALL SELECT *, 3 FROM ({CLEAN_TRANSACTIONS}))
-QUALIFY row_number() OVER (PARTITION BY tx_hash ORDER BY ts, source) = 1"""
+SELECT {sql.TRANSACTION} FROM ({sql.TRANSACTIONS})
+UNION ALL FROM ({UNION_ACTION_TABLES})
+UNION ALL FROM ({CLEAN_TRANSACTIONS})"""
 
 CONSOLIDATED_SCORES = f"""
 SELECT wallet, tx_count, {sql.SCORE} FROM ({sql.scores(sql.scaled(_ALL_SOURCES))})"""
 
+_CURES = f"""
+SELECT wallet, min(usd) AS usd_to_repay, least((repaid + min(usd)) / debt, 1) AS cured_ratio
+FROM (
+    SELECT *, (floor(100 * (0.8e0 * debt - repaid)) + unnest(range(-2, 3))) / 100 AS usd
+    FROM (
+        SELECT wallet, sum(if(action_type = 'borrow', amount_usd, 0)) + 1e-9 AS debt,
+            sum(if(action_type = 'repay', amount_usd, 0)) AS repaid
+        FROM ({sql.TRANSACTIONS}) GROUP BY wallet))
+WHERE (repaid + usd) / debt >= 0.8e0 GROUP BY wallet, repaid, debt"""
+
 _CURED = f"""
-SELECT scores.* EXCLUDE ({sql.SCORE})
-    REPLACE (0.8e0 AS repayment_ratio, cured.place AS repayment_ratio_scaled),
-    score AS current_score, (0.8e0 - repayment_ratio) * raw_borrows_usd AS usd_to_repay
-FROM scores JOIN cured ON scores.wallet = cured.wallet AND cured.feature = 'repayment_ratio'
-WHERE repayment_ratio < 0.8e0"""
+SELECT repaid.* EXCLUDE ({sql.SCORE}) REPLACE (cured.place AS repayment_ratio_scaled),
+    score AS current_score
+FROM repaid JOIN cured ON repaid.wallet = cured.wallet AND cured.feature = 'repayment_ratio'"""
 
 REPAYMENT_CURES = f"""
 WITH scores AS MATERIALIZED ({sql.SCORES}),
-repaid AS (SELECT * REPLACE (0.8e0 AS repayment_ratio) FROM scores),
+repaid AS MATERIALIZED (
+    SELECT * REPLACE (cured_ratio AS repayment_ratio)
+    FROM scores JOIN ({_CURES}) USING (wallet) WHERE scores.repayment_ratio < 0.8e0),
 cured AS ({sql.placed("FROM repaid", sql.knots("FROM scores"))})
 SELECT wallet, usd_to_repay, current_score, score AS cured_score FROM ({sql.scores(_CURED)})"""
 
