@@ -10,8 +10,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.made_up import entry, ledger_frame
-from walletgrade.operators import payer_graph
-from walletgrade.operators.components import connected_clusters
+from walletgrade.operators import components, payer_graph
 from walletgrade.session import local_frame
 
 CHAIN_LENGTH = 400
@@ -58,12 +57,13 @@ def links(spark):
 @pytest.fixture
 def passes():
     with patch.object(payer_graph, "stage", wraps=payer_graph.stage) as counted:
-        yield counted
+        with patch.object(components, "stage", counted):
+            yield counted
 
 
 def test_clusters_take_far_fewer_passes_than_their_diameter(spark, links, passes):
     scores = local_frame(spark, [("r1", 40), ("r5", 12), ("alone", 1)], "wallet string, score long")
-    found = payer_graph.describe_clusters(connected_clusters(links), scores)
+    found = payer_graph.describe_clusters(components.connected_clusters(links), scores)
 
     clusters = {address: distances_from(address) for address in NEIGHBOURS}
     assert sorted(found.collect()) == [
@@ -84,3 +84,17 @@ def test_distances_cross_long_chains_in_few_passes(spark, links, passes):
         (address, *min(offers[address], default=(None, None))) for address in sorted(NEIGHBOURS)
     ]
     assert passes.call_count < CHAIN_LENGTH / 10
+
+
+def test_a_chain_with_a_leaf_on_every_address_takes_tens_of_passes(spark, passes):
+    chain = [f"c{number}" for number in random.Random(1).sample(range(1001), 1001)]
+    pairs = [*pairwise(chain), *((address, f"leaf {address}") for address in chain)]
+    rows = [entry(n, a, payer=b, action_type="repay") for n, (a, b) in enumerate(pairs)]
+    links = payer_graph.payer_links(ledger_frame(spark, rows))
+    found = payer_graph.nearest_sources(links, local_frame(spark, [(chain[0],)], "wallet string"))
+    assert sorted(found.collect()) == sorted(
+        (name, hops + further, chain[0])
+        for hops, address in enumerate(chain)
+        for further, name in enumerate([address, f"leaf {address}"])
+    )
+    assert passes.call_count < 30

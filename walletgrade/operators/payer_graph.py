@@ -1,19 +1,27 @@
 """The graph of addresses that repay each other's loans.
 
-Both algorithms are repeated joins. Every pass is staged, which cuts the lineage, and counts its
+Distances take repeated joins. Every pass is staged, which cuts the lineage, and counts its
 own progress while it is written. No address's neighbours are ever gathered in one place, and the
 links of a hub are salted.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletgrade.operators.cleaning import complete_rows
-from walletgrade.operators.skew import balanced_join
+from walletgrade.operators.skew import balanced_join, find_hot_keys, salt_hot_keys
 from walletgrade.storage.scratch import Staged, stage
 
+# Leaves are peeled off while they hold this share of the links, so only a few times over.
+_PEELED_SHARE = 0.1
+# The distances found in so many passes are merged into one table.
+_PASSES_PER_MERGE = 8
+
 
 def payer_links(ledger: DataFrame) -> Staged:
     """Each two addresses of which one repaid for the other, once, as ``high`` and ``low``."""
@@ -43,48 +51,83 @@ def describe_clusters(clusters: Staged, scores: DataFrame) -> DataFrame:
 def nearest_sources(links: Staged, sources: DataFrame) -> DataFrame:
     """Each linked address's ``hops`` to the ``nearest`` of some wallets; null if none is reachable.
 
-    Of equally near sources the smallest address is named. Distances spread outwards until none
-    improves, with no limit on their length. Unbranched chains, which would cost a pass per link,
-    are crossed in one.
+    Of equally near sources the smallest address is named, and there is no limit on length. Leaves
+    are set aside first, since no shortest path runs through one. That turns their junctions into
+    plain links of chains, and a chain is crossed in one pass.
     """
-    addresses = stage(
+    sources = stage(sources.select("wallet").distinct(), "sources").frame
+    everyone = addresses = _addresses(links, sources)
+    peeled = []
+    while addresses.measures["leaves"] > _PEELED_SHARE * links.rows:
+        inner = "NOT (high_is_leaf OR low_is_leaf)"
+        flagged = _with_flag(links, addresses.frame, "is_leaf")
+        flagged = stage(flagged, "leaves", {"inner": f"count_if({inner})"})
+        peeled.append(flagged)
+        remaining = flagged.frame.where(inner).select("high", "low")
+        links = replace(flagged, frame=remaining, rows=flagged.measures["inner"])
+        addresses = _addresses(links, sources)
+
+    start = everyone.frame.where("is_source").selectExpr("wallet", "0L hops", "wallet nearest")
+    known = _spread(start, _routes_across_chains(links, addresses.frame))
+    for layer in reversed(peeled):
+        leaves = layer.frame.where("high_is_leaf != low_is_leaf").selectExpr(
+            "if(high_is_leaf, high, low) AS leaf", "if(high_is_leaf, low, high) AS wallet"
+        )
+        reached = balanced_join(leaves, known, ["wallet"], "inner", layer.rows)
+        reached = reached.selectExpr("leaf AS wallet", "hops + 1 AS hops", "nearest")
+        known = known.union(stage(reached, "hops").frame)
+    return everyone.frame.select("wallet").join(known, "wallet", "left")
+
+
+def _addresses(links: Staged, sources: DataFrame) -> Staged:
+    described = (
         links.frame.selectExpr("explode(array(high, low)) AS wallet")
         .groupBy("wallet")
         .agg(F.count("*").alias("degree"))
-        .join(sources.selectExpr("wallet", "wallet AS nearest").distinct(), "wallet", "left")
-        .selectExpr("wallet", "nearest", "degree = 2 AND nearest IS NULL AS passes_on"),
-        "addresses",
-    )
-    routes = _routes_across_chains(links, addresses.frame)
-
-    known = addresses.frame.where("nearest IS NOT NULL").selectExpr(
-        "wallet", "0L AS hops", "nearest", "true AS improved"
+        .join(sources.withColumn("is_source", F.lit(True)), "wallet", "left")
+        .fillna(False)
+        .withColumn("is_leaf", F.expr("degree = 1 AND NOT is_source"))
+        .withColumn("passes_on", F.expr("degree = 2 AND NOT is_source"))
     )
-    previous = None
-    while previous is None or previous.measures["improved"]:
-        frontier = known.where("improved").selectExpr("wallet AS target", "hops", "nearest")
-        offers = balanced_join(routes.frame, frontier, ["target"], "inner", routes.rows).selectExpr(
-            "wallet", "hops + length AS hops", "nearest", "true AS improved"
-        )
-        # False sorts first, so an offer that only equals what is known is no improvement.
-        best = (
-            offers.unionByName(known.withColumn("improved", F.lit(False)))
-            .groupBy("wallet")
-            .agg(F.min(F.struct("hops", "nearest", "improved")).alias("best"))
-        )
-        latest = stage(best.select("wallet", "best.*"), "hops", {"improved": "count_if(improved)"})
-        if previous is not None:
-            previous.release()
-        known, previous = latest.frame, latest
-    return addresses.frame.select("wallet").join(known.drop("improved"), "wallet", "left")
+    return stage(described, "addresses", {"leaves": "count_if(is_leaf)"})
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    nearest = F.min(F.struct("hops", "nearest")).alias("best")
+    return offers.groupBy("wallet").agg(nearest).select("wallet", "best.*")
+
+
+def _spread(start: DataFrame, routes: Staged) -> DataFrame:
+    """Pass distances along routes until none improves. A pass writes only its improvements."""
+    hot, known, frontier = find_hot_keys(routes.frame, ["target"], routes.rows), start, start
+    no_better = "old.wallet = new.wallet AND (old.hops, old.nearest) <= (new.hops, new.nearest)"
+    for passes in count(1):
+        sides, keys = (routes.frame, frontier.withColumnRenamed("wallet", "target")), ["target"]
+        if hot:
+            sides, keys = salt_hot_keys(*sides, keys, hot, "salt"), ["target", "salt"]
+        offers = sides[0].join(sides[1], keys).withColumn("hops", F.expr("hops + length"))
+        better = _best(offers).alias("new").join(known.alias("old"), F.expr(no_better), "left_anti")
+        improved = stage(better, "frontier")
+        if not improved.rows:
+            break
+        known, frontier = known.union(improved.frame), improved.frame
+        if passes % _PASSES_PER_MERGE == 0:
+            known = stage(_best(known), "hops").frame
+    return _best(known)
+
+
+def _with_flag(links: Staged, addresses: DataFrame, flag: str) -> DataFrame:
+    """Links with a flag of each end, as ``high_<flag>`` and ``low_<flag>``."""
+    flagged = links.frame
+    for end in ("high", "low"):
+        ends = addresses.selectExpr(f"wallet AS {end}", f"{flag} AS {end}_{flag}")
+        flagged = balanced_join(flagged, ends, [end], "inner", links.rows)
+    return flagged
 
 
 def _single_link_routes(links: Staged, addresses: DataFrame) -> DataFrame:
     """Each link as a route in either direction."""
-    flagged = links.frame
-    for end in ("high", "low"):
-        ends = addresses.selectExpr(f"wallet AS {end}", f"passes_on AS {end}_passes_on")
-        flagged = balanced_join(flagged, ends, [end], "inner", links.rows)
+    flagged = _with_flag(links, addresses, "passes_on")
     both_ways = ", ".join(
         f"""({start} AS wallet, {start}_passes_on AS in_chain, {end} AS exit,
             {end} AS target, {start} AS entry, 1L AS length, {end}_passes_on AS open)"""
