@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment: a table's files are written but not yet announced."""
+"""Stopping a job at the worst moments: just before and just after it announces a table's files."""
 
 from __future__ import annotations
 
@@ -25,3 +25,17 @@ def stop_before_publishing(table: str) -> Iterator[None]:
 
     with patch.object(files, "create_file", interrupted):
         yield
+
+
+@contextmanager
+def stop_after_publishing(table: str) -> Iterator[None]:
+    """Fail every write to the table of this name as soon as it is complete."""
+    create_file = files.create_file
+
+    def interrupted(spark, path, content):
+        create_file(spark, path, content)
+        if f"/{table}/_manifests/" in path:
+            raise Stopped(table)
+
+    with patch.object(files, "create_file", interrupted):
+        yield

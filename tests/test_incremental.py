@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import entry, ledger_frame
+from tests.reads import rows_read
 from tests.stops import Stopped, stop_before_publishing
 from walletgrade import Table
 from walletgrade.operators.cleaning import TRANSACTION_COLUMNS
@@ -53,6 +55,43 @@ def test_file_ingest_does_not_take_a_processed_file_again(spark, tmp_path):
     assert_same_rows(incremental.run_file_ingest(spark, source, output), before)
 
 
+def test_a_new_file_with_an_old_time_does_not_reopen_the_others(spark, tmp_path):
+    def write(name, tx_hash):
+        item = {"hash": tx_hash, "timestamp": 1, "wallet": "0xa", "asset": "A", "amountUSD": 1}
+        (tmp_path / "in" / name).write_text(json.dumps({"deposits": [item]}))
+
+    (tmp_path / "in").mkdir()
+    write("old.json", "0x1")
+    incremental.run_file_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    write("new.json", "0x2")
+    for name, modified in (("old.json", 2e9), ("new.json", 1e9)):
+        os.utime(tmp_path / "in" / name, (0, modified))
+
+    assert incremental.run_file_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 2
+    if not (tmp_path / "in" / "new.json").stat().st_atime:
+        pytest.skip("this file system does not record reads")
+    assert not (tmp_path / "in" / "old.json").stat().st_atime
+
+
+@pytest.mark.parametrize("job", ["refresh", "upsert"])
+def test_a_small_batch_reads_a_small_share_of_the_stored_rows(spark, tmp_path, job):
+    def apply(batch, rows):
+        if job == "refresh":
+            return incremental.run_feature_refresh(rows, batch, str(tmp_path))
+        return incremental.run_ledger_upsert(spark, [(batch, rows)], str(tmp_path))
+
+    stored_rows = 150_000
+    usual = ledger_frame(spark, [entry(0, "", "2024-02-01")]).drop("entry_id", "wallet", "tx_hash")
+    numbered = usual.selectExpr("*", f"explode(sequence(1L, {stored_rows})) AS entry_id")
+    keys = "string(entry_id % 30000) AS wallet", "string(entry_id) AS tx_hash"
+    apply(1, numbered.selectExpr("*", *keys))
+    before = rows_read(spark)
+    apply(2, ledger_frame(spark, [entry(0, "5555", tx_hash="77777")]))
+    assert rows_read(spark) - before < 0.06 * stored_rows
+    stored = incremental.transaction_table(spark, str(tmp_path)).read()
+    assert stored.where("tx_hash = '77777'").select("wallet").collect() == [("5555",)]
+
+
 @pytest.mark.parametrize("table", ["current_transactions", "upsert_log"])
 def test_upsert_resumes_at_the_first_unfinished_batch(spark, tmp_path, table):
     batches = [(1, ledger_frame(spark, FIRST_BATCH)), (2, ledger_frame(spark, SECOND_BATCH))]
@@ -69,11 +108,14 @@ def test_upsert_resumes_at_the_first_unfinished_batch(spark, tmp_path, table):
     ]
 
 
-@pytest.mark.parametrize("repeated", [True, False])
-def test_refresh_reworks_only_affected_wallets_even_after_a_stop(spark, tmp_path, repeated):
+@pytest.mark.parametrize(
+    ("table", "repeated"),
+    [("current_features", True), ("current_features", False), ("wallet_histories", False)],
+)
+def test_refresh_reworks_only_affected_wallets_even_after_a_stop(spark, tmp_path, table, repeated):
     incremental.run_feature_refresh(ledger_frame(spark, FIRST_BATCH), 1, str(tmp_path))
     update = ledger_frame(spark, SECOND_BATCH)
-    with stop_before_publishing("current_features"), pytest.raises(Stopped):
+    with stop_before_publishing(table), pytest.raises(Stopped):
         incremental.run_feature_refresh(update, 2, str(tmp_path))
 
     rows, batch = (update, 2) if repeated else (ledger_frame(spark, []), 3)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
-from tests.stops import stop_before_publishing
+from tests.stops import stop_after_publishing, stop_before_publishing
 from walletgrade import Table
 from walletgrade.functions.times import within
 from walletgrade.plans.incremental import feature_table, transaction_table
@@ -49,12 +49,12 @@ class Feed:
     def stream(self, name: str = "tx_ledger"):
         return stream_feed(self.spark, str(self.folder), name, files_per_batch=1)
 
-    def run_with_a_stop(self, start, table: str) -> None:
+    def run_with_a_stop(self, start, table: str, stop=stop_before_publishing) -> None:
         """Take one piece, be killed while writing ``table`` for the next, and start again."""
         self.deliver(0)
         start().awaitTermination()
         self.deliver(1)
-        with stop_before_publishing(table), pytest.raises(StreamingQueryException, match="Stopped"):
+        with stop(table), pytest.raises(StreamingQueryException, match="Stopped"):
             start().awaitTermination()
         self.deliver(2)
         start().awaitTermination()
@@ -67,7 +67,7 @@ def feed(spark, tmp_path):
 
 def test_file_ingest(spark, feed, awkward_dir):
     def start():
-        files = stream_exports(spark, str(feed.folder / "exports"), files_per_batch=6)
+        files = stream_exports(spark, str(feed.folder / "exports"))
         return exports.start_file_ingest(files, feed.output)
 
     feed.run_with_a_stop(start, "incomplete_events")
@@ -79,6 +79,7 @@ def test_file_ingest(spark, feed, awkward_dir):
     assert landed.count() + incomplete.count() == len(events)
     skipped = Table(spark, f"{feed.output}/skipped_inputs").read().collect()
     assert skipped.count(("cut.json", None, "corrupt")) == 1
+    assert skipped.count(("unreadable.json", None, "corrupt")) == 1
 
 
 def test_clean_ledger(spark, feed, awkward_dir):
@@ -99,9 +100,11 @@ def test_wallet_features(spark, feed, awkward_dir):
     assert_same_rows(stored, run_sql(streams_sql.STREAM_WALLET_FEATURES, awkward_dir))
 
 
-@pytest.mark.parametrize("table", ["counted_wallets", "daily_activity"])
-def test_daily_activity(spark, feed, awkward_dir, table):
-    feed.run_with_a_stop(lambda: activity.start_daily_activity(feed.stream(), feed.output), table)
+@pytest.mark.parametrize("stop", [stop_before_publishing, stop_after_publishing])
+def test_daily_activity(spark, feed, awkward_dir, stop):
+    feed.run_with_a_stop(
+        lambda: activity.start_daily_activity(feed.stream(), feed.output), "daily_activity", stop
+    )
     stored = activity.daily_activity_table(spark, feed.output).read()
     assert_same_rows(stored, run_sql(streams_sql.STREAM_DAILY_ACTIVITY, awkward_dir))
 

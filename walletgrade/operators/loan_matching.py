@@ -5,35 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from walletgrade.functions.times import MICROS_PER_HOUR
-from walletgrade.operators.skew import find_hot_keys, salt_hot_keys
 
 
-def match_loans(loans: DataFrame, liquidations: DataFrame, horizon_micros: int) -> DataFrame:
+def match_loans(
+    loans: DataFrame, liquidations: DataFrame, horizon_micros: int, salts: int = 8
+) -> DataFrame:
     """Each loan with each liquidation of its wallet from zero to ``horizon_micros`` later.
 
-    Both sides have ``record_id``, ``wallet`` and ``ts``. Time is cut into periods as long as the
-    horizon, so a liquidation meets only the loans of its own period and of the one before. A
-    wallet that is hot within a period, on either side, is salted.
+    Both sides have ``record_id``, ``wallet`` and ``ts``, and may be streams. Time is cut into
+    periods as long as the horizon, so a liquidation meets only the loans of its own period and of
+    the one before. A stream cannot know its hot wallets in advance, so every wallet's loans are
+    dealt to ``salts`` keys, and the far rarer liquidations are repeated for each.
     """
-    period = (
-        f"(unix_micros(ts) - pmod(unix_micros(ts), {horizon_micros}L)) DIV {horizon_micros}L"
+    period = f"(unix_micros(ts) - pmod(unix_micros(ts), {horizon_micros}L)) DIV {horizon_micros}L"
+    salt = f"pmod(hash(record_id), {salts}) AS salt"
+    left = loans.selectExpr(
+        "wallet", f"{period} AS period", salt, "record_id AS borrow_id", "ts AS lent"
     )
-    left = loans.selectExpr("wallet", f"{period} AS period", "record_id AS borrow_id", "ts AS lent")
     right = liquidations.selectExpr(
         "wallet", f"explode(array({period}, {period} - 1)) AS period", "record_id", "ts"
-    )
-    keys = ["wallet", "period"]
-    hot_left, hot_right = (find_hot_keys(side, keys, side.count()) for side in (left, right))
-    salts = []
-    if hot_left:
-        left, right = salt_hot_keys(left, right, keys, hot_left, "loan_salt")
-        salts.append("loan_salt")
-    if hot_right:
-        right, left = salt_hot_keys(right, left, keys, hot_right, "liquidation_salt")
-        salts.append("liquidation_salt")
+    ).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     wait = "(unix_micros(ts) - unix_micros(lent))"
     return (
-        left.join(right, keys + salts)
+        left.join(right, ["wallet", "period", "salt"])
         .where(f"{wait} BETWEEN 0 AND {horizon_micros}")
         .selectExpr(
             "borrow_id",

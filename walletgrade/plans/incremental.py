@@ -19,7 +19,7 @@ from walletgrade.operators.features import base_features, stage_history
 from walletgrade.operators.skew import look_up
 from walletgrade.plans.loading import ExportLoad
 from walletgrade.session import run_together
-from walletgrade.sources.exports import Exports, read_exports
+from walletgrade.sources.exports import Exports, list_exports, read_chosen
 from walletgrade.storage.scratch import scratch_scope, stage
 from walletgrade.storage.tables import KeyedTable, Table
 
@@ -31,6 +31,11 @@ def transaction_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/current_transactions", HASH_KEY)
 
 
+def history_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The same transactions stored by wallet, so that a wallet's history lies together."""
+    return KeyedTable(spark, f"{output}/wallet_histories", HASH_KEY, ["wallet", *HASH_KEY])
+
+
 def feature_table(spark: SparkSession, output: str) -> KeyedTable:
     """The money and activity features that those jobs keep in an output folder."""
     return KeyedTable(spark, f"{output}/current_features", ["wallet"])
@@ -64,21 +69,23 @@ def merge_ledger_batch(transactions: KeyedTable, rows: DataFrame, batch: int) ->
     upsert_earliest(transactions, candidates, LEDGER_ORDER, batch)
 
 
-def refresh_features(transactions: KeyedTable, features: KeyedTable) -> None:
+def refresh_features(transactions: KeyedTable, output: str) -> None:
     """Rework the wallets that gained or lost a transaction in the latest batch, at most once.
 
     A wallet that has no transaction left is deleted. ``refreshed_in`` is the batch that last
     changed a wallet. Features that have fallen further behind than one batch are all reworked.
     """
-    batch = transactions.last_batch
+    spark, batch = transactions.spark, transactions.last_batch
+    histories, features = history_table(spark, output), feature_table(spark, output)
     if features.has_batch(batch):
         return
+    histories.mirror(transactions, TRANSACTION_COLUMNS)
     affected, of_affected = None, None
     if features.exists() and transactions.follows(features.last_batch):
         wallets = stage(transactions.last_changes().select("wallet").distinct(), "affected")
         affected = wallets.frame
         of_affected = partial(look_up, table=wallets, keys=["wallet"], how="left_semi")
-    reworked = base_features(stage_history(transactions.read(only=of_affected)))
+    reworked = base_features(stage_history(histories.read(of_affected, affected)))
     reworked = reworked.withColumn("refreshed_in", F.lit(batch).cast("long"))
     features.merge(features.compare(reworked, matching=affected), batch)
 
@@ -105,11 +112,14 @@ def run_file_ingest(
     this_run = f"{run_no}L AS run_no"
     columns = list(dict.fromkeys([*TRANSACTION_COLUMNS, *EXPORT_ORDER, this_run]))
     with scratch_scope(spark):
-        files = read_exports(spark, source)
-        if processed.exists() and (files := _unprocessed(files, processed)) is None:
+        listing = list_exports(spark, source)
+        if processed.exists():
+            listing = listing.join(processed.read(), "file_name", "left_anti")
+        new = stage(listing, "new-files")
+        if processed.exists() and not new.rows:
             logger.info("There are no new files")
             return transactions.read()
-        load = ExportLoad.of(files, epoch_unit, columns=columns)
+        load = ExportLoad.of(read_chosen(source, new.frame), epoch_unit, columns=columns)
         # Files are recorded last. After a stop they are taken again, perhaps with newer ones, and
         # neither merging them nor replacing this run's report twice does any harm.
         run_together(
@@ -117,24 +127,10 @@ def run_file_ingest(
             partial(upsert_earliest, transactions, load.transactions.frame, EXPORT_ORDER),
             partial(load.report_skipped, f"{output}/runs/{run_no}"),
         )
-        processed.append(files.selectExpr("file_name", "delivered_at", this_run), batch)
+        processed.append(new.frame.selectExpr("file_name", "delivered_at", this_run), batch)
     return transactions.read()
 
 
-def _unprocessed(files: DataFrame, processed: Table) -> DataFrame | None:
-    """The new files, if any, found from names alone. A time filter spares the older bodies."""
-    listing = files.select("file_name", "delivered_at")
-    new = stage(
-        listing.join(processed.read(), "file_name", "left_anti"),
-        "new-files",
-        {"since": "unix_micros(min(delivered_at))"},
-    )
-    if not new.rows:
-        return None
-    since = F.timestamp_micros(F.lit(new.measures["since"]))
-    return files.where(F.col("delivered_at") >= since).join(new.frame, "file_name", "left_semi")
-
-
 def run_ledger_upsert(
     spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], output: str
 ) -> DataFrame:
@@ -151,25 +147,31 @@ def run_ledger_upsert(
             continue
         with scratch_scope(spark):
             merge_ledger_batch(transactions, rows, batch)
-        log.append(_describe_upsert(transactions, rows, batch), batch)
+        log.append(_describe_upsert(transactions, rows, log), batch)
     return log.read()
 
 
-def _describe_upsert(transactions: KeyedTable, rows: DataFrame, batch: int) -> DataFrame:
-    """The log row of the latest merge, from what is stored, so a stop in between loses nothing."""
-    tagged = (
-        rows.selectExpr("'delivered' AS change", "0D AS amount_usd")
-        .unionByName(transactions.last_changes().select("change", "amount_usd"))
-        .unionByName(transactions.read().selectExpr("'stored' AS change", "amount_usd"))
-    )
-    return tagged.selectExpr(
-        f"{batch}L AS batch_no",
+def _describe_upsert(transactions: KeyedTable, rows: DataFrame, log: Table) -> DataFrame:
+    """The log row of the latest merge, from what is stored, so a stop in between loses nothing.
+
+    The table's totals are those last logged plus the changes, unless the log has missed a merge.
+    """
+    changes = transactions.last_changes()
+    if log.exists() and transactions.follows(log.last_batch):
+        sign = "if(change = 'add', 1L, -1L)"
+        logged = log.last_written().select("table_rows", "table_usd")
+        totals = logged.union(changes.selectExpr(sign, f"{sign} * amount_usd"))
+    else:
+        totals = transactions.read().selectExpr("1L AS table_rows", "amount_usd AS table_usd")
+    tagged = rows.selectExpr("'delivered' AS change").union(changes.select("change"))
+    return tagged.unionByName(totals, allowMissingColumns=True).selectExpr(
+        f"{transactions.last_batch}L AS batch_no",
         "count_if(change = 'delivered') AS batch_rows",
         "count_if(change = 'add') - count_if(change = 'retract') AS inserted",
         "count_if(change = 'retract') AS replaced",
         "count_if(change = 'delivered') - count_if(change = 'add') AS ignored",
-        "count_if(change = 'stored') AS table_rows",
-        "coalesce(sum(if(change = 'stored', amount_usd, 0D)), 0D) AS table_usd",
+        "coalesce(sum(table_rows), 0L) AS table_rows",
+        "coalesce(sum(table_usd), 0D) AS table_usd",
     )
 
 
@@ -179,13 +181,13 @@ def run_feature_refresh(rows: DataFrame, batch: int, output: str) -> DataFrame:
     Returns the feature table. Batches must come in ascending order; a repeated one is skipped.
     """
     spark = rows.sparkSession
-    transactions, features = transaction_table(spark, output), feature_table(spark, output)
+    transactions = transaction_table(spark, output)
     with scratch_scope(spark):
-        # A run that stopped between the two tables is finished before its changes are superseded.
-        refresh_features(transactions, features)
+        # A run that stopped between two tables is finished before its changes are superseded.
+        refresh_features(transactions, output)
         merge_ledger_batch(transactions, rows, batch)
-        refresh_features(transactions, features)
-    return features.read()
+        refresh_features(transactions, output)
+    return feature_table(spark, output).read()
 
 
 def run_score_merge(scores: DataFrame, output: str) -> DataFrame:

@@ -26,6 +26,8 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 # At this many folders, the small ones that batches leave behind are rewritten as one.
 MAX_FOLDERS = 24
+# Up to this many wanted values become a filter of the scan. More would touch most pages anyway.
+MAX_SOUGHT_VALUES = 256
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class _Manifest:
 
 class _Versioned(ABC):
     _partition_by: Sequence[str] = ()
+    _options: Mapping[str, str] | None = None
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -95,7 +98,8 @@ class _Versioned(ABC):
         """Write ``rows`` as the folder that follows the first ``kept_folders`` ones."""
         version = self._manifest.version + 1
         name = f"version={version:08d}-{uuid.uuid4().hex[:12]}"
-        seen = files.write_parquet(rows, f"{self.path}/{name}", measures, self._partition_by)
+        folder, laid_out = f"{self.path}/{name}", self._laid_out(rows)
+        seen = files.write_parquet(laid_out, folder, measures, self._partition_by, self._options)
         kept = list(self._manifest.rows_by_folder.items())[:kept_folders]
         manifest = _Manifest(
             version=version,
@@ -109,6 +113,9 @@ class _Versioned(ABC):
         self._manifest = manifest
         return seen
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _add_folder(self, rows: DataFrame, batch: int | None) -> None:
         sizes = list(self._manifest.rows_by_folder.values())
         if len(sizes) >= MAX_FOLDERS:
@@ -166,17 +173,26 @@ class KeyedTable(_Versioned):
 
     A merge writes only the rows that it adds and those that it retracts, not the whole table. The
     same rows are the change feed for tables derived from this one.
+
+    Rows are range-partitioned and sorted by ``order``, the key by default, and stored in small
+    pages. Parquet's statistics then let a small batch read only the pages that concern it.
     """
 
     _partition_by = ("change",)
+    _options = {"parquet.page.row.count.limit": "1000"}
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str] = ()
+    ) -> None:
         super().__init__(spark, path)
-        self.key = list(key)
+        self.key, self.order = list(key), list(order or key)
 
-    def read(self, only: RowFilter | None = None) -> DataFrame:
-        """The current rows. ``only`` picks some of them, before anything has to be shuffled."""
-        return self._standing(self.folders, only).drop("change")
+    def read(self, only: RowFilter | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``only`` picks some of them, before anything has to be shuffled.
+
+        ``wanted`` holds all values of the first ``order`` column that the picked rows can have.
+        """
+        return self._standing(self.folders, only, self._one_of(wanted)).drop("change")
 
     def follows(self, batch: int) -> bool:
         """Whether the latest merge is the only change since a batch."""
@@ -196,7 +212,8 @@ class KeyedTable(_Versioned):
             nothing = F.lit(None).cast(after.schema["after"].dataType)
             return after.select(nothing.alias("before"), "after")
         only = None if matching is None else lambda stored: stored.join(matching, self.key, "semi")
-        before = self.read(only).select(*self.key, F.struct(*rows.columns).alias("before"))
+        stored = self.read(only, matching)
+        before = stored.select(*self.key, F.struct(*rows.columns).alias("before"))
         return before.join(after, self.key, "full").select("before", "after")
 
     def merge(self, pairs: DataFrame, batch: int | None = None) -> None:
@@ -208,9 +225,36 @@ class KeyedTable(_Versioned):
         )
         self._add_folder(changes, batch)
 
-    def _standing(self, folders: Sequence[str], only: RowFilter | None = None) -> DataFrame:
+    def mirror(self, other: KeyedTable, columns: Sequence[str]) -> None:
+        """Catch up with some columns of a table with the same key, at most once for each batch."""
+        if self.has_batch(other.last_batch):
+            return
+        if self.exists() and other.follows(self.last_batch):
+            self._add_folder(other.last_changes().select(*columns, "change"), other.last_batch)
+        else:
+            pairs = self.compare(other.read().select(*columns))
+            self.merge(pairs.where("NOT before <=> after"), other.last_batch)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.order).sortWithinPartitions("change", *self.order)
+
+    def _one_of(self, wanted: DataFrame | None) -> str:
+        """SQL that the wanted rows meet, as equalities that Parquet can check page by page."""
+        column = self.order[0]
+        if wanted is None or column not in wanted.columns:
+            return "true"
+        values = wanted.selectExpr(f"hex(string({column}))").take(MAX_SOUGHT_VALUES + 1)
+        if len(values) > MAX_SOUGHT_VALUES:
+            return "true"
+        kind = wanted.schema[column].dataType.simpleString()
+        tests = [f"{column} = cast(string(X'{value}') AS {kind})" for (value,) in set(values)]
+        return " OR ".join(tests) or "false"
+
+    def _standing(
+        self, folders: Sequence[str], only: RowFilter | None = None, sought: str = "true"
+    ) -> DataFrame:
         """The rows added in some folders that no later one of them retracts."""
-        added = self._scan(folders).where("change = 'add'")
+        added = self._scan(folders).where("change = 'add'").where(sought)
         if only is not None:
             added = only(added)
         # Read by their own paths, the retractions have a size that Spark can check. While they are
@@ -219,7 +263,7 @@ class KeyedTable(_Versioned):
         if retractions := [path for path in retractions if files.exists(self.spark, path)]:
             same_key = " AND ".join(f"stored.{column} = later.{column}" for column in self.key)
             superseded = F.expr(f"{same_key} AND stored.version < later.version")
-            later = self._scan(retractions).alias("later")
+            later = self._scan(retractions).where(sought).alias("later")
             added = added.alias("stored").join(later, superseded, "left_anti")
         return added.select(*self._schema().names)
 

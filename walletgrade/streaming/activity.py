@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from walletgrade.functions.times import MICROS_PER_HOUR, utc_date
 from walletgrade.operators.cleaning import complete_rows
-from walletgrade.storage.scratch import stage
-from walletgrade.storage.tables import KeyedTable, Table
-from walletgrade.streaming.batches import append_unseen, start
+from walletgrade.storage.scratch import Staged, stage
+from walletgrade.storage.tables import KeyedTable
+from walletgrade.streaming.batches import first_sightings, start_with_state
 
 LATE_AFTER_HOURS = 24
 
@@ -32,39 +32,29 @@ def start_daily_activity(
     adds to the totals, and the count of distinct wallets stays exact.
     """
 
-    def count_in(rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
-        daily = daily_activity_table(spark, output)
-        if daily.has_batch(batch):
-            return
-        entries = Table(spark, f"{output}/counted_entries")
-        append_unseen(entries, _entries(rows), ["entry_id"], batch)
-        wallets = Table(spark, f"{output}/counted_wallets")
-        active = entries.last_written().select(*_DAY, "wallet")
-        append_unseen(wallets, active, active.columns, batch)
-        _add_to(daily, _increments(entries.last_written(), wallets.last_written()), batch)
+    def count_in(new: Staged, batch: int) -> None:
+        daily = daily_activity_table(new.frame.sparkSession, output)
+        if not daily.has_batch(batch):
+            _add_to(daily, _increments(new.frame), batch)
 
     table = daily_activity_table(ledger.sparkSession, output)
-    return start("daily_activity", ledger, count_in, table, every)
+    return start_with_state("daily_counts", first_sightings(_facts(ledger)), count_in, table, every)
 
 
-def _entries(rows: DataFrame) -> DataFrame:
+def _facts(rows: DataFrame) -> DataFrame:
+    """Two facts from each row: that its entry exists, and that its wallet was active that day."""
     delay = F.unix_micros("ingested_at") - F.unix_micros("ts")
-    return complete_rows(rows).select(
-        "entry_id",
-        utc_date("ts").alias("event_date"),
-        "action_type",
-        "wallet",
-        "amount_usd",
-        (delay > LATE_AFTER_HOURS * MICROS_PER_HOUR).alias("late"),
-    )
+    late = (delay > LATE_AFTER_HOURS * MICROS_PER_HOUR).alias("late")
+    both = F.explode(F.array(F.struct("entry_id", "amount_usd", late), F.lit(None))).alias("entry")
+    day = utc_date("ts").alias("event_date")
+    facts = complete_rows(rows).select(day, "action_type", "wallet", both)
+    return facts.selectExpr(*_DAY, "entry.*", "if(entry IS NULL, wallet, NULL) AS wallet")
 
 
-def _increments(new_entries: DataFrame, new_wallets: DataFrame) -> DataFrame:
-    counted = new_entries.unionByName(new_wallets, allowMissingColumns=True)
-    return counted.groupBy(*_DAY).agg(
+def _increments(new_facts: DataFrame) -> DataFrame:
+    return new_facts.groupBy(*_DAY).agg(
         F.count("entry_id").alias("entries"),
-        F.count_if(F.isnull("entry_id")).alias("wallets"),
+        F.count("wallet").alias("wallets"),
         F.sum("amount_usd").alias("total_usd"),
         F.count_if("late").alias("late_entries"),
     )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from walletgrade.storage import files
-from walletgrade.storage.scratch import scratch_scope, stage
+from walletgrade.storage.scratch import Staged, scratch_scope, stage
 from walletgrade.storage.tables import KeyedTable, Table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     job: str,
@@ -18,6 +22,7 @@ def start(
     process: Callable[[DataFrame, int], None],
     table: Table | KeyedTable,
     every: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``process`` on each micro-batch, resuming from a checkpoint in the ``table`` it fills.
 
@@ -37,27 +42,43 @@ def start(
     return (
         stream.writeStream.foreachBatch(in_own_scratch)
         .option("checkpointLocation", checkpoint)
+        .outputMode(output_mode)
         .trigger(**trigger)
         .start()
     )
 
 
-def unseen(rows: DataFrame, history: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """One row for each key that is not in ``history``.
+def start_with_state(
+    job: str,
+    stream: DataFrame,
+    process: Callable[[Staged, int], None],
+    table: Table | KeyedTable,
+    every: str | None,
+    output_mode: str = "update",
+) -> StreamingQuery:
+    """Like ``start``, for a stream with keyed state: in RocksDB, unless the session names a store.
+
+    Each batch is staged. That advances the state exactly once, however often ``process`` reads the
+    rows, and also when it skips a replayed batch.
+    """
+    settings = stream.sparkSession.conf
+    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
+
+    def staged(rows: DataFrame, batch: int) -> None:
+        process(stage(rows, "batch"), batch)
+
+    return start(job, stream, staged, table, every, output_mode)
+
 
-    An anti-join would shuffle the whole history. Reducing it to the batch's keys first lets Spark
-    broadcast those while they are few, so that the history is only scanned.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first occurs. Needs update mode.
+
+    Unlike ``dropDuplicates``, an aggregate reduces a frequent row before the shuffle.
     """
-    key = list(key)
-    candidates = rows.distinct()
-    if history is None:
-        return candidates
-    candidates = stage(candidates, "candidates").frame
-    seen = history.select(*key).join(candidates.select(*key), key, "left_semi")
-    return candidates.join(seen, key, "left_anti")
-
-
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: int) -> None:
-    """Append the rows whose key is new to a table. Rows that share a key must be copies."""
-    if not table.has_batch(batch):
-        table.append(unseen(rows, table.read() if table.exists() else None, key), batch)
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -10,10 +10,10 @@ from walletgrade.functions.numbers import parse_number
 from walletgrade.functions.times import MICROS_PER_HOUR, MILLISECOND_THRESHOLD, epoch_to_timestamp
 from walletgrade.operators.cleaning import complete_rows
 from walletgrade.operators.loan_matching import match_loans
-from walletgrade.operators.skew import balanced_join, look_up
-from walletgrade.storage.scratch import stage
+from walletgrade.operators.skew import balanced_join
+from walletgrade.storage.scratch import Staged
 from walletgrade.storage.tables import Table
-from walletgrade.streaming.batches import append_unseen, start, unseen
+from walletgrade.streaming.batches import first_sightings, start_with_state
 
 # A liquidation is matched with the loans of the thirty days before it.
 MATCH_HOURS = 720
@@ -37,12 +37,11 @@ def start_alerts(
     ``scores_path`` is a published score table. Each batch reads its latest version.
     """
 
-    def alert(rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
+    def alert(new: Staged, batch: int) -> None:
+        spark = new.frame.sparkSession
         alerts = alert_table(spark, output)
         if alerts.has_batch(batch):
             return
-        new = stage(unseen(rows, alerts.read() if alerts.exists() else None, rows.columns), "new")
         published = Table(spark, scores_path).read().select("wallet", "score", "ever_liquidated")
         concerned = published.join(new.frame.select("wallet"), "wallet", "left_semi")
         raised = balanced_join(new.frame, concerned, ["wallet"], "left", new.rows).selectExpr(
@@ -55,7 +54,8 @@ def start_alerts(
 
     liquidations = complete_rows(ledger.where("action_type = 'liquidated_event'"))
     table = alert_table(ledger.sparkSession, output)
-    return start("alerts", liquidations.select("tx_hash", "wallet"), alert, table, every)
+    new = first_sightings(liquidations.select("tx_hash", "wallet"))
+    return start_with_state("new_liquidations", new, alert, table, every)
 
 
 def start_loan_matching(
@@ -71,43 +71,26 @@ def start_loan_matching(
     on at least one side.
     """
 
-    def match(rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
-        matches, records = match_table(spark, output), Table(spark, f"{output}/records")
-        if matches.has_batch(batch):
-            return
-        append_unseen(records, rows, ["is_loan", "record_id"], batch)
-        found = _new_matches(records.last_written(), records.written_earlier(), hours)
-        matches.append(found, batch)
-
-    both = _timed_records(borrows, "account.id", "block_timestamp", is_loan=True).unionByName(
-        _timed_records(liquidates, "liquidated_user.id", "epoch_time", is_loan=False)
-    )
-    return start("loan_matching", both, match, match_table(both.sparkSession, output), every)
-
-
-def _new_matches(new: DataFrame, earlier: DataFrame | None, hours: int) -> DataFrame:
-    def pairs(loans_from: DataFrame, liquidations_from: DataFrame) -> DataFrame:
-        loans, liquidations = loans_from.where("is_loan"), liquidations_from.where("NOT is_loan")
-        return match_loans(loans, liquidations, hours * MICROS_PER_HOUR)
+    def append(found: Staged, batch: int) -> None:
+        match_table(found.frame.sparkSession, output).append(found.frame, batch)
 
-    if earlier is None:
-        return pairs(new, new)
-    wallets = stage(new.select("wallet").distinct(), "wallets")
-    related = stage(look_up(earlier, wallets, ["wallet"], "left_semi"), "related").frame
-    return pairs(new, new.unionByName(related)).unionByName(pairs(related, new))
+    loans = _timed_records(borrows, "account.id", "block_timestamp")
+    liquidations = _timed_records(liquidates, "liquidated_user.id", "epoch_time")
+    matches = match_loans(loans, liquidations, hours * MICROS_PER_HOUR)
+    table = match_table(borrows.sparkSession, output)
+    return start_with_state("loan_join", matches, append, table, every, "append")
 
 
-def _timed_records(feed: DataFrame, wallet: str, epoch_column: str, is_loan: bool) -> DataFrame:
+def _timed_records(feed: DataFrame, wallet: str, epoch_column: str) -> DataFrame:
     """A stream cannot wait for the rest of a bucket, so each epoch's unit is judged on its own."""
     epoch = F.col("epoch")
     return (
         feed.withColumn("epoch", parse_number(F.col(epoch_column).cast("string")))
         .select(
-            F.lit(is_loan).alias("is_loan"),
             "record_id",
             F.lower(wallet).alias("wallet"),
             epoch_to_timestamp(epoch, epoch > MILLISECOND_THRESHOLD).alias("ts"),
         )
         .dropna()
+        .dropDuplicates(["record_id"])
     )
