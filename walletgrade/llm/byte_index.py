@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletgrade.llm.workers import map_batches
+from walletgrade.functions.workers import map_batches
 from walletgrade.operators.skew import look_up
 from walletgrade.storage.scratch import stage
 

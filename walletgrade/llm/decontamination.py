@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletgrade.functions.workers import readable, text_function
 from walletgrade.llm.texts import document_key, keyed_rows, plain_words
-from walletgrade.llm.workers import readable, text_function
 from walletgrade.operators.skew import look_up
 from walletgrade.storage.scratch import Staged, stage
 

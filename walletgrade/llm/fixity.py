@@ -16,8 +16,8 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletgrade.functions.workers import map_rows, readable
 from walletgrade.llm.warc import split_records
-from walletgrade.llm.workers import map_rows, readable
 from walletgrade.operators.skew import look_up
 from walletgrade.storage.scratch import Staged, stage
 

@@ -14,8 +14,8 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletgrade.functions.workers import map_rows, readable, text_function
 from walletgrade.llm.html_tokens import Token, page_tokens
-from walletgrade.llm.workers import map_rows, readable, text_function
 
 Weights = Mapping[tuple[str, bool], float]
 

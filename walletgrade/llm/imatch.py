@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_hexdigest
 
+from walletgrade.functions.workers import map_rows, text_function
 from walletgrade.llm.texts import plain_words
-from walletgrade.llm.workers import map_rows, text_function
 from walletgrade.operators.skew import look_up
 from walletgrade.storage.scratch import Staged, stage
 

@@ -14,10 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletgrade.functions.workers import map_rows
 from walletgrade.llm.differencing import fit_windows
 from walletgrade.llm.texts import ids_and_texts
 from walletgrade.llm.tokens import ID_BYTES, encoder, id_bytes, read_vocabulary
-from walletgrade.llm.workers import map_rows
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "

@@ -14,13 +14,12 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletgrade.llm.workers import map_rows, readable
+from walletgrade.functions.workers import map_rows, readable
 from walletgrade.session import local_frame
-from walletgrade.storage.files import exists, qualified_uri
+from walletgrade.storage.files import exists, open_store, qualified_uri
 
 ARCHIVES = "replica string, archive string, content binary"
 
@@ -134,8 +133,7 @@ def write_archives(archives: DataFrame, folder: str) -> int:
     uri = qualified_uri(archives.sparkSession, folder)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
-        mounted = (fs.LocalFileSystem(), uri.removeprefix("file:"))
-        system, root = mounted if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
+        system, root = open_store(uri)
         for name, content in rows:
             system.create_dir(root)
             draft = f"{root}/{uuid.uuid4().hex}.draft"
