@@ -20,7 +20,8 @@ def prose(seed: object, words: int) -> str:
     """Invented words, the same for the same seed."""
     chance = random.Random(str(seed))
     syllables = "ba ce di fo gu ha ki lo mu ne pa ré si to vü".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def with_clashes(frame: DataFrame) -> DataFrame:

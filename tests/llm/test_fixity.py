@@ -45,7 +45,8 @@ def test_records_cover_every_byte_of_a_damaged_file(compressed, place, cut):
     data = b"".join(gzip.compress(part) if compressed else part for part in parts)
     data = flipped(data, int(place * len(data)))[: len(data) - cut]
     found = list(warc.split_records(data, compressed))
-    assert list(accumulate((r.length for r in found), initial=0)) == [*(r[0] for r in found), len(data)]
+    ends = accumulate((r.length for r in found), initial=0)
+    assert list(ends) == [*(r.offset for r in found), len(data)]
     assert sum(r.sound for r in found) >= 2
 
 
@@ -76,7 +77,7 @@ def test_each_kind_of_fault_is_located(spark):
 
 
 def test_only_disputed_branches_are_opened(spark):
-    rows = [("a", "x", WHOLE), ("b", "x", flipped(WHOLE, 900)), ("a", "y", WHOLE), ("b", "y", WHOLE)]
+    rows = [("a", "x", WHOLE), ("b", "x", flipped(WHOLE, 900)), *((r, "y", WHOLE) for r in "ab")]
     with patch.object(fixity, "_findings", wraps=fixity._findings) as compared:
         audit(spark, rows, "ab")
     in_first_range = sum(offset < fixity.RANGE_BYTES for offset in OFFSETS)

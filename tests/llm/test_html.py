@@ -35,7 +35,7 @@ LAYOUTS = {
 
 def made_up_page(layout, seed):
     title, *blocks = [prose((seed, n), words) for n, words in enumerate((5, 70, 1, 45, 90, 2))]
-    marked = [f"<p>\n  {block.replace(' ', ' <em>', 1).replace('é', '&eacute;')}" for block in blocks]
+    marked = [f"<p>\n  {text.replace(' ', ' <em>', 1).replace('é', '&eacute;')}" for text in blocks]
     parts = {"title": title, "first": marked[0], "rest": "</p>".join(marked[1:]), "menu": MENU}
     html = LAYOUTS[layout].format(junk=prose(seed, 60), short=prose(seed, 12), **parts)
     return f"{HEAD}<body>{html}", "\n".join([title, *blocks])

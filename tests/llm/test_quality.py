@@ -62,7 +62,8 @@ def test_unseen_texts_are_told_apart(spark, network):
 
 def test_a_good_beginning_does_not_save_a_bad_text(network):
     good = prose("start", 2000)
-    alone, spoiled = network.probabilities([chunks_of(good), chunks_of(good + made_up_text(3) * 900)])
+    texts = [chunks_of(good), chunks_of(good + made_up_text(3) * 900)]
+    alone, spoiled = network.probabilities(texts)
     assert alone > 0.9 and spoiled < 0.1
 
 

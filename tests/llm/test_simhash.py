@@ -72,7 +72,7 @@ def test_groups_of_near_and_exact_copies(splitting_spark):
     rows += [(n, prose("hot", 30).upper().replace("É", "é")) for n in range(90, 140)]
     rows += [(140, None), (141, ""), (142, " \n")]
     expected = {doc_id: plain_simhash(text) for doc_id, text in rows}
-    close = [(a, b) for a, b in combinations(expected, 2) if distance(expected[a], expected[b]) <= 3]
+    close = [ids for ids in combinations(expected, 2) if distance(*map(expected.get, ids)) <= 3]
     leaders = groups_of(expected, close)
 
     found = near_duplicate_groups(documents(splitting_spark, rows)).collect()

@@ -15,7 +15,8 @@ runs AS (
     FROM (
         SELECT *, list(content) OVER ahead AS contents, list(number) OVER ahead AS numbers
         FROM filled
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 2 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
     ), unnest(range(1, len(contents) + 1)) AS sizes(size)),
 repeats AS MATERIALIZED (
     SELECT * FROM runs WHERE size = 3 OR length(array_to_string(run, '')) >= 100
