@@ -44,6 +44,7 @@ COLUMNS = {
     "liquidates": _ACTION | _HASH_AND_TIME | {"liquidator": _PARTY, "liquidated_user": _PARTY},
     "weight_sets": {"scenario": _TEXT, "health": _DOUBLE, "trust": _DOUBLE, "risk": _DOUBLE},
 }
+COLUMNS["campaign_ledger"] = COLUMNS["tx_ledger"]
 
 BOT = "0xb07"
 # Spellings that trip up trimming, CSV quoting, case folding and sorting by UTF-16 code units.
@@ -162,6 +163,21 @@ def awkward_ledger() -> list[Record]:
     return rows + chance.sample(rows, 40)
 
 
+def campaign_ledger() -> list[Record]:
+    """Wallets that follow one script, each at its own delay; some miss steps or do other things."""
+    steps = [at("1969-12-29T23:59:30") + timedelta(days=day, seconds=17 * day) for day in range(8)]
+    others = [moment + timedelta(hours=hours) for moment in steps for hours in (3, 6, 9)]
+    delays = {"0xf0": 0, "0xf1": 60, "0xf2": 120, "0xlate": 180.000001, "": 0, BOT: 0}
+    times = {name: [t + timedelta(seconds=delay) for t in steps] for name, delay in delays.items()}
+    times |= {"0xfive": steps[:5], "0xfour": steps[:4], "0xburst": steps * 25}
+    times |= {"0xhalf": steps + others[:8], "0xunder": steps + others[8:17]}
+    events = [(wallet, moment) for wallet, moments in times.items() for moment in moments]
+    return [
+        entry(number, wallet, ts=moment, action_type="borrow")
+        for number, (wallet, moment) in enumerate(events)
+    ]
+
+
 def _export(chance: random.Random) -> Record:
     def party() -> Any:
         usual = {"id": _wallet(chance)}
@@ -304,6 +320,7 @@ def awkward_tables() -> dict[str, list[Record]]:
     actions = {name: awkward_actions(name) for name in ACTION_TABLES}
     others = {
         "tx_ledger": awkward_ledger(),
+        "campaign_ledger": campaign_ledger(),
         "chunk_files": awkward_files(),
         "weight_sets": weight_sets(),
     }

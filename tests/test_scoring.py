@@ -262,14 +262,15 @@ def test_scoring_reports_both_penalty_counts(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "walletgrade"):
         for _ in ("fitted", "loaded"):
             score_wallets(table, scaler_path=str(tmp_path / "scaler"))
-    assert [message.split(" hits ")[1] for message in caplog.messages] == ["1 wallets", "2 wallets"] * 2
+    counts = [message.split(" hits ")[1] for message in caplog.messages]
+    assert counts == ["1 wallets", "2 wallets"] * 2
 
 
 @pytest.mark.parametrize(("k", "tie"), [(3, (50, 3, 2, 2)), (4, (50, 3, 3, 0)), (9, (10, 1, 1, 0))])
 def test_addresses_decide_only_a_tie_that_does_not_fit(spark, k, tie):
     rows = [(str(n), health) for n, health in enumerate([0.9, 0.5, 0.5, 0.5, 0.1])]
     components = local_frame(spark, rows, "wallet string, health_score double").selectExpr(
-        "*", "0D AS trust_score", "0D AS risk_score", "0L AS ever_liquidated", "1D AS repayment_ratio"
+        "*", "0D trust_score", "0D risk_score", "0L ever_liquidated", "1D repayment_ratio"
     )
     weights = local_frame(spark, [("health", 1.0, 0.0, 0.0)], SCHEMAS["weight_sets"])
     found = sensitivity.cutoff_ties(stage(components, "components"), weights, k)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from walletgrade import queries
 from walletgrade.operators.cleaning import EVENT_KEY, HASH_KEY
 from walletgrade.operators.documents import EPOCH_UNITS, LIQUIDATED_FIELD
-from walletgrade.plans import incremental, loading, scoring, validation
+from walletgrade.plans import incremental, loading, scoring, sync, validation
 from walletgrade.scorecard import BASE_WEIGHTS, LEADERBOARD_SIZE, Weights, check_weights
 from walletgrade.session import build_session
 from walletgrade.storage.tables import Table
@@ -66,6 +66,7 @@ _COMMANDS = {
     "validate": (_validation_checks, "check the best and the worst wallets", []),
     "load": (loading.run_export_load, "publish the clean transactions", _LOAD_OPTIONS),
     "ingest": (incremental.run_file_ingest, "merge in the files that are new", []),
+    "sync": (sync.run_folder_sync, "follow added, rewritten and withdrawn files", []),
     "intake": (loading.run_intake_report, "report on every delivered file", []),
     "quarantine": (loading.run_event_quarantine, "publish the events that a load drops", []),
 }

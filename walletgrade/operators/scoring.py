@@ -88,11 +88,12 @@ def score_features(
     features: DataFrame, scaler: QuantileScaler, weights: Weights = BASE_WEIGHTS
 ) -> DataFrame:
     """Add the three components, ``raw_score`` (penalties included) and ``score``."""
-    scored = _with_scores(scale_features(features, scaler), weights)
+    scored = add_scores(scale_features(features, scaler), weights)
     return scored.drop(*(f"{name}_scaled" for name in MODEL_FEATURES))
 
 
-def _with_scores(scaled: DataFrame, weights: Weights) -> DataFrame:
+def add_scores(scaled: DataFrame, weights: Weights = BASE_WEIGHTS) -> DataFrame:
+    """Add the five score columns to features that are already scaled."""
     present = model_features_of(scaled)
     means = {f"{name}_score": F.expr(component_sql(name, present)) for name in COMPONENTS}
     return (
@@ -134,7 +135,7 @@ def explain_score_changes(
 
     def side(scaled: DataFrame, name: str) -> DataFrame:
         points = ", ".join(f"{factor}_points" for factor in FACTORS)
-        return _with_scores(_with_points(scaled, weights), weights).selectExpr(
+        return add_scores(_with_points(scaled, weights), weights).selectExpr(
             "wallet", f"score AS {name}_score", f"array({points}) AS {name}_points"
         )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +16,9 @@ from walletgrade.storage.scratch import Staged, stage
 # which is what makes them safe to broadcast.
 MAX_PIECES = 100_000
 
+# Running aggregates by name: ``F.sum``, ``F.min`` or ``F.max``, and SQL for its argument.
+Running = Mapping[str, tuple[Callable[[Column | str], Column], str]]
+
 
 def piece_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one key, out of ``total_rows``, a single task may take."""
@@ -109,3 +112,45 @@ def number_rows(
         numbered = numbered.join(F.broadcast(offsets), "slice")
         numbered = numbered.withColumn(name, F.col(name) + F.col("offset"))
     return numbered.select(*frame.columns, name)
+
+
+def running(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Running
+) -> DataFrame:
+    """Add aggregates over each key's rows up to the current one. ``order`` must have no ties."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return frame.withColumns(
+        {name: merge(F.expr(value)).over(so_far) for name, (merge, value) in aggregates.items()}
+    )
+
+
+def running_in_slices(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    aggregates: Running,
+    total_rows: int,
+) -> DataFrame:
+    """The same as ``running`` for keys too large for one task: each slice passes on its totals."""
+    slices = Slices.of(frame, [*keys, *order], total_rows)
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    brought = (merge(name).over(earlier).alias(name) for name, (merge, _) in aggregates.items())
+    # Only the first key of a slice can have begun earlier, so there is at most one row per slice.
+    carried = (
+        slices.frame.groupBy(*keys, "slice")
+        .agg(*(merge(F.expr(value)).alias(name) for name, (merge, value) in aggregates.items()))
+        .withColumns({"carried": F.struct(*brought), "continues": F.count("*").over(earlier) > 0})
+        .where("continues")
+        .select(*keys, "slice", "carried")
+    )
+    pairwise = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.min: F.least, F.max: F.greatest}
+    merged = {
+        name: pairwise[merge](F.col(name), F.col("carried")[name])
+        for name, (merge, _) in aggregates.items()
+    }
+    return (
+        running(slices.one_per_task(), ["slice", *keys], order, aggregates)
+        .join(F.broadcast(carried), [*keys, "slice"], "left")
+        .withColumns(merged)
+        .drop("slice", "carried")
+    )

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 _PARTY = "struct<id: string>"
 _ASSET = "struct<id: string, symbol: string>"
 _RECORD = "record_id bigint, source_file string, amount_usd string"
+_LEDGER = (
+    "entry_id bigint, wallet string, tx_hash string, ts timestamp_ltz, action_type string, "
+    "amount_usd double, asset string, payer string, ingested_at timestamp_ltz"
+)
 
 SCHEMAS = {
-    "tx_ledger": (
-        "entry_id bigint, wallet string, tx_hash string, ts timestamp_ltz, action_type string, "
-        "amount_usd double, asset string, payer string, ingested_at timestamp_ltz"
-    ),
+    "tx_ledger": _LEDGER,
+    "campaign_ledger": _LEDGER,
     "chunk_files": "file_name string, delivered_at timestamp_ltz, body string",
     "deposits": f"{_RECORD}, tx_hash string, epoch_time string, account {_PARTY}, asset {_ASSET}",
     "withdraws": f"{_RECORD}, tx_hash string, epoch_time string, account {_PARTY}, asset string",
