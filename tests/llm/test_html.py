@@ -28,6 +28,8 @@ LAYOUTS = {
     "<div class=k>{rest}</div></div><form><p>{short}<input></form>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{short}</table>",
     "links inside": "<div><h1>{title}</h1>{first}<div class=q7>{menu}</div>{rest}</div>",
+    "tagged": "<div><p>{junk} {junk} {junk} {junk} {junk}</div><article class='tag-social'>"
+    "<h1 id=social-media>{title}</h1>{first}{rest}</article>",
     "unnamed replies": "<main><div class=m1><h1>{title}</h1>{first}{rest}</div><div class=m2>"
     "<div><b>kim</b><p>{junk}</p></div></div></main>",
 }
@@ -76,11 +78,12 @@ def test_unseen_pages_give_exactly_their_article(weights, layout):
         ("just  words", "just words"),
         ("<article>1 < 2 &amp;lt; &#x33;<b>4</b>&nbsp;5<br>6<a href='", "1 < 2 &lt; 34 5\n6"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
+        ("<div><div>One two.</div><div>Three.</div></div>", "One two.\nThree."),
         ("<nav>menu</nav><script>unclosed <p>text", ""),
         ("<div>" * 30_000 + "deep" + "</span>" * 30_000, "deep"),
         ("<p>before" + "<a b='" * 30_000, "before"),
     ],
-    ids=["bare", "references", "long numbers", "no content", "deep", "unclosed"],
+    ids=["bare", "references", "long numbers", "boxes", "no content", "deep", "unclosed"],
 )
 def test_unusual_markup(html, text):
     assert html_content.main_text(html, html_content.weights_from_counts({})) == text

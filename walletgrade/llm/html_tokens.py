@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 # The classes of HTML elements.
@@ -89,6 +90,7 @@ class _Element:
     links: int = 0
     prose: float = 0
     has_title: bool = False
+    has_blocks: bool = False
     furniture: bool = False
     in_core: bool = False
 
@@ -100,7 +102,9 @@ def _describe(name: str, attributes: str) -> tuple[str, str]:
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if name in FURNITURE or hidden or words & FURNITURE_WORDS and name not in ("html", "body"):
+    if name in HEADINGS or name in ("html", "body"):
+        words = set()
+    if name in FURNITURE or hidden or words & FURNITURE_WORDS:
         hint = "furniture"
     elif name == "header" or words & HEADER_WORDS:
         hint = "header"
@@ -169,10 +173,13 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.parent.words += element.words
         element.parent.link_words += element.link_words
         element.parent.links += element.links + (element.name == "a")
+        element.parent.has_blocks |= element.has_blocks or element.name in BLOCKS
         element.parent.has_title |= element.has_title or element.name in ("h1", "main")
+    plain_words = elements[0].words - elements[0].link_words
     for element in elements[1:]:
-        # Themes give names such as "has-sidebar" to the box around everything.
-        wraps_page = element.has_title and element.words > 0.6 * elements[0].words
+        # Themes give names such as "has-sidebar" or "tag-social" to the boxes around the article.
+        holds_most = 2 * (element.words - element.link_words) > plain_words
+        wraps_page = element.has_title and (holds_most or element.name in ("article", "main"))
         page_header = element.hint == "header" and element.parent.box.hint != "content"
         only_links = element.links >= 3 and element.link_words == element.words
         menu = only_links and element.name in ("ul", "div")
@@ -180,16 +187,23 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.furniture = element.parent.furniture or own and not wraps_page
 
 
+def _claim_to_be_core(box: _Element) -> float:
+    named = 12 if box.name == "article" else 4 if box.hint == "content" else 1
+    return box.prose * named * (5 if box.has_title else 1)
+
+
 def _mark_core(elements: list[_Element], events: list[tuple]) -> _Element:
     """Find the box with most prose of its own, and widen it to the article that it is part of."""
     for element, text, words in events:
         if text and not element.furniture and not element.linked:
             element.box.prose += words if element.block is not element.box else words / 2
-    core = max(elements, key=lambda e: e.prose * (1 + 3 * (e.hint == "content") + 3 * e.has_title))
+    core = max(elements, key=_claim_to_be_core)
     if core.parent and core.name not in ("article", "main") and not core.has_title:
-        looks = (core.parent, core.name, core.classes)
-        twins = sum(e.prose > 0 and (e.parent, e.name, e.classes) == looks for e in elements)
-        core = core.parent if twins > 1 and (core.classes or core.name == "section") else core
+        # Boxes that look alike, or that stand in for paragraphs, are parts of one text.
+        looks = attrgetter("parent", "name", "classes", "has_blocks")
+        twins = sum(other.prose > 0 and looks(other) == looks(core) for other in elements)
+        if twins > 1 and (core.classes or core.name == "section" or not core.has_blocks):
+            core = core.parent
     article, wider = core, ("article",) if core.has_title else ("article", "main")
     while article and article.name not in wider:
         article = article.parent
