@@ -58,6 +58,7 @@ def test_each_kind_of_fault_is_located(spark):
         "outvoted": (flipped(WHOLE, 900), flipped(WHOLE, 900), WHOLE),
         "rewritten": (WHOLE.replace(RECORDS[7], rewritten), WHOLE, WHOLE),
         "shifted": (WHOLE, WHOLE, WHOLE.replace(RECORDS[149], b"junk" + RECORDS[149])),
+        "twice": (RECORDS[0] * 2, RECORDS[0], RECORDS[0] * 2),
         "short": (WHOLE, WHOLE[: OFFSETS[148]], WHOLE),
     }
     rows = [(r, name, data) for name, all_ in copies.items() for r, data in zip("abc", all_)]
@@ -72,8 +73,9 @@ def test_each_kind_of_fault_is_located(spark):
         ("shifted", "c", "moved", OFFSETS[149] + 4),
         ("short", "b", "missing", OFFSETS[148]),
         ("short", "b", "missing", OFFSETS[149]),
+        ("twice", "b", "missing", OFFSETS[1]),
     ]
-    assert sum(row.status == "intact" for row in found) == 11
+    assert sum(row.status == "intact" for row in found) == 13
 
 
 def test_only_disputed_branches_are_opened(spark):

@@ -92,7 +92,7 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
     of_content = Window.partitionBy("archive", "digest").orderBy(*trust)
     judged = (
         versions.agg(holders)
-        .withColumn("in_place", F.rank().over(of_content) == 1)
+        .withColumn("in_place", F.arrays_overlap("holders", F.first("holders").over(of_content)))
         .withColumn("trusted", F.row_number().over(at_offset) == 1)
         .withColumn("present", F.flatten(F.collect_list("holders").over(whole)))
         .withColumn("target_uri", F.coalesce("target_uri", F.first("target_uri").over(whole)))
