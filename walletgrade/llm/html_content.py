@@ -93,15 +93,19 @@ def _count_features(rows: Iterator[tuple]) -> Iterator[tuple]:
     return ((*feature, content[feature], count) for feature, count in seen.items())
 
 
-def fit_weights(pages: DataFrame, label_column: str | None = None) -> Weights:
-    """Learn the scores from all labelled pages. Each task reports at most 28 rows of counts.
+def fit_weights(
+    pages: DataFrame, label_column: str | None = None, sample_pages: int = 20_000
+) -> Weights:
+    """Learn the scores from about ``sample_pages`` pages, drawn evenly by the hash of their source.
 
     A page is labelled by its true main text in ``label_column``. Without that it labels itself if
-    its prose lies in an ``article`` or ``main`` element. Other pages are passed over.
+    its prose lies in an ``article`` or ``main`` element; other pages are passed over. Pages stay
+    where they are, and each task reports at most 28 rows of counts.
     """
+    drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_pages
     known_text = F.col(label_column) if label_column else F.lit(None).cast("string")
     counts = map_rows(
-        pages.select(readable("html").alias("html"), known_text.alias("known_text")),
+        pages.where(drawn).select(readable("html").alias("html"), known_text.alias("known_text")),
         _count_features,
         "kind string, in_core boolean, content long, seen long",
     )
