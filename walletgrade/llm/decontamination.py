@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletgrade.functions.workers import readable, text_function
-from walletgrade.llm.texts import document_key, keyed_rows, plain_words
-from walletgrade.operators.skew import look_up
+from walletgrade.llm.texts import document_key, join_by_document, keyed_rows, plain_words
 from walletgrade.storage.scratch import Staged, stage
 
 # No piece is shorter than this, and pieces are looked up by so many of their first words.
@@ -168,7 +167,7 @@ def _closest_leaks(leaks: Staged) -> Staged:
 def contamination_report(docs: DataFrame, leaks: Staged) -> DataFrame:
     """For every row, whether it is contaminated, by how many items, and by which most closely."""
     keys = docs.select(document_key().alias("doc"))
-    return look_up(keys, _closest_leaks(leaks), ["doc"], "left").selectExpr(
+    return join_by_document(keys, _closest_leaks(leaks), "left").selectExpr(
         "doc.doc_id",
         "items IS NOT NULL AS contaminated",
         "coalesce(items, 0) AS leaked_items",
@@ -179,4 +178,4 @@ def contamination_report(docs: DataFrame, leaks: Staged) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: Staged) -> DataFrame:
     """The rows that hold no benchmark item, unchanged."""
-    return look_up(keyed_rows(docs), _closest_leaks(leaks), ["doc"], "left_anti").select("row.*")
+    return join_by_document(keyed_rows(docs), _closest_leaks(leaks), "left_anti").select("row.*")

@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from walletgrade.functions.workers import text_function
 from walletgrade.llm.byte_index import link_fingerprints
-from walletgrade.llm.texts import document_key, keyed_rows
+from walletgrade.llm.texts import document_key, join_by_document, keyed_rows
 from walletgrade.operators.components import connected_clusters
 from walletgrade.operators.skew import look_up
 from walletgrade.storage.scratch import stage
@@ -80,8 +80,8 @@ def drop_near_duplicates(
     surplus = rows_by_key.count().where("doc != leader OR count > 1")
     surplus = stage(surplus, "surplus", {"repeated_leaders": "count_if(doc = leader)"})
     rows = keyed_rows(docs)
-    kept = look_up(rows, surplus, ["doc"], "left_anti")
+    kept = join_by_document(rows, surplus, "left_anti")
     if surplus.measures["repeated_leaders"]:
         repeated = stage(surplus.frame.where("doc = leader"), "repeated-leaders")
-        kept = kept.union(look_up(rows, repeated, ["doc"], "left_semi").dropDuplicates(["doc"]))
+        kept = kept.union(join_by_document(rows, repeated, "left_semi").dropDuplicates(["doc"]))
     return kept.select("row.*")

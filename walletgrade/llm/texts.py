@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletgrade.functions.workers import readable
+from walletgrade.session import max_group_rows
+from walletgrade.storage.scratch import Staged
 
 _WIDE_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _SEPARATORS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
@@ -38,3 +40,12 @@ def document_key() -> Column:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document's key as ``doc``, and its columns inside ``row``, where no name can clash."""
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+
+
+def join_by_document(rows: DataFrame, verdicts: Staged, how: str) -> DataFrame:
+    """Join short rows about some documents by ``doc``. While they are few, no text is shuffled.
+
+    Beyond that they are hashed partition by partition, which spares Spark from sorting the texts.
+    """
+    few = verdicts.rows <= max_group_rows(rows.sparkSession)
+    return rows.join(verdicts.frame.hint("broadcast" if few else "shuffle_hash"), "doc", how)
