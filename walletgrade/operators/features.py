@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletgrade.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, start_of
+from walletgrade.operators.skew import running_in_slices
 from walletgrade.operators.timelines import Timelines
 from walletgrade.storage.scratch import Staged, stage
 
@@ -118,25 +119,20 @@ def _summarise_ordinary(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _summarise_hot(rows: DataFrame, gaps: DataFrame, keys: list[str]) -> DataFrame:
-    """The same exact summary without holding any wallet's values in memory.
+    """The same exact summary without holding any wallet's values in memory, or in one task.
 
-    The median is read off a count of each distinct gap. Gaps add up to the wallet's lifetime, so
-    there are at most sqrt(2 * lifetime) + 1 distinct ones however many rows there are: about
-    11,000 for two years of whole-second times.
+    The median is read off a running count of the distinct gaps, which is kept in slices.
     """
     totals = rows.groupBy(*keys).agg(*_named(_MOMENTS | {"assets": "count(DISTINCT asset)"}))
-    by_gap = gaps.groupBy(*keys, "gap_micros").agg(
-        *_named({"gaps": "count(gap_micros)", "days": "count_if(starts_day)"})
-    )
-    of_wallet = f"PARTITION BY {', '.join(keys)}"
-    ranked = by_gap.selectExpr(
-        "*",
-        f"2 * sum(gaps) OVER ({of_wallet} ORDER BY gap_micros) - sum(gaps) OVER ({of_wallet})"
-        " AS past_middle",
-    )
-    lower, upper = (f"min(if(past_middle {op} 0, gap_micros, NULL))" for op in (">=", ">"))
+    counts = _named({"gaps": "count(gap_micros)", "days": "count_if(starts_day)"})
+    by_gap = stage(gaps.groupBy(*keys, "gap_micros").agg(*counts), "gap-counts")
+    so_far = {"up_to": (F.sum, "gaps")}
+    ranked = running_in_slices(by_gap.frame, keys, ["gap_micros"], so_far, by_gap.rows)
+    # One row for each hot wallet and date, and hot wallets are few by definition.
+    in_all = F.broadcast(by_gap.frame.groupBy(*keys).agg(F.sum("gaps").alias("in_all")))
+    lower, upper = (f"min(if(2 * up_to {op} in_all, gap_micros, NULL))" for op in (">=", ">"))
     rhythm = {"days": "sum(days)", "median_gap_micros": f"({lower} + {upper}) / 2"}
-    return totals.join(ranked.groupBy(*keys).agg(*_named(rhythm)), keys)
+    return totals.join(ranked.join(in_all, keys).groupBy(*keys).agg(*_named(rhythm)), keys)
 
 
 def activity_features(transactions: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from walletgrade.queries.common import (
     transactions,
 )
 from walletgrade.session import run_together
+from walletgrade.storage.scratch import stage
 
 
 def score_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,9 @@ def score_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borrow_exposure_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was lent each month to each score band, by the borrower's score at the time."""
-    snapshots = score_history_backfill(spark, data_dir)
-    return history.borrow_exposure(transactions(spark, data_dir), snapshots, QUARTERS)
+    clean = stage(transactions(spark, data_dir), "transactions").frame
+    snapshots = run_backfill(clean, QUARTERS, new_output(spark))
+    return history.borrow_exposure(clean, snapshots, QUARTERS)
 
 
 def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
