@@ -70,6 +70,7 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_words):
 
 def test_case_punctuation_and_unicode_form_do_not_matter():
     assert plain_words("«RÉSI», ｔｏ—Straße_1") == plain_words("rési to strasse 1")
+    assert plain_words("東京へ、go") == [word.encode() for word in ("東", "京", "へ", "go")]
 
 
 def test_odd_documents_and_items(splitting_spark):

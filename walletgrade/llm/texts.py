@@ -13,15 +13,21 @@ from walletgrade.session import max_group_rows
 from walletgrade.storage.scratch import Staged
 
 _WIDE_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
+# Thai, Lao, kana and ideographs are written without spaces.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff])")
 _SEPARATORS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
 def plain_words(text: str) -> list[bytes]:
-    """The runs of letters and digits in UTF-8, with case and Unicode form levelled."""
+    """The runs of letters and digits in UTF-8, with case and Unicode form levelled.
+
+    In scripts without spaces, every character counts as a word.
+    """
     if text.isascii():
         levelled = text.lower()
     else:
         levelled = _WIDE_SEPARATOR.sub(" ", unicodedata.normalize("NFKC", text).casefold())
+        levelled = " ".join(_UNSPACED.split(levelled))
     return levelled.encode().translate(_SEPARATORS_TO_SPACE).split()
 
 
