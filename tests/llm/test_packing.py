@@ -64,6 +64,8 @@ def test_padding_stays_small_whatever_the_lengths(size):
     stream = (Piece(number, 0, n, bytes(4 * n), n) for number, n in enumerate(sizes))
     sequences = list(pack_stream(stream, 1024, 0.01, 400))
     assert len(sequences) <= 1.011 * sum(sizes) / 1024 + 6
+    if size is None:
+        assert all(p.is_whole for pieces in sequences for p in pieces if p.doc_tokens <= 1024)
 
 
 def test_every_id_lies_in_exactly_one_piece(spark, plain_ids):

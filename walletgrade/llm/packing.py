@@ -35,6 +35,11 @@ class Piece(NamedTuple):
     ids: bytes
     doc_tokens: int
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether this is all of its document."""
+        return self.length == self.doc_tokens
+
     def cut(self, places: Iterable[int]) -> list[Piece]:
         """The parts between the given places, none of them empty."""
         return [
@@ -46,19 +51,24 @@ class Piece(NamedTuple):
 
 
 def _pack_pool(pool: list[Piece], capacity: int, max_padding: float) -> list[list[Piece]]:
-    """Balance pieces over windows; while too many are needed, cut up the emptiest and repeat."""
+    """Balance pieces over windows. While too many are needed, cut some finer and try again.
+
+    Differencing levels windows with small pieces. Those are taken from the ends of documents that
+    are cut anyway, so that short documents stay whole as long as possible.
+    """
     fewest = -(-sum(piece.length for piece in pool) // capacity)
     while True:
-        fitted = sorted(fit_windows([piece.length for piece in pool], capacity))
-        windows = [[pool[index] for index in sorted(members)] for _, members in fitted]
+        windows = fit_windows([piece.length for piece in pool], capacity)
         surplus = len(windows) - fewest
+        packed = [[pool[index] for index in sorted(members)] for _, members in windows]
         if surplus <= max(1, max_padding * len(windows)):
-            return windows
-        finer = [piece for window in windows[surplus:] for piece in window]
-        for piece in (piece for window in windows[:surplus] for piece in window):
-            finer += piece.cut(piece.length // share for share in (8, 4, 2))
+            return packed
+        pool = sorted(pool, key=lambda p: (8 * p.length <= capacity, p.is_whole, p.length))
+        finer = pool[4 * surplus :]
+        for piece in pool[: 4 * surplus]:
+            finer += piece.cut(piece.length // share for share in (32, 10, 4))
         if len(finer) == len(pool):
-            return windows
+            return packed
         pool = finer
 
 
