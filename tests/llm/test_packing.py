@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 from tests.llm.made_up import documents, in_order, odd_rows, plan_of, prose
 from walletgrade.llm import tokens
 from walletgrade.llm.differencing import balance, fit_windows
-from walletgrade.llm.packing import Piece, pack_documents, pack_stream
+from walletgrade.llm.packing import Piece, pack_documents, pack_stream, padded_sequences
 
-FRAGMENTS = [*" \n\t\r\x1c\x85  　aZé1'!語\U0001f381", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0 　aZé1'!語\U0001f381", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,10 @@ def test_the_order_of_arrival_does_not_matter(spark):
     packed = [pack_documents(documents(spark, r).coalesce(1)).collect() for r in (rows, rows[::-1])]
     assert in_order(packed[0]) == in_order(packed[1])
     assert pack_documents(documents(spark, [])).isEmpty()
+
+
+def test_pieces_are_joined_and_padded(spark, plain_ids):
+    pieces = pack_documents(documents(spark, [(1, "a b"), (2, None)]).coalesce(1), capacity=6)
+    (sequence,) = padded_sequences(pieces, capacity=6, pad_id=7).collect()
+    assert sequence.ids == tokens.id_bytes([*plain_ids("a b"), 0, 0, 7, 7])
+    assert sequence.piece_lengths == [3, 1]

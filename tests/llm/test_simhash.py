@@ -37,7 +37,7 @@ def groups_of(nodes, links):
     return {node: min(members) for node, members in group.items()}
 
 
-@given(st.text("aAbÉ \t\n\x0b\x1c ", max_size=40))
+@given(st.text("aAbÉ \t\n\x0b\x1c\xa0", max_size=40))
 def test_fingerprints_follow_the_definition(text):
     assert simhash(text) % 2**64 == plain_simhash(text)
 

@@ -129,3 +129,15 @@ def pack_documents(
 
     ordered = ids_and_texts(docs).sortWithinPartitions("doc_id", "text")
     return map_rows(ordered.select(F.spark_partition_id(), "doc_id", "text"), pack, PIECES)
+
+
+def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """One row per sequence, ready for training: ``capacity`` ids, and its ``piece_lengths``.
+
+    The lengths tell a trainer where attention must stop, and where the padding begins.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padded = F.rpad(joined, capacity * ID_BYTES, F.lit(id_bytes([pad_id]))).alias("ids")
+    sequences = pieces.groupBy("sequence_id").agg(in_order)
+    return sequences.select("sequence_id", padded, F.col("pieces.length").alias("piece_lengths"))

@@ -48,10 +48,10 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
-def join_by_document(rows: DataFrame, verdicts: Staged, how: str) -> DataFrame:
+def join_by_document(rows: DataFrame, findings: Staged, how: str) -> DataFrame:
     """Join short rows about some documents by ``doc``. While they are few, no text is shuffled.
 
     Beyond that they are hashed partition by partition, which spares Spark from sorting the texts.
     """
-    few = verdicts.rows <= max_group_rows(rows.sparkSession)
-    return rows.join(verdicts.frame.hint("broadcast" if few else "shuffle_hash"), "doc", how)
+    few = findings.rows <= max_group_rows(rows.sparkSession)
+    return rows.join(findings.frame.hint("broadcast" if few else "shuffle_hash"), "doc", how)
