@@ -28,6 +28,8 @@ LAYOUTS = {
     "<div class=k>{rest}</div></div><form><p>{short}<input></form>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{short}</table>",
     "links inside": "<div><h1>{title}</h1>{first}<div class=q7>{menu}</div>{rest}</div>",
+    "stray tags": "<span><div><header><h1>{title}</h1></header>{first}</span>{rest}</div>{short}",
+    "boxed": "<div>{short}</div><div><h2>{title}</h2><div>{first}</div>{rest}</div><p>{short}",
     "tagged": "<div><p>{junk} {junk} {junk} {junk} {junk}</div><article class='tag-social'>"
     "<h1 id=social-media>{title}</h1>{first}{rest}</article>",
     "unnamed replies": "<main><div class=m1><h1>{title}</h1>{first}{rest}</div><div class=m2>"

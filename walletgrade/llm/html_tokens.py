@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import functools
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
-from operator import attrgetter
 from typing import NamedTuple
 
 # The classes of HTML elements.
@@ -40,6 +39,7 @@ FURNITURE_WORDS = frozenset(
 HEADER_WORDS = frozenset("header masthead topbar".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+_OUTERMOST = ("html", "body")
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
     r"|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)",
@@ -90,7 +90,8 @@ class _Element:
     links: int = 0
     prose: float = 0
     has_title: bool = False
-    has_blocks: bool = False
+    has_heading: bool = False
+    texts: int = 0
     furniture: bool = False
     in_core: bool = False
 
@@ -102,7 +103,7 @@ def _describe(name: str, attributes: str) -> tuple[str, str]:
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if name in HEADINGS or name in ("html", "body"):
+    if name in HEADINGS or name in _OUTERMOST:
         words = set()
     if name in FURNITURE or hidden or words & FURNITURE_WORDS:
         hint = "furniture"
@@ -131,7 +132,7 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
     """The elements, parents first; and each tag or text with its element and number of words."""
     current = root = _Element("html", None)
     root.block = root.box = root
-    elements, events, open_names = [root], [], Counter()
+    elements, events, still_open = [root], [], defaultdict(list)
 
     def close(name: str) -> None:
         nonlocal current
@@ -139,7 +140,7 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
         while closed != name:
             events.append((current, None, 1))
             closed, current = current.name, current.parent
-            open_names[closed] -= 1
+            still_open[closed].pop()
 
     for piece in _pieces(html):
         if isinstance(piece, str):
@@ -151,7 +152,8 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
             continue
         slash, name, attributes = piece
         if slash:
-            if open_names[name]:
+            # A stray inline end tag must not end the box that it stands in.
+            if still_open[name] and (name in BLOCKS or still_open[name][-1].box is current.box):
                 close(name)
             continue
         while name in _ENDED_BY.get(current.block.name, ()):
@@ -164,7 +166,7 @@ def _nest(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
         events.append((element, None, 1))
         if name not in VOID and not (name == "svg" and attributes.endswith("/")):
             current = element
-            open_names[name] += 1
+            still_open[name].append(element)
     return elements, events
 
 
@@ -173,14 +175,15 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.parent.words += element.words
         element.parent.link_words += element.link_words
         element.parent.links += element.links + (element.name == "a")
-        element.parent.has_blocks |= element.has_blocks or element.name in BLOCKS
         element.parent.has_title |= element.has_title or element.name in ("h1", "main")
     plain_words = elements[0].words - elements[0].link_words
     for element in elements[1:]:
         # Themes give names such as "has-sidebar" or "tag-social" to the boxes around the article.
         holds_most = 2 * (element.words - element.link_words) > plain_words
         wraps_page = element.has_title and (holds_most or element.name in ("article", "main"))
-        page_header = element.hint == "header" and element.parent.box.hint != "content"
+        around = element.parent.box
+        heads_text = around.hint == "content" or element.has_title and around.name not in _OUTERMOST
+        page_header = element.hint == "header" and not heads_text
         only_links = element.links >= 3 and element.link_words == element.words
         menu = only_links and element.name in ("ul", "div")
         own = page_header or menu or element.hint == "furniture"
@@ -189,7 +192,11 @@ def _mark_furniture(elements: list[_Element]) -> None:
 
 def _claim_to_be_core(box: _Element) -> float:
     named = 12 if box.name == "article" else 4 if box.hint == "content" else 1
-    return box.prose * named * (5 if box.has_title else 1)
+    return box.prose * named * (6 if box.has_title else 2 if box.has_heading else 1)
+
+
+def _looks(box: _Element) -> tuple:
+    return box.parent, box.name, box.classes or box.texts == 1
 
 
 def _mark_core(elements: list[_Element], events: list[tuple]) -> _Element:
@@ -197,12 +204,18 @@ def _mark_core(elements: list[_Element], events: list[tuple]) -> _Element:
     for element, text, words in events:
         if text and not element.furniture and not element.linked:
             element.box.prose += words if element.block is not element.box else words / 2
+            element.box.has_heading |= element.block.name in HEADINGS
+            element.block.texts = 1
+    for element in reversed(elements[1:]):
+        element.parent.texts += element.texts
+        # Beside a heading, a box with a single block of text stands in for a paragraph.
+        if element.texts == 1 and element.parent.box.has_heading:
+            element.parent.box.prose += element.prose
     core = max(elements, key=_claim_to_be_core)
     if core.parent and core.name not in ("article", "main") and not core.has_title:
-        # Boxes that look alike, or that stand in for paragraphs, are parts of one text.
-        looks = attrgetter("parent", "name", "classes", "has_blocks")
-        twins = sum(other.prose > 0 and looks(other) == looks(core) for other in elements)
-        if twins > 1 and (core.classes or core.name == "section" or not core.has_blocks):
+        # Boxes that look alike are parts of one text.
+        twins = sum(other.prose > 0 and _looks(other) == _looks(core) for other in elements)
+        if twins > 1 and (core.classes or core.name == "section" or core.texts == 1):
             core = core.parent
     article, wider = core, ("article",) if core.has_title else ("article", "main")
     while article and article.name not in wider:
