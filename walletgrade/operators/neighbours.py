@@ -21,7 +21,7 @@ from walletgrade.functions.workers import map_batches
 from walletgrade.operators.skew import find_hot_keys, salt_hot_keys
 from walletgrade.storage.scratch import Staged, stage
 
-# The cuts are chosen on a sample of so many targets. They affect the speed but not the result.
+# The cuts are chosen on a sample of about so many targets. They affect the speed, not the result.
 SAMPLE_POINTS = 200_000
 _DISTANCES_AT_ONCE = 500_000
 
@@ -108,7 +108,8 @@ def nearest_targets(
     at_point = F.row_number().over(Window.partitionBy("point").orderBy("target"))
     useful = targets.withColumn("copy", at_point).where(F.col("copy") <= k)
     useful = stage(useful.selectExpr("target", "point", "0D AS reach"), "targets")
-    sample = useful.frame.orderBy(F.xxhash64("target")).limit(SAMPLE_POINTS).toArrow()
+    drawn = F.pmod(F.xxhash64("target"), F.lit(max(useful.rows, 1))) < SAMPLE_POINTS
+    sample = useful.frame.where(drawn).select("point").toArrow()
     fewest = max(k, cell_rows * len(sample) // max(useful.rows, 1))
     cuts = _grow(_matrix(sample), fewest, count()) if useful.rows else 0
     cuts = points.sparkSession.sparkContext.broadcast(cuts)
