@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.made_up import at, entry, ledger_frame
 from walletgrade import Table, clean_ledger
 from walletgrade.functions.times import within
-from walletgrade.operators.outcome_models import LogisticModel
+from walletgrade.operators.outcome_models import LogisticModel, compare_rankings
 from walletgrade.operators.segments import CENTRE_COLUMNS, Segments, segment_wallets
 from walletgrade.plans import learning
 from walletgrade.plans.scoring import load_weights
@@ -164,3 +164,13 @@ def test_nothing_is_learned_without_wallets(spark, empty_dir):
     assert queries.liquidation_risk_model(spark, empty_dir).isEmpty()
     assert queries.wallet_segments(spark, empty_dir).isEmpty()
     assert queries.anomalous_wallets(spark, empty_dir).isEmpty()
+
+
+def test_tiny_probabilities_keep_their_ranks_in_the_auc(splitting_spark):
+    chance = random.Random(2)
+    steps = [chance.randrange(120) for _ in range(300)]
+    rows = [(step * 1e-9, 50, int(chance.random() < step / 200)) for step in steps]
+    schema = "probability double, score long, later_liquidated long"
+    found = compare_rankings(local_frame(splitting_spark, rows, schema)).select("ranking", "auc")
+    table = pd.DataFrame(rows)
+    assert dict(found.collect()) == pytest.approx({"model": auc(table[0], table[2]), "score": 0.5})
