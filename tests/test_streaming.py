@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.compare import assert_same_rows, run_sql
+from tests.reads import rows_read
 from tests.stops import stop_after_publishing, stop_before_publishing
 from walletgrade import Table
 from walletgrade.functions.times import within
@@ -109,6 +110,21 @@ def test_daily_activity(spark, feed, awkward_dir, stop):
     assert_same_rows(stored, run_sql(streams_sql.STREAM_DAILY_ACTIVITY, awkward_dir))
 
 
+@pytest.mark.parametrize("start", [ledger.start_clean_ledger, activity.start_daily_activity])
+def test_a_small_batch_does_not_read_the_history(spark, feed, start):
+    feed.deliver(0)
+    start(feed.stream(), feed.output).awaitTermination()
+    arrival = made_up.to_arrow("tx_ledger", [made_up.entry(-1, "0xnew")])
+    pq.write_table(arrival, feed.folder / "tx_ledger.parquet" / "one-row.parquet")
+    before = rows_read(spark)
+    query = start(feed.stream(), feed.output)
+    query.awaitTermination()
+    daily = activity.daily_activity_table(spark, feed.output)
+    # The daily totals fit in one page, which is read to add to them.
+    assert rows_read(spark) - before < 15 + (daily.exists() and daily.read().count())
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
 def test_leaderboard(spark, feed, awkward_dir):
     scaler_path = f"{feed.output}/scaler"
     run_scaler_fit(mid_year_transactions(spark, awkward_dir), scaler_path)

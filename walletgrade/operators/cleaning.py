@@ -75,10 +75,15 @@ def keep_earliest(
     return first_per_key(complete_rows(events), key, order, [*extra, *TRANSACTION_COLUMNS])
 
 
+def with_relation(ledger: DataFrame) -> DataFrame:
+    """Rows of the flat feed, still in their own spelling, with the ``relation`` of their payer."""
+    paid = relation(F.col("action_type") == "repay", F.col("payer") == F.col("wallet"))
+    return ledger.withColumn("relation", paid)
+
+
 def clean_ledger(ledger: DataFrame, key: Sequence[str] = HASH_KEY) -> DataFrame:
     """The clean transactions of the flat feed, each with the ``entry_id`` that it came from."""
-    paid = relation(F.col("action_type") == "repay", F.col("payer") == F.col("wallet"))
-    return keep_earliest(ledger.withColumn("relation", paid), key, LEDGER_ORDER, ["entry_id"])
+    return keep_earliest(with_relation(ledger), key, LEDGER_ORDER, ["entry_id"])
 
 
 def combine_sources(*sources: DataFrame) -> DataFrame:

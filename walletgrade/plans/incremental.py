@@ -77,17 +77,22 @@ def refresh_features(transactions: KeyedTable, output: str) -> None:
     """
     spark, batch = transactions.spark, transactions.last_batch
     histories, features = history_table(spark, output), feature_table(spark, output)
+    update_histories = partial(histories.mirror, transactions, TRANSACTION_COLUMNS)
+
+    def rework(rows: DataFrame, wallets: DataFrame | None = None) -> None:
+        reworked = base_features(stage_history(rows))
+        reworked = reworked.withColumn("refreshed_in", F.lit(batch).cast("long"))
+        features.merge(features.compare(reworked, matching=wallets), batch)
+
     if features.has_batch(batch):
-        return
-    histories.mirror(transactions, TRANSACTION_COLUMNS)
-    affected, of_affected = None, None
-    if features.exists() and transactions.follows(features.last_batch):
-        wallets = stage(transactions.last_changes().select("wallet").distinct(), "affected")
-        affected = wallets.frame
-        of_affected = partial(look_up, table=wallets, keys=["wallet"], how="left_semi")
-    reworked = base_features(stage_history(histories.read(of_affected, affected)))
-    reworked = reworked.withColumn("refreshed_in", F.lit(batch).cast("long"))
-    features.merge(features.compare(reworked, matching=affected), batch)
+        update_histories()
+    elif features.exists() and transactions.follows(features.last_batch):
+        changed = transactions.last_changes().select("wallet").distinct()
+        affected, _ = run_together(spark, partial(stage, changed, "affected"), update_histories)
+        of_affected = partial(look_up, table=affected, keys=["wallet"], how="left_semi")
+        rework(histories.read(of_affected, affected.frame), affected.frame)
+    else:
+        run_together(spark, partial(rework, transactions.read()), update_histories)
 
 
 def run_file_ingest(

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep tables current.
 
 Corrections arrive over a year late and must still count, so no job has a watermark. What a job only
-has to recognise or match lives in Spark's keyed state, in RocksDB. Where a late row displaces a
-stored one, the state is the published table itself. Each table remembers its last batch number,
-which makes a replayed batch harmless. A job keeps its checkpoint with its tables and refuses those
-of another job.
+has to recognise or match lives in Spark's keyed state, in RocksDB. The features need whole
+histories of wallets, which are kept in a table. Each table remembers its last batch number, which
+makes a replayed batch harmless. A job keeps its checkpoint with its tables and refuses those of
+another job.
 """

@@ -56,18 +56,27 @@ def start_with_state(
     every: str | None,
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Like ``start``, for a stream with keyed state: in RocksDB, unless the session names a store.
+    """Like ``start``, for a stream with keyed state.
 
-    Each batch is staged. That advances the state exactly once, however often ``process`` reads the
-    rows, and also when it skips a replayed batch.
+    Unless the session says otherwise, the state lives in one RocksDB store for each core. That
+    number is fixed at the first start. Each batch is staged, which advances the state exactly once,
+    however often ``process`` reads the rows, and also when it skips a replayed batch.
     """
-    settings = stream.sparkSession.conf
-    settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
 
     def staged(rows: DataFrame, batch: int) -> None:
         process(stage(rows, "batch"), batch)
 
-    return start(job, stream, staged, table, every, output_mode)
+    settings, cores = stream.sparkSession.conf, stream.sparkSession.sparkContext.defaultParallelism
+    defaults = {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": cores}
+    unset = [name for name in defaults if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, defaults[name])
+        return start(job, stream, staged, table, every, output_mode)
+    finally:
+        # The query keeps its own copy of the settings.
+        for name in unset:
+            settings.unset(name)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from walletgrade.operators.cleaning import incomplete_rows
+from walletgrade.operators.cleaning import (
+    HASH_KEY,
+    LEDGER_ORDER,
+    TRANSACTION_COLUMNS,
+    complete_rows,
+    first_per_key,
+    incomplete_rows,
+    with_relation,
+)
 from walletgrade.operators.population import Population
 from walletgrade.operators.ranking import top_wallets
 from walletgrade.operators.scaling import QuantileScaler
-from walletgrade.plans.incremental import merge_ledger_batch, run_feature_refresh, transaction_table
+from walletgrade.plans.incremental import run_feature_refresh, transaction_table
 from walletgrade.scorecard import BASE_WEIGHTS, LEADERBOARD_SIZE, Weights, check_weights
-from walletgrade.session import run_together
+from walletgrade.storage.scratch import Staged
 from walletgrade.storage.tables import Table
-from walletgrade.streaming.batches import start
+from walletgrade.streaming.batches import start, start_with_state
 
 
 def leaderboard_table(spark: SparkSession, output: str) -> Table:
@@ -24,19 +33,35 @@ def leaderboard_table(spark: SparkSession, output: str) -> Table:
 def start_clean_ledger(ledger: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the transaction table current, and append incomplete rows to ``incomplete_rows``.
 
-    A row that should have won replaces the stored one, however late it comes.
+    A row that should have won replaces the stored one, however late it comes. The state knows each
+    hash's winner, so the table is never read; a displaced row is retracted by its hash alone.
     """
-
-    def upsert(rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
-        run_together(
-            spark,
-            lambda: merge_ledger_batch(transaction_table(spark, output), rows, batch),
-            lambda: Table(spark, f"{output}/incomplete_rows").append(incomplete_rows(rows), batch),
-        )
-
-    transactions = transaction_table(ledger.sparkSession, output)
-    return start("clean_ledger", ledger, upsert, transactions, every)
+    columns = ["entry_id", *TRANSACTION_COLUMNS]
+    by_hash = F.struct(*(F.when(F.lit(n in HASH_KEY), F.col(n)).alias(n) for n in columns))
+    winners = first_per_key(
+        complete_rows(with_relation(ledger)).withColumn("batch_time", F.current_timestamp()),
+        HASH_KEY,
+        [*LEDGER_ORDER, "batch_time"],
+        [*columns, "batch_time"],
+        first_seen="min(batch_time)",
+        last_seen="max(batch_time)",
+    )
+    changes = winners.where("batch_time = last_seen").select(
+        F.when(F.expr("first_seen < last_seen"), by_hash).alias("before"),
+        F.struct(*columns).alias("after"),
+    )
+    rejects = incomplete_rows(ledger).select(F.struct("*").alias("incomplete"))
+
+    def upsert(rows: Staged, batch: int) -> None:
+        spark = rows.frame.sparkSession
+        incomplete = rows.frame.where("after IS NULL").select("incomplete.*")
+        Table(spark, f"{output}/incomplete_rows").append(incomplete, batch)
+        if not (transactions := transaction_table(spark, output)).has_batch(batch):
+            transactions.merge(rows.frame, batch)
+
+    both = changes.unionByName(rejects, allowMissingColumns=True)
+    table = transaction_table(ledger.sparkSession, output)
+    return start_with_state("ledger_winners", both, upsert, table, every)
 
 
 def start_wallet_features(
