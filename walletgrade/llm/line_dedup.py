@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletgrade.llm.texts import document_key, keyed_rows
-from walletgrade.operators.skew import balanced_join, look_up
+from walletgrade.operators.skew import balanced_join
 from walletgrade.storage.scratch import stage
 
 
@@ -107,7 +107,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) ->
     positions = stage(winnow(docs, min_lines, min_chars), "fingerprints")
     counted = positions.frame.groupBy("fingerprint").count()
     shared = stage(counted.where("count > 1").select("fingerprint"), "shared")
-    joined = look_up(positions.frame, shared, ["fingerprint"], "left_semi")
+    joined = balanced_join(positions.frame, shared.frame, ["fingerprint"], "semi", positions.rows)
     runs = stage(_extensions(joined, min_lines, min_chars), "extensions")
     positions.release()
     shared.release()
