@@ -6,12 +6,14 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.made_up import CLASHING, documents, in_order, odd_rows, prose
+from walletgrade.llm import byte_index
 from walletgrade.llm.byte_index import link_fingerprints, shard_masks
 from walletgrade.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from walletgrade.session import local_frame
@@ -32,8 +34,9 @@ def groups_of(nodes, links):
     group = {node: {node} for node in nodes}
     for first, second in links:
         if group[first] is not group[second]:
-            group[first] |= group[second]
-            group.update(dict.fromkeys(group[second], group[first]))
+            smaller, larger = sorted((group[first], group[second]), key=len)
+            larger |= smaller
+            group.update(dict.fromkeys(smaller, larger))
     return {node: min(members) for node, members in group.items()}
 
 
@@ -67,6 +70,43 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, block_rows):
     assert groups_of(values, links) == groups_of(values, close)
 
 
+def crowd(size, seed):
+    """Distinct fingerprints of near copies: some bits flip often, most rarely."""
+    chance = np.random.default_rng(seed)
+    rates = chance.permutation(0.5 * 0.93 ** np.arange(64))
+    flips = np.packbits(chance.random((size, 64)) < rates).view(np.int64)
+    return np.unique(flips ^ chance.integers(-(2**63), 2**63))
+
+
+@pytest.mark.parametrize(("max_distance", "shard_rows"), [(3, 100_000), (3, 128), (2, 128)])
+def test_splitting_a_crowded_shard_loses_no_link(spark, max_distance, shard_rows):
+    values = np.unique(crowd(6000, max_distance) & ~0xFFFFFF)
+    close = [
+        (value, other)
+        for value in values.tolist()
+        for other in values[np.bitwise_count((values ^ value).view("u8")) <= max_distance].tolist()
+    ]
+    frame = local_frame(spark, zip(values.tolist()), "fingerprint long")
+    links = link_fingerprints(frame, max_distance, shard_rows).collect()
+    expected = groups_of(values.tolist(), close)
+    assert len(set(expected.values())) > 10
+    assert groups_of(values.tolist(), links) == expected
+
+
+def test_a_crowded_shard_is_not_paired_up(monkeypatch):
+    values, tallied, tallies = np.unique(crowd(60_000, 0) & ~0xFFFFFF), [], byte_index._tallies
+
+    def counting(lists, members):
+        found = tallies(lists, members)
+        tallied.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(byte_index, "_tallies", counting)
+    shard = np.column_stack([np.full_like(values, 0xFFFFFF), np.zeros_like(values), values])
+    assert len(byte_index._link_shards(shard, 3)) > 0.9 * len(values)
+    assert sum(tallied) < 0.05 * len(values) ** 2 / 2
+
+
 def test_groups_of_near_and_exact_copies(splitting_spark):
     rows = [(n, f"{prose(n % 6, 250)} {prose(n, n % 9)}") for n in range(90)]
     rows += [(n, prose("hot", 30).upper().replace("É", "é")) for n in range(90, 140)]

@@ -8,16 +8,22 @@ One list would hold 1/256 of the corpus, so the index is sharded. A qualifying p
 half of the minimum within the upper or the lower four bytes. Each choice of that many positions in
 a half, with the bytes found there, names a shard, and the shard indexes the other positions. For
 d = 3 a fingerprint is in 8 shards, and unrelated ones meet in a list once in 2^32 times.
+
+Near copies crowd some shards, and a large enough corpus crowds them all. A crowded shard is never
+paired up. The bits on which its members differ are dealt to d + 1 shares; a close pair agrees on a
+whole share, so each share with its value names a smaller shard. Spark splits in this way until a
+shard fits into a task, and the task goes on until the posting lists are short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletgrade.functions.workers import map_batches
@@ -25,8 +31,10 @@ from walletgrade.operators.skew import look_up
 from walletgrade.storage.scratch import stage
 
 BYTES = 8
-# Shards are indexed together until the squares of their sizes add up to about this much.
-_WORK_AT_ONCE = 500_000
+# The largest shard that is tallied. A larger one has a differing bit for every share.
+_TALLIED_ROWS = 2 ** (BYTES - 1)
+# Shards are indexed together until they have about so many members.
+_ROWS_AT_ONCE = 4096
 
 
 def shard_masks(max_distance: int) -> list[int]:
@@ -41,41 +49,71 @@ def shard_masks(max_distance: int) -> list[int]:
     ]
 
 
-def _tiles(fingerprints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
-    """Each fingerprint in each of its shards. A crowded shard is spread over several ``tile``s.
+def _members(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    exploded = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    return exploded.selectExpr("mask", "fingerprint & mask AS shard", "fingerprint")
 
-    It is dealt into blocks of about ``block_rows``, and each two blocks form a tile, so any two of
-    its members still meet.
-    """
+
+def _shards(fingerprints: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
+    """Each fingerprint in each of its shards, none of which has over ``shard_rows`` members."""
+    bits = "array_remove(transform(sequence(0, 63), at -> varying & shiftleft(1L, at)), 0L)"
+    finer = f"""transform(sequence(0, {max_distance}), share -> aggregate(
+        filter({bits}, (bit, turn) -> turn % {max_distance + 1} = share),
+        mask, (named, bit) -> named | bit)) AS finer"""
+    varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
     masks = F.array(*(F.lit(mask).cast("long") for mask in shard_masks(max_distance)))
-    members = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    members = members.withColumn("shard", F.expr("fingerprint & mask"))
-    sizes = members.groupBy("mask", "shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = stage(sizes.where("blocks > 2"), "crowded-shards")
-    tiles = """if(blocks IS NULL, array(0L), transform(
-        array_remove(sequence(0L, blocks - 1), block),
-        other -> least(block, other) * blocks + greatest(block, other)))"""
-    return (
-        look_up(members, crowded, ["mask", "shard"], "left")
-        .withColumn("block", F.expr("pmod(xxhash64(fingerprint), blocks)"))
-        .selectExpr("mask", "shard", f"explode({tiles}) AS tile", "fingerprint")
-    )
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Regroup sorted rows of (mask, shard, tile, fingerprint) so that no tile is divided."""
-    held = np.empty((0, 4), np.int64)
+    members, settled = _members(fingerprints, masks), []
+    while True:
+        sizes = members.groupBy("mask", "shard").agg(F.count("*").alias("size"), varying)
+        crowded = sizes.where(F.col("size") > shard_rows).selectExpr("mask", "shard", finer)
+        crowded = stage(crowded, "crowded-shards")
+        if not crowded.rows:
+            return reduce(DataFrame.unionByName, settled, members)
+        members = look_up(members, crowded, ["mask", "shard"], "left")
+        settled.append(members.where("finer IS NULL").drop("finer"))
+        members = stage(_members(members, F.col("finer")).distinct(), "finer-shards").frame
+
+
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """The places at which a new run of equal keys begins."""
+    changes = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changes]))
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Regroup sorted rows of (mask, shard, fingerprint) so that no shard is divided."""
+    held = np.empty((0, 3), np.int64)
     for batch in batches:
         rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
-        ends = np.flatnonzero(np.diff(rows[:, :3], axis=0).any(axis=1)) + 1
-        lots = np.cumsum(np.diff(ends, prepend=0) ** 2) // _WORK_AT_ONCE
-        cuts = [0, *ends[np.diff(lots, append=-1) != 0]]
-        yield from (rows[start:end] for start, end in pairwise(cuts))
-        held = rows[cuts[-1] :]
+        complete, held = np.split(rows, _starts(rows[:, 0], rows[:, 1])[-1:])
+        if len(complete):
+            yield complete
     if len(held):
         yield held
 
 
+def _lots(members: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The members and sizes of consecutive shards, a few thousand members at a time."""
+    edges = np.append(starts, len(members))
+    for first, last in pairwise([*_starts(starts // _ROWS_AT_ONCE), len(starts)]):
+        yield members[edges[first] : edges[last]], np.diff(edges[first : last + 1])
+
+
+def _split(
+    fingerprints: np.ndarray, members: np.ndarray, sizes: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Lots of smaller shards, among which every close pair of the given shards meets again."""
+    values, starts = fingerprints[members], np.cumsum(sizes) - sizes
+    varying = np.bitwise_or.reduceat(values, starts) ^ np.bitwise_and.reduceat(values, starts)
+    bits = np.unpackbits(varying.view(np.uint8)).reshape(-1, 64)
+    turns = bits.cumsum(axis=1) % (max_distance + 1)
+    shards = np.repeat(np.arange(len(sizes)), sizes)
+    for share in range(max_distance + 1):
+        names = values & np.packbits(bits & (turns == share)).view(np.int64)[shards]
+        order = np.lexsort((names, shards))
+        yield from _lots(members[order], _starts(shards, names[order]))
+
+
 def _tallies(lists: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
     """From postings, the members that share any list, and in how many lists they meet."""
     order = np.argsort(lists, kind="stable")
@@ -88,9 +126,28 @@ def _tallies(lists: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
     return pairs >> 32, pairs & 0xFFFFFFFF, tallies
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the smallest that the given links connect it with."""
-    roots = np.arange(count)
+def _close_pairs(
+    rows: np.ndarray, sizes: np.ndarray, max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Index consecutive shards, tally, and verify the pairs of rows that share enough bytes."""
+    masks, fingerprints = rows[:, 0].copy(), rows[:, 2].copy()
+    shards = np.repeat(np.arange(len(sizes)), sizes)
+    # The bytes that name a shard are shared without being indexed. One match is always left to
+    # find, so that every qualifying pair meets in a list.
+    named = masks.view(np.uint8).reshape(-1, BYTES) == 255
+    granted = named & (named.cumsum(axis=1) < BYTES - max_distance)
+    members, positions = np.nonzero(~granted)
+    values = fingerprints.view(np.uint8).reshape(-1, BYTES)[members, positions]
+    left, right, tallies = _tallies((shards[members] * BYTES + positions) * 256 + values, members)
+
+    enough = tallies + granted.sum(axis=1)[left] >= BYTES - max_distance
+    left, right = left[enough], right[enough]
+    differing = np.bitwise_count((fingerprints[left] ^ fingerprints[right]).view(np.uint64))
+    return left[differing <= max_distance], right[differing <= max_distance]
+
+
+def _connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest node that each node is connected with, once some more links are added."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
@@ -99,35 +156,41 @@ def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _link_tiles(rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Index, tally and verify within each tile; keep one link for each connected member."""
-    masks, fingerprints = rows[:, 0].copy(), rows[:, 3].copy()
-    tiles = np.cumsum(np.diff(rows[:, :3], axis=0, prepend=rows[:1, :3]).any(axis=1))
-    fixed = masks.view(np.uint8).reshape(-1, BYTES) != 0
-    members, positions = np.nonzero(~fixed)
-    values = fingerprints.view(np.uint8).reshape(-1, BYTES)[members, positions]
-    left, right, tallies = _tallies((tiles[members] * BYTES + positions) * 256 + values, members)
-
-    enough = tallies + fixed[0].sum() >= BYTES - max_distance
-    left, right = left[enough], right[enough]
-    differing = np.bitwise_count((fingerprints[left] ^ fingerprints[right]).view(np.uint64))
-    close = differing <= max_distance
-    lowest = fingerprints[_roots(len(rows), left[close], right[close])]
-    linked = lowest != fingerprints
-    return pa.record_batch({"high": fingerprints[linked], "low": lowest[linked]})
+def _link_shards(rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """One link for each member that close pairs connect with a smaller one of its shard."""
+    fingerprints, roots = rows[:, 2].copy(), np.arange(len(rows))
+    pending = list(_lots(np.arange(len(rows)), _starts(rows[:, 0], rows[:, 1])))
+    while pending:
+        members, sizes = pending.pop()
+        known, starts = roots[members], np.cumsum(sizes) - sizes
+        # A shard whose members are all connected by now has nothing to add.
+        apart = np.minimum.reduceat(known, starts) < np.maximum.reduceat(known, starts)
+        short, long = apart & (sizes <= _TALLIED_ROWS), apart & (sizes > _TALLIED_ROWS)
+        if short.any():
+            indexed = members[np.repeat(short, sizes)]
+            left, right = _close_pairs(rows[indexed], sizes[short], max_distance)
+            roots = _connect(roots, indexed[left], indexed[right])
+        if long.any():
+            crowd = members[np.repeat(long, sizes)]
+            pending += _split(fingerprints, crowd, sizes[long], max_distance)
+    linked = fingerprints[roots] != fingerprints
+    return pa.record_batch({"high": fingerprints[linked], "low": fingerprints[roots][linked]})
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, block_rows: int = 400
+    fingerprints: DataFrame, max_distance: int, shard_rows: int = 100_000
 ) -> DataFrame:
     """Links (``high``, ``low``) that connect distinct fingerprints just as all close pairs would.
 
-    A tile reports a spanning forest instead of its close pairs, so a dense group gives fewer links
-    than it has rows in the index.
+    A task holds one shard of at most ``shard_rows`` members, but no shard of up to 128 is split.
+    It reports a spanning forest instead of its close pairs, so a dense group gives fewer links than
+    it has rows in the index.
     """
-    tiles = _tiles(fingerprints, max_distance, block_rows)
+    shards = _shards(fingerprints, max_distance, max(shard_rows, _TALLIED_ROWS))
+    # Different splits can arrive at the same shard.
+    members = shards.repartition("mask", "shard").distinct()
     return map_batches(
-        tiles.repartition("mask", "shard", "tile").sortWithinPartitions(*tiles.columns),
-        lambda batches: (_link_tiles(rows, max_distance) for rows in _whole_tiles(batches)),
+        members.sortWithinPartitions(*shards.columns),
+        lambda batches: (_link_shards(rows, max_distance) for rows in _whole_shards(batches)),
         "high long, low long",
     ).distinct()
