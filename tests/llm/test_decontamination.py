@@ -68,6 +68,22 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_words):
     assert set(leaks.frame.select("doc.doc_id", "item_id", "distance").collect()) == expected
 
 
+def test_any_passage_of_a_long_item_is_found_and_reported_once(spark):
+    words = prose("long item", 333).split()
+    quotes = {start: words[start : start + 50] for start in range(len(words) - 49)}
+    others = {1000: words, 1001: words[100:120], 1002: words[::-1], 1003: words[40:200]}
+    rows = [(n, " ".join([prose(n, 30), *part, "zzz"])) for n, part in (quotes | others).items()]
+    items = benchmark(spark, [(7, " ".join(words))])
+
+    leaks = decontamination.find_leaks(documents(spark, rows), items).frame
+
+    assert sorted(leaks.select("doc.doc_id", "item_id", "item_words").collect()) == [
+        *((start, 7, 50) for start in quotes),
+        (1000, 7, 333),
+        (1003, 7, 50),
+    ]
+
+
 def test_case_punctuation_and_unicode_form_do_not_matter():
     assert plain_words("«RÉSI», ｔｏ—Straße_1") == plain_words("rési to strasse 1")
     assert plain_words("東京へ、go") == [word.encode() for word in ("東", "京", "へ", "go")]

@@ -3,7 +3,8 @@
 An item that may differ by k word edits is split into k + 1 pieces. The edits cannot touch them
 all, so any true match holds one piece unchanged. Pieces are looked up exactly, and the words around
 each hit are verified with the bit-parallel edit distance of Myers (1999). Documents are scanned
-where they lie; their text is never shuffled.
+where they lie; their text is never shuffled. A long item is also sought passage by passage, since a
+document that quotes part of it gives that part away.
 """
 
 from __future__ import annotations
@@ -25,11 +26,15 @@ _MATCHES = "array<struct<item_id long, distance int, item_words int, end_word lo
 
 
 class Item(NamedTuple):
-    """A benchmark item, and the number of word edits by which a copy may differ."""
+    """A benchmark item or a passage of one, and the word edits by which a copy may differ.
+
+    An item and its passages have the same ``origin``, which unlike an id is never shared or null.
+    """
 
     item_id: int | None
     words: list[bytes]
     budget: int
+    origin: int
 
 
 def best_alignment(pattern: Sequence, text: Iterable) -> tuple[int, int]:
@@ -73,50 +78,66 @@ class PieceIndex:
     def __init__(self, items: Sequence[Item]) -> None:
         self.items = items
         self.pieces: dict[tuple, list[tuple[int, int, int]]] = {}
-        for number, (_, words, budget) in enumerate(items):
+        for number, (_, words, budget, _) in enumerate(items):
             for piece in range(budget + 1):
                 start, end = (len(words) * at // (budget + 1) for at in (piece, piece + 1))
                 opening = tuple(words[start : start + PIECE_WORDS])
                 self.pieces.setdefault(opening, []).append((number, start, end))
 
     def matches(self, text: str) -> list[tuple]:
-        """Each item in a text: its id, least distance, length, and the word at which it ends."""
+        """Each item in a text: its id, least distance, length, and the word at which it ends.
+
+        An item that is not there as a whole is represented by its closest passage.
+        """
         words = plain_words(text)
         if self.pieces.keys().isdisjoint(_openings(words)):
             return []
         stretches = defaultdict(list)
         for at, opening in enumerate(_openings(words)):
             for number, start, end in self.pieces.get(opening, ()):
-                _, wanted, budget = self.items[number]
+                _, wanted, budget, _ = self.items[number]
                 if words[at : at + end - start] == wanted[start:end]:
                     first = at - start
                     stretches[number].append((max(0, first - budget), first + len(wanted) + budget))
-        found = []
+        found = defaultdict(list)
         for number, around_hits in stretches.items():
-            item_id, wanted, budget = self.items[number]
-            tried = ((best_alignment(wanted, words[a:b]), a) for a, b in _merged(around_hits))
-            distance, end = min((distance, a + end) for (distance, end), a in tried)
-            if distance <= budget:
-                found.append((item_id, distance, len(wanted), end))
-        return found
+            item_id, wanted, budget, origin = self.items[number]
+            for first, last in _merged(around_hits):
+                stretch = words[first:last]
+                # Every word that the stretch lacks costs an edit, which settles most chance hits.
+                if len(set(wanted).difference(stretch)) > budget:
+                    continue
+                distance, end = best_alignment(wanted, stretch)
+                if distance <= budget:
+                    found[origin].append((item_id, distance, len(wanted), first + end))
+        return [min(hits, key=lambda hit: (-hit[2], hit[1], hit[3])) for hits in found.values()]
+
+
+def _passages(words: list[bytes], size: int) -> list[list[bytes]]:
+    """Stretches that overlap by half and cover an item, if it is over twice their size."""
+    if len(words) <= 2 * size:
+        return []
+    last = len(words) - size
+    return [words[start : start + size] for start in (*range(0, last, size // 2), last)]
 
 
 def _item_blocks(
-    benchmark: DataFrame, error_rate: float, min_words: int, block_words: int
+    benchmark: DataFrame, error_rate: float, min_words: int, block_words: int, passage_words: int
 ) -> Iterator[list[Item]]:
     """At least one block of items; one ends as soon as it holds ``block_words`` words."""
     rows = benchmark.select(F.col("item_id").cast("long"), readable("text")).distinct()
     block, held = [], 0
-    for item_id, text in rows.toLocalIterator():
+    for origin, (item_id, text) in enumerate(rows.toLocalIterator()):
         words = plain_words(text)
         if len(words) < min_words:
             continue
         if held >= block_words:
             yield block
             block, held = [], 0
-        budget = min(int(error_rate * len(words)), len(words) // PIECE_WORDS - 1)
-        block.append(Item(item_id, words, budget))
-        held += len(words)
+        for sought in (words, *_passages(words, passage_words)):
+            budget = min(int(error_rate * len(sought)), len(sought) // PIECE_WORDS - 1)
+            block.append(Item(item_id, sought, budget, origin))
+            held += len(sought)
     yield block
 
 
@@ -137,6 +158,7 @@ def find_leaks(
     error_rate: float = 0.3,
     min_words: int = 5,
     block_words: int = 500_000,
+    passage_words: int = 50,
 ) -> Staged:
     """One row for each document (``doc``) and item of ``benchmark`` (``item_id``, ``text``) in it.
 
@@ -144,11 +166,16 @@ def find_leaks(
     ``error_rate`` times m inserted, deleted or replaced words, but fewer than m // 3. Items under
     ``min_words`` words, null and empty ones included, would occur by chance and match nothing; so
     does a null or empty document. Repeated items count once, and a null id is an id like any other.
-    The benchmark is broadcast in blocks of ``block_words`` words, with one scan for each.
+
+    An item of over twice ``passage_words`` words also matches where one of its passages of that
+    length does; by default any 50 consecutive words of it are caught. The benchmark is broadcast in
+    blocks of ``block_words`` words, with one scan for each.
     """
-    if min_words < PIECE_WORDS or error_rate < 0:
-        raise ValueError(f"min_words must be at least {PIECE_WORDS}, and error_rate not negative")
-    blocks = _item_blocks(benchmark, error_rate, min_words, block_words)
+    if min(min_words, passage_words) < PIECE_WORDS:
+        raise ValueError(f"min_words and passage_words must be at least {PIECE_WORDS}")
+    if error_rate < 0:
+        raise ValueError("error_rate must not be negative")
+    blocks = _item_blocks(benchmark, error_rate, min_words, block_words, passage_words)
     leaks = _scan(docs, next(blocks))
     for block in blocks:
         parts = leaks, _scan(docs, block)
