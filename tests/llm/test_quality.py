@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.made_up import documents, odd_rows, prose, with_clashes
-from walletgrade.llm.byte_network import FILTER_WIDTH, ByteNetwork, chunks_of
+from walletgrade.llm.byte_network import FILTER_WIDTH, ByteNetwork, chunks_of, echoes, train
 from walletgrade.llm.quality import fit_quality_network, quality_scorer
 from walletgrade.session import local_frame
 
@@ -60,6 +60,29 @@ def test_unseen_texts_are_told_apart(spark, network):
     assert np.mean([(score >= 0.3) == (doc_id % 3 > 0) for doc_id, score in found]) >= 0.98
 
 
+def test_echoes_equal_a_plain_count():
+    for text in ("", "again " * 9, "so so né né " + prose("echo", 90)):
+        for chunk, found in zip(chunks_of(text), echoes(chunks_of(text)), strict=True):
+            data = chunk.tobytes()
+            repeats = [
+                at > 3 and byte != 255 and data[at - 3 : at + 1] in data[max(0, at - 27) : at]
+                for at, byte in enumerate(data)
+            ]
+            counts = [sum(repeats[max(0, at - 31) : at + 1]) for at in range(len(data))]
+            assert list(found * 32) == counts
+
+
+def test_stuttering_is_told_from_prose_with_the_same_words():
+    def chunks(number):
+        words = prose(number, 40 + number % 50).split()
+        return chunks_of(" ".join(word for word in words for _ in range(2 - number % 2)))
+
+    network = train([chunks(n) for n in range(100)], np.arange(100) % 2, steps=100)
+    unseen = np.arange(1000, 1200)
+    kept = network.probabilities([chunks(n) for n in unseen.tolist()]) >= 0.3
+    assert np.mean(kept == unseen % 2) >= 0.99
+
+
 def test_a_good_beginning_does_not_save_a_bad_text(network):
     good = prose("start", 2000)
     texts = [chunks_of(good), chunks_of(good + made_up_text(3) * 900)]

@@ -3,6 +3,9 @@
 A text is cut into overlapping chunks. Bytes are embedded, filters slide over each chunk and are
 max-pooled, and a hidden layer turns the maxima into the chunk's log-odds. The mean over all chunks
 is the log-odds of the text, so neither its length nor one odd passage decides.
+
+A filter is too narrow to see that a word is said twice. So each byte's embedding also carries how
+much of the text just before it repeats itself, and the filters learn what to make of that.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ CHUNK_STRIDE = 240
 PADDING = b"\xff"
 # So many chunks pass through the filters together, which keeps the work in the processor's cache.
 _CHUNKS_AT_ONCE = 32
+# Repeats are sought up to so many bytes back, and counted over so many bytes.
+_ECHO_REACH, _ECHO_SPAN = 24, 32
 
 
 def chunks_of(text: str, most: int | None = None) -> np.ndarray:
@@ -32,6 +37,17 @@ def chunks_of(text: str, most: int | None = None) -> np.ndarray:
     return sliding_window_view(data, CHUNK_BYTES)[np.arange(count) * last // max(count - 1, 1)]
 
 
+def echoes(chunks: np.ndarray) -> np.ndarray:
+    """For each byte, the share of the latest four-byte groups that repeat one shortly before."""
+    groups = np.ascontiguousarray(sliding_window_view(chunks, 4, axis=1).view(np.uint32)[..., 0])
+    repeats = np.zeros(chunks.shape, bool)
+    for back in range(1, _ECHO_REACH + 1):
+        repeats[:, 3 + back :] |= groups[:, back:] == groups[:, :-back]
+    so_far = (repeats & (chunks != PADDING[0])).cumsum(axis=1, dtype=np.int16)
+    so_far[:, _ECHO_SPAN:] = so_far[:, _ECHO_SPAN:] - so_far[:, :-_ECHO_SPAN]
+    return so_far / np.float32(_ECHO_SPAN)
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
@@ -76,10 +92,15 @@ class ByteNetwork(NamedTuple):
         ]
         return _sigmoid(_means(np.concatenate(log_odds), np.array([len(t) for t in texts])))
 
+    def _embedded(self, chunks: np.ndarray) -> np.ndarray:
+        embedded = self.embedding.take(chunks, axis=0)
+        embedded[..., 0] += EMBEDDING * echoes(chunks)
+        return embedded
+
     def _pooled(self, chunks: np.ndarray) -> np.ndarray:
         # Windows that start a filter's width apart lie side by side in memory, so each of these
         # phases is one matrix product and no window is copied.
-        embedded = self.embedding.take(chunks, axis=0)
+        embedded = self._embedded(chunks)
         shape = (len(chunks), POSITIONS // FILTER_WIDTH, -1)
         best = embedded[:, :POSITIONS].reshape(shape) @ self.filters
         for phase in range(1, FILTER_WIDTH):
@@ -96,7 +117,8 @@ class ByteNetwork(NamedTuple):
         """The gradient of the mean cross-entropy of some texts, given as their chunks."""
         chunks, counts = np.concatenate(texts), np.array([len(t) for t in texts])
         window_bytes = sliding_window_view(chunks, FILTER_WIDTH, axis=1)
-        windows = self.embedding.take(window_bytes, axis=0).reshape(len(chunks), POSITIONS, -1)
+        windows = sliding_window_view(self._embedded(chunks), (FILTER_WIDTH, EMBEDDING), (1, 2))
+        windows = windows.copy().reshape(len(chunks), POSITIONS, -1)
         responses = self.filters.T @ windows.transpose(0, 2, 1)
         winners = (np.arange(len(chunks))[:, None], responses.argmax(axis=2))
         pooled = responses.max(axis=2) + self.filter_bias
