@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletgrade.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, start_of
+from walletgrade.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, start_of, utc_date
 from walletgrade.operators.skew import running_in_slices
 from walletgrade.operators.timelines import Timelines
 from walletgrade.storage.scratch import Staged, stage
@@ -65,6 +65,9 @@ _MOMENTS = {
         ELSE stddev_samp(amount_usd * pow(2, -600)) * pow(2, 600) END""",
 }
 
+# A wallet's day is summarised by asset and by the gap before each transaction; -1 for its first.
+DAY_KEY = ("wallet", "day", "asset", "gap_micros")
+
 
 def _named(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
@@ -119,20 +122,83 @@ def _summarise_ordinary(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _summarise_hot(rows: DataFrame, gaps: DataFrame, keys: list[str]) -> DataFrame:
-    """The same exact summary without holding any wallet's values in memory, or in one task.
-
-    The median is read off a running count of the distinct gaps, which is kept in slices.
-    """
+    """The same exact summary without holding any wallet's values in memory, or in one task."""
     totals = rows.groupBy(*keys).agg(*_named(_MOMENTS | {"assets": "count(DISTINCT asset)"}))
     counts = _named({"gaps": "count(gap_micros)", "days": "count_if(starts_day)"})
-    by_gap = stage(gaps.groupBy(*keys, "gap_micros").agg(*counts), "gap-counts")
+    return totals.join(_rhythm(gaps.groupBy(*keys, "gap_micros").agg(*counts), keys), keys)
+
+
+def _rhythm(gap_counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Active days and the median gap, off a running count of the distinct gaps, kept in slices."""
+    by_gap = stage(gap_counts, "gap-counts")
     so_far = {"up_to": (F.sum, "gaps")}
     ranked = running_in_slices(by_gap.frame, keys, ["gap_micros"], so_far, by_gap.rows)
     # One row for each hot wallet and date, and hot wallets are few by definition.
     in_all = F.broadcast(by_gap.frame.groupBy(*keys).agg(F.sum("gaps").alias("in_all")))
     lower, upper = (f"min(if(2 * up_to {op} in_all, gap_micros, NULL))" for op in (">=", ">"))
     rhythm = {"days": "sum(days)", "median_gap_micros": f"({lower} + {upper}) / 2"}
-    return totals.join(ranked.join(in_all, keys).groupBy(*keys).agg(*_named(rhythm)), keys)
+    return ranked.join(in_all, keys).groupBy(*keys).agg(*_named(rhythm))
+
+
+def summarise_days(history: Staged) -> DataFrame:
+    """Rows by ``DAY_KEY`` that can stand in for whole UTC days of a wallet's transactions.
+
+    No day's rows depend on another day, so a late transaction changes only those of its own.
+    """
+    huge = "greatest(max(amount_usd), -min(amount_usd)) >= 1e140"
+    scaled = f"if({huge}, {{0}}(amount_usd * pow(2, -600)) * pow(2, 600), {{0}}(amount_usd))"
+    summary = {
+        **_TOTALS,
+        "transactions": "count(*)",
+        "first_micros": "unix_micros(min(ts))",
+        "last_micros": "unix_micros(max(ts))",
+        "lowest": "min(amount_usd)",
+        "highest": "max(amount_usd)",
+        "mean": scaled.format("avg"),
+        "spread": scaled.format("stddev_pop"),
+    }
+    in_day = {"day": utc_date("ts"), "gap_micros": F.expr("if(starts_day, -1L, gap_micros)")}
+    rows = Timelines.of(history).with_previous("tie").rows().withColumns(in_day)
+    return rows.groupBy(*DAY_KEY).agg(*_named(summary))
+
+
+def features_from_days(days: DataFrame) -> DataFrame:
+    """What ``base_features`` gives, from the summaries of all days of a few hot wallets."""
+    huge = "greatest(max(highest), -min(lowest)) >= 1e140"
+    total = f"if({huge}, sum(mean * pow(2, -600) * transactions), sum(mean * transactions))"
+    merged = {
+        **{name: f"sum({name})" for name in (*_TOTALS, "transactions")},
+        "lifetime_micros": "max(last_micros) - min(first_micros)",
+        "assets": "count(DISTINCT asset)",
+        "all_equal": "min(lowest) = max(highest)",
+        "scale": f"if({huge}, pow(2, -600), 1D)",
+        "centre": f"{total} / sum(transactions)",
+    }
+    totals = stage(days.groupBy("wallet").agg(*_named(merged)), "day-totals").frame
+    squares = "sum(transactions * (pow(spread * scale, 2) + pow(mean * scale - centre, 2)))"
+    centred = days.join(F.broadcast(totals.select("wallet", "scale", "centre")), "wallet")
+    amount_std = F.expr("if(all_equal, 0D, sqrt(squares / (transactions - 1)) / scale)")
+    return (
+        totals.join(centred.groupBy("wallet").agg(F.expr(f"{squares} AS squares")), "wallet")
+        .withColumn("amount_std", amount_std)
+        .join(_rhythm(_gap_counts(days), ["wallet"]), "wallet")
+        .select("wallet", *_named({**MONEY_FEATURES, **ACTIVITY_FEATURES}))
+    )
+
+
+def _gap_counts(days: DataFrame) -> DataFrame:
+    """The gaps within summarised days, and those from each active day to the next."""
+    edges = _named({"opens": "min(first_micros)", "closes": "max(last_micros)"})
+    closed = F.lag("closes").over(Window.partitionBy("wallet").orderBy("day"))
+    overnight = (
+        days.groupBy("wallet", "day")
+        .agg(*edges)
+        .withColumn("gap_micros", F.col("opens") - closed)
+        .selectExpr("wallet", "gap_micros", "nvl2(gap_micros, 1L, 0L) AS gaps", "1L AS days")
+    )
+    within = days.where("gap_micros >= 0").selectExpr("wallet", "gap_micros", "transactions", "0L")
+    counts = _named({"gaps": "sum(gaps)", "days": "sum(days)"})
+    return overnight.union(within).groupBy("wallet", "gap_micros").agg(*counts)
 
 
 def activity_features(transactions: DataFrame) -> DataFrame:

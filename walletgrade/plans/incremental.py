@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from walletgrade.operators.cleaning import HASH_KEY, LEDGER_ORDER, TRANSACTION_COLUMNS, clean_ledger
 from walletgrade.operators.documents import EXPORT_ORDER, check_epoch_unit
 from walletgrade.operators.features import base_features, stage_history
-from walletgrade.operators.skew import look_up
+from walletgrade.plans.busy_wallets import busy_features, find_busy, rows_of
 from walletgrade.plans.loading import ExportLoad
 from walletgrade.session import run_together
 from walletgrade.sources.exports import Exports, list_exports, read_chosen
@@ -32,8 +32,8 @@ def transaction_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def history_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The same transactions stored by wallet, so that a wallet's history lies together."""
-    return KeyedTable(spark, f"{output}/wallet_histories", HASH_KEY, ["wallet", *HASH_KEY])
+    """The same transactions stored by wallet and time, so that a wallet's days lie together."""
+    return KeyedTable(spark, f"{output}/wallet_histories", HASH_KEY, ["wallet", "ts", *HASH_KEY])
 
 
 def feature_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -79,20 +79,28 @@ def refresh_features(transactions: KeyedTable, output: str) -> None:
     histories, features = history_table(spark, output), feature_table(spark, output)
     update_histories = partial(histories.mirror, transactions, TRANSACTION_COLUMNS)
 
-    def rework(rows: DataFrame, wallets: DataFrame | None = None) -> None:
-        reworked = base_features(stage_history(rows))
+    def publish(reworked: DataFrame, wallets: DataFrame | None = None) -> None:
         reworked = reworked.withColumn("refreshed_in", F.lit(batch).cast("long"))
         features.merge(features.compare(reworked, matching=wallets), batch)
 
+    def rework_all() -> None:
+        publish(base_features(stage_history(transactions.read())))
+
     if features.has_batch(batch):
         update_histories()
     elif features.exists() and transactions.follows(features.last_batch):
-        changed = transactions.last_changes().select("wallet").distinct()
+        changes = transactions.last_changes()
+        changed = changes.select("wallet").distinct()
         affected, _ = run_together(spark, partial(stage, changed, "affected"), update_histories)
-        of_affected = partial(look_up, table=affected, keys=["wallet"], how="left_semi")
-        rework(histories.read(of_affected, affected.frame), affected.frame)
+        ordinary, busy = affected, find_busy(histories, features, affected)
+        if busy is not None:
+            ordinary = stage(affected.frame.join(busy.frame, "wallet", "left_anti"), "ordinary")
+        reworked = base_features(stage_history(rows_of(histories, ordinary)))
+        if busy is not None:
+            reworked = reworked.unionByName(busy_features(histories, changes, busy, output))
+        publish(reworked, affected.frame)
     else:
-        run_together(spark, partial(rework, transactions.read()), update_histories)
+        run_together(spark, rework_all, update_histories)
 
 
 def run_file_ingest(

@@ -57,6 +57,11 @@ class _Versioned(ABC):
         """The highest batch number written so far, or -1."""
         return self._manifest.last_batch
 
+    @property
+    def stored_rows(self) -> int:
+        """How many rows the current folders hold, superseded ones included."""
+        return sum(self._manifest.rows_by_folder.values())
+
     def has_batch(self, batch: int) -> bool:
         """Whether a batch is already in the table. Batches are written in ascending order."""
         return batch <= self.last_batch
