@@ -6,6 +6,7 @@ import gzip
 from itertools import accumulate
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +51,30 @@ def test_records_cover_every_byte_of_a_damaged_file(compressed, place, cut):
     assert sum(r.sound for r in found) >= 2
 
 
+@pytest.mark.parametrize("compressed", [False, True])
+@settings(deadline=None)
+@given(place=st.floats(0, 0.999), cut=st.integers(0, 300), block_bytes=st.integers(1, 900))
+def test_reading_in_blocks_gives_the_same_tree(compressed, place, cut, block_bytes):
+    parts = [record(number, "WARC/1.1\r\n\r\n inside") for number in range(5)]
+    data = b"".join(gzip.compress(part) if compressed else part for part in parts)
+    data = flipped(data, int(place * len(data)))[: len(data) - cut]
+    file = warc.FileBytes(pa.BufferReader(data), block_bytes)
+    assert list(fixity.merkle_tree(file, compressed)) == list(fixity.merkle_tree(data, compressed))
+
+
+def test_an_archive_larger_than_any_row_has_one_root(spark, tmp_path):
+    far = 2**32 + 5
+    with open(tmp_path / "sparse 100%.warc", "wb") as file:
+        file.write(RECORDS[0])
+        file.seek(far)
+        file.write(RECORDS[1])
+    trees = fixity.merkle_trees_of_folders(spark, {"a": str(tmp_path), "b": f"{tmp_path}/lost"})
+    leaves = trees.where("level = 0").select("node", "sound")
+    assert sorted(leaves.collect()) == [(0, True), (OFFSETS[1], False), (far, True)]
+    roots = trees.where(f"level = {fixity.ROOT_LEVEL}").select("length")
+    assert roots.collect() == [(far + len(RECORDS[1]),)]
+
+
 def test_each_kind_of_fault_is_located(spark):
     rewritten = record(7, prose(7, 900).replace("a", "o"))
     copies = {
@@ -110,6 +135,8 @@ def test_pages_survive_a_round_trip_through_real_files(spark, tmp_path):
 
     replicas = warc.read_replicas(spark, {"a": str(folder), "lost": str(tmp_path / "lost")})
     report = fixity.audit_replicas(fixity.merkle_trees(replicas), ["a", "lost"])
+    streamed = fixity.merkle_trees_of_folders(spark, {"a": str(folder)})
+    assert streamed.exceptAll(fixity.merkle_trees(replicas)).isEmpty() and not streamed.isEmpty()
     assert written > 2
     assert dict(report.groupBy("status").count().collect()) == {"intact": written, "missing": 44}
     assert warc.write_archives(warc.build_archives(pages.limit(0), DATE), str(folder)) == 0

@@ -9,19 +9,20 @@ roots and then descends, level by level, only into nodes on which the replicas d
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from hashlib import sha256
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletgrade.functions.workers import map_rows, readable
-from walletgrade.llm.warc import split_records
+from walletgrade.llm.warc import Content, FileBytes, digest_of, read_replicas, split_records
 from walletgrade.operators.skew import look_up
+from walletgrade.storage.files import open_store
 from walletgrade.storage.scratch import Staged, stage
 
-# One root spans 4 GiB, more than a row of Spark can hold.
+# A root has up to ``FAN_OUT`` children for every 4 GiB of its archive.
 RANGE_BYTES, FAN_OUT, ROOT_LEVEL = 1 << 17, 32, 4
 NODES = (
     "replica string, archive string, node long, parent long, digest binary, "
@@ -29,23 +30,45 @@ NODES = (
 )
 
 
-def merkle_tree(content: bytes, compressed: bool) -> Iterator[tuple]:
-    """The nodes of one archive, leaves first. A leaf's number is its offset."""
-    view = memoryview(content)
-    nodes = [
-        (offset, offset // RANGE_BYTES, sha256(view[offset : offset + length]).digest(), length, *r)
-        for offset, length, *r in split_records(content, compressed)
-    ]
-    yield from ((*node, 0) for node in nodes)
+def merkle_tree(content: Content, compressed: bool) -> Iterator[tuple]:
+    """The nodes of one archive, leaves first. A leaf's number is its offset, and the root's is 0.
+
+    Leaves are passed on range by range, so they are never all in memory.
+    """
+    nodes = (
+        (offset, offset // RANGE_BYTES, digest_of(content, offset, offset + length), length, *rest)
+        for offset, length, *rest in split_records(content, compressed)
+    )
     for level in range(1, ROOT_LEVEL + 1):
-        families = [(number, list(members)) for number, members in groupby(nodes, lambda n: n[1])]
-        nodes = []
-        for number, children in families:
+        parents = []
+        for number, family in groupby(nodes, lambda node: node[1]):
+            children = list(family)
+            yield from ((*child, level - 1) for child in children)
             numbers, _, digests, lengths, sound, _ = zip(*children, strict=True)
             places = struct.pack(f">B{len(numbers)}q", level, *numbers)
             digest = sha256(places + b"".join(digests)).digest()
-            nodes.append((number, number // FAN_OUT, digest, sum(lengths), all(sound), None))
-        yield from ((*node, level) for node in nodes)
+            above = number // FAN_OUT if level + 1 < ROOT_LEVEL else 0
+            parents.append((number, above, digest, sum(lengths), all(sound), None))
+        nodes = parents
+    yield from ((*root, ROOT_LEVEL) for root in nodes)
+
+
+def merkle_trees_of_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The stored trees of the archives in each replica's folder, which may be of any size.
+
+    Files are read block by block, so a task holds one block and one record. An empty file has no
+    tree, and a lost folder has no archives.
+    """
+
+    def build(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for replica, archive, location in rows:
+            system, path = open_store(location)
+            with system.open_input_file(path) as file:
+                for node in merkle_tree(FileBytes(file), archive.endswith(".gz")):
+                    yield replica, archive, *node
+
+    listed = read_replicas(spark, folders).select("replica", "archive", "location")
+    return stage(map_rows(listed, build, NODES), "trees", partition_by=["level"]).frame
 
 
 def merkle_trees(archives: DataFrame) -> DataFrame:

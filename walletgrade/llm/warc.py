@@ -14,6 +14,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+from pyarrow import NativeFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ _HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]++\r\n)++\r\n")
 _LENGTH = re.compile(rb"(?i)\nContent-Length: *(\d{1,18})\r")
 _TARGET = re.compile(rb"(?i)\nWARC-Target-URI: *([^\r]*)")
 _DIGEST = re.compile(rb"(?i)\nWARC-Block-Digest: *(sha1|sha256):(\w+)")
-_INFLATE_BYTES = 8192
+_INFLATE_BYTES, _HASHED_BYTES = 8192, 1 << 20
 
 
 class Record(NamedTuple):
@@ -40,6 +41,49 @@ class Record(NamedTuple):
     target_uri: str | None
 
 
+class FileBytes:
+    """An open file with the length, slices and ``find`` of bytes. It holds one block at a time."""
+
+    def __init__(self, file: NativeFile, block_bytes: int = 8 << 20) -> None:
+        self._file, self._size, self._block_bytes = file, file.size(), block_bytes
+        self._start, self._block = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, end, _ = span.indices(self._size)
+        self._hold(start, end)
+        return self._block[start - self._start : end - self._start]
+
+    def find(self, marker: bytes, start: int) -> int:
+        """The first offset of a marker from ``start`` on, or -1."""
+        while start + len(marker) <= self._size:
+            self._hold(start, start + len(marker))
+            if (found := self._block.find(marker, start - self._start)) >= 0:
+                return self._start + found
+            start = self._start + len(self._block) - len(marker) + 1
+        return -1
+
+    def _hold(self, start: int, end: int) -> None:
+        if start < self._start or end > self._start + len(self._block):
+            length = min(max(end - start, self._block_bytes), self._size - start)
+            self._start, self._block = start, self._file.read_at(length, start)
+            if len(self._block) < length:
+                raise OSError("the archive shrank while it was being read")
+
+
+Content = bytes | FileBytes
+
+
+def digest_of(data: Content, start: int, end: int, algorithm: str = "sha256") -> bytes:
+    """The hash of a stretch of any length, which is read a little at a time."""
+    digest = hashlib.new(algorithm)
+    for at in range(start, end, _HASHED_BYTES):
+        digest.update(data[at : min(at + _HASHED_BYTES, end)])
+    return digest.digest()
+
+
 def resource_record(name: str, uri: str, html: str, captured_at: str) -> bytes:
     """An uncompressed record of one page. Its id depends only on ``name`` and the content."""
     block = html.encode()
@@ -57,15 +101,15 @@ def resource_record(name: str, uri: str, html: str, captured_at: str) -> bytes:
     return "\r\n".join(header).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _plain_record(data: bytes, offset: int) -> Record | None:
-    header = _HEADER.match(data, offset)
+def _plain_record(data: Content, offset: int) -> Record | None:
+    start = data.find(_BLANK_LINE, offset) + len(_BLANK_LINE)
+    header = start > offset and _HEADER.fullmatch(data[offset:start])
     length = header and _LENGTH.search(header[0])
-    if not length or not data.startswith(_BLANK_LINE, end := header.end() + int(length[1])):
+    if not length or data[(end := start + int(length[1])) : end + len(_BLANK_LINE)] != _BLANK_LINE:
         return None
     sound = True
     if stated := _DIGEST.search(header[0]):
-        block = memoryview(data)[header.end() : end]
-        digest = hashlib.new(stated[1].decode().lower(), block).digest()
+        digest = digest_of(data, start, end, stated[1].decode().lower())
         spellings = base64.b16encode(digest), base64.b32encode(digest).strip(b"=")
         sound = stated[2].upper() in spellings
     target = _TARGET.search(header[0])
@@ -73,7 +117,7 @@ def _plain_record(data: bytes, offset: int) -> Record | None:
     return Record(offset, end + len(_BLANK_LINE) - offset, sound, uri)
 
 
-def _gzip_record(data: bytes, offset: int) -> Record | None:
+def _gzip_record(data: Content, offset: int) -> Record | None:
     inflater, parts, at = zlib.decompressobj(wbits=31), [], offset
     try:
         while not inflater.eof and at < len(data):
@@ -85,7 +129,7 @@ def _gzip_record(data: bytes, offset: int) -> Record | None:
     return record and record._replace(offset=offset, length=at - len(inflater.unused_data) - offset)
 
 
-def split_records(data: bytes, compressed: bool) -> Iterator[Record]:
+def split_records(data: Content, compressed: bool) -> Iterator[Record]:
     """Stretches that cover every byte once. What lies between readable records is one stretch."""
     read, marker = (_gzip_record, _GZIP_START) if compressed else (_plain_record, _PLAIN_START)
     covered = at = 0
@@ -148,12 +192,14 @@ def write_archives(archives: DataFrame, folder: str) -> int:
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The ``*.warc`` and ``*.warc.gz`` files of each replica's folder; a lost folder has none.
 
-    A task holds a whole file, which Spark limits to 2 GB.
+    Each comes with its ``location``. Its ``content`` is read only if that column is used; a task
+    then holds the whole file, which Spark limits to 2 GB.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+    columns = F.substring_index("path", "/", -1), "content", "path"
     replicas = (
-        reader.load(folder).select(F.lit(name), F.substring_index("path", "/", -1), "content")
+        reader.load(folder).select(F.lit(name), *columns)
         for name, folder in folders.items()
         if exists(spark, folder)
     )
-    return reduce(DataFrame.union, replicas, local_frame(spark, [], ARCHIVES))
+    return reduce(DataFrame.union, replicas, local_frame(spark, [], f"{ARCHIVES}, location string"))
