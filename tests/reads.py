@@ -1,11 +1,20 @@
-"""Counting what Spark reads."""
+"""Counting what Spark reads and shuffles."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
+def _task_total(spark: SparkSession, counter: str) -> int:
+    sources = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    return sources.head().metricRegistry().counter(counter).getCount()
+
+
 def rows_read(spark: SparkSession) -> int:
     """The rows that the tasks of a local session have read from files so far."""
-    sources = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
-    return sources.head().metricRegistry().counter("recordsRead").getCount()
+    return _task_total(spark, "recordsRead")
+
+
+def rows_shuffled(spark: SparkSession) -> int:
+    """The rows that the tasks of a local session have written to shuffles so far."""
+    return _task_total(spark, "shuffleRecordsWritten")

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from walletgrade.functions.key_filters import split_by_keys
+from walletgrade.session import max_group_rows
 from walletgrade.storage import files
 
 RowFilter = Callable[[DataFrame], DataFrame]
@@ -195,9 +197,17 @@ class KeyedTable(_Versioned):
     def read(self, only: RowFilter | None = None, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows. ``only`` picks some of them, before anything has to be shuffled.
 
-        ``wanted`` holds all values of the first ``order`` column that the picked rows can have.
+        ``wanted`` holds all values of the first ``order`` column that the picked rows can have. A
+        few are sought page by page, and very many sieve the rows before ``only`` sees them.
         """
-        return self._standing(self.folders, only, self._one_of(wanted)).drop("change")
+        sought = self._one_of(wanted)
+
+        def picked(rows: DataFrame) -> DataFrame:
+            if sought is None:
+                rows = self._sieved(rows, wanted)
+            return rows if only is None else only(rows)
+
+        return self._standing(self.folders, picked, sought or "true").drop("change")
 
     def follows(self, batch: int) -> bool:
         """Whether the latest merge is the only change since a batch."""
@@ -243,14 +253,22 @@ class KeyedTable(_Versioned):
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self.order).sortWithinPartitions("change", *self.order)
 
-    def _one_of(self, wanted: DataFrame | None) -> str:
-        """SQL that the wanted rows meet, as equalities that Parquet can check page by page."""
+    def _sieved(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        """Leave out most unwanted rows, if neither side is small enough to be broadcast."""
+        column, few = self.order[0], max_group_rows(self.spark)
+        if wanted is None or column not in wanted.columns or self.stored_rows <= few:
+            return rows
+        count = wanted.count()
+        return split_by_keys(rows, wanted, [column], count)[0] if count > few else rows
+
+    def _one_of(self, wanted: DataFrame | None) -> str | None:
+        """SQL that a few wanted rows meet, as equalities that Parquet can check page by page."""
         column = self.order[0]
         if wanted is None or column not in wanted.columns:
-            return "true"
+            return None
         values = wanted.selectExpr(f"hex(string({column}))").take(MAX_SOUGHT_VALUES + 1)
         if len(values) > MAX_SOUGHT_VALUES:
-            return "true"
+            return None
         kind = wanted.schema[column].dataType.simpleString()
         tests = [f"{column} = cast(string(X'{value}') AS {kind})" for (value,) in set(values)]
         return " OR ".join(tests) or "false"
