@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.made_up import BOT, at, campaign_ledger, entry, ledger_frame
+from tests.reads import rows_shuffled
 from walletgrade import clean_ledger
 from walletgrade.operators.fleets import find_fleets
 from walletgrade.operators.loans import loan_book
@@ -49,12 +50,57 @@ def test_repayments_go_to_the_oldest_loans_as_in_a_queue(splitting_spark):
     }
 
 
-def test_a_fleet_ends_at_the_limits_of_time_days_and_share(spark):
-    fleet = find_fleets(clean_ledger(ledger_frame(spark, campaign_ledger()))).collect()
+@pytest.mark.parametrize("max_crowd", [1, 256])
+def test_a_fleet_ends_at_the_limits_of_time_days_and_share(spark, max_crowd):
+    transactions = clean_ledger(ledger_frame(spark, campaign_ledger()))
+    fleet = find_fleets(transactions, max_crowd=max_crowd).collect()
     partners = {BOT: 5, "0xburst": 5, "0xf0": 5, "0xf1": 6, "0xf2": 1, "0xfive": 4, "0xhalf": 4}
     assert sorted(fleet) == [(*member, BOT, 7, 25_300.0) for member in partners.items()]
 
 
+def deposits_at(times):
+    return times.selectExpr(
+        "string(wallet) AS wallet",
+        "timestamp_seconds(second) AS ts",
+        "'deposit' AS action_type",
+        "'AAA' AS asset",
+        "1D AS amount_usd",
+    )
+
+
+def test_skipping_rushes_finds_the_partners_that_all_pairs_find(splitting_spark):
+    chance, day = random.Random(2), 86_400
+    rushes = [number * day for number in range(6)]
+    scripts = [[chance.randrange(9 * day) for _ in range(5)] for _ in range(8)]
+    times = {}
+    for wallet in range(60):
+        steps = chance.choices(rushes, k=chance.randrange(12))
+        steps += chance.sample(scripts[wallet % 8], chance.randrange(6))
+        times[str(wallet)] = [step + chance.randrange(75) for step in steps]
+
+    def shadows(other, own):
+        hit = [time for time in times[own] if any(abs(time - near) <= 60 for near in times[other])]
+        return 2 * len(hit) >= len(times[own]) and len({time // day for time in hit}) >= 5
+
+    counts = {a: sum(a != b and shadows(a, b) and shadows(b, a) for b in times) for a in times}
+    rows = [(wallet, time) for wallet in times for time in times[wallet]]
+    transactions = deposits_at(local_frame(splitting_spark, rows, "wallet string, second long"))
+
+    found = dict(find_fleets(transactions, max_crowd=8).select("wallet", "partners").collect())
+
+    assert len(found) > 10 and found == {wallet: n for wallet, n in counts.items() if n}
+
+
+def test_the_strangers_in_a_rush_are_not_paired(spark):
+    # All 4,000 wallets act at second 0, and then in twos on four more days.
+    own_time = "if(day = 0, 0, (day * 10 * 86400) + id DIV 2 * 300) AS second"
+    steps = spark.range(4000).selectExpr("id", "explode(sequence(0, 4)) AS day")
+    before = rows_shuffled(spark)
+    fleets = find_fleets(deposits_at(steps.selectExpr("id AS wallet", own_time)))
+    assert fleets.groupBy("partners", "fleet_size").count().collect() == [(1, 2, 4000)]
+    assert rows_shuffled(spark) - before < 500_000
+
+
 @pytest.mark.parametrize("targets", [3, 600])
 def test_neighbours_are_exact_across_many_cells(splitting_spark, targets):
     points = np.random.default_rng(0).random((targets + 150, 4)).round(1)

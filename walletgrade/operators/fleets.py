@@ -3,11 +3,15 @@
 A wallet *shadows* another's transaction if it has one with the same action and asset within a
 minute of it. Two wallets are partners if each shadows at least half of the other's transactions, on
 enough different days. A fleet is whatever chains of partners connect.
+
+Wallets meet only in the cells of time in which both are active. A rush, such as an airdrop, puts
+strangers by the thousand into one cell, so it is left out of the search for candidates and only
+looked at to verify them. No partner is lost: what a wallet leaves out could not make one by itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletgrade.functions.times import utc_date
@@ -16,6 +20,8 @@ from walletgrade.operators.skew import balanced_join, look_up
 from walletgrade.storage.scratch import Staged, stage
 
 _CELL = ["action_type", "asset", "cell"]
+# Well under half, so that a candidate has to shadow a tenth of a bot's transactions, not just one.
+_MAX_SKIPPED_SHARE = 0.4
 
 
 def _presence(events: DataFrame, reach: int) -> DataFrame:
@@ -35,22 +41,70 @@ def _presence(events: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _partners(events: Staged, reach: int, min_days: int) -> Staged:
-    """Each two partners once. Only wallets that are active in the same cell ever meet."""
+def _shadowed(events: Staged, presence: DataFrame, keys: list[str]) -> DataFrame:
+    """Each event once for every other wallet that shadows it."""
+    met = balanced_join(events.frame, presence, keys, "inner", events.rows)
+    return met.where("shadow != wallet AND (micros <= until OR micros >= since)")
+
+
+def _mutual(one_way: DataFrame) -> DataFrame:
+    """Each pair of ``wallet`` and ``shadow`` that is there both ways, as ``high`` and ``low``."""
+    pairs = one_way.selectExpr("greatest(wallet, shadow) AS high", "least(wallet, shadow) AS low")
+    return pairs.groupBy("high", "low").count().where("count = 2").drop("count")
+
+
+def _outside_rushes(events: Staged, crowds: Staged, min_days: int) -> Staged:
+    """Each wallet's events but for the most crowded, with the number of those ``skipped``.
+
+    The skipped ones are too few, or lie on too few days, so a partner also shadows one of the rest.
+    """
+    graded = look_up(events.frame, crowds, _CELL, "left")
+    fullest_first = Window.partitionBy("wallet").orderBy(F.desc("crowding"))
+    cuts = (
+        graded.where("crowding IS NOT NULL")
+        .groupBy("wallet", "transactions", "crowding")
+        .agg(F.count("*").alias("skipped"), F.count_distinct("day").alias("days"))
+        .withColumns({name: F.sum(name).over(fullest_first) for name in ("skipped", "days")})
+        .where(f"skipped <= {_MAX_SKIPPED_SHARE} * transactions OR days < {min_days}")
+        .groupBy("wallet")
+        .agg(F.min("crowding").alias("cut"), F.max("skipped").alias("skipped"))
+    )
+    marked = look_up(graded, stage(cuts, "cuts"), ["wallet"], "left").fillna(0, "skipped")
+    return stage(marked.where("(crowding >= cut) IS NOT TRUE").drop("crowding", "cut"), "quiet")
+
+
+def _candidates(quiet: Staged, presence: DataFrame) -> Staged:
+    """Each ``wallet`` with every ``shadow`` that the skipped events could still make a partner."""
+    met = _shadowed(quiet, presence, _CELL).groupBy("wallet", "shadow", "transactions", "skipped")
+    pairs = _mutual(met.count().where("2 * (count + skipped) >= transactions"))
+    return stage(pairs.selectExpr("stack(2, high, low, low, high) AS (wallet, shadow)"), "pairs")
+
+
+def _partners(events: Staged, reach: int, min_days: int, max_crowd: int) -> Staged:
+    """Each two partners once."""
+    presence, keys = stage(_presence(events.frame, reach), "presence").frame, _CELL
+    crowds = presence.groupBy(*_CELL).count().where(F.col("count") > max_crowd)
+    crowds = stage(crowds.select(*_CELL, F.ceil(F.log2("count")).alias("crowding")), "crowds")
+    if crowds.rows:
+        candidates = _candidates(_outside_rushes(events, crowds, min_days), presence)
+        events = stage(look_up(events.frame, candidates, ["wallet"], "inner"), "to-verify")
+        keys = ["shadow", *_CELL]
     one_way = (
-        balanced_join(events.frame, _presence(events.frame, reach), _CELL, "inner", events.rows)
-        .where("shadow != wallet AND (micros <= until OR micros >= since)")
+        _shadowed(events, presence, keys)
         .groupBy("wallet", "shadow", "transactions")
         .agg(F.count("*").alias("shadowed"), F.count_distinct("day").alias("days"))
         .where(f"2 * shadowed >= transactions AND days >= {min_days}")
-        .selectExpr("greatest(wallet, shadow) AS high", "least(wallet, shadow) AS low")
     )
-    mutual = one_way.groupBy("high", "low").count().where("count = 2")
-    return stage(mutual.drop("count"), "partners")
+    return stage(_mutual(one_way), "partners")
+
 
+def find_fleets(
+    transactions: DataFrame, seconds: int = 60, min_days: int = 5, max_crowd: int = 256
+) -> DataFrame:
+    """Each wallet with a partner, and its fleet's smallest address, size and total borrowing.
 
-def find_fleets(transactions: DataFrame, seconds: int = 60, min_days: int = 5) -> DataFrame:
-    """Each wallet with a partner, and its fleet's smallest address, size and total borrowing."""
+    A cell with over ``max_crowd`` wallets counts as a rush. That affects the speed, not the result.
+    """
     reach, micros = seconds * 1_000_000, "unix_micros(ts)"
     timed = transactions.where("wallet != ''").select(
         "wallet",
@@ -69,7 +123,7 @@ def find_fleets(transactions: DataFrame, seconds: int = 60, min_days: int = 5) -
     )
     regulars = stage(totals.where(F.col("days") >= min_days).drop("days"), "regulars")
     events = look_up(timed.drop("borrowed"), regulars, ["wallet"], "inner").drop("borrowed")
-    links = _partners(stage(events, "events"), reach, min_days)
+    links = _partners(stage(events, "events"), reach, min_days, max_crowd)
 
     leaders = connected_clusters(links).frame.selectExpr("high AS wallet", "low AS fleet_id")
     members = (
