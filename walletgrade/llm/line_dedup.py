@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletgrade.llm.texts import document_key, keyed_rows
+from walletgrade.llm.texts import document_key, keyed_rows, sieved_join
 from walletgrade.operators.skew import balanced_join
 from walletgrade.storage.scratch import stage
 
@@ -149,12 +149,9 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 1
             F.sum(F.col("last_line") - F.col("first_line") + 1).alias("removed_lines"),
         )
     )
-    # Hashing the few deletions of a partition spares Spark from sorting its texts.
-    deletions = stage(deletions, "deletions").frame.hint("shuffle_hash")
     text, runs = F.col("row.text"), F.col("runs")
     return (
-        keyed_rows(docs)
-        .join(deletions, "doc", "left")
+        sieved_join(keyed_rows(docs), stage(deletions, "deletions"), "left")
         .withColumn("text", F.when(runs.isNull(), text).otherwise(_without(text, runs)))
         .select("row", "text", "removed_runs", "removed_lines")
         .fillna(0, ["removed_runs", "removed_lines"])

@@ -8,6 +8,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletgrade.functions.key_filters import split_by_keys
 from walletgrade.functions.workers import readable
 from walletgrade.session import max_group_rows
 from walletgrade.storage.scratch import Staged
@@ -48,10 +49,18 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
-def join_by_document(rows: DataFrame, findings: Staged, how: str) -> DataFrame:
-    """Join short rows about some documents by ``doc``. While they are few, no text is shuffled.
+def sieved_join(rows: DataFrame, findings: Staged, how: str) -> DataFrame:
+    """A left, left_semi or left_anti join by ``doc`` that shuffles little but the rows that match.
 
-    Beyond that they are hashed partition by partition, which spares Spark from sorting the texts.
+    The findings are hashed partition by partition, which spares Spark from sorting the texts.
     """
-    few = findings.rows <= max_group_rows(rows.sparkSession)
-    return rows.join(findings.frame.hint("broadcast" if few else "shuffle_hash"), "doc", how)
+    possible, others = split_by_keys(rows, findings.frame, ["doc"], findings.rows)
+    joined = possible.join(findings.frame.hint("shuffle_hash"), "doc", how)
+    return joined if how == "left_semi" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def join_by_document(rows: DataFrame, findings: Staged, how: str) -> DataFrame:
+    """The same join for findings of a fixed width. While they are few, no text is shuffled."""
+    if findings.rows <= max_group_rows(rows.sparkSession):
+        return rows.join(F.broadcast(findings.frame), "doc", how)
+    return sieved_join(rows, findings, how)
