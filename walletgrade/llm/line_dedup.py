@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletgrade.functions.key_filters import split_by_keys
 from walletgrade.llm.texts import document_key, keyed_rows, sieved_join
 from walletgrade.operators.skew import balanced_join
 from walletgrade.storage.scratch import stage
@@ -107,7 +108,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) ->
     positions = stage(winnow(docs, min_lines, min_chars), "fingerprints")
     counted = positions.frame.groupBy("fingerprint").count()
     shared = stage(counted.where("count > 1").select("fingerprint"), "shared")
-    joined = balanced_join(positions.frame, shared.frame, ["fingerprint"], "semi", positions.rows)
+    possible, _ = split_by_keys(positions.frame, shared.frame, ["fingerprint"], shared.rows)
+    joined = balanced_join(possible, shared.frame, ["fingerprint"], "semi", positions.rows)
     runs = stage(_extensions(joined, min_lines, min_chars), "extensions")
     positions.release()
     shared.release()
