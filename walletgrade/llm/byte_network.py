@@ -24,28 +24,35 @@ CHUNK_STRIDE = 240
 PADDING = b"\xff"
 # So many chunks pass through the filters together, which keeps the work in the processor's cache.
 _CHUNKS_AT_ONCE = 32
-# Repeats are sought up to so many bytes back, and counted over so many bytes.
+# Repeats are sought up to so many bytes back, and counted over so many, a power of two.
 _ECHO_REACH, _ECHO_SPAN = 24, 32
 
 
 def chunks_of(text: str, most: int | None = None) -> np.ndarray:
     """Rows of bytes that cover the whole text, or ``most`` of them spread evenly over it."""
-    data = np.frombuffer(text.encode().ljust(CHUNK_BYTES, PADDING), np.uint8)
+    data = text.encode().ljust(CHUNK_BYTES, PADDING)
     last = len(data) - CHUNK_BYTES
     count = -(-last // CHUNK_STRIDE) + 1
     count = min(count, most or count)
-    return sliding_window_view(data, CHUNK_BYTES)[np.arange(count) * last // max(count - 1, 1)]
+    starts = (number * last // max(count - 1, 1) for number in range(count))
+    chunks = b"".join(data[start : start + CHUNK_BYTES] for start in starts)
+    return np.frombuffer(chunks, np.uint8).reshape(count, CHUNK_BYTES)
 
 
 def echoes(chunks: np.ndarray) -> np.ndarray:
     """For each byte, the share of the latest four-byte groups that repeat one shortly before."""
-    groups = np.ascontiguousarray(sliding_window_view(chunks, 4, axis=1).view(np.uint32)[..., 0])
-    repeats = np.zeros(chunks.shape, bool)
+    # With one row per position, every shifted comparison runs over unbroken memory.
+    places = np.ascontiguousarray(chunks.T, np.uint32)
+    pairs = places[:-1] << 8 | places[1:]
+    groups = pairs[:-2] << 16 | pairs[2:]
+    repeats = np.zeros(places.shape, bool)
     for back in range(1, _ECHO_REACH + 1):
-        repeats[:, 3 + back :] |= groups[:, back:] == groups[:, :-back]
-    so_far = (repeats & (chunks != PADDING[0])).cumsum(axis=1, dtype=np.int16)
-    so_far[:, _ECHO_SPAN:] = so_far[:, _ECHO_SPAN:] - so_far[:, :-_ECHO_SPAN]
-    return so_far / np.float32(_ECHO_SPAN)
+        repeats[3 + back :] |= groups[back:] == groups[:-back]
+    counts, span = (repeats & (places != PADDING[0])).view(np.uint8), 1
+    while span < _ECHO_SPAN:
+        counts[span:] = counts[span:] + counts[:-span]
+        span *= 2
+    return counts.T / np.float32(_ECHO_SPAN)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -106,7 +113,10 @@ class ByteNetwork(NamedTuple):
         for phase in range(1, FILTER_WIDTH):
             windows = embedded[:, phase : phase + POSITIONS].reshape(shape)
             np.maximum(best, windows @ self.filters, out=best)
-        return best.max(axis=1) + self.filter_bias
+        # Folding halves onto each other is faster than reducing along a middle axis.
+        while half := best.shape[1] // 2:
+            best = np.maximum(best[:, :-half], best[:, half:])
+        return best[:, 0] + self.filter_bias
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # One product per chunk, so that rounding cannot depend on which chunks share a batch.
