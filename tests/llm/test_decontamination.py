@@ -29,6 +29,16 @@ def by_table(pattern, text):
     return best
 
 
+def passage_distance(item, text):
+    for size, stride, budget in ((50, 25, 15), (16, 4, 3)):
+        last = len(item) - size
+        starts = [start for start in range(last + 1) if start % stride == 0 or start == last]
+        distances = [by_table(item[start : start + size], text)[0] for start in starts]
+        if distances and min(distances) <= budget:
+            return min(distances)
+    return None
+
+
 def edited(text, edits, chance):
     words = text.split()
     for _ in range(edits):
@@ -53,19 +63,22 @@ def test_exactly_the_copies_within_the_budget_are_found(spark, block_words):
         text = chance.choice(ITEMS)[1]
         copy = edited(text, chance.randrange(len(text.split()) * 2 // 3), chance)
         rows.append((number, f"{prose(number, number % 20)} {copy} {prose(-number, number % 7)}"))
-    expected = set()
+    expected, in_part = set(), set()
     for item_id, item in ITEMS:
         words = item.split()
         for doc_id, text in rows:
             distance, _ = by_table(words, text.split())
             if distance <= min(int(0.3 * len(words)), len(words) // 3 - 1):
                 expected.add((doc_id, item_id, distance))
+            elif (distance := passage_distance(words, text.split())) is not None:
+                in_part.add((doc_id, item_id, distance))
 
     docs = documents(spark, rows)
     leaks = decontamination.find_leaks(docs, benchmark(spark), block_words=block_words)
 
-    assert 20 < len(expected) < 80
-    assert set(leaks.frame.select("doc.doc_id", "item_id", "distance").collect()) == expected
+    assert 20 < len(expected) < 80 and in_part
+    found = set(leaks.frame.select("doc.doc_id", "item_id", "distance").collect())
+    assert found == expected | in_part
 
 
 def test_any_passage_of_a_long_item_is_found_and_reported_once(spark):
@@ -80,10 +93,38 @@ def test_any_passage_of_a_long_item_is_found_and_reported_once(spark):
     assert sorted(leaks.select("doc.doc_id", "item_id", "item_words").collect()) == [
         *((start, 7, 50) for start in quotes),
         (1000, 7, 333),
+        (1001, 7, 16),
         (1003, 7, 50),
     ]
 
 
+@pytest.mark.parametrize("error_rate", [0.3, 0.1, 0])
+def test_any_13_words_of_any_item_are_found_and_12_are_not(spark, error_rate):
+    items = {size: [f"w{size}x{n}" for n in range(size)] for size in (14, 17, 22, 59, 100, 101)}
+    quotes = [
+        (size, words[start : start + length])
+        for size, words in items.items()
+        for length in (13, 41, 69, *[12] * (size > 17))
+        for start in range(size - length + 1)
+    ]
+    rows = [(n, " ".join([prose(n, n % 5), *quote])) for n, (_, quote) in enumerate(quotes)]
+    texts = benchmark(spark, [(size, " ".join(words)) for size, words in items.items()])
+
+    leaks = decontamination.find_leaks(documents(spark, rows), texts, error_rate).frame
+
+    expected = [(n, size) for n, (size, quote) in enumerate(quotes) if len(quote) >= 13]
+    assert sorted(leaks.select("doc.doc_id", "item_id").collect()) == expected
+
+
+def test_a_much_edited_half_of_an_item_is_found(spark):
+    item = prose("half", 100)
+    # Made up for the test: every fifth word of the quote is replaced.
+    quote = " ".join("zzz" if n % 5 == 2 else word for n, word in enumerate(item.split()[:50]))
+    docs = documents(spark, [(1, quote)])
+    leaks = decontamination.find_leaks(docs, benchmark(spark, [(7, item)]))
+    assert leaks.frame.select("item_id", "distance", "item_words").collect() == [(7, 10, 50)]
+
+
 def test_case_punctuation_and_unicode_form_do_not_matter():
     assert plain_words("«RÉSI», ｔｏ—Straße_1") == plain_words("rési to strasse 1")
     assert plain_words("東京へ、go") == [word.encode() for word in ("東", "京", "へ", "go")]

@@ -123,5 +123,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert {row.doc_id for row in packed.collect()} == {row.doc_id for row in docs.collect()}
 
 
+def test_a_quote_that_line_dedup_has_shortened_is_not_packed(spark, tmp_path):
+    item = "\n".join(prose(("line", n), words) for n, words in enumerate((15, 14, 14, 5)))
+    texts = {n: f"{prose(n, 80)} {item} {prose(-n, 80)}" for n in (1, 2)} | {3: prose(3, 80)}
+    rows = [(n, text, None, "a", len(text)) for n, text in texts.items()]
+    folder = write_corpus(spark, tmp_path, documents=rows, benchmark=[(0, item)])
+    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {3}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()

@@ -3,7 +3,7 @@
 An item that may differ by k word edits is split into k + 1 pieces. The edits cannot touch them
 all, so any true match holds one piece unchanged. Pieces are looked up exactly, and the words around
 each hit are verified with the bit-parallel edit distance of Myers (1999). Documents are scanned
-where they lie; their text is never shuffled. A long item is also sought passage by passage, since a
+where they lie; their text is never shuffled. An item is also sought passage by passage, since a
 document that quotes part of it gives that part away.
 """
 
@@ -87,7 +87,7 @@ class PieceIndex:
     def matches(self, text: str) -> list[tuple]:
         """Each item in a text: its id, least distance, length, and the word at which it ends.
 
-        An item that is not there as a whole is represented by its closest passage.
+        An item that is not there as a whole is represented by the closest of its longest passages.
         """
         words = plain_words(text)
         if self.pieces.keys().isdisjoint(_openings(words)):
@@ -100,8 +100,10 @@ class PieceIndex:
                     first = at - start
                     stretches[number].append((max(0, first - budget), first + len(wanted) + budget))
         found = defaultdict(list)
-        for number, around_hits in stretches.items():
+        for number, around_hits in sorted(stretches.items()):
             item_id, wanted, budget, origin = self.items[number]
+            if origin in found and found[origin][0][2] > len(wanted):
+                continue
             for first, last in _merged(around_hits):
                 stretch = words[first:last]
                 # Every word that the stretch lacks costs an edit, which settles most chance hits.
@@ -113,16 +115,38 @@ class PieceIndex:
         return [min(hits, key=lambda hit: (-hit[2], hit[1], hit[3])) for hits in found.values()]
 
 
-def _passages(words: list[bytes], size: int) -> list[list[bytes]]:
-    """Stretches that overlap by half and cover an item, if it is over twice their size."""
-    if len(words) <= 2 * size:
+def _passages(words: list[bytes], size: int, stride: int) -> list[list[bytes]]:
+    """Stretches that start every ``stride`` words and cover an item, if it is longer than one."""
+    if len(words) <= size:
         return []
     last = len(words) - size
-    return [words[start : start + size] for start in (*range(0, last, size // 2), last)]
+    return [words[start : start + size] for start in (*range(0, last, stride), last)]
+
+
+def _sought_parts(
+    words: list[bytes], error_rate: float, passage_words: int, quote_words: int
+) -> Iterator[tuple[list[bytes], int]]:
+    """An item, its long passages and its short ones, each with its budget of edits."""
+
+    def budget(size: int) -> int:
+        return min(int(error_rate * size), size // PIECE_WORDS - 1)
+
+    yield words, budget(len(words))
+    for passage in _passages(words, passage_words, passage_words // 2):
+        yield passage, budget(passage_words)
+    # At this stride every quote lies wholly in one passage, whose other words fit in the budget.
+    slack = budget(quote_words)
+    for passage in _passages(words, quote_words + slack, slack + 1):
+        yield passage, slack
 
 
 def _item_blocks(
-    benchmark: DataFrame, error_rate: float, min_words: int, block_words: int, passage_words: int
+    benchmark: DataFrame,
+    error_rate: float,
+    min_words: int,
+    block_words: int,
+    passage_words: int,
+    quote_words: int,
 ) -> Iterator[list[Item]]:
     """At least one block of items; one ends as soon as it holds ``block_words`` words."""
     rows = benchmark.select(F.col("item_id").cast("long"), readable("text")).distinct()
@@ -134,8 +158,7 @@ def _item_blocks(
         if held >= block_words:
             yield block
             block, held = [], 0
-        for sought in (words, *_passages(words, passage_words)):
-            budget = min(int(error_rate * len(sought)), len(sought) // PIECE_WORDS - 1)
+        for sought, budget in _sought_parts(words, error_rate, passage_words, quote_words):
             block.append(Item(item_id, sought, budget, origin))
             held += len(sought)
     yield block
@@ -159,6 +182,7 @@ def find_leaks(
     min_words: int = 5,
     block_words: int = 500_000,
     passage_words: int = 50,
+    quote_words: int = 13,
 ) -> Staged:
     """One row for each document (``doc``) and item of ``benchmark`` (``item_id``, ``text``) in it.
 
@@ -167,15 +191,16 @@ def find_leaks(
     ``min_words`` words, null and empty ones included, would occur by chance and match nothing; so
     does a null or empty document. Repeated items count once, and a null id is an id like any other.
 
-    An item of over twice ``passage_words`` words also matches where one of its passages of that
-    length does; by default any 50 consecutive words of it are caught. The benchmark is broadcast in
-    blocks of ``block_words`` words, with one scan for each.
+    An item also matches where a part of it does. Any ``quote_words`` consecutive words of any item
+    are caught, by default through passages of 16 words with up to 3 edits. Passages of
+    ``passage_words`` words, at the full error rate, catch longer quotes that are edited more.
+    Items and passages are broadcast in blocks of ``block_words`` words, with one scan for each.
     """
-    if min(min_words, passage_words) < PIECE_WORDS:
-        raise ValueError(f"min_words and passage_words must be at least {PIECE_WORDS}")
+    if min(min_words, passage_words, quote_words) < PIECE_WORDS:
+        raise ValueError(f"min_words, passage_words and quote_words must be at least {PIECE_WORDS}")
     if error_rate < 0:
         raise ValueError("error_rate must not be negative")
-    blocks = _item_blocks(benchmark, error_rate, min_words, block_words, passage_words)
+    blocks = _item_blocks(benchmark, error_rate, min_words, block_words, passage_words, quote_words)
     leaks = _scan(docs, next(blocks))
     for block in blocks:
         parts = leaks, _scan(docs, block)
