@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.made_up import in_order, plan_of, prose, with_clashes
 from walletgrade.llm import html_content
+from walletgrade.llm.html_tokens import page_tokens
 from walletgrade.session import local_frame
 
 MENU = "<ul>" + "<li><a href='/a?b>c'>Some link</a>" * 6 + "</ul>"
@@ -74,6 +75,33 @@ def test_unseen_pages_give_exactly_their_article(weights, layout):
     assert html_content.main_text(html, weights) == text
 
 
+@pytest.mark.parametrize("paragraphs", [1, 6, 20])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section>{lead}</section><section>{rest}</section></main>",
+        "<main><div class=a>{lead}</div><div class=b><div>{rest}</div></div>{reply}</main>",
+        "<div><section><div>{lead}</div></section><section><div>{rest}</div></section></div>",
+        "<section>{lead}</section><aside>{short}</aside><section>{rest}</section>",
+        "<div><div class=a>{lead}</div><div class=b>{rest}</div>{reply}</div>",
+    ],
+)
+def test_an_article_spread_over_sibling_boxes_is_whole(weights, layout, paragraphs):
+    title, lead, *rest = [prose(n, words) for n, words in enumerate((5, 60, *[50] * paragraphs))]
+    html = f"{HEAD}<body>{MENU}{layout}<div>{{short}}</div>".format(
+        lead=f"<h1>{title}</h1><p>{lead}</p>",
+        rest="".join(f"<p>{text}</p>" for text in rest),
+        reply=f"<div><b>kim</b><p>{prose('reply', 60)}</p></div>",
+        short=prose("short", 12),
+    )
+    assert html_content.main_text(html, weights) == "\n".join([title, lead, *rest])
+
+
+def test_a_page_labels_itself_by_its_markup_and_not_by_its_core():
+    tokens = page_tokens(f"<div><h1>Title</h1><p>{prose(1, 90)}</div><article>Its own</article>")
+    assert [(t.text, t.in_core) for t in tokens if t.declared] == [("Its own", False)]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

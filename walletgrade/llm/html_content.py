@@ -99,8 +99,8 @@ def fit_weights(
     """Learn the scores from about ``sample_pages`` pages, drawn evenly by the hash of their source.
 
     A page is labelled by its true main text in ``label_column``. Without that it labels itself if
-    its prose lies in an ``article`` or ``main`` element; other pages are passed over. Pages stay
-    where they are, and each task reports at most 28 rows of counts.
+    it has a single ``article`` or ``main`` element without replies in it; other pages are passed
+    over. Pages stay where they are, and each task reports at most 28 rows of counts.
     """
     drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_pages
     known_text = F.col(label_column) if label_column else F.lit(None).cast("string")

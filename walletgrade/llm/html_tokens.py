@@ -40,6 +40,8 @@ HEADER_WORDS = frozenset("header masthead topbar".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 _OUTERMOST = ("html", "body")
+# A box with up to so many loose words above its first block is signed, as a reply is.
+_BYLINE_WORDS = 8
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?"""
     r"|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)",
@@ -65,8 +67,9 @@ class Token(NamedTuple):
     """A tag or a run of words. ``size`` is the number of words, and 1 for a tag.
 
     The feature is the kind, and whether the token lies in the page's *core*: the box that holds
-    most prose. A block's edge has the text of a line break. ``declared`` says that the page itself
-    puts the token in its ``article`` or ``main`` element.
+    most prose, with the boxes beside it that continue its text. A block's edge has the text of a
+    line break. ``declared`` says that the page itself puts the token in its ``article`` or ``main``
+    element, wherever the core lies.
     """
 
     kind: str
@@ -93,7 +96,9 @@ class _Element:
     has_heading: bool = False
     texts: int = 0
     furniture: bool = False
-    in_core: bool = False
+    running_words: int = 0
+    signed: bool = False
+    has_replies: bool = False
 
 
 @functools.lru_cache(maxsize=4096)
@@ -199,7 +204,7 @@ def _looks(box: _Element) -> tuple:
     return box.parent, box.name, box.classes or box.texts == 1
 
 
-def _mark_core(elements: list[_Element], events: list[tuple]) -> _Element:
+def _find_core(elements: list[_Element], events: list[tuple]) -> tuple[_Element, _Element]:
     """Find the box with most prose of its own, and widen it to the article that it is part of."""
     for element, text, words in events:
         if text and not element.furniture and not element.linked:
@@ -212,19 +217,87 @@ def _mark_core(elements: list[_Element], events: list[tuple]) -> _Element:
         if element.texts == 1 and element.parent.box.has_heading:
             element.parent.box.prose += element.prose
     core = max(elements, key=_claim_to_be_core)
-    if core.parent and core.name not in ("article", "main") and not core.has_title:
+    _count_running_words(elements, events)
+    titled = core.has_title or _widened(core, elements)[0].has_title
+    if core.parent and core.name not in ("article", "main") and not titled:
         # Boxes that look alike are parts of one text.
         twins = sum(other.prose > 0 and _looks(other) == _looks(core) for other in elements)
         if twins > 1 and (core.classes or core.name == "section" or core.texts == 1):
             core = core.parent
-    article, wider = core, ("article",) if core.has_title else ("article", "main")
+    article, wider = core, ("article",) if titled else ("article", "main")
     while article and article.name not in wider:
         article = article.parent
-    core = article or core
-    core.in_core = True
+    return _widened(article or core, elements)
+
+
+def _count_running_words(elements: list[_Element], events: list[tuple]) -> None:
+    """Count each element's words outside furniture, links, headings and replies."""
+    loose, begun = defaultdict(int), set()
+    for element, text, words in events:
+        if text is None or not words or element.furniture:
+            continue
+        box = element.box
+        if element.block is box:
+            loose[box] += words
+        elif box not in begun:
+            begun.add(box)
+            box.signed = box.name == "div" and not box.hint and 0 < loose[box] <= _BYLINE_WORDS
+        if not element.linked and element.block.name not in HEADINGS:
+            element.running_words += words
+    for element in reversed(elements[1:]):
+        reply = element.signed and not element.has_heading
+        element.running_words *= not reply
+        element.parent.running_words += element.running_words
+        element.parent.has_replies |= reply or element.has_replies
+
+
+def _continues(other: _Element, part: _Element) -> bool:
+    """Whether an element carries on the text of its sibling, or begins it."""
+    hinted = other.name != "article" and "content" in (other.hint, other.parent.hint)
+    named = hinted or other.name == "section"
+    alike = bool(part.classes or part.texts == 1) and _looks(other) == _looks(part)
+    heads = other.has_title and not part.has_title and other.parent.name not in _OUTERMOST
+    return named or alike or heads or 2 * other.running_words >= part.running_words > 0
+
+
+def _widened(core: _Element, elements: list[_Element]) -> tuple[_Element, _Element]:
+    """The first and last of the siblings over which the text of a box is spread."""
+    children = defaultdict(list)
     for element in elements[1:]:
-        element.in_core |= element.parent.in_core
-    return core
+        children[element.parent].append(element)
+    first = last = part = main = core
+    while main and main.name != "main":
+        main = main.parent
+    while part.parent and part.name not in ("article", "main"):
+        texts = [other for other in children[part.parent] if other is part or other.running_words]
+        parts = [other for other in texts if other is part or main or _continues(other, part)]
+        if len(parts) > 1:
+            first, last = parts[0], parts[-1]
+        if (parts[0], parts[-1]) != (texts[0], texts[-1]):
+            break
+        part = part.parent
+        # Words may also stand loose between the boxes.
+        if main and part.running_words > sum(other.running_words for other in texts):
+            first = last = part
+    return first, last
+
+
+def _declared(elements: list[_Element]) -> _Element | None:
+    """The page's only ``article``, or else its only ``main``, unless replies are mixed into it."""
+    for name in ("article", "main"):
+        named = [element for element in elements if element.name == name and element.running_words]
+        if len(named) == 1 and not named[0].has_replies:
+            return named[0]
+    return None
+
+
+def _inside(first: _Element, last: _Element, events: list[tuple]) -> range:
+    """The events between the start tag of one element and the end tag of another."""
+    opens, closes = (
+        [at for at, (element, text, _) in enumerate(events) if element is edge and text is None]
+        for edge in (first, last)
+    )
+    return range(opens[0] + 1 if opens else 0, closes[1] if closes[1:] else len(events))
 
 
 def _family(name: str) -> str:
@@ -239,18 +312,18 @@ def page_tokens(html: str) -> list[Token]:
     """All tokens of a page, in order."""
     elements, events = _nest(html)
     _mark_furniture(elements)
-    core = _mark_core(elements, events)
-    declares, tokens = core.name in ("article", "main"), []
-    for element, text, size in events:
+    core = _find_core(elements, events)
+    in_core, article = _inside(*core, events), _declared(elements)
+    declared, tokens = _inside(article, article, events) if article else (), []
+    for at, (element, text, size) in enumerate(events):
         if element.furniture and (text is not None or element.parent.furniture):
             continue
-        in_core = element.in_core
         if text is not None:
             kind = "link_words" if element.linked else f"{_family(element.block.name)}_words"
         else:
             text = "\n" * (element.name in BLOCKS)
-            in_core &= element is not core
             kind = "furniture" if element.furniture else _family(element.name)
-            kind = "article_tag" if element is core and declares else f"{kind}_tag"
-        tokens.append(Token(kind, in_core, size, text, declares and in_core))
+            bounds_text = element in (*core, article) and element.name in ("article", "main")
+            kind = "article_tag" if bounds_text else f"{kind}_tag"
+        tokens.append(Token(kind, at in in_core, size, text, at in declared))
     return tokens
