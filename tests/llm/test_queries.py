@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.made_up import odd_rows, prose, with_clashes
-from walletgrade.llm import queries, queries_sql, tokens
+from walletgrade.llm import queries, queries_sql, stages, tokens
 from walletgrade.llm.simhash import simhash
 from walletgrade.llm.tables import SCHEMAS, read_table
 from walletgrade.session import local_frame
@@ -47,6 +47,23 @@ def test_line_dedup_matches_its_sql(spark, sample_dir):
     assert sorted(queries.deduplicated_lines(spark, sample_dir).collect()) == sorted(expected)
 
 
+def test_later_copies_of_boilerplate_go_and_chance_repeats_stay(spark, tmp_path):
+    # Made up for the test: each line, how many documents have it, and whether it is boilerplate.
+    lines = [("Follow us for more news", 10, True), ("Home", 12, True)]
+    lines += [("It rained all day long.", 9, False), ("Yes.", 11, False)]
+    copies = [(line, goes and n > 0) for line, docs, goes in lines for n in range(docs)]
+    texts = {n: f"start {n}\nend {n}" for n in range(1200)}
+    expected = dict(texts)
+    for n, (line, goes) in enumerate(copies):
+        texts[n] = f"start {n}\n{line}\nend {n}"
+        expected[n] = expected[n] if goes else texts[n]
+    rows = [(n, text, None, "a", len(text)) for n, text in texts.items()]
+    folder = write_corpus(spark, tmp_path, documents=rows)
+    staged = stages.remove_repeated_lines(spark, read_table(spark, folder, "documents"), folder)
+    for found in (queries.deduplicated_lines(spark, folder), staged):
+        assert dict(found.select("doc_id", "text").collect()) == expected
+
+
 def test_near_duplicates_are_named_by_hex_fingerprints(spark, sample_dir, texts):
     first_copy = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
     for doc_id, fingerprint, component_id in queries.near_duplicates(spark, sample_dir).collect():

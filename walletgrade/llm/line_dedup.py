@@ -7,7 +7,8 @@ fingerprint at the same place, and no repeat is missed.
 
 Positions that share a fingerprint are extended in both directions and grouped by what they reach,
 instead of being compared in pairs, so a line in a third of all documents costs no more than its
-occurrences. Everything runs in Spark's own functions.
+occurrences. A single line too short to count can still be *boilerplate*, which shows in the number
+of documents that have it. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from walletgrade.llm.texts import document_key, keyed_rows, sieved_join
 from walletgrade.operators.skew import balanced_join
 from walletgrade.storage.scratch import stage
 
+# Lines shorter than this recur by chance, so they are boilerplate only in a share of all rows.
+CHANCE_CHARS = 20
+BOILERPLATE_PERCENT = 1
+
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """The ``lines`` of each document that are not blank, as their number, hash and length."""
@@ -79,6 +84,25 @@ def _extensions(positions: DataFrame, min_lines: int, min_chars: int) -> DataFra
     )
 
 
+def _boilerplate(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """Every copy of the short lines that many documents have, as a match with its ``origin``."""
+    placed = _hashed_lines(docs).select("doc", F.posexplode("lines").alias("start", "line"))
+    short = placed.select("doc", "start", "line.*").where(F.col("chars") < min_chars)
+    lines = stage(short.withColumnRenamed("hash", "content"), "short_lines")
+    counted = (
+        lines.frame.groupBy("content", "chars", "doc")
+        .agg(F.min("start").alias("start"))
+        .groupBy("content", "chars")
+        .agg(F.min(F.struct("doc", "start")).alias("origin"), F.count("*").alias("docs"))
+        .where(F.col("docs") >= min_docs)
+        .where(f"chars >= {CHANCE_CHARS} OR 100 * docs >= {BOILERPLATE_PERCENT * docs.count()}")
+    )
+    common = stage(counted.select("content", "origin"), "boilerplate")
+    return balanced_join(lines.frame, common.frame, ["content"], "inner", lines.rows).selectExpr(
+        "doc", "start", "start + 1 AS end", "number AS first_line", "number AS last_line", "origin"
+    )
+
+
 def _maximal_runs(matches: DataFrame) -> DataFrame:
     """Chain each document's matches that overlap or touch."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
@@ -96,12 +120,17 @@ def _maximal_runs(matches: DataFrame) -> DataFrame:
     )
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 100, boilerplate_docs: int | None = None
+) -> DataFrame:
     """The stretches of each ``doc`` that repeat earlier text, from ``first_line`` to ``last_line``.
 
     A line is covered exactly if it lies in a run that counts and that also starts earlier, in a
     document with a smaller id or higher up in its own. Lines are compared by a 64-bit hash, without
     the spaces, tabs and carriage returns at their ends. Blank lines are passed over.
+
+    With ``boilerplate_docs``, a single line also counts if at least so many documents have it. If
+    it has under 20 characters, they must also make up 1% of all rows.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be positive")
@@ -119,6 +148,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) ->
     origins = runs.frame.groupBy("content").agg(F.min(here).alias("origin"), copies)
     repeated = stage(origins.where("copies > 1").drop("copies"), "origins")
     matches = balanced_join(runs.frame, repeated.frame, ["content"], "inner", runs.rows)
+    if boilerplate_docs is not None:
+        single = _boilerplate(docs, min_chars, boilerplate_docs)
+        matches = matches.select(*single.columns).union(single)
     return _maximal_runs(matches.where(here > F.col("origin")))
 
 
@@ -134,7 +166,9 @@ def _without(text: Column, runs: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n")), between_runs)[0]
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 100, boilerplate_docs: int | None = None
+) -> DataFrame:
     """Every input ``row`` with its remaining ``text``, ``removed_runs`` and ``removed_lines``.
 
     The first copy of every line stays; blank lines go only from between two deleted lines. A null
@@ -143,7 +177,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 1
     texts under one id are ordered by their hash.
     """
     deletions = (
-        repeated_runs(docs, min_lines, min_chars)
+        repeated_runs(docs, min_lines, min_chars, boilerplate_docs)
         .groupBy("doc")
         .agg(
             F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("runs"),

@@ -17,6 +17,8 @@ from walletgrade.llm.tables import read_table
 
 # Losing a good document costs more than keeping a poor one, so the bar is below one half.
 MIN_QUALITY = 0.3
+# A few copies of one document share a line; this many documents make it boilerplate.
+BOILERPLATE_DOCS = 10
 
 
 def held_out() -> Column:
@@ -39,9 +41,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that the corpus has already had."""
+    """Every document without the runs of lines and the boilerplate that the corpus has already had."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return delete_repeated_runs(docs).select("row.doc_id", "text", "removed_runs", "removed_lines")
+    remaining = delete_repeated_runs(docs, boilerplate_docs=BOILERPLATE_DOCS)
+    return remaining.select("row.doc_id", "text", "removed_runs", "removed_lines")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,13 @@ runs AS (
         WINDOW ahead AS (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
     ), unnest(range(1, len(contents) + 1)) AS sizes(size)),
+boilerplate AS (
+    SELECT content, count(DISTINCT doc_id) AS docs FROM filled GROUP BY content
+    HAVING docs >= 10
+        AND (length(content) >= 20 OR 100 * docs >= (SELECT count(*) FROM documents))),
 repeats AS MATERIALIZED (
     SELECT * FROM runs WHERE size = 3 OR length(array_to_string(run, '')) >= 100
+        OR size = 1 AND run[1] IN (SELECT content FROM boilerplate)
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1),
 covered AS (
     SELECT *, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS stretch

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from walletgrade.llm.decontamination import drop_contaminated, find_leaks
 from walletgrade.llm.line_dedup import delete_repeated_runs
 from walletgrade.llm.packing import pack_documents
-from walletgrade.llm.queries import MIN_QUALITY, learned_quality
+from walletgrade.llm.queries import BOILERPLATE_DOCS, MIN_QUALITY, learned_quality
 from walletgrade.llm.simhash import drop_near_duplicates
 from walletgrade.llm.tables import read_table
 from walletgrade.storage.scratch import scratch_folder, scratch_scope
@@ -29,12 +29,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and recount ``n_chars``. A document that loses all goes too."""
+    """Delete repeated runs and boilerplate, and recount ``n_chars``. Emptied documents go too."""
     changed, row = F.col("removed_runs") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         recounted = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", recounted)
-    remaining = delete_repeated_runs(docs).where(~changed | F.col("text").rlike(r"\S"))
+    shortened = delete_repeated_runs(docs, boilerplate_docs=BOILERPLATE_DOCS)
+    remaining = shortened.where(~changed | F.col("text").rlike(r"\S"))
     return remaining.select(row.alias("row")).select("row.*")
 
 
