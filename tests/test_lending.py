@@ -119,6 +119,42 @@ def test_neighbours_are_exact_across_many_cells(splitting_spark, targets):
         assert found[tuple(point)] == pytest.approx(nearest)
 
 
+def numbered_points(spark, points, name):
+    rows = [(f"{number:05d}", number, point.tolist()) for number, point in enumerate(points)]
+    return local_frame(spark, rows, f"{name} string, {name}_no long, point array<double>")
+
+
+def test_points_far_from_all_targets_do_not_visit_every_cell(spark):
+    chance = np.random.default_rng(1)
+    targets, points = chance.random((4000, 4)) * [1, 1, 1, 0], chance.random((1000, 4))
+    points[:, 3] += 2
+    sides = numbered_points(spark, points, "query"), numbered_points(spark, targets, "target")
+    before, found = rows_shuffled(spark), defaultdict(list)
+
+    for row in nearest_targets(*sides, 5, cell_rows=50).collect():
+        found[tuple(row.point)].append(row.distance)
+
+    assert rows_shuffled(spark) - before < 40_000
+    for point in points:
+        nearest = np.sort(np.linalg.norm(targets - point, axis=1))[:5]
+        assert sorted(found[tuple(point)]) == pytest.approx(nearest, abs=1e-12)
+
+
+@pytest.mark.parametrize("cell_rows", [100, 10_000])
+def test_every_row_gets_its_neighbours_with_ties_in_order_of_name(splitting_spark, cell_rows):
+    targets, points = np.split(np.random.default_rng(2).integers(0, 8, (3600, 4)) / 8, [3000])
+    points[::10] = targets[::100] = 0.5
+    asking = numbered_points(splitting_spark, points, "query")
+    offered = numbered_points(splitting_spark, targets, "target")
+
+    found = nearest_targets(asking, offered, 5, cell_rows, ["query_no"], ["target_no"]).toPandas()
+
+    found = found.sort_values(["query_no", "place"])
+    distances = np.linalg.norm(points[:, None] - targets, axis=2)
+    assert list(found.target_no) == list(distances.argsort(kind="stable")[:, :5].ravel())
+    assert list(found.distance) == list(np.sort(distances)[:, :5].ravel())
+
+
 def test_every_untested_wallet_gets_its_ten_nearest_borrowers(spark, sample_dir):
     wallets = add_scores(population(spark, sample_dir).scaled()).toPandas().set_index("wallet")
     borrows = wallets.raw_borrows_usd >= 1e-9

@@ -1,29 +1,31 @@
 """An exact nearest-neighbour join of two tables of points with few dimensions.
 
 Space is cut into cells of about equally many targets. Each query first searches its own cell, which
-bounds the distance of its last neighbour, and then only the other cells within that distance.
+bounds the distance of its last neighbour, and then only the other cells whose targets' bounding box
+is within that distance. Inside a cell, a query is compared only with the targets around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletgrade.functions.workers import map_batches
-from walletgrade.operators.skew import find_hot_keys, salt_hot_keys
+from walletgrade.operators.skew import balanced_join, find_hot_keys, salt_hot_keys
 from walletgrade.storage.scratch import Staged, stage
 
 # The cuts are chosen on a sample of about so many targets. They affect the speed, not the result.
 SAMPLE_POINTS = 200_000
-_DISTANCES_AT_ONCE = 500_000
+_DISTANCES_AT_ONCE = 100_000
+# Bounds on squared distances are widened by this share, so that rounding never loses a target.
+_SLACK = 1e-12
 
 
 class _Cut(NamedTuple):
@@ -33,92 +35,190 @@ class _Cut(NamedTuple):
     high: _Cut | int
 
 
+class _Box(NamedTuple):
+    lowest: np.ndarray
+    highest: np.ndarray
+    inside: tuple[_Box, _Box] | int
+
+
 def _grow(points: np.ndarray, fewest: int, numbers: Iterator[int]) -> _Cut | int:
     """Halve along the widest axis that leaves ``fewest`` points on both sides; number the cells."""
     for axis in np.argsort(-points.var(axis=0)) if len(points) >= 2 * fewest else ():
-        low = points[:, axis] <= (at := np.median(points[:, axis]))
-        if fewest <= low.sum() <= len(points) - fewest:
-            return _Cut(axis, at, *(_grow(points[side], fewest, numbers) for side in (low, ~low)))
+        middle = np.median(points[:, axis])
+        for at in (middle, np.nextafter(middle, -np.inf)):
+            low = points[:, axis] <= at
+            if fewest <= low.sum() <= len(points) - fewest:
+                halves = (_grow(points[side], fewest, numbers) for side in (low, ~low))
+                return _Cut(axis, at, *halves)
     return next(numbers)
 
 
+def _enclose(cuts: _Cut, placed: DataFrame, axes: int) -> _Box:
+    """The bounding boxes of all targets, nested like the cells. The sample bounds their number."""
+    corners = (F.array(*(end(placed.point[i]) for i in range(axes))) for end in (F.min, F.max))
+    of_cell = {cell: np.array(box) for cell, *box in placed.groupBy("cell").agg(*corners).collect()}
+
+    def box(node: _Cut | int) -> _Box:
+        if isinstance(node, int):
+            return _Box(*of_cell[node], node)
+        a, b = box(node.low), box(node.high)
+        return _Box(np.minimum(a.lowest, b.lowest), np.maximum(a.highest, b.highest), (a, b))
+
+    return box(cuts)
+
+
 def _visits(
-    node: _Cut | int, points: np.ndarray, reach: np.ndarray, rows: np.ndarray, gaps: np.ndarray
+    node: _Cut | _Box | int, points: np.ndarray, reach: np.ndarray, rows: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell with the rows inside it or nearer than their reach; ``gaps`` are squared."""
+    """Each cell with its rows: under cuts those inside it, under boxes those within reach of it."""
     if isinstance(node, int):
         yield node, rows
-        return
-    offsets = points[rows, node.axis] - node.at
-    for child, inside in ((node.low, offsets <= 0), (node.high, offsets > 0)):
-        widened = gaps.copy()
-        widened[~inside, node.axis] = offsets[~inside] ** 2
-        if (goes := inside | (widened.sum(axis=1) < reach[rows] ** 2)).any():
-            yield from _visits(child, points, reach, rows[goes], widened[goes])
+    elif isinstance(node, _Cut):
+        low = points[rows, node.axis] <= node.at
+        for child, inside in ((node.low, low), (node.high, ~low)):
+            if inside.any():
+                yield from _visits(child, points, reach, rows[inside])
+    else:
+        gaps = (ours := points[rows]) - ours.clip(node.lowest, node.highest)
+        if (near := _squares(gaps.T) <= reach[rows] ** 2 * (1 + _SLACK)).any():
+            for child in node.inside if isinstance(node.inside, tuple) else [node.inside]:
+                yield from _visits(child, points, reach, rows[near])
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(rows["point"]).to_numpy().reshape(len(rows), -1)
 
 
-def _route(rows: DataFrame, cuts: Broadcast) -> DataFrame:
-    """Each row once for every ``cell`` within ``reach`` of its ``point``."""
+def _squares(columns: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", columns, columns)
+
+
+def _route(rows: DataFrame, cells: _Cut | _Box | int) -> DataFrame:
+    """Each row once for every ``cell`` that it visits with its ``point`` and ``reach``."""
+    tree = rows.sparkSession.sparkContext.broadcast(cells)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points, reach = _matrix(batch), batch["reach"].to_numpy()
-            start = np.arange(len(batch)), np.zeros_like(points)
-            cells, members = zip(*_visits(cuts.value, points, reach, *start), strict=True)
-            cells = np.repeat(cells, list(map(len, members)))
-            yield batch.take(np.concatenate(members)).append_column("cell", pa.array(cells))
+            numbers, members = zip(*_visits(tree.value, points, reach, np.arange(len(batch))))
+            numbers = np.repeat(numbers, list(map(len, members)))
+            yield batch.take(np.concatenate(members)).append_column("cell", pa.array(numbers))
 
     return map_batches(rows, route, f"{rows.schema.toNullable().toDDL()}, cell long")
 
 
+def _blocks(
+    ours: np.ndarray, reach: np.ndarray, theirs: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small groups of close queries, each with the targets that any of them could choose.
+
+    Points are columns. A group is halved again and again, and each time drops the targets that are
+    farther from its box than its reach, or than ``k`` others are from the box's farthest corner.
+    """
+    waiting = [(np.arange(ours.shape[1]), np.arange(theirs.shape[1]))]
+    while waiting:
+        rows, rivals = waiting.pop()
+        group, offered = ours.take(rows, axis=1), theirs.take(rivals, axis=1)
+        below, above = group.min(axis=1)[:, None] - offered, offered - group.max(axis=1)[:, None]
+        limit = reach[rows].max() ** 2
+        if len(rivals) > k:
+            limit = min(limit, np.partition(_squares(np.minimum(below, above)), k - 1)[k - 1])
+        gaps = np.maximum(np.maximum(below, above, out=below), 0, out=below)
+        rivals = rivals[_squares(gaps) <= limit * (1 + _SLACK)]
+        if len(rows) > 1 and len(rows) * len(rivals) > _DISTANCES_AT_ONCE:
+            rows = rows[np.argsort(group[group.var(axis=1).argmax()])]
+            waiting += [(half, rivals) for half in np.array_split(rows, 2)]
+        elif len(rivals):
+            yield rows, rivals
+
+
+def _closest(
+    ours: np.ndarray, reach: np.ndarray, theirs: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, target and distance of each query's ``k`` nearest within reach; the first wins ties.
+
+    A matrix product makes a shortlist, whose distances are then taken without its rounding.
+    """
+    a, b = ours - ours[:, :1], theirs - ours[:, :1]
+    own, other = _squares(a), _squares(b)
+    rough = np.vstack([-2 * a, np.ones_like(own)]).T @ np.vstack([b, other])
+    limit = reach**2 - own
+    if len(other) > k:
+        limit = np.minimum(limit, np.partition(rough, k - 1)[:, k - 1])
+    limit += _SLACK * (own + other.max())
+    rows, rivals = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(other))
+    distances = np.sqrt(sum((x[rows] - y[rivals]) ** 2 for x, y in zip(ours, theirs)))
+    best = np.lexsort((distances, rows))[np.arange(len(rows)) - rows.searchsorted(rows) < k]
+    best = best[distances[best] <= reach[rows[best]]]
+    return rows[best], rivals[best], distances[best]
+
+
 def _search(queries: Staged, targets: DataFrame, k: int) -> DataFrame:
-    """For each query in a cell, the ``k`` nearest targets of that cell."""
+    """For each query in a cell, the list of that cell's ``k`` ``nearest`` targets within reach."""
+    described = targets.drop("point", "reach", "cell").schema.toNullable()
 
     def nearest(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        taken = min(k, len(offered)) if len(asking) else 0
-        chosen, distances = np.zeros((len(asking), taken), int), np.zeros((len(asking), taken))
-        if taken:
-            ours, theirs = _matrix(asking), _matrix(offered)
-            step = max(1, _DISTANCES_AT_ONCE // len(theirs))
-            for block in (slice(start, start + step) for start in range(0, len(ours), step)):
-                squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(ours[block].T, theirs.T))
-                chosen[block] = np.argpartition(squares, taken - 1)[:, :taken]
-                distances[block] = np.sqrt(np.take_along_axis(squares, chosen[block], axis=1))
-        found = asking.select(["point", "cell"]).take(np.repeat(np.arange(len(asking)), taken))
-        found = found.append_column("target", offered["target"].take(chosen.ravel()))
-        return found.append_column("distance", pa.array(distances.ravel()))
+        offered = offered.sort_by("target")
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        if len(asking) and len(offered):
+            ours, theirs = _matrix(asking).T.copy(), _matrix(offered).T.copy()
+            reach = asking["reach"].to_numpy()
+            for rows, rivals in _blocks(ours, reach, theirs, k):
+                block = ours.take(rows, axis=1), reach[rows], theirs.take(rivals, axis=1)
+                row, rival, distance = _closest(*block, k)
+                found.append((rows[row], rivals[rival], distance))
+        rows, chosen, distances = map(np.concatenate, zip(*found))
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        facts = (offered[name].take(chosen).combine_chunks() for name in described.names)
+        pairs = pa.StructArray.from_arrays([distances, *facts], ["distance", *described.names])
+        lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), pairs)
+        return asking.select(["point", "cell"]).take(rows[starts]).append_column("nearest", lists)
 
     sides, keys = (queries.frame, targets), ["cell"]
     if hot := find_hot_keys(queries.frame, keys, queries.rows):
         sides, keys = salt_hot_keys(*sides, keys, hot, "salt"), ["cell", "salt"]
     asking, offered = (side.groupBy(*keys) for side in sides)
-    schema = "point array<double>, cell long, target string, distance double"
+    pair = f"struct<distance double, {described.toDDL()}>"
+    schema = f"point array<double>, cell long, nearest array<{pair}>"
     return asking.cogroup(offered).applyInArrow(nearest, schema)
 
 
 def nearest_targets(
-    points: DataFrame, targets: DataFrame, k: int, cell_rows: int = 1000
+    points: DataFrame,
+    targets: DataFrame,
+    k: int,
+    cell_rows: int = 10_000,
+    of_points: Sequence[str] = (),
+    of_targets: Sequence[str] = (),
 ) -> DataFrame:
-    """For each distinct ``point``, ``k`` nearest ``target``s with ``place`` and ``distance``."""
+    """For each distinct ``point``, ``k`` nearest ``target``s with ``place`` and ``distance``.
+
+    Of targets at the same distance, the one that sorts first comes first. Each brings its columns
+    ``of_targets``. With ``of_points``, every row of ``points`` is answered and keeps those columns.
+    Both spare the caller a join of ``k`` rows for each point.
+    """
     # Of targets at one point only k can ever be chosen, so even a huge tie leaves its cell small.
     at_point = F.row_number().over(Window.partitionBy("point").orderBy("target"))
     useful = targets.withColumn("copy", at_point).where(F.col("copy") <= k)
-    useful = stage(useful.selectExpr("target", "point", "0D AS reach"), "targets")
+    useful = stage(useful.selectExpr("target", *of_targets, "point", "0D AS reach"), "targets")
     drawn = F.pmod(F.xxhash64("target"), F.lit(max(useful.rows, 1))) < SAMPLE_POINTS
     sample = useful.frame.where(drawn).select("point").toArrow()
     fewest = max(k, cell_rows * len(sample) // max(useful.rows, 1))
     cuts = _grow(_matrix(sample), fewest, count()) if useful.rows else 0
-    cuts = points.sparkSession.sparkContext.broadcast(cuts)
     placed = stage(_route(useful.frame, cuts), "placed").frame
 
-    at_home = _route(points.select("point").distinct().withColumn("reach", F.lit(0.0)), cuts)
-    near = stage(_search(stage(at_home, "queries"), placed, k), "near").frame
-    bounds = near.groupBy("point").agg(F.expr("max(distance) reach"), F.expr("max(cell) home"))
-    abroad = stage(_route(bounds, cuts).where("cell != home"), "queries")
-    place = F.row_number().over(Window.partitionBy("point").orderBy("distance", "target"))
-    found = near.union(_search(abroad, placed, k)).withColumn("place", place)
-    return found.where(F.col("place") <= k).drop("cell")
+    asking = points.select("point").distinct().withColumn("reach", F.lit(float("inf")))
+    found = stage(_search(stage(_route(asking, cuts), "queries"), placed, k), "near").frame
+    if isinstance(cuts, _Cut):
+        boxes = _enclose(cuts, placed, _matrix(sample).shape[1])
+        bounds = found.selectExpr("point", "array_max(nearest.distance) AS reach", "cell AS home")
+        abroad = stage(_route(bounds, boxes).where("cell != home"), "queries")
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k)
+        found = found.union(_search(abroad, placed, k))
+        found = found.groupBy("point").agg(best.alias("nearest"))
+    if of_points:
+        asking = points.select(*of_points, "point")
+        found = balanced_join(asking, found, ["point"], "inner", asking.count())
+    return found.select("*", F.posexplode("nearest").alias("before", "pair")).selectExpr(
+        *of_points, "point", "pair.*", "before + 1 AS place"
+    )

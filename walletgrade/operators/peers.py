@@ -9,7 +9,6 @@ from walletgrade.operators.features import EPSILON
 from walletgrade.operators.neighbours import nearest_targets
 from walletgrade.operators.population import Population
 from walletgrade.operators.scoring import add_scores
-from walletgrade.operators.skew import balanced_join
 from walletgrade.scorecard import MODEL_FEATURES
 from walletgrade.storage.scratch import stage
 
@@ -30,12 +29,8 @@ def comparable_borrowers(population: Population, k: int = 10) -> DataFrame:
     wallets = stage(wallets, "points")
     borrowers = wallets.frame.where("borrows").withColumnRenamed("wallet", "target")
     untested = wallets.frame.where("NOT borrows").select("wallet", "point")
-    found = stage(nearest_targets(untested, borrowers, k), "peers")
-    peers = balanced_join(found.frame, borrowers.drop("point"), ["target"], "inner", found.rows)
-    return balanced_join(untested, peers, ["point"], "inner", wallets.rows).selectExpr(
-        "wallet",
-        "bigint(place) AS place",
-        "target AS peer",
-        "distance",
-        *(f"peer_{name}" for name in _OUTCOMES),
+    outcomes = [f"peer_{name}" for name in _OUTCOMES]
+    found = nearest_targets(untested, borrowers, k, of_points=["wallet"], of_targets=outcomes)
+    return found.selectExpr(
+        "wallet", "bigint(place) AS place", "target AS peer", "distance", *outcomes
     )
