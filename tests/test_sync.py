@@ -6,9 +6,11 @@ import json
 
 import pytest
 
+from tests.reads import rows_shuffled
 from tests.stops import Stopped, stop_before_publishing
 from walletgrade.plans import sync
 from walletgrade.plans.incremental import transaction_table
+from walletgrade.session import MAX_GROUP_ROWS
 
 
 def export(**times):
@@ -55,3 +57,36 @@ def test_the_table_follows_the_folder_even_after_a_stop(spark, tmp_path, table):
         "notes.txt": "ignored",
         "bad.json": "rejected",
     }
+
+
+def test_a_large_run_shuffles_each_event_only_a_few_times(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    session.conf.set(MAX_GROUP_ROWS, "500")
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+
+    def deliver(name, numbers, time):
+        (folder / name).write_text(export(**{f"h{number}": time for number in numbers}))
+
+    def run():
+        before = rows_shuffled(spark)
+        changes = sync.run_folder_sync(session, str(folder), output)
+        return rows_shuffled(spark) - before, dict(changes.groupBy("change_type").count().collect())
+
+    deliver("going.json", range(10_000), 2)
+    deliver("staying.json", range(9_900, 20_000), 3)
+    shuffled, changes = run()
+    assert changes == {"insert": 20_000}
+    assert shuffled < 90_000
+
+    (folder / "going.json").unlink()
+    deliver("earlier.json", range(19_950, 30_000), 1)
+    deliver("later.json", range(15_000, 15_100), 4)
+    shuffled, changes = run()
+    assert changes == {"insert": 10_000, "update": 150, "delete": 9_900}
+    assert shuffled < 170_000
+
+    assert run()[1] == {}
+    stored = transaction_table(session, output).read().groupBy("file_name").count()
+    assert dict(stored.collect()) == {"staying.json": 10_050, "earlier.json": 10_050}

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletgrade.functions.key_filters import split_by_keys
 from walletgrade.operators.cleaning import HASH_KEY, TRANSACTION_COLUMNS, first_per_key
 from walletgrade.operators.documents import EXPORT_ORDER, IS_EXPORT, check_epoch_unit
 from walletgrade.plans.incremental import transaction_table
 from walletgrade.plans.loading import ExportLoad
-from walletgrade.session import local_frame
+from walletgrade.session import local_frame, max_group_rows
 from walletgrade.sources.exports import Exports, list_exports, read_chosen
 from walletgrade.storage.scratch import scratch_scope, stage
 from walletgrade.storage.tables import KeyedTable, Table
@@ -83,8 +84,7 @@ def _take_files(candidates: KeyedTable, source: Exports, output: str, epoch_unit
     if files.measures["stale"]:
         stale = stage(files.frame.where(is_stale).select("file_name"), "stale").frame
         outdated = candidates.read(lambda rows: rows.join(stale, "file_name", "left_semi"))
-    outdated = stage(outdated.select(*_CANDIDATE_KEY), "outdated").frame
-    candidates.merge(candidates.compare(load.transactions.frame, matching=outdated), run_no)
+    candidates.exchange(outdated, load.transactions.frame, run_no)
 
 
 def _elect(candidates: KeyedTable, output: str) -> None:
@@ -92,18 +92,56 @@ def _elect(candidates: KeyedTable, output: str) -> None:
     spark, run_no = candidates.spark, candidates.last_batch
     transactions, log = transaction_table(spark, output), change_log(spark, output)
     if not transactions.has_batch(run_no):
-        touched = stage(candidates.last_changes().select(*HASH_KEY).distinct(), "touched").frame
-        rivals = candidates.read(lambda rows: rows.join(touched, "tx_hash", "left_semi"), touched)
-        winners = first_per_key(rivals, HASH_KEY, EXPORT_ORDER, _COLUMNS)
-        pairs = transactions.compare(winners, matching=touched)
-        transactions.merge(pairs.where("NOT before <=> after"), run_no)
-    if not log.has_batch(run_no):
-        kind = "CASE WHEN count(*) = 2 THEN 'update' WHEN min(change) = 'add' THEN 'insert' END"
-        changes = first_per_key(
-            transactions.last_changes(),
+        # One shuffle elects the winners, pairs them with the stored rows and lays out the table.
+        # A hash has at most one candidate for each file, however often it is repeated.
+        row = f"struct({', '.join(_COLUMNS)})"
+        pairs = first_per_key(
+            transactions.in_ranges(_rivals(candidates, transactions)),
             HASH_KEY,
-            ["change"],
-            ["file_name", *TRANSACTION_COLUMNS],
-            change_type=f"coalesce({kind}, 'delete')",
-        )
+            ["stored", *EXPORT_ORDER],
+            ["stored", *_COLUMNS],
+            before=f"max(if(stored, {row}, NULL))",
+        ).selectExpr("before", f"if(stored, NULL, {row}) AS after")
+        transactions.merge(pairs.where("NOT before <=> after"), run_no, ranged=True)
+    if not log.has_batch(run_no):
+        changes = _net_changes(transactions.last_changes())
         log.append(changes.withColumn("run_no", F.lit(run_no).cast("long")), run_no)
+
+
+def _rivals(candidates: KeyedTable, transactions: KeyedTable) -> DataFrame:
+    """For each hash that the latest run touched, its candidates and its ``stored`` transaction."""
+    changes = candidates.last_changes()
+    touched = changes.select(*HASH_KEY)
+    if transactions.exists() and touched.count() <= max_group_rows(candidates.spark):
+        touched = stage(touched.distinct(), "touched").frame
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "tx_hash", "left_semi")
+
+    rivals = changes.where("change = 'add'").drop("change")
+    if len(candidates.folders) > 1:
+        # A file's candidates go together, so its name drops them before they reach a shuffle.
+        stale = stage(changes.where("change = 'retract'").select("file_name").distinct(), "stale")
+        earlier = candidates.read(
+            lambda rows: of_touched(rows.join(stale.frame, "file_name", "left_anti")),
+            touched,
+            latest=False,
+        )
+        rivals = rivals.unionByName(earlier)
+    rivals = rivals.selectExpr(*_COLUMNS, "false AS stored")
+    if not transactions.exists():
+        return rivals
+    stored = transactions.read(of_touched, touched)
+    return rivals.union(stored.selectExpr(*_COLUMNS, "true AS stored"))
+
+
+def _net_changes(changes: DataFrame) -> DataFrame:
+    """A merge's row for each hash, with ``change_type``. Only possible updates are shuffled."""
+    columns = ["file_name", *TRANSACTION_COLUMNS]
+    marked = changes.withColumn("mark", F.xxhash64(*HASH_KEY))
+    twice = stage(marked.groupBy("mark").count().where("count > 1"), "updated")
+    paired, single = split_by_keys(marked, twice.frame, ["mark"], twice.rows)
+    kind = "CASE WHEN count(*) = 2 THEN 'update' WHEN min(change) = 'add' THEN 'insert' END"
+    return first_per_key(
+        paired, HASH_KEY, ["change"], columns, change_type=f"coalesce({kind}, 'delete')"
+    ).union(single.selectExpr(*columns, "if(change = 'add', 'insert', 'delete')"))

@@ -186,7 +186,8 @@ class KeyedTable(_Versioned):
     """
 
     _partition_by = ("change",)
-    _options = {"parquet.page.row.count.limit": "1000"}
+    # Most of a row is hexadecimal hashes and addresses, which the default codec cannot shrink.
+    _options = {"parquet.page.row.count.limit": "1000", "compression": "zstd"}
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str] = ()
@@ -194,11 +195,14 @@ class KeyedTable(_Versioned):
         super().__init__(spark, path)
         self.key, self.order = list(key), list(order or key)
 
-    def read(self, only: RowFilter | None = None, wanted: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, only: RowFilter | None = None, wanted: DataFrame | None = None, latest: bool = True
+    ) -> DataFrame:
         """The current rows. ``only`` picks some of them, before anything has to be shuffled.
 
         ``wanted`` holds all values of the first ``order`` column that the picked rows can have. A
         few are sought page by page, and very many sieve the rows before ``only`` sees them.
+        Without ``latest``, the rows that the latest merge added are not read.
         """
         sought = self._one_of(wanted)
 
@@ -207,7 +211,7 @@ class KeyedTable(_Versioned):
                 rows = self._sieved(rows, wanted)
             return rows if only is None else only(rows)
 
-        return self._standing(self.folders, picked, sought or "true").drop("change")
+        return self._standing(self.folders, picked, sought or "true", latest).drop("change")
 
     def follows(self, batch: int) -> bool:
         """Whether the latest merge is the only change since a batch."""
@@ -231,27 +235,41 @@ class KeyedTable(_Versioned):
         before = stored.select(*self.key, F.struct(*rows.columns).alias("before"))
         return before.join(after, self.key, "full").select("before", "after")
 
-    def merge(self, pairs: DataFrame, batch: int | None = None) -> None:
-        """Put each ``after`` row in the place of its ``before`` row."""
+    def merge(self, pairs: DataFrame, batch: int | None = None, ranged: bool = False) -> None:
+        """Put each ``after`` row in the place of its ``before`` row.
+
+        Pairs that are still ``ranged`` as ``in_ranges`` left their rows are not shuffled again.
+        """
         changes = (
             pairs.selectExpr("explode(map('retract', before, 'add', after)) AS (change, image)")
             .where("image IS NOT NULL")
             .select("image.*", "change")
         )
-        self._add_folder(changes, batch)
+        self._add_folder(changes if ranged else self.in_ranges(changes), batch)
+
+    def exchange(self, stored: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+        """Merge without pairing: some ``stored`` rows go, and ``rows`` with free keys come."""
+        going = stored.withColumn("change", F.lit("retract"))
+        changes = rows.withColumn("change", F.lit("add")).unionByName(going)
+        self._add_folder(self.in_ranges(changes), batch)
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Rows partitioned as the table stores them."""
+        return rows.repartitionByRange(*self.order)
 
     def mirror(self, other: KeyedTable, columns: Sequence[str]) -> None:
         """Catch up with some columns of a table with the same key, at most once for each batch."""
         if self.has_batch(other.last_batch):
             return
         if self.exists() and other.follows(self.last_batch):
-            self._add_folder(other.last_changes().select(*columns, "change"), other.last_batch)
+            changes = other.last_changes().select(*columns, "change")
+            self._add_folder(self.in_ranges(changes), other.last_batch)
         else:
             pairs = self.compare(other.read().select(*columns))
             self.merge(pairs.where("NOT before <=> after"), other.last_batch)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(*self.order).sortWithinPartitions("change", *self.order)
+        return rows.sortWithinPartitions("change", *self.order)
 
     def _sieved(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
         """Leave out most unwanted rows, if neither side is small enough to be broadcast."""
@@ -274,10 +292,16 @@ class KeyedTable(_Versioned):
         return " OR ".join(tests) or "false"
 
     def _standing(
-        self, folders: Sequence[str], only: RowFilter | None = None, sought: str = "true"
+        self,
+        folders: Sequence[str],
+        only: RowFilter | None = None,
+        sought: str = "true",
+        latest: bool = True,
     ) -> DataFrame:
         """The rows added in some folders that no later one of them retracts."""
         added = self._scan(folders).where("change = 'add'").where(sought)
+        if not latest:
+            added = added.where(F.col("version") != folders[-1].rpartition("version=")[2])
         if only is not None:
             added = only(added)
         # Read by their own paths, the retractions have a size that Spark can check. While they are
@@ -293,10 +317,10 @@ class KeyedTable(_Versioned):
     def _as_one_folder(self, first: int) -> DataFrame:
         standing = self._standing(self.folders[first:])
         if first == 0:
-            return standing
+            return self.in_ranges(standing)
         # The earlier folders stay, so what has been retracted from them must stay retracted.
         retracted = self._scan(self.folders[first:]).where("change = 'retract'").drop("version")
-        return standing.unionByName(retracted)
+        return self.in_ranges(standing.unionByName(retracted))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema().add("version", "string"))
